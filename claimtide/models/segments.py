@@ -28,7 +28,7 @@ def prescriber_segments(
     if profiles.isEmpty():
         segmented = points.withColumn("segment", F.lit(0))
     else:
-        kmeans = KMeans(k=segments, seed=seed, predictionCol="segment")
+        kmeans = KMeans(k=segments, seed=seed, solver="row", predictionCol="segment")
         segmented = kmeans.fit(points).transform(points)
     top = F.array_position("chapter_lines", F.array_max("chapter_lines"))
     top_chapter = F.substr(F.lit(ascii_uppercase), top, F.lit(1)).alias("top_chapter")

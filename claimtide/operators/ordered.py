@@ -25,6 +25,7 @@ _CUTS_PER_PARTITION = 16
 _FEWEST_CUTS = 3
 _SAMPLE_PARTITIONS = 8
 _SLICE = "_slice"
+_IS_CUT = "_is_cut"
 
 
 @dataclass(frozen=True)
@@ -110,7 +111,7 @@ class OrderedGroups:
     @property
     def rows(self) -> DataFrame:
         """The rows, with the columns added so far."""
-        return self._rows.drop(_SLICE)
+        return self._rows.drop(_SLICE, _IS_CUT)
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows; later columns are computed over these only."""
@@ -138,7 +139,7 @@ class OrderedGroups:
         """What the other slices contribute to each slice. The number of cuts bounds its size."""
         position = F.struct(*self.order)
         summaries = (
-            self._rows.where(F.col(_SLICE).isNotNull())
+            self._rows.where(_IS_CUT)
             .groupBy(*self.keys, _SLICE)
             .agg(*[running.summary(position).alias(name) for name, running in columns.items()])
         )
@@ -150,7 +151,7 @@ class OrderedGroups:
 
 
 def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number the slices of large groups; the number is null in all other groups."""
+    """Number the slices of the large groups. Every other group is a single slice."""
     group, position = F.xxhash64(*keys), F.struct(*order)
     cut_points = _cut_points(rows.select(group.alias("_group"), position.alias("_position")))
     found = cut_points.toArrow()
@@ -159,7 +160,7 @@ def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
     cuts = F.broadcast(rows.sparkSession.createDataFrame(found, cut_points.schema))
     sliced = rows.join(cuts, group == F.col("_group"), "left")
-    sliced = sliced.withColumn(_SLICE, F.when(F.col("_group").isNotNull(), 0))
+    sliced = sliced.withColumns({_IS_CUT: F.col("_group").isNotNull(), _SLICE: F.lit(0)})
     # An unrolled binary search for the number of cuts at or before the row.
     most_cuts = max(len(group_cuts) for group_cuts in found["_cuts"])
     for power in reversed(range(most_cuts.bit_length())):
