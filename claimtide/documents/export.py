@@ -56,5 +56,10 @@ def flatten_requests(documents: DataFrame) -> DataFrame:
         F.length("remarks").alias("remarks_length"),
         F.inline_outer("activities"),
     ).select(
-        "request_id", "activity_id", "created_on", "remarks_length", "activity_code", "requested_amt"
+        "request_id",
+        "activity_id",
+        "created_on",
+        "remarks_length",
+        "activity_code",
+        "requested_amt",
     )

@@ -3,8 +3,8 @@
 Each child list is folded into its set before it meets the parent. Joining all children first
 would multiply, say, a clinician's workplaces by their languages, only to collapse them again.
 
-Every function replaces the Parquet profile at ``path`` (a scratch folder if None) and returns
-it as stored.
+The ``nest_`` functions build a profile. The others replace the Parquet table at ``path`` (a
+scratch folder if None) with it and return it as stored.
 """
 
 from __future__ import annotations
@@ -20,8 +20,22 @@ from claimtide.stores.parquet import store_whole
 
 
 def payer_profiles(spark: SparkSession, source: Source, path: str | None = None) -> DataFrame:
+    """Rebuild the stored payer master: each payer with its type and benefits."""
+    return store_whole(nest_payers(open_tables(spark, source)), path, "payer_profiles")
+
+
+def provider_profiles(spark: SparkSession, source: Source, path: str | None = None) -> DataFrame:
+    """Rebuild the stored provider master: each provider of a group with its specialities."""
+    return store_whole(nest_providers(open_tables(spark, source)), path, "provider_profiles")
+
+
+def clinician_profiles(spark: SparkSession, source: Source, path: str | None = None) -> DataFrame:
+    """Rebuild the stored clinician master: each clinician with workplaces and languages."""
+    return store_whole(nest_clinicians(open_tables(spark, source)), path, "clinician_profiles")
+
+
+def nest_payers(tables: Tables) -> DataFrame:
     """Each payer that has a type and at least one benefit, with its set of benefits."""
-    tables = open_tables(spark, source)
     benefits = (
         lookup_names(tables, "benefit", benefit_code="code", payer_key="parent_key")
         .groupBy("payer_key")
@@ -35,17 +49,15 @@ def payer_profiles(spark: SparkSession, source: Source, path: str | None = None)
         "created_at",
         "updated_at",
     )
-    profiles = (
+    return (
         with_names(payers, tables, "payer_type", how="inner")
         .join(benefits, "payer_key")
         .select(*payers.columns, F.col("payer_type_name").alias("payer_type"), "benefits")
     )
-    return store_whole(profiles, path, "payer_profiles")
 
 
-def provider_profiles(spark: SparkSession, source: Source, path: str | None = None) -> DataFrame:
+def nest_providers(tables: Tables) -> DataFrame:
     """Each provider that is linked to a group and a speciality, with its set of specialities."""
-    tables = open_tables(spark, source)
     catalogue = lookup_names(tables, "provider_speciality", category_key="parent_key")
     offered = _links(tables, "provider_speciality", "provider_key", "provider_speciality_key")
     speciality = F.struct(
@@ -58,7 +70,7 @@ def provider_profiles(spark: SparkSession, source: Source, path: str | None = No
     )
     memberships = _links(tables, "provider_group", "provider_key", "provider_group_key")
     grouped = with_names(memberships, tables, "provider_group", how="inner")
-    profiles = (
+    return (
         tables.providers.join(grouped.select("provider_key").distinct(), "provider_key", "semi")
         .join(specialities, "provider_key")
         .select(
@@ -78,16 +90,14 @@ def provider_profiles(spark: SparkSession, source: Source, path: str | None = No
             "specialities",
         )
     )
-    return store_whole(profiles, path, "provider_profiles")
 
 
-def clinician_profiles(spark: SparkSession, source: Source, path: str | None = None) -> DataFrame:
+def nest_clinicians(tables: Tables) -> DataFrame:
     """Each clinician's current version, with the sets of their workplaces and languages.
 
     Left out are clinicians whose speciality, category or department is unknown, and those
     without a known workplace or language.
     """
-    tables = open_tables(spark, source)
     workplaces = (
         _links(tables, "clinician_provider", "clinician_key", "provider_key")
         .join(tables.providers, "provider_key")
@@ -103,7 +113,7 @@ def clinician_profiles(spark: SparkSession, source: Source, path: str | None = N
     described = with_names(
         current_clinicians(tables), tables, "speciality", "category", "department", how="inner"
     )
-    profiles = (
+    return (
         described.join(workplaces, "clinician_key")
         .join(languages, "clinician_key")
         .select(
@@ -123,7 +133,6 @@ def clinician_profiles(spark: SparkSession, source: Source, path: str | None = N
             "language_details",
         )
     )
-    return store_whole(profiles, path, "clinician_profiles")
 
 
 def _links(tables: Tables, kind: str, owner: str, target: str) -> DataFrame:

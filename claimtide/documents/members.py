@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimtide.domain.facts import principal_diagnoses, with_requested_total
 from claimtide.functions.aggregates import sorted_set, total
-from claimtide.functions.columns import filled
+from claimtide.functions.columns import filled, holds
 from claimtide.functions.times import interval
 from claimtide.operators.ordered import OrderedGroups, last_known, previous_row
 from claimtide.sources.tables import Source, open_tables
@@ -58,7 +58,7 @@ def _with_episode_start(requests: DataFrame, longest_gap: timedelta) -> DataFram
     columns = ["member_id", "transaction_date", "request_id"]
     visits = requests.where(filled(*columns)).select(*columns)
     time = F.col("transaction_date")
-    opens = F.col("before").isNull() | (time - F.col("before.transaction_date") > interval(longest_gap))
+    opens = ~holds(time - F.col("before.transaction_date") <= interval(longest_gap))
     return (
         OrderedGroups.of(visits, columns[:1], columns[1:])
         .add(before=previous_row("transaction_date"))

@@ -19,9 +19,9 @@ from claimtide.domain.dimensions import (
     provider_by_licence,
     with_diagnosis_ranges,
 )
-from claimtide.domain.facts import ERX, PRINCIPAL, SECONDARY, in_channel
+from claimtide.domain.facts import ERX, PRINCIPAL, SECONDARY, in_channel, quoting
 from claimtide.functions.aggregates import sorted_set
-from claimtide.functions.columns import as_double, named
+from claimtide.functions.columns import as_double, filled, named
 from claimtide.functions.times import document_time
 from claimtide.operators.joins import attach
 from claimtide.operators.subsets import Subset
@@ -40,13 +40,13 @@ DOCUMENT_COLUMNS = (
 )
 
 
-def build_erx_documents(tables: Tables, auth_refs: DataFrame | None = None) -> DataFrame:
-    """The whole documents of all prescriptions, or of those with one of the ``auth_refs``."""
-    denials = _denials(tables)
-    if auth_refs is not None:
-        denials = _quoting(denials, auth_refs)
-    answers = Subset(denials, "auth_key")
-    requests = Subset(_quoting(_prescriptions(tables), answers.rows), "request_id")
+def build_erx_documents(tables: Tables) -> DataFrame:
+    """The documents of all prescriptions in ``tables``.
+
+    The work follows the answers: narrow ``authorizations`` to build only some documents.
+    """
+    answers = Subset(_denials(tables), "auth_key")
+    requests = Subset(quoting(_prescriptions(tables), answers.rows), "request_id")
 
     documents = requests.rows.join(_activity_sets(tables, requests, answers), "request_id").join(
         _diagnosis_sets(tables, requests), "request_id"
@@ -57,10 +57,10 @@ def build_erx_documents(tables: Tables, auth_refs: DataFrame | None = None) -> D
     return documents.select(*DOCUMENT_COLUMNS)
 
 
-def denied_refs(tables: Tables, decisions: DataFrame) -> DataFrame:
-    """The ``auth_ref`` of every denial to which one of these decisions belongs."""
+def answers_with(tables: Tables, decisions: DataFrame) -> DataFrame:
+    """The answers to prescriptions that name a denial code and hold one of these decisions."""
     decided = Subset(decisions.select("auth_key").distinct(), "auth_key")
-    return decided.children(_denials(tables)).select("auth_ref")
+    return decided.children(in_channel(tables.authorizations, ERX).where(filled("denial_code")))
 
 
 def newest_decision() -> Column:
@@ -106,10 +106,6 @@ def _provider_details(tables: Tables) -> DataFrame:
     return provider_by_licence(tables).select("provider_licence", details.alias("provider"))
 
 
-def _quoting(rows: DataFrame, others: DataFrame) -> DataFrame:
-    return attach(rows, others.select("auth_ref").distinct(), "auth_ref", "semi")
-
-
 def _denials(tables: Tables) -> DataFrame:
     """One row per answer and denial reason with its code."""
     reasons = tables.lookup("denial_reason").select(

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.documents.prescription_builder import (
+    answers_with,
     build_erx_documents,
     clinician_details,
-    denied_refs,
     newest_decision,
 )
-from claimtide.domain.facts import ANSWER_LINK, ERX, in_channel
+from claimtide.domain.facts import ERX, in_channel, quoting
 from claimtide.functions.columns import first_label
 from claimtide.operators.joins import attach
 from claimtide.plans.layout import Layout
-from claimtide.plans.load import Delta, Load, Location, Mode, run_load
+from claimtide.plans.load import Delta, Load, Mode, Run, run_load
 from claimtide.runtime import materialize
 from claimtide.sources.tables import Source, Tables, open_tables
 from claimtide.stores.marks import FIRST_KEY_MARK, Tracking
@@ -42,7 +42,7 @@ def erx_store(spark: SparkSession, layout: Layout) -> KeyedTable:
     return LOAD.table(spark, layout.document_store(LOAD.name))
 
 
-def run_erx_job(tables: Tables, layout: Layout, run_no: int | None = None) -> Delta:
+def run_erx_job(tables: Tables, layout: Layout, run_no: int | None = None) -> Run:
     """Upsert the documents that gained a decision above the mark, then move the mark.
 
     Decisions for one prescription may arrive months apart. The new ones only say which
@@ -51,21 +51,24 @@ def run_erx_job(tables: Tables, layout: Layout, run_no: int | None = None) -> De
     """
 
     def documents(delta: Delta) -> DataFrame:
-        if delta.mark_before == FIRST_KEY_MARK:
-            built = build_erx_documents(tables.replacing(authorization_activities=delta.rows))
-        else:
-            so_far = F.col("auth_activity_id") <= delta.mark_after
-            seen = tables.replacing(
-                authorization_activities=tables.authorization_activities.where(so_far)
-            )
-            due = materialize(denied_refs(tables, delta.rows), "due-refs")
-            built = build_erx_documents(seen, due).where(newest_decision() > delta.mark_before)
+        built = _due_documents(tables, delta)
         return built if run_no is None else built.withColumn("last_run", F.lit(run_no))
 
     location = layout.document_store(LOAD.name)
     return run_load(LOAD, tables.authorization_activities, location, documents, tables.live)
 
 
+def _due_documents(tables: Tables, delta: Delta) -> DataFrame:
+    if delta.mark_before == FIRST_KEY_MARK:
+        return build_erx_documents(tables.replacing(authorization_activities=delta.rows))
+    due = materialize(answers_with(tables, delta.rows).select("auth_ref"), "due-refs")
+    so_far = tables.authorization_activities.where(F.col("auth_activity_id") <= delta.mark_after)
+    seen = tables.replacing(
+        authorizations=quoting(tables.authorizations, due), authorization_activities=so_far
+    )
+    return build_erx_documents(seen).where(newest_decision() > delta.mark_before)
+
+
 def refresh_clinicians(store: KeyedTable, before: Tables, now: Tables) -> DataFrame:
     """Bring documents built with the clinicians of ``before`` in line with those of ``now``.
 
@@ -90,7 +93,8 @@ def refresh_clinicians(store: KeyedTable, before: Tables, now: Tables) -> DataFr
     first_held = licences.where(F.col("old_clinician").isNull())
     admitted = attach(in_channel(now.requests, ERX), first_held, "clinician_licence", "semi")
     admitted = materialize(admitted.drop("remarks"), "admitted-requests")
-    inserted = build_erx_documents(now.replacing(requests=admitted), admitted)
+    answers = quoting(now.authorizations, admitted)
+    inserted = build_erx_documents(now.replacing(requests=admitted, authorizations=answers))
     inserted = inserted.withColumnRenamed("clinician", "new_clinician")
 
     changes = materialize(patched.unionByName(inserted, allowMissingColumns=True), "changes")
@@ -100,39 +104,3 @@ def refresh_clinicians(store: KeyedTable, before: Tables, now: Tables) -> DataFr
 
     action = first_label({"insert": F.col("old_clinician").isNull(), "delete": is_gone}, "update")
     return changes.select("request_id", action.alias("action"), "old_clinician", "new_clinician")
-
-
-def decided_prescription_rows(tables: Tables) -> DataFrame:
-    """Each prescription with every decision of its answers, as flat rows."""
-    decided = tables.authorizations.join(tables.authorization_activities, "auth_key")
-    return (
-        in_channel(tables.requests, ERX)
-        .join(decided, ANSWER_LINK)
-        .select(
-            "request_id",
-            "auth_ref",
-            "provider_licence",
-            "payer_licence",
-            "transaction_date",
-            "auth_key",
-            "auth_result",
-            "denial_code",
-            "auth_activity_id",
-            "activity_code",
-            "quantity",
-            "net_amt",
-            "payment_amt",
-        )
-    )
-
-
-def upsert_rows(
-    rows: DataFrame, tracking_column: str, id_column: str, location: Location, live: bool = False
-) -> DataFrame:
-    """Store any rows above an integer mark as flat documents by id, and return the store.
-
-    Of several rows with one id, the one with the greatest tracking value wins.
-    """
-    load = Load(f"rows_by_{id_column}", tracking_column, Tracking.KEY, Mode.UPSERT, (id_column,))
-    run_load(load, rows, location, live=live)
-    return load.table(rows.sparkSession, location).read()

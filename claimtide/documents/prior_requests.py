@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.domain.dimensions import lookup_names, with_names
-from claimtide.domain.facts import PRINCIPAL, PRIOR, SECONDARY, in_channel
+from claimtide.domain.facts import PRINCIPAL, PRIOR, SECONDARY, in_channel, quoting
 from claimtide.functions.aggregates import sorted_set
 from claimtide.functions.columns import as_double
 from claimtide.functions.decisions import decision_flags
@@ -16,7 +16,7 @@ from claimtide.functions.times import document_time, time_literal
 from claimtide.operators.joins import attach
 from claimtide.operators.subsets import Subset
 from claimtide.plans.layout import Layout
-from claimtide.plans.load import Delta, Load, run_load
+from claimtide.plans.load import Delta, Load, Run, run_load
 from claimtide.sources.tables import Source, Tables, open_tables
 from claimtide.stores.marks import FIRST_TIME_MARK, Tracking
 from claimtide.stores.parquet import StoredTable
@@ -54,7 +54,7 @@ def prior_store(spark: SparkSession, layout: Layout) -> StoredTable:
     return LOAD.table(spark, layout.document_store(LOAD.name))
 
 
-def run_prior_job(tables: Tables, layout: Layout, run_no: int | None = None) -> Delta:
+def run_prior_job(tables: Tables, layout: Layout, run_no: int | None = None) -> Run:
     """Append the documents of the requests recorded after the mark, then move the mark.
 
     ``run_no``, the scheduler's number for this run, is stored with each document if given.
@@ -117,15 +117,17 @@ def build_prior_documents(
         .select(*key, F.struct("diagnosis_type", "diagnosis_code").alias("diagnosis"))
     )
     diagnosis_type = F.col("diagnosis.diagnosis_type")
+    # Spark sorts the rows to collect sets. A hash in front spares it comparing the long key.
     return (
         activity_rows.unionByName(diagnosis_rows, allowMissingColumns=True)
-        .groupBy(*key)
+        .groupBy(F.xxhash64(*key).alias("key_hash"), *key)
         .agg(
             sorted_set("activity").alias("activities"),
             sorted_set("decision").alias("decisions"),
             sorted_set("diagnosis", diagnosis_type == SECONDARY).alias("secondary_diagnoses"),
             sorted_set("diagnosis", diagnosis_type == PRINCIPAL).alias("principal_diagnoses"),
         )
+        .drop("key_hash")
     )
 
 
@@ -145,8 +147,7 @@ def _headers(requests: DataFrame, tables: Tables) -> DataFrame:
 
 
 def _answers_to(requests: DataFrame, tables: Tables) -> DataFrame:
-    quoted = requests.select("auth_ref").distinct()
-    return attach(in_channel(tables.authorizations, PRIOR), quoted, "auth_ref", "semi").select(
+    return quoting(in_channel(tables.authorizations, PRIOR), requests).select(
         "auth_key",
         "auth_ref",
         "auth_sender",

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from claimtide.documents.prescriptions import erx_store, run_erx_job
 from claimtide.documents.prior_requests import prior_store, run_prior_job
@@ -49,15 +48,14 @@ def publish_documents(
     Publishing has marks of its own: the jobs go on while the index is down, and it catches up.
     """
 
-    def publish(store: StoredTable, name: str, document_id: Column) -> DataFrame:
+    def publish(store: StoredTable, name: str, id_column: str | None = None) -> DataFrame:
         mark = Mark(spark, f"{layout.marks}/published/{name}", Tracking.KEY)
         published, stored = mark.read(), store.version()
         if published == stored:
             return small_frame(spark, [], RECEIPT_SCHEMA)
-        receipts = index.send(bulk_actions(store.changes(published, stored), name, document_id))
+        receipts = index.send(bulk_actions(store.changes(published, stored), name, id_column))
         mark.save(stored)
         return receipts
 
-    content_hash = F.sha2(F.to_json(F.struct("*")), 256)
-    prior = publish(prior_store(spark, layout), prior_index, content_hash)
-    return prior.unionByName(publish(erx_store(spark, layout), erx_index, F.col("request_id")))
+    prior = publish(prior_store(spark, layout), prior_index)
+    return prior.unionByName(publish(erx_store(spark, layout), erx_index, "request_id"))

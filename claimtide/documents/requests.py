@@ -119,10 +119,11 @@ def erx_enriched_lines(spark: SparkSession, source: Source) -> DataFrame:
     Unlike the documents it keeps approved lines and those whose licence or code is unknown.
     """
     tables = open_tables(spark, source)
+    decisions = answered_decisions(tables).drop("activity_code")
     lines = (
         in_channel(tables.requests, ERX)
         .join(tables.request_activities, "request_id")
-        .join(answered_decisions(tables).drop("activity_code"), [*ANSWER_LINK, "activity_reference"])
+        .join(decisions, [*ANSWER_LINK, "activity_reference"])
     )
     payers, reasons = lookup_by_code(tables, "payer"), lookup_by_code(tables, "denial_reason")
     names = [

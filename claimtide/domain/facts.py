@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimtide.domain.dimensions import with_diagnosis_ranges
 from claimtide.functions.aggregates import AMOUNT
 from claimtide.functions.columns import filled
+from claimtide.operators.joins import attach
 from claimtide.operators.priority import SourcePriority
 from claimtide.sources.tables import Tables
 
@@ -32,6 +33,11 @@ def in_channel(rows: DataFrame, channel: str) -> DataFrame:
     return rows.where(F.col("channel") == channel)
 
 
+def quoting(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows whose ``auth_ref`` one of the ``others`` has."""
+    return attach(rows, others.select("auth_ref").distinct(), "auth_ref", "semi")
+
+
 def best_source_lines(tables: Tables) -> DataFrame:
     """The distinct report lines, each authorization taken from its best source only."""
     return LINE_PRIORITY.union(tables.report_lines)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimtide.domain.facts import requested_drugs
 from claimtide.functions.columns import filled
-from claimtide.plans.load import Delta, Load, Location, run_load
+from claimtide.plans.load import Delta, Load, Location, Run, run_load
 from claimtide.runtime import scratch_folder
 from claimtide.sources.tables import Source, Tables, open_tables
 from claimtide.stores.marks import Tracking
@@ -27,11 +27,10 @@ def approx_members_per_drug(
     empty unless ``location`` is given. The figures come from the sketches alone.
     """
     location = location or Location.under(scratch_folder(spark, "member-sketches"))
-    extend_member_sketches(open_tables(spark, source), location)
-    return yearly_members(LOAD.table(spark, location).read())
+    return yearly_members(extend_member_sketches(open_tables(spark, source), location).stored())
 
 
-def extend_member_sketches(tables: Tables, location: Location) -> None:
+def extend_member_sketches(tables: Tables, location: Location) -> Run:
     """Append a sketch per drug and month of the requests that arrived since the last call."""
 
     def sketches(delta: Delta) -> DataFrame:
@@ -48,7 +47,7 @@ def extend_member_sketches(tables: Tables, location: Location) -> None:
         )
 
     requests = tables.requests.select("request_id", "member_id", "created_on")
-    run_load(LOAD, requests, location, sketches, tables.live)
+    return run_load(LOAD, requests, location, sketches, tables.live)
 
 
 def yearly_members(sketches: DataFrame) -> DataFrame:

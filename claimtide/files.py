@@ -13,20 +13,21 @@ def java_class(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, name)
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` that holds ``path``, and the path as its methods take it."""
     location = java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly in ``folder``; none if the folder is missing."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     paths = java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(
@@ -39,13 +40,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """Total length of the files under ``folder``."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     return system.getContentSummary(location).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -55,7 +56,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     draft = location.suffix(f".{uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:

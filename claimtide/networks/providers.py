@@ -50,8 +50,9 @@ def provider_group_owners(spark: SparkSession, source: Source) -> DataFrame:
     groups = find_roots(tables.lookup("provider_group").select("lookup_key", "parent_key"))
     placed = tables.providers.join(groups, F.col("parent_group_key") == F.col("node"), "left")
     licences = placed.where(filled("root")).select("root", "provider_licence").distinct()
+    sent = tables.requests.groupBy("provider_licence").count()
     volumes = (
-        licences.join(tables.requests.groupBy("provider_licence").count(), "provider_licence", "left")
+        licences.join(sent, "provider_licence", "left")
         .groupBy("root")
         .agg(or_zero(F.sum("count")).alias("owner_requests"))
     )

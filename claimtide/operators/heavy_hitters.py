@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimtide.runtime import materialize
+
 _BUCKETS_PER_HITTER = 16
 
 
@@ -20,11 +22,9 @@ def heavy_hitters(rows: DataFrame, one_in: int) -> DataFrame:
     bucketed = rows.withColumn("_bucket", bucket)
     is_heavy = F.col("hits") * one_in >= F.col("total")
     counters = bucketed.groupBy("_bucket").agg(F.count("*").alias("hits"))
-    heavy_buckets = (
-        counters.withColumn("total", F.sum("hits").over(Window.partitionBy()))
-        .where(is_heavy)
-        .drop("hits")
-    )
+    counters = materialize(counters, "bucket-counts")
+    total = counters.agg(F.sum("hits")).scalar()
+    heavy_buckets = counters.withColumn("total", total).where(is_heavy).drop("hits")
     return (
         bucketed.join(F.broadcast(heavy_buckets), "_bucket")
         .groupBy(*rows.columns)

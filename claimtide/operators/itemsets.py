@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from claimtide.functions.aggregates import sorted_set
 from claimtide.functions.columns import named
-from claimtide.operators.joins import attach
 from claimtide.runtime import materialize
 
 

@@ -31,7 +31,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from claimtide import files
-from claimtide.plans.load import InvalidLoad, Load, Location, Mode, run_load, split_mark
+from claimtide.plans.load import InvalidLoad, Load, Location, Mode, run_load
+from claimtide.plans.run_report import split_mark
 from claimtide.runtime import run_concurrently, small_frame
 from claimtide.sources.tables import Tables
 from claimtide.stores.marks import Tracking
@@ -58,7 +59,8 @@ class ConfiguredLoad:
 
 def read_configuration(spark: SparkSession, path: str, state_folder: str) -> list[ConfiguredLoad]:
     """Parse the file at ``path``. A malformed file raises ``ValueError`` before any load runs."""
-    entries = [_parse(entry, state_folder) for entry in json.loads(files.read_text(spark, path))["loads"]]
+    listed = json.loads(files.read_text(spark, path))["loads"]
+    entries = [_parse(entry, state_folder) for entry in listed]
     claimed = Counter(
         value for e in entries for value in (e.load.name, e.location.data, e.location.mark)
     )
@@ -110,10 +112,9 @@ def _run(tables: Tables, entry: ConfiguredLoad) -> tuple:
     except InvalidLoad as fault:
         log.warning("rejected %s", fault)
         return load.name, fault.reason, None, None, None, None
-    delta = run_load(load, rows, entry.location, live=tables.live)
-    stored = load.table(tables.spark, entry.location).read().count()
-    skipped = rows.count() - delta.row_count
-    return load.name, "loaded", stored, skipped, *split_mark(delta.mark_after)
+    run = run_load(load, rows, entry.location, live=tables.live)
+    skipped = rows.count() - run.rows_taken
+    return load.name, "loaded", run.stored().count(), skipped, *split_mark(run.mark)
 
 
 def _checked_source(tables: Tables, entry: ConfiguredLoad) -> DataFrame:

@@ -6,51 +6,46 @@ daily and the two document jobs every five minutes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimtide.documents.prescriptions import erx_store, run_erx_job
-from claimtide.documents.prior_requests import prior_store, run_prior_job
+from claimtide.documents.prescriptions import run_erx_job
+from claimtide.documents.prior_requests import run_prior_job
 from claimtide.plans.layout import Layout
+from claimtide.plans.load import Run
 from claimtide.plans.master_data import load_master_data
+from claimtide.plans.run_report import stored_rows
 from claimtide.plans.static_dimensions import load_static_dimensions, with_stored_dimensions
 from claimtide.runtime import small_frame
 from claimtide.sources.tables import Source, Tables, open_tables
 
 
-def _static_dimensions(tables: Tables, layout: Layout) -> int:
-    return sum(run.rows_stored for run in load_static_dimensions(tables, layout))
+def _prior_requests(tables: Tables, layout: Layout) -> list[Run]:
+    return [run_prior_job(tables, layout)]
 
 
-def _master_data(tables: Tables, layout: Layout) -> int:
-    return sum(run.rows_stored for run in load_master_data(tables, layout))
+def _prescriptions(tables: Tables, layout: Layout) -> list[Run]:
+    return [run_erx_job(with_stored_dimensions(tables, layout), layout)]
 
 
-def _prior_requests(tables: Tables, layout: Layout) -> int:
-    run_prior_job(tables, layout)
-    return prior_store(tables.spark, layout).read().count()
-
-
-def _prescriptions(tables: Tables, layout: Layout) -> int:
-    run_erx_job(with_stored_dimensions(tables, layout), layout)
-    return erx_store(tables.spark, layout).read().count()
-
-
-JOBS: dict[str, Callable[[Tables, Layout], int]] = {
-    "static_dimension_load": _static_dimensions,
-    "master_data_load": _master_data,
+JOBS: dict[str, Callable[[Tables, Layout], list[Run]]] = {
+    "static_dimension_load": load_static_dimensions,
+    "master_data_load": load_master_data,
     "prior_request_docs": _prior_requests,
     "erx_request_docs": _prescriptions,
 }
 
 
-def run_cycle(tables: Tables, layout: Layout, jobs: Iterable[str] = JOBS) -> dict[str, int]:
-    """Run the named jobs, by default all, once each; return the rows each one's outputs hold."""
-    wanted = set(jobs)
-    if unknown := wanted - JOBS.keys():
+def run_cycle(
+    tables: Tables, layout: Layout, jobs: Collection[str] = tuple(JOBS)
+) -> dict[str, list[Run]]:
+    """Run the named jobs, by default all, once each; return the runs of each job's loads."""
+    if unknown := set(jobs) - JOBS.keys():
         raise ValueError(f"unknown jobs {sorted(unknown)}; choose from {list(JOBS)}")
-    return {name: job(tables, layout) for name, job in JOBS.items() if name in wanted}
+    return {name: job(tables, layout) for name, job in JOBS.items() if name in jobs}
 
 
 def scheduled_cycle(
@@ -58,17 +53,21 @@ def scheduled_cycle(
     source: Source,
     layout: Layout | None = None,
     cycles: int = 2,
-    jobs: Iterable[str] = JOBS,
+    jobs: Collection[str] = tuple(JOBS),
 ) -> DataFrame:
     """Run ``cycles`` cycles and report the rows that every job's outputs hold after each.
 
     The state is empty unless ``layout`` is given. Each cycle opens the source anew and knows
     the earlier ones only from what they stored.
     """
-    layout = layout or Layout.scratch(spark)
-    rows = [
-        (cycle_no, job, stored)
+    tables, layout = open_tables(spark, source), layout or Layout.scratch(spark)
+    done = {
+        (cycle_no, job): runs
         for cycle_no in range(1, cycles + 1)
-        for job, stored in run_cycle(open_tables(spark, source), layout, jobs).items()
-    ]
-    return small_frame(spark, rows, "cycle_no int, job_name string, rows_stored bigint")
+        for job, runs in run_cycle(tables.reopened(), layout, jobs).items()
+    }
+    # A zero for every job keeps those in the report whose outputs are empty.
+    zeros = small_frame(spark, [(*key, 0) for key in done], "cycle_no int, job_name string, n int")
+    ones = [stored_rows(runs).select(*map(F.lit, (*key, 1))) for key, runs in done.items()]
+    rows = reduce(DataFrame.union, ones, zeros)
+    return rows.groupBy("cycle_no", "job_name").agg(F.sum("n").alias("rows_stored"))

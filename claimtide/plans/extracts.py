@@ -29,8 +29,7 @@ def append_decisions(decisions: DataFrame, location: Location, run_no: int) -> D
         stamps = {"run_no": F.lit(run_no), "mark_after": mark_literal(delta.mark_after)}
         return delta.rows.withColumns(numbers | stamps)
 
-    run_load(DECISIONS, decisions, location, stamped)
-    return DECISIONS.table(decisions.sparkSession, location).read()
+    return run_load(DECISIONS, decisions, location, stamped).stored()
 
 
 def publish_provider_changes(providers: DataFrame, location: Location) -> DataFrame:
@@ -40,8 +39,7 @@ def publish_provider_changes(providers: DataFrame, location: Location) -> DataFr
         marks = {"mark_before": delta.mark_before, "mark_after": delta.mark_after}
         return delta.rows.withColumns({name: mark_literal(mark) for name, mark in marks.items()})
 
-    run_load(PROVIDER_CHANGES, providers, location, stamped)
-    return PROVIDER_CHANGES.table(providers.sparkSession, location).read()
+    return run_load(PROVIDER_CHANGES, providers, location, stamped).stored()
 
 
 def merge_clinician_versions(versions: DataFrame, path: str) -> DataFrame:
@@ -74,8 +72,7 @@ def reload_requests(
         first_stamps = {name: F.coalesce(name, stamp) for name, stamp in stamps.items()}
         return delta.rows.join(earlier, key, "left").withColumns(first_stamps)
 
-    run_load(load, requests, location, stamped)
-    return table.read()
+    return run_load(load, requests, location, stamped).stored()
 
 
 def reload_coverage(requests: DataFrame, stored: DataFrame) -> DataFrame:

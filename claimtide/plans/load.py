@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from claimtide.operators.ranking import last_per_key
-from claimtide.runtime import materialize
+from claimtide.runtime import materialize, scratch_scope
 from claimtide.stores.marks import Mark, MarkValue, Tracking
-from claimtide.stores.merge import merge_newest
+from claimtide.stores.merge import newer_than_stored
 from claimtide.stores.parquet import KeyedTable, StoredTable
 
 log = logging.getLogger(__name__)
@@ -85,6 +85,11 @@ class Load:
         """Whether the output holds one row per key."""
         return self.mode in (Mode.UPSERT, Mode.MERGE)
 
+    @property
+    def version_order(self) -> tuple[str, ...]:
+        """The columns by which one version of a key is newer than another."""
+        return self.newest_by or (self.tracking_column,)
+
     def start(self, mark: MarkValue) -> MarkValue:
         """The value above which a run with this mark takes rows."""
         return mark - self.overlap if self.overlap else mark
@@ -127,10 +132,30 @@ Shape = Callable[[Delta], DataFrame]
 """Turns the rows taken into the rows to store; in a keyed mode, at most one per key."""
 
 
+@dataclass(frozen=True)
+class Run:
+    """What one run left behind. An output that is rebuilt whole has no rows taken and no mark."""
+
+    name: str
+    table: StoredTable
+    version: int
+    rows_taken: int | None = None
+    mark: MarkValue | None = None
+
+    def stored(self) -> DataFrame:
+        """The output as this run left it, whatever later runs have done."""
+        return self.table.read(self.version)
+
+
 def run_load(
-    load: Load, source: DataFrame, location: Location, shape: Shape | None = None, live: bool = False
-) -> Delta:
-    """Run ``load`` once and return what it took.
+    load: Load,
+    source: DataFrame,
+    location: Location,
+    shape: Shape | None = None,
+    live: bool = False,
+    whole: bool = False,
+) -> Run:
+    """Run ``load`` once over ``source``.
 
     A row is taken if its tracking value is strictly above the mark, so null never is. The mark
     is saved only after the rows are committed, and the commit notes the marks it lies between.
@@ -138,21 +163,29 @@ def run_load(
 
     Set ``live`` if the source may change while it is read. The delta is then read only once,
     and both the stored rows and the new mark come from that copy.
+
+    Set ``whole`` to take every row and replace the output. That catches up with what a mark
+    cannot see: deletions, edits that left the tracking value alone, and rows without one.
     """
     field = load.check(source.schema)
     spark = source.sparkSession
     table, mark = load.table(spark, location), load.mark(spark, location)
 
-    delta = _take(load, source, field, _resume(mark, table, load.tracking), live)
-    if delta.row_count or load.mode is Mode.REPLACE:
+    with scratch_scope(spark):
+        saved = _resume(mark, table, load.tracking)
+        rows = source if whole else source.where(_is_above(field, load.start(saved)))
+        delta = _measured(materialize(rows, load.name) if live else rows, field, saved)
         note = {"after": str(delta.mark_before), "through": str(delta.mark_after)}
-        _store(load, table, _shaped(load, delta, shape), note)
-    elif not table.exists():
-        table.create(_shaped(load, delta, shape).schema)
+        if whole or load.mode is Mode.REPLACE:
+            table.replace(_shaped(load, delta, shape), note)
+        elif delta.row_count:
+            _add(load, table, _shaped(load, delta, shape), note)
+        elif not table.exists():
+            table.create(_shaped(load, delta, shape).schema)
     if delta.mark_after != delta.mark_before:
         mark.save(delta.mark_after)
     log.info("%s took %d rows; its mark is %s", load.name, delta.row_count, delta.mark_after)
-    return delta
+    return Run(load.name, table, table.version(), delta.row_count, delta.mark_after)
 
 
 def mark_literal(value: MarkValue) -> Column:
@@ -160,11 +193,6 @@ def mark_literal(value: MarkValue) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz" if isinstance(value, datetime) else "bigint")
 
 
-def split_mark(value: MarkValue | None) -> tuple[datetime | None, int | None]:
-    """A mark as the ``mark_time`` and ``mark_key`` of a run report, one of which is None."""
-    return (value, None) if isinstance(value, datetime) else (None, value)
-
-
 def _resume(mark: Mark, table: StoredTable, tracking: Tracking) -> MarkValue:
     """The mark to start from, after finishing a run that stored its rows but not its mark."""
     saved, note = mark.read(), table.note()
@@ -174,37 +202,29 @@ def _resume(mark: Mark, table: StoredTable, tracking: Tracking) -> MarkValue:
     return saved
 
 
-def _take(load: Load, source: DataFrame, field: StructField, mark: MarkValue, live: bool) -> Delta:
-    tracked = F.col(f"`{field.name}`")
-    is_time = load.tracking is Tracking.TIMESTAMP
+def _is_above(field: StructField, value: MarkValue) -> Column:
+    # A time of the column's own type, with or without zone, lets the comparison reach the scan.
+    bound = F.lit(str(value)).cast(field.dataType if isinstance(value, datetime) else "bigint")
+    return F.col(f"`{field.name}`") > bound
 
-    def bound(value: MarkValue) -> Column:
-        # A constant of the column's own type lets the comparison reach the scan.
-        return F.lit(str(value)).cast(field.dataType if is_time else "bigint")
 
-    rows = source.where(tracked > bound(load.start(mark)))
-    if live:
-        rows = materialize(rows, load.name)
-    highest = F.max(tracked).cast("timestamp_ntz" if is_time else "bigint")
-    row_count, greatest = rows.agg(F.count("*"), highest).first()
-    return Delta(rows, row_count, mark, max(mark, greatest) if row_count else mark)
+def _measured(rows: DataFrame, field: StructField, mark: MarkValue) -> Delta:
+    mark_type = "timestamp_ntz" if isinstance(mark, datetime) else "bigint"
+    row_count, greatest = rows.agg(F.count("*"), F.max(f"`{field.name}`").cast(mark_type)).first()
+    return Delta(rows, row_count, mark, mark if greatest is None else max(mark, greatest))
 
 
 def _shaped(load: Load, delta: Delta, shape: Shape | None) -> DataFrame:
     if shape:
         return shape(delta)
-    if load.mode is Mode.UPSERT:
-        return last_per_key(delta.rows, load.key, load.newest_by or [load.tracking_column])
-    return delta.rows
+    return last_per_key(delta.rows, load.key, load.version_order) if load.is_keyed else delta.rows
 
 
-def _store(load: Load, table: StoredTable, rows: DataFrame, note: dict) -> None:
+def _add(load: Load, table: StoredTable, rows: DataFrame, note: dict) -> None:
     match load.mode:
         case Mode.APPEND:
             table.append(rows, note)
         case Mode.UPSERT:
             table.upsert(rows, note)
         case Mode.MERGE:
-            merge_newest(table, rows, load.newest_by or [load.tracking_column], note)
-        case Mode.REPLACE:
-            table.replace(rows, note)
+            table.upsert(newer_than_stored(table, rows, load.version_order), note)

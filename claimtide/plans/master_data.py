@@ -2,24 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtide.documents.masters import clinician_profiles, payer_profiles, provider_profiles
+from claimtide.documents.masters import nest_clinicians, nest_payers, nest_providers
 from claimtide.plans.layout import Layout
-from claimtide.plans.load import split_mark
+from claimtide.plans.load import Run
 from claimtide.plans.policy_details import POLICY_DETAILS
-from claimtide.plans.profiles import (
-    CLINICIANS,
-    PROVIDERS,
-    ProfileRun,
-    edited_list,
-    growing_list,
-    growing_table,
-)
-from claimtide.runtime import run_concurrently, small_frame
+from claimtide.plans.profiles import CLINICIANS, PROVIDERS, edited_list, growing_list, growing_table
+from claimtide.plans.run_report import run_report
+from claimtide.runtime import run_concurrently
 from claimtide.sources.tables import Source, Tables, open_tables
+from claimtide.stores.parquet import StoredTable
 
 JOB = "master_data_load"
 
@@ -35,24 +31,28 @@ FLAT_PROFILES = (
 
 # Link tables have no tracking column, so the profiles that nest them are rebuilt on every run.
 NESTED_PROFILES = {
-    "clinician_profiles": clinician_profiles,
-    "provider_profiles": provider_profiles,
-    "payer_profiles": payer_profiles,
+    "clinician_profiles": nest_clinicians,
+    "provider_profiles": nest_providers,
+    "payer_profiles": nest_payers,
 }
 
 
-def load_master_data(tables: Tables, layout: Layout) -> list[ProfileRun]:
-    """Run the job once. Nothing is written unless every tracking column fits its source."""
+def load_master_data(tables: Tables, layout: Layout, whole: bool = False) -> list[Run]:
+    """Run the job once; with ``whole``, ignoring the marks.
+
+    Nothing is written unless every tracking column fits its source.
+    """
     incremental = (POLICY_DETAILS, *FLAT_PROFILES)
     for profile in incremental:
         profile.load.check(profile.source(tables).schema)
 
-    def rebuild(name: str) -> ProfileRun:
-        stored = NESTED_PROFILES[name](tables.spark, tables, layout.profile(JOB, name).data)
-        return ProfileRun(name, stored.count())
+    def rebuild(name: str) -> Run:
+        table = StoredTable(tables.spark, layout.profile(JOB, name).data)
+        table.replace(NESTED_PROFILES[name](tables))
+        return Run(name, table, table.version())
 
     rebuilds = [partial(rebuild, name) for name in NESTED_PROFILES]
-    loads = [partial(p.refresh, tables, layout.profile(JOB, p.name)) for p in incremental]
+    loads = [partial(p.refresh, tables, layout.profile(JOB, p.name), whole) for p in incremental]
     return run_concurrently(tables.spark, rebuilds + loads)
 
 
@@ -64,11 +64,7 @@ def master_data_load(
     The state is empty unless ``layout`` is given. Runs after the first find nothing new.
     """
     tables, layout = open_tables(spark, source), layout or Layout.scratch(spark)
-    *_, last_run = (load_master_data(tables, layout) for _ in range(runs))
+    *_, last = (load_master_data(tables, layout) for _ in range(runs))
     flat = {profile.name for profile in FLAT_PROFILES}
-    rows = [
-        (run.name, run.rows_stored, *split_mark(run.mark if run.name in flat else None))
-        for run in last_run
-    ]
-    schema = "load_name string, rows_stored bigint, mark_time timestamp_ntz, mark_key bigint"
-    return small_frame(spark, rows, schema)
+    shown = [run if run.name in flat else replace(run, mark=None) for run in last]
+    return run_report(spark, shown).drop("rows_taken")

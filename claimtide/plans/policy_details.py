@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from claimtide.domain.dimensions import lookup_names
 from claimtide.functions.columns import named
-from claimtide.plans.load import Load, Location, run_load
+from claimtide.plans.load import Load, Location
 from claimtide.plans.profiles import Profile
 from claimtide.sources.tables import Tables
 from claimtide.stores.marks import Tracking
@@ -47,5 +47,4 @@ POLICY_DETAILS = Profile(Load("policy_details_load", "policy_key", Tracking.KEY)
 
 def load_policy_details(tables: Tables, location: Location) -> DataFrame:
     """Add the rows of the policies whose key lies above the mark, and return the profile."""
-    run_load(POLICY_DETAILS.load, policy_details(tables), location, live=tables.live)
-    return POLICY_DETAILS.load.table(tables.spark, location).read()
+    return POLICY_DETAILS.refresh(tables, location).stored()

@@ -4,23 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from claimtide.domain.dimensions import VERSION_ORDER
-from claimtide.plans.load import Load, Location, Mode, run_load
+from claimtide.plans.load import Load, Location, Mode, Run, run_load
 from claimtide.sources.tables import Tables
-from claimtide.stores.marks import MarkValue, Tracking
-
-
-class ProfileRun(NamedTuple):
-    """What one run did to a profile. ``rows_stored`` is counted from the written files."""
-
-    name: str
-    rows_stored: int
-    rows_taken: int | None = None
-    mark: MarkValue | None = None
+from claimtide.stores.marks import Tracking
 
 
 @dataclass(frozen=True)
@@ -35,11 +25,9 @@ class Profile:
         """The name of the load and of its folders."""
         return self.load.name
 
-    def refresh(self, tables: Tables, location: Location) -> ProfileRun:
-        """Bring the stored profile up to date."""
-        delta = run_load(self.load, self.source(tables), location, live=tables.live)
-        stored = self.load.table(tables.spark, location).read().count()
-        return ProfileRun(self.name, stored, delta.row_count, delta.mark_after)
+    def refresh(self, tables: Tables, location: Location, whole: bool = False) -> Run:
+        """Bring the stored profile up to date; with ``whole``, by reloading all of it."""
+        return run_load(self.load, self.source(tables), location, live=tables.live, whole=whole)
 
 
 def edited_table(name: str, key: str, newest_by: tuple[str, ...] = ()) -> Profile:

@@ -1,4 +1,9 @@
-"""The archive of report lines, kept in one folder per month so that months can be reloaded."""
+"""The archive of report lines, kept in one folder per month so that months can be reloaded.
+
+Every load writes ``<path>/line_month=<yyyy-MM>/load_id=<id>`` and then records which months it
+stands for. Unlike overwriting partitions in place, a backfill thus takes effect for all its
+months at once or not at all, breaks no running reader, and can leave a month empty.
+"""
 
 from __future__ import annotations
 
@@ -6,56 +11,57 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import reduce
 from operator import or_
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimtide import files
 from claimtide.functions.aggregates import AMOUNT, or_zero
 from claimtide.functions.times import month_label, time_literal
 from claimtide.operators.joins import join_nulls_equal
-from claimtide.runtime import materialize
 from claimtide.sources.schemas import SCHEMAS
+from claimtide.stores.journal import Journal
 
 MONTH = "line_month"
+_LOAD = "load_id"
 _GROUP = [MONTH, "line_source"]
 
 
 class ReportArchive:
-    """Report lines under ``<path>/line_month=<yyyy-MM>``; undated ones have a folder too."""
+    """Report lines by the month of their date; undated ones have a folder too."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
+        self._loads = Journal(spark, f"{path}/_loads")
 
     def read(self) -> DataFrame:
-        """The archived lines with their ``line_month``."""
-        schema = f"{SCHEMAS['report_lines']}, {MONTH} string"
-        return self._spark.read.schema(schema).parquet(self._path)
+        """The archived lines with their ``line_month``. Later backfills don't change them."""
+        loads = self._standing_loads()
+        refilled = [F.when(F.col(MONTH) == month, load) for month, load in loads["months"].items()]
+        is_standing = F.col(_LOAD) == F.coalesce(*refilled, F.lit(loads["first"]))
+        schema = f"{SCHEMAS['report_lines']}, {MONTH} string, {_LOAD} string"
+        return self._spark.read.schema(schema).parquet(self._path).where(is_standing).drop(_LOAD)
 
     def first_load(self, lines: DataFrame) -> None:
         """Create the archive; fails if it exists."""
-        self._by_month(lines).write.partitionBy(MONTH).parquet(self._path)
+        if self._loads.latest():
+            raise FileExistsError(f"{self._path} already holds an archive")
+        self._loads.write(1, {"first": self._write(lines), "months": {}})
 
     def backfill(self, lines: DataFrame, months: Sequence[str]) -> None:
         """Replace these months (``yyyy-MM``) whole with their rows in ``lines``, and no others."""
-        chosen = lines.where(reduce(or_, map(_in_month, months), F.lit(False)))
-        writer = self._by_month(chosen).write.mode("overwrite").partitionBy(MONTH)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._path)
-
-        # A dynamic overwrite skips months without rows, which would keep their stale lines.
-        refilled = chosen.agg(F.collect_set(month_label("line_date"))).first()[0]
-        for month in set(months) - set(refilled):
-            folder = f"{self._path}/{MONTH}={month}"
-            if files.exists(self._spark, folder):
-                chosen.limit(0).write.mode("overwrite").parquet(folder)
+        loads, number = self._standing_loads(), self._loads.last_number() + 1
+        load = self._write(lines.where(reduce(or_, map(_in_month, months), F.lit(False))))
+        loads["months"].update(dict.fromkeys(months, load))
+        self._loads.write(number, loads)
 
     def tally(self) -> DataFrame:
-        """Lines and quantity per month and source as of now; later backfills don't change it."""
-        counts = self.read().groupBy(*_GROUP).agg(
+        """Lines and quantity per month and source as of now."""
+        months = self.read().groupBy(*_GROUP)
+        return months.agg(
             F.count("*").alias("lines"), F.sum("quantity").cast(AMOUNT).alias("total_quantity")
         )
-        return materialize(counts, "tally")
 
     def compared_with(self, earlier_tally: DataFrame) -> DataFrame:
         """Per month and source now archived, its lines then and now and its quantity now."""
@@ -67,10 +73,17 @@ class ReportArchive:
             "total_quantity",
         )
 
-    @staticmethod
-    def _by_month(lines: DataFrame) -> DataFrame:
+    def _standing_loads(self) -> dict:
+        if loads := self._loads.latest():
+            return loads
+        raise FileNotFoundError(f"no archive has been stored at {self._path}")
+
+    def _write(self, lines: DataFrame) -> str:
+        load = uuid4().hex
         # Rebalancing gives a small month one file and splits a large one over many tasks.
-        return lines.withColumn(MONTH, month_label("line_date")).hint("rebalance", MONTH)
+        by_month = lines.withColumn(MONTH, month_label("line_date")).hint("rebalance", MONTH)
+        by_month.withColumn(_LOAD, F.lit(load)).write.parquet(self._path, "append", [MONTH, _LOAD])
+        return load
 
 
 def _in_month(month: str) -> Column:

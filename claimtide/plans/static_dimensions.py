@@ -4,19 +4,14 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimtide.plans.layout import Layout
-from claimtide.plans.load import split_mark
-from claimtide.plans.profiles import (
-    CLINICIANS,
-    PROVIDERS,
-    Profile,
-    ProfileRun,
-    edited_table,
-    growing_list,
-)
-from claimtide.runtime import run_concurrently, small_frame
+from claimtide.plans.load import Run
+from claimtide.plans.profiles import CLINICIANS, PROVIDERS, Profile, edited_table, growing_list
+from claimtide.plans.run_report import run_report
+from claimtide.runtime import run_concurrently
 from claimtide.sources.tables import Tables
 
 JOB = "static_dimension_load"
@@ -25,23 +20,21 @@ TABLES = (CLINICIANS, PROVIDERS, edited_table("drugs", "drug_key"))
 LISTS = tuple(map(growing_list, ("diagnosis", "diagnosis_range", "denial_reason", "payer")))
 
 
-def load_static_dimensions(tables: Tables, layout: Layout) -> list[ProfileRun]:
-    """Run the seven loads once, side by side."""
-    loads = [partial(p.refresh, tables, layout.profile(JOB, p.name)) for p in TABLES + LISTS]
+def load_static_dimensions(tables: Tables, layout: Layout, whole: bool = False) -> list[Run]:
+    """Run the seven loads once, side by side; with ``whole``, ignoring their marks."""
+    loads = [partial(p.refresh, tables, layout.profile(JOB, p.name), whole) for p in TABLES + LISTS]
     return run_concurrently(tables.spark, loads)
 
 
+def stored_dimension(spark: SparkSession, layout: Layout, profile: Profile) -> DataFrame:
+    """One of the seven profiles as this job stored it."""
+    return profile.load.table(spark, layout.profile(JOB, profile.name)).read()
+
+
 def static_load_report(tables: Tables, layout: Layout, run_no: int) -> DataFrame:
     """Run the job once and report, per load, the rows taken and stored and the new mark."""
-    rows = [
-        (run_no, run.name, run.rows_taken, run.rows_stored, *split_mark(run.mark))
-        for run in load_static_dimensions(tables, layout)
-    ]
-    schema = """
-        run_no int, load_name string, rows_taken bigint, rows_stored bigint,
-        mark_time timestamp_ntz, mark_key bigint
-    """
-    return small_frame(tables.spark, rows, schema)
+    report = run_report(tables.spark, load_static_dimensions(tables, layout))
+    return report.select(F.lit(run_no).alias("run_no"), "*")
 
 
 def with_stored_dimensions(tables: Tables, layout: Layout) -> Tables:
@@ -50,9 +43,6 @@ def with_stored_dimensions(tables: Tables, layout: Layout) -> Tables:
     This spares the source a full read of the masters every five minutes. Rows that the job
     never took, such as those without ``updated_at``, are absent.
     """
-
-    def stored(profile: Profile) -> DataFrame:
-        return profile.load.table(tables.spark, layout.profile(JOB, profile.name)).read()
-
+    stored = partial(stored_dimension, tables.spark, layout)
     lookups = reduce(DataFrame.unionByName, map(stored, LISTS))
     return tables.replacing(lookups=lookups, **{p.name: stored(p) for p in TABLES})

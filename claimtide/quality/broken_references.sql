@@ -28,8 +28,16 @@ WITH pointers(check_name, target, is_found) AS (
     UNION ALL
     SELECT 'authorizations.denial_code', denial_code::VARCHAR,
            denial_code IN (SELECT code FROM lookups WHERE kind = 'denial_reason') FROM authorizations
+), checks(check_name) AS (
+    VALUES ('request_activities.request_id'), ('request_diagnoses.request_id'),
+           ('authorization_activities.auth_key'), ('requests.policy_key'),
+           ('requests.provider_licence'), ('requests.clinician_licence'),
+           ('report_lines.drug_code'), ('requests.client_key'), ('requests.payer_licence'),
+           ('authorizations.denial_code')
 )
-SELECT check_name, count(*) AS total_rows, count(*) - count(target) AS null_rows,
+SELECT checks.check_name, count(pointers.check_name) AS total_rows,
+       total_rows - count(target) AS null_rows,
        count(target) FILTER (is_found IS NOT TRUE) AS broken_rows,
        count(DISTINCT target) FILTER (is_found IS NOT TRUE) AS broken_values
-FROM pointers GROUP BY check_name
+FROM checks LEFT JOIN pointers ON pointers.check_name = checks.check_name
+GROUP BY checks.check_name

@@ -129,8 +129,9 @@ def provider_match_ignoring_case(spark: SparkSession, source: Source) -> DataFra
         .groupBy("provider_licence")
         .agg(F.min("provider_key").alias("lowest_key"), F.count("*").alias("holders"))
     )
+    spelling = F.struct("provider_licence", "lowest_key")
     candidates = spellings.groupBy(alike).agg(
-        F.map_from_entries(F.collect_list(F.struct("provider_licence", "lowest_key"))).alias("keys"),
+        F.map_from_entries(F.collect_list(spelling)).alias("keys"),
         F.min("lowest_key").alias("loose_key"),
         F.sum("holders").alias("candidates"),
     )

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimtide.domain.dimensions import VERSION_ORDER
 from claimtide.functions.aggregates import sorted_set
 from claimtide.functions.columns import filled, first_label, holds
 from claimtide.functions.text import ascii_upper
@@ -46,7 +47,8 @@ def duplicate_submissions(
         .groupBy("request_id")
         .agg(sorted_set("activity_code").alias("codes"))
     )
-    alike, order = ["channel", "member_id", "provider_licence", "codes"], ["created_on", "request_id"]
+    alike = ["channel", "member_id", "provider_licence", "codes"]
+    order = ["created_on", "request_id"]
     submissions = (
         tables.requests.where(filled("member_id", "provider_licence", "created_on"))
         .join(items, "request_id")
@@ -77,7 +79,7 @@ def inactive_clinician_requests(spark: SparkSession, source: Source) -> DataFram
         "request_id", "clinician_licence", "created_on"
     )
     versions = tables.clinicians.select(
-        "version_id", "clinician_licence", "updated_at", "licence_status", "active_from", "active_to"
+        "clinician_licence", *VERSION_ORDER, "licence_status", "active_from", "active_to"
     )
     judged = as_of_join(
         Timeline(requests, "created_on", "request_id"),
@@ -92,6 +94,5 @@ def inactive_clinician_requests(spark: SparkSession, source: Source) -> DataFram
         "not_yet_active": day < version["active_from"],
         "expired": day > version["active_to"],
     }
-    return judged.select(
-        "request_id", "clinician_licence", "version.version_id", first_label(findings).alias("finding")
-    ).where(filled("finding"))
+    flagged = judged.withColumn("finding", first_label(findings)).where(filled("finding"))
+    return flagged.select("request_id", "clinician_licence", "version.version_id", "finding")

@@ -72,9 +72,10 @@ def request_faults(tables: Tables) -> DataFrame:
 
 def _activity_checks(activities: DataFrame) -> DataFrame:
     is_repeated = filled("activity_reference") & (F.col("lines") > 1)
+    is_bad = ~holds(F.col("requested_amt") >= 0)
     return (
         activities.groupBy("request_id", "activity_reference")
-        .agg(F.count("*").alias("lines"), F.bool_or(~holds(F.col("requested_amt") >= 0)).alias("bad"))
+        .agg(F.count("*").alias("lines"), F.bool_or(is_bad).alias("bad"))
         .groupBy("request_id")
         .agg(
             F.bool_or("bad").alias("has_bad_amount"),

@@ -88,7 +88,7 @@ def answer_turnaround(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def revised_answer_outcomes(spark: SparkSession, source: Source) -> DataFrame:
-    """For each authorization answered more than once, how the last payment differs from the first."""
+    """Per authorization answered more than once, how the last payment differs from the first."""
     tables = open_tables(spark, source)
     dated = tables.authorizations.where(filled("auth_ref", "answered_on"))
     answer = F.struct("answered_on", "auth_key", or_zero("payment_total", AMOUNT).alias("payment"))

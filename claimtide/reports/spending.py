@@ -65,8 +65,8 @@ def consumption_by_region(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     region = ["authority_name", "city_name", "provider_licence"]
-    summed_over = [F.grouping(column) == 1 for column in region]
-    level = first_label(dict(zip(["total", "authority", "city"], summed_over, strict=True)), "provider")
+    summed_over = {"total": "authority_name", "authority": "city_name", "city": "provider_licence"}
+    level = first_label({name: F.grouping(c) == 1 for name, c in summed_over.items()}, "provider")
     return (
         _priced(best_source_lines(tables), tables)
         .groupBy(*region, "drug_code")

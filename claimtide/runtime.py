@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 from uuid import uuid4
 
@@ -14,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from claimtide import files
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -28,6 +32,8 @@ JOB_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One state store per partition of a stream-stream join, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 # Settings for sessions that this library starts itself.
@@ -40,6 +46,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
+
 
 def build_session(
     app_name: str = "claimtide", settings: Mapping[str, str] | None = None
@@ -83,10 +91,29 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
+    _scratch_tables.get([]).append(folder)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the tables that ``materialize`` wrote inside it.
+
+    A job that runs every five minutes would otherwise fill the shared folder. Whatever was
+    derived from those tables must have been stored or collected by then.
+    """
+    made: list[str] = []
+    outer = _scratch_tables.set(made)
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(outer)
+        for folder in made:
+            system, location = files.locate(spark, folder)
+            system.delete(location, True)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few literal rows, such as a run report, built without a Spark job."""
     fields = StructType.fromDDL(schema)
@@ -100,5 +127,8 @@ def run_concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> l
     Every task runs to its end even if another fails; the first failure is then raised.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(task))
+            for task in tasks
+        ]
     return [future.result() for future in futures]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,9 +57,15 @@ class Tables:
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same tables, with the named ones swapped for the given DataFrames."""
-        return Tables(
-            self.spark, lambda name: frames[name] if name in frames else self[name], self.live
+        changed = Tables(
+            self.spark, lambda name: frames[name] if name in frames else self._read(name), self.live
         )
+        changed._opened = self._opened | frames
+        return changed
+
+    def reopened(self) -> Tables:
+        """The tables as they are now. An opened table keeps the files that it had at the time."""
+        return Tables(self.spark, self._read, self.live)
 
 
 Source = str | os.PathLike | Tables
@@ -77,3 +83,14 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
         return reader.parquet(f"{os.fspath(source)}/{name}.parquet")
 
     return Tables(spark, read)
+
+
+def catalog_tables(
+    spark: SparkSession, namespace: str, elsewhere: Mapping[str, str] | None = None
+) -> Tables:
+    """The tables or views ``<namespace>.<table>`` of Spark's catalog.
+
+    ``elsewhere`` gives the qualified names of those that lie in another database or catalog.
+    """
+    names = elsewhere or {}
+    return Tables(spark, lambda name: spark.table(names.get(name, f"{namespace}.{name}")), True)

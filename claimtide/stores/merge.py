@@ -12,20 +12,23 @@ from claimtide.operators.ranking import last_per_key
 from claimtide.stores.parquet import KeyedTable
 
 
-def merge_newest(
-    snapshot: KeyedTable, versions: DataFrame, newest_by: Sequence[str], note: dict | None = None
-) -> None:
+def merge_newest(snapshot: KeyedTable, versions: DataFrame, newest_by: Sequence[str]) -> None:
     """Store the newest of ``versions`` per key, unless the stored row is at least as new.
 
     Versions compare by the ``newest_by`` columns, null lowest, and replace a row whole. Only the
     winners are written, so an old or repeated batch changes nothing.
     """
-    winners = last_per_key(versions, snapshot.key, newest_by)
-    if snapshot.exists():
-        age = F.struct(*newest_by)
-        stored = snapshot.read().select(*snapshot.key, age.alias("_stored"))
-        # Narrowed first, so that a small batch is broadcast and the snapshot is not shuffled.
-        rivals = join_nulls_equal(stored, winners.select(*snapshot.key), snapshot.key, "left_semi")
-        is_newer = F.col("_stored").isNull() | (age > F.col("_stored"))
-        winners = join_nulls_equal(winners, rivals, snapshot.key, "left").where(is_newer)
-    snapshot.upsert(winners.drop("_stored"), note)
+    newest = last_per_key(versions, snapshot.key, newest_by)
+    snapshot.upsert(newer_than_stored(snapshot, newest, newest_by))
+
+
+def newer_than_stored(snapshot: KeyedTable, rows: DataFrame, newest_by: Sequence[str]) -> DataFrame:
+    """The rows whose key is absent from the snapshot or stored in an older version."""
+    if not snapshot.exists():
+        return rows
+    age = F.struct(*newest_by)
+    stored = snapshot.read().select(*snapshot.key, age.alias("_stored"))
+    # Narrowed first, so that a small batch is broadcast and the snapshot is not shuffled.
+    rivals = join_nulls_equal(stored, rows.select(*snapshot.key), snapshot.key, "left_semi")
+    is_newer = F.col("_stored").isNull() | (age > F.col("_stored"))
+    return join_nulls_equal(rows, rivals, snapshot.key, "left").where(is_newer).drop("_stored")

@@ -9,6 +9,7 @@ a retention job can remove. A table has one writer at a time.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,22 @@ COMPACT_AFTER_BATCHES = 8
 COMPACT_AFTER_SHARE = 0.25
 
 
+@dataclass(frozen=True)
+class _Commit:
+    """The table after a write: it consists of the last ``batches`` batches up to this one."""
+
+    columns: dict = field(default_factory=lambda: StructType().jsonValue())
+    batches: int = 0
+    base_bytes: int = 0
+    added_bytes: int = 0
+    changes_rows: bool = False
+    note: dict = field(default_factory=dict)
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self.columns)
+
+
 class StoredTable:
     """A table that grows by appended batches or is replaced whole.
 
@@ -51,21 +68,20 @@ class StoredTable:
 
     def note(self) -> dict:
         """The last note that a write carried, empty if none did."""
-        return self._commits.latest().get("note", {})
+        return self._commit(self.version()).note
 
-    def read(self) -> DataFrame:
-        """The committed rows. Later writes don't change the DataFrame."""
-        return self._scan(*self._live_batches()).drop(BATCH)
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows as of ``version``, by default the last. Later writes don't change them."""
+        return self._scan(*self._content(version)).drop(BATCH)
 
     def changes(self, after: int, through: int) -> DataFrame:
         """The rows written by the commits numbered above ``after``, up to ``through``."""
-        return self._scan(*self._changed_batches(after, through)).drop(BATCH)
+        return self._scan(*self._changed(after, through)).drop(BATCH)
 
     def create(self, schema: StructType) -> None:
         """Declare the columns, so that the table can be read before it has rows."""
         if not self.exists():
-            record = {"schema": schema.jsonValue(), "first": 2, "changes": False}
-            self._commits.write(1, record)
+            self._commits.write(1, asdict(_Commit(schema.jsonValue())))
 
     def append(self, rows: DataFrame, note: dict | None = None) -> None:
         """Add rows, leaving the earlier ones untouched."""
@@ -78,11 +94,11 @@ class StoredTable:
     def compact(self) -> None:
         """Rewrite the content as one batch, which is cheaper to read."""
         rows = self.read()
-        self._write(rows, rows.schema, None, replaces=True, changes=False)
+        self._write(rows, rows.schema, None, replaces=True, changes_rows=False)
 
     def obsolete_folders(self) -> list[str]:
         """Batch folders that were superseded or never committed."""
-        live = {f"{BATCH}={number}" for number in self._live_batches()[0]}
+        live = {f"{BATCH}={number}" for number in self._content()[0]}
         names = set(files.list_names(self.spark, self.path)) - live
         return sorted(f"{self.path}/{name}" for name in names if name.startswith(f"{BATCH}="))
 
@@ -92,45 +108,53 @@ class StoredTable:
         schema: StructType,
         note: dict | None,
         replaces: bool = False,
-        changes: bool = True,
-    ) -> None:
-        version = self.version()
-        last = self._commits.read(version) if version else {}
-        if last and not replaces:
-            self._require_stored_columns(StructType.fromJson(last["schema"]), schema)
-        number = version + 1
+        changes_rows: bool = True,
+    ) -> _Commit:
+        number = self.version() + 1
+        last = self._commit(number - 1)
+        if not replaces:
+            self._require_stored_columns(last.schema, schema)
+        # Folders that a failed write left behind are passed over.
         while files.exists(self.spark, self._folder(number)):
             number += 1
         rows.write.parquet(self._folder(number))
+
         size = files.size_in_bytes(self.spark, self._folder(number))
-        starts_anew = replaces or "bytes" not in last
-        record = {
-            "schema": schema.jsonValue(),
-            "first": number if starts_anew else last["first"],
-            "first_bytes": size if starts_anew else last["first_bytes"],
-            "bytes": size if starts_anew else last["bytes"] + size,
-            "changes": changes,
-            "note": last.get("note", {}) if note is None else note,
-        }
-        self._commits.write(number, record)
+        is_base = replaces or not last.batches
+        commit = _Commit(
+            columns=schema.jsonValue(),
+            batches=1 if is_base else last.batches + 1,
+            base_bytes=size if is_base else last.base_bytes,
+            added_bytes=0 if is_base else last.added_bytes + size,
+            changes_rows=changes_rows,
+            note=last.note if note is None else note,
+        )
+        self._commits.write(number, asdict(commit))
+        return commit
 
     def _require_stored_columns(self, stored: StructType, offered: StructType) -> None:
         """New columns may appear, but losing or retyping one would hide stored values."""
-        types = {field.name: field.dataType.simpleString() for field in offered}
-        lost = [f.name for f in stored if types.get(f.name) != f.dataType.simpleString()]
+        types = {column.name: column.dataType.simpleString() for column in offered}
+        lost = [c.name for c in stored if types.get(c.name) != c.dataType.simpleString()]
         if lost:
             raise ValueError(f"rows for {self.path} lack or retype its columns {lost}")
 
-    def _live_batches(self) -> tuple[list[int], StructType]:
-        numbers = self._commits.numbers()
+    def _commit(self, number: int) -> _Commit:
+        return _Commit(**self._commits.read(number)) if number else _Commit()
+
+    def _content(self, version: int | None = None) -> tuple[list[int], StructType]:
+        """The batches that make up a version, oldest first, and its columns."""
+        numbers = [n for n in self._commits.numbers() if version is None or n <= version]
         if not numbers:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        last = self._commits.read(numbers[-1])
-        return [n for n in numbers if n >= last["first"]], StructType.fromJson(last["schema"])
+        commit = self._commit(numbers[-1])
+        return numbers[len(numbers) - commit.batches :], commit.schema
 
-    def _changed_batches(self, after: int, through: int) -> tuple[list[int], StructType]:
+    def _changed(self, after: int, through: int) -> tuple[list[int], StructType]:
+        if not after:
+            return self._content(through)
         numbers = [n for n in self._commits.numbers() if after < n <= through]
-        return [n for n in numbers if self._commits.read(n)["changes"]], self._live_batches()[1]
+        return [n for n in numbers if self._commit(n).changes_rows], self._commit(through).schema
 
     def _scan(self, batches: Sequence[int], schema: StructType) -> DataFrame:
         numbered = StructType([*schema, StructField(BATCH, LongType())])
@@ -152,9 +176,9 @@ class KeyedTable(StoredTable):
         super().__init__(spark, path)
         self.key = list(key)
 
-    def read(self) -> DataFrame:
-        """The current row of every key. Later writes don't change the DataFrame."""
-        batches, schema = self._live_batches()
+    def read(self, version: int | None = None) -> DataFrame:
+        """Each key's row as of ``version``, by default the last."""
+        batches, schema = self._content(version)
         base = self._scan(batches[:1], schema).drop(BATCH)
         if len(batches) <= 1:
             return base
@@ -164,18 +188,18 @@ class KeyedTable(StoredTable):
 
     def changes(self, after: int, through: int) -> DataFrame:
         """The last change of each key in these commits; ``is_deleted`` marks removals."""
-        return self._last_changes(*self._changed_batches(after, through))
+        return self._last_changes(*self._changed(after, through))
 
     def upsert(self, rows: DataFrame, note: dict | None = None) -> None:
         """Insert ``rows``, which hold each key once, replacing stored rows of their keys whole.
 
         If they have a boolean column ``is_deleted``, the keys for which it is true are removed.
         """
-        schema = rows.drop(DELETED).schema
-        if DELETED in rows.columns and "bytes" not in self._commits.latest():
-            rows = rows.where(~F.col(DELETED))
-        self._write(rows, schema, note)
-        if self._is_due_for_compaction():
+        if DELETED in rows.columns and not self._commit(self.version()).batches:
+            rows = rows.where(~F.col(DELETED).eqNullSafe(True))
+        commit = self._write(rows, rows.drop(DELETED).schema, note)
+        has_grown = commit.added_bytes >= commit.base_bytes * COMPACT_AFTER_SHARE
+        if commit.batches > COMPACT_AFTER_BATCHES and has_grown:
             self.compact()
 
     def _last_changes(self, batches: Sequence[int], schema: StructType) -> DataFrame:
@@ -184,12 +208,6 @@ class KeyedTable(StoredTable):
             changes = last_per_key(changes, self.key, [BATCH])
         return changes.drop(BATCH).fillna({DELETED: False})
 
-    def _is_due_for_compaction(self) -> bool:
-        last = self._commits.latest()
-        waiting = sum(number > last["first"] for number in self._commits.numbers())
-        grown = last["bytes"] >= last["first_bytes"] * (1 + COMPACT_AFTER_SHARE)
-        return waiting >= COMPACT_AFTER_BATCHES and grown
-
 
 def store_whole(rows: DataFrame, path: str | None, label: str) -> DataFrame:
     """Replace the table at ``path`` (a scratch folder if None) and return it as stored."""

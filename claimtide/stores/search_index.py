@@ -17,13 +17,14 @@ from urllib.request import Request, urlopen
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimtide.functions.columns import named
 from claimtide.runtime import materialize
 from claimtide.stores.parquet import DELETED
 
-RECEIPT_SCHEMA = "index_name string, action string, document_id string, payload_bytes bigint"
+RECEIPT_SCHEMA = "index_name string, action string, document_id string"
 
 _BUSY = {
     HTTPStatus.TOO_MANY_REQUESTS,
@@ -31,25 +32,30 @@ _BUSY = {
     HTTPStatus.SERVICE_UNAVAILABLE,
     HTTPStatus.GATEWAY_TIMEOUT,
 }
+_ACTION_LINE = r'^\{"(index|delete)":\{"_index":'
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def bulk_actions(documents: DataFrame, index: str, document_id: Column) -> DataFrame:
+def bulk_actions(documents: DataFrame, index: str, id_column: str | None = None) -> DataFrame:
     """One action per document: the columns of a receipt, and the ``payload`` to send.
 
     Documents whose ``is_deleted`` is true are deleted from the index, all others indexed.
+    Without an ``id_column``, a hash of its content is a document's id.
     """
     is_deleted = F.col(DELETED) if DELETED in documents.columns else F.lit(False)
-    action = F.when(is_deleted, "delete").otherwise("index")
-    target = F.struct(F.lit(index).alias("_index"), document_id.cast("string").alias("_id"))
-    body = F.to_json(F.struct(*documents.drop(DELETED).columns), _JSON_OPTIONS)
-    payload = F.concat_ws("\n", F.to_json(F.create_map(action, target)), F.when(~is_deleted, body))
-    return documents.select(
-        F.lit(index).alias("index_name"),
-        action.alias("action"),
-        target["_id"].alias("document_id"),
-        payload.alias("payload"),
-    ).withColumn("payload_bytes", F.octet_length("payload").cast("bigint"))
+    bodies = documents.select(
+        *named(
+            action=F.when(is_deleted, "delete").otherwise("index"),
+            given_id=F.col(id_column) if id_column else F.lit(None),
+            body=F.to_json(F.struct(*documents.drop(DELETED).columns), _JSON_OPTIONS),
+        )
+    )
+    document_id = F.coalesce(F.col("given_id").cast("string"), F.sha2("body", 256))
+    target = F.struct(*named(_index="index_name", _id="document_id"))
+    lines = F.to_json(F.create_map("action", target)), F.when(bodies.action == "index", bodies.body)
+    return bodies.withColumns({"index_name": F.lit(index), "document_id": document_id}).select(
+        "index_name", "action", "document_id", F.concat_ws("\n", *lines).alias("payload")
+    )
 
 
 class SearchIndex(Protocol):
@@ -74,7 +80,11 @@ class BulkFolder:
         folder = f"{self.path}/{time.time_ns()}-{uuid4().hex[:8]}"
         writer = actions.select("payload").write.option("maxRecordsPerFile", self.actions_per_file)
         writer.text(folder)
-        return actions.drop("payload")
+        lines = actions.sparkSession.read.text(folder).where(F.col("value").rlike(_ACTION_LINE))
+        parsed = F.from_json("value", "map<string, struct<_index: string, _id: string>>")
+        return lines.select(F.explode(parsed).alias("action", "target")).select(
+            *named(index_name="target._index", action="action", document_id="target._id")
+        )
 
 
 def post_json_lines(url: str, headers: Mapping[str, str], body: bytes, timeout: float) -> dict:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimtide.domain.facts import LINE_PRIORITY
-from claimtide.operators.joins import attach
+from claimtide.domain.facts import LINE_PRIORITY, quoting
 from claimtide.runtime import materialize
 from claimtide.stores.parquet import DELETED, KeyedTable
 from claimtide.streaming.runner import Batch, Landing, StreamState
@@ -25,8 +24,7 @@ def follow_report_lines(spark: SparkSession, lines: Landing, state: StreamState)
 
     def add_and_withdraw(batch: Batch) -> None:
         arrived = batch.rows
-        contested = attach(store.read(), arrived.select("auth_ref").distinct(), "auth_ref", "semi")
-        contested = materialize(contested, "contested")
+        contested = materialize(quoting(store.read(), arrived), "contested")
         added = LINE_PRIORITY.unbeaten(arrived, arrived.unionByName(contested)).distinct()
         withdrawn = LINE_PRIORITY.beaten(contested, arrived).withColumn(DELETED, F.lit(True))
         store.upsert(added.withColumn(DELETED, F.lit(False)).unionByName(withdrawn), batch.note)

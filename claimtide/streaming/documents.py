@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from claimtide.documents.prescription_builder import (
     DOCUMENT_COLUMNS,
+    answers_with,
     build_erx_documents,
-    denied_refs,
 )
 from claimtide.documents.prior_requests import DOCUMENT_KEY, build_prior_documents
 from claimtide.operators.subsets import Subset
@@ -28,8 +28,8 @@ def follow_decisions(tables: Tables, decisions: Landing, state: StreamState) ->
     store = KeyedTable(spark, state.data, ["request_id"])
 
     def documents(rows: DataFrame) -> DataFrame:
-        with_rows = tables.replacing(authorization_activities=rows)
-        return build_erx_documents(with_rows, denied_refs(tables, rows))
+        now = tables.reopened().replacing(authorization_activities=rows)
+        return build_erx_documents(now.replacing(authorizations=answers_with(now, rows)))
 
     def upsert(batch: Batch) -> None:
         fresh = documents(batch.rows)
@@ -52,7 +52,7 @@ def follow_prior_requests(tables: Tables, requests: Landing, state: StreamState)
     store = StoredTable(spark, state.data)
 
     def documents(rows: DataFrame) -> DataFrame:
-        return build_prior_documents(rows, tables, ("request_id", *DOCUMENT_KEY))
+        return build_prior_documents(rows, tables.reopened(), ("request_id", *DOCUMENT_KEY))
 
     stream = requests.stream(spark, "requests").drop("remarks")
     state.run(stream, store, lambda batch: store.append(documents(batch.rows), batch.note))

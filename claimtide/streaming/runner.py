@@ -8,7 +8,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtide.runtime import apply_job_defaults
+from claimtide.runtime import apply_job_defaults, scratch_scope
 from claimtide.sources.schemas import SCHEMAS
 from claimtide.stores.parquet import StoredTable
 
@@ -76,7 +76,8 @@ class StreamState:
             stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             batch = Batch(batch_rows, {"stream": stream_id, "batch": batch_no})
             if output.note() != batch.note:
-                apply(batch)
+                with scratch_scope(spark):
+                    apply(batch)
             else:
                 # Stateful operators commit their state only when the batch is read to its end.
                 batch_rows.write.format("noop").mode("append").save()
