@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = date(1970, 1, 1)
 MICROS_PER_SECOND = 1_000_000
 
 
@@ -15,6 +16,11 @@ def time_literal(moment: datetime | date) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def utc_wall_clock(instant: Column) -> Column:
+    """What a clock in UTC shows at a time with zone, as a ``timestamp_ntz``."""
+    return time_literal(EPOCH) + interval(timedelta(microseconds=1)) * F.unix_micros(instant)
+
+
 def interval(length: timedelta) -> Column:
     """A constant length of time, to add to a time or compare with the difference of two."""
     return F.expr(f"INTERVAL '{length.total_seconds():.6f}' SECOND")
@@ -54,6 +60,11 @@ def micros_between(start: Column, end: Column) -> Column:
     return (_exact_seconds(start, end) * MICROS_PER_SECOND).cast("bigint")
 
 
+def epoch_micros(time: str) -> Column:
+    """The time as a number: its microseconds since the start of 1970."""
+    return micros_between(time_literal(EPOCH), F.col(time))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """The whole seconds from ``start`` to ``end``."""
     return F.floor(_exact_seconds(start, end)).cast("bigint")

@@ -14,11 +14,15 @@ Four things are observed about a licence:
 Peers share the licensing authority, which fixes the unit of quantities, and the facility
 category. A licence's mean is compared with its peers' as in a funnel plot that allows for
 over-dispersion (Spiegelhalter, "Handling over-dispersion of performance indicators", 2005).
-A small provider is thus not flagged for chance, nor a large one for a trivial difference.
+A small provider is thus not flagged for chance, nor a large one for a trivial difference. The
+yardstick leaves out the provider itself and the most extreme tenth, so outliers cannot hide by
+stretching it.
 """
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +40,9 @@ MEASURES = ("price", "quantity", "basket", "denial")
 _PEERS = ("authority_key", "facility_category")
 _PROVIDER = ("provider_key", "provider_licence", *_PEERS)
 _LEAST_VARIANCE = 1e-12
+# The share of providers taken to be ordinary, and the squared z-score that bounds that share.
+_ORDINARY_SHARE = 0.9
+_ORDINARY_SQUARE = NormalDist().inv_cdf((1 + _ORDINARY_SHARE) / 2) ** 2
 
 
 def provider_anomaly_scores(
@@ -98,16 +105,22 @@ def _less_mean(rows: DataFrame, key: str, *columns: str) -> DataFrame:
 
 def _with_z_scores(means: DataFrame) -> DataFrame:
     """Add ``z``; it is null for a provider without peers or where nothing varies at all."""
-    n, mean = F.col("n").cast("double"), F.col("mean")
-    peers, observed = F.count("*"), F.sum(n)
-    centre = F.sum(n * mean) / observed
-    within = F.try_divide(F.sum(n * F.col("variance")), observed - peers)
-    # The method-of-moments estimate of how much the providers' true means differ.
-    surplus = F.sum(n * mean * mean) - observed * centre * centre - (peers - 1) * within
-    between = F.try_divide(F.greatest(surplus, F.lit(0.0)), observed - F.sum(n * n) / observed)
-
-    group = [*_PEERS, "measure"]
-    norms = means.groupBy(*group).agg(*named(centre=centre, within=within, between=between))
-    variance = F.col("within") / n + F.col("between")
-    z = F.when(variance > _LEAST_VARIANCE, (mean - F.col("centre")) / F.sqrt(variance))
-    return join_nulls_equal(means, norms, group).withColumn("z", z)
+    n, mean, group = F.col("n"), F.col("mean"), [*_PEERS, "measure"]
+    totals = means.groupBy(*group).agg(
+        *named(
+            group_n=F.sum(n),
+            group_sum=F.sum(n * mean),
+            within=F.try_divide(F.sum(n * F.col("variance")), F.sum(n - 1)),
+        )
+    )
+    peer_n = F.nullif(F.col("group_n") - n, F.lit(0))
+    excess = mean - (F.col("group_sum") - n * mean) / peer_n
+    by_chance = F.col("within") * (1 / n + 1 / peer_n)
+    compared = join_nulls_equal(means, totals, group)
+
+    # How much ordinary providers truly differ: the variance that brings their z-scores in bounds.
+    between = F.percentile_approx(excess**2 / _ORDINARY_SQUARE - by_chance, _ORDINARY_SHARE)
+    spreads = compared.groupBy("measure").agg(F.greatest(between, F.lit(0.0)).alias("between"))
+    variance = by_chance + F.col("between")
+    z = F.when(variance > _LEAST_VARIANCE, excess / F.sqrt(variance))
+    return attach(compared, spreads, "measure").withColumn("z", z)

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.functions.columns import filled
-from claimtide.functions.times import micros_between, time_literal
+from claimtide.functions.times import epoch_micros
 from claimtide.operators.ordered import OrderedGroups, last_known
 
 _ORDER = ["_time", "_is_row", "_id"]
@@ -35,7 +34,7 @@ def as_of_join(
     """
 
     def placed(side: Timeline, is_row: bool) -> list[Column]:
-        micros = micros_between(time_literal(date(1970, 1, 1)), F.col(side.time))
+        micros = epoch_micros(side.time)
         place = -micros if forward else micros, F.lit(is_row), F.col(side.id)
         return [column.alias(alias) for column, alias in zip(place, _ORDER, strict=True)]
 

@@ -10,8 +10,9 @@ from enum import Enum
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
+from claimtide.functions.times import utc_wall_clock
 from claimtide.operators.ranking import last_per_key
 from claimtide.runtime import materialize, scratch_scope
 from claimtide.stores.marks import Mark, MarkValue, Tracking
@@ -193,6 +194,11 @@ def mark_literal(value: MarkValue) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz" if isinstance(value, datetime) else "bigint")
 
 
+def has_zone(field: StructField) -> bool:
+    """Whether the column holds instants. Their marks are kept in UTC, where no hour repeats."""
+    return isinstance(field.dataType, TimestampType)
+
+
 def _resume(mark: Mark, table: StoredTable, tracking: Tracking) -> MarkValue:
     """The mark to start from, after finishing a run that stored its rows but not its mark."""
     saved, note = mark.read(), table.note()
@@ -203,14 +209,16 @@ def _resume(mark: Mark, table: StoredTable, tracking: Tracking) -> MarkValue:
 
 
 def _is_above(field: StructField, value: MarkValue) -> Column:
-    # A time of the column's own type, with or without zone, lets the comparison reach the scan.
-    bound = F.lit(str(value)).cast(field.dataType if isinstance(value, datetime) else "bigint")
+    # A time of the column's own type lets the comparison reach the scan.
+    bound = F.lit(f"{value}Z").cast("timestamp") if has_zone(field) else mark_literal(value)
     return F.col(f"`{field.name}`") > bound
 
 
 def _measured(rows: DataFrame, field: StructField, mark: MarkValue) -> Delta:
-    mark_type = "timestamp_ntz" if isinstance(mark, datetime) else "bigint"
-    row_count, greatest = rows.agg(F.count("*"), F.max(f"`{field.name}`").cast(mark_type)).first()
+    highest = F.max(f"`{field.name}`")
+    row_count, greatest = rows.agg(
+        F.count("*"), utc_wall_clock(highest) if has_zone(field) else highest
+    ).first()
     return Delta(rows, row_count, mark, mark if greatest is None else max(mark, greatest))
 
 

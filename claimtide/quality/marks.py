@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimtide.domain.facts import PRIOR, in_channel
 from claimtide.functions.aggregates import or_zero
 from claimtide.functions.columns import filled, first_label, holds, named
-from claimtide.functions.times import MICROS_PER_SECOND, micros_between, month_label, time_literal
+from claimtide.functions.times import MICROS_PER_SECOND, epoch_micros, month_label, time_literal
 from claimtide.operators.joins import attach
 from claimtide.operators.quantiles import exact_percentiles
 from claimtide.operators.ranking import last_per_key
@@ -92,10 +92,7 @@ def missed_prior_answers(
         .agg(*named(first_answer=F.min("answered_on"), last_answer=F.max("answered_on")))
     )
     period = every // timedelta(microseconds=1)
-    recorded, first, last = (
-        micros_between(time_literal(date(1970, 1, 1)), F.col(time))
-        for time in ("created_on", "first_answer", "last_answer")
-    )
+    recorded, first, last = map(epoch_micros, ("created_on", "first_answer", "last_answer"))
     run = recorded + F.pmod(-recorded, F.lit(period))
     requests = in_channel(tables.requests, PRIOR).where(filled("created_on"))
     return (

@@ -40,7 +40,6 @@ JOB_DEFAULTS = {
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
     # A cycle runs some hundred distinct stages and repeats them; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -13,9 +13,18 @@ from importlib.resources import files
 _EMBEDDED = re.compile(r"\$\{([\w.]+)\.(\w+)\}")
 
 
+def has_statement(query: Callable) -> bool:
+    """Whether SQL can state what ``query`` returns. It cannot for models and sketches."""
+    return files(_package(query)).joinpath(f"{query.__name__}.sql").is_file()
+
+
 def sql_statement(query: Callable) -> str:
     """The SQL that states what ``query`` returns with its default parameters."""
-    return _read(query.__module__.rpartition(".")[0], query.__name__)
+    return _read(_package(query), query.__name__)
+
+
+def _package(query: Callable) -> str:
+    return query.__module__.rpartition(".")[0]
 
 
 def _read(package: str, name: str) -> str:

@@ -29,6 +29,12 @@ def records(rows: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in rows.collect()]
 
 
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """These columns, by default all, of every row; ascending with nulls first."""
+    found = map(tuple, rows.select(*columns or "*").collect())
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
 def assert_same_rows(actual: list, expected: list) -> None:
     """Require equal rows, repeats included, in any order. Doubles may differ in the last digits."""
     for found, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
