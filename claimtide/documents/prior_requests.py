@@ -85,8 +85,11 @@ def build_prior_documents(
     activities = taken.within_span(tables.request_activities)
     diagnoses = taken.within_span(tables.request_diagnoses)
 
-    def having(children: DataFrame) -> DataFrame:
-        return taken.children(children).select("request_id").distinct()
+    def with_answers(children: DataFrame, siblings: DataFrame) -> DataFrame:
+        """The children of the requests that also have ``siblings``, once per answer."""
+        rows = taken.rows.join(children, "request_id")
+        rows = attach(rows, siblings.select("request_id").distinct(), "request_id", "semi")
+        return rows.join(answers.rows, "auth_ref", "left")
 
     line = ["auth_key", "activity_code", "activity_reference"]
     decisions = answers.children(tables.authorization_activities).withColumns(
@@ -105,16 +108,13 @@ def build_prior_documents(
         *decision_flags(),
     )
     activity_rows = (
-        attach(taken.rows.join(activities, "request_id"), having(diagnoses), "request_id", "semi")
-        .join(answers.rows, "auth_ref", "left")
+        with_answers(activities, siblings=diagnoses)
         .join(decisions, line, "left")
         .select(*key, activity.alias("activity"), decision.alias("decision"))
     )
-    diagnosis_rows = (
-        attach(taken.rows.join(diagnoses, "request_id"), having(activities), "request_id", "semi")
-        .where(F.col("diagnosis_type").isin(SECONDARY, PRINCIPAL))
-        .join(answers.rows, "auth_ref", "left")
-        .select(*key, F.struct("diagnosis_type", "diagnosis_code").alias("diagnosis"))
+    listed = diagnoses.where(F.col("diagnosis_type").isin(SECONDARY, PRINCIPAL))
+    diagnosis_rows = with_answers(listed, siblings=activities).select(
+        *key, F.struct("diagnosis_type", "diagnosis_code").alias("diagnosis")
     )
     diagnosis_type = F.col("diagnosis.diagnosis_type")
     # Spark sorts the rows to collect sets. A hash in front spares it comparing the long key.

@@ -17,6 +17,11 @@ def sorted_set(element: Column | str, where: Column | None = None) -> Column:
     return F.sort_array(F.collect_set(element if where is None else F.when(where, element)))
 
 
+def without_repeats(ascending: str) -> Column:
+    """A sorted array's distinct elements. On structs, ``array_distinct`` compares all pairs."""
+    return F.filter(ascending, lambda element, at: ~element.eqNullSafe(F.get(ascending, at - 1)))
+
+
 def or_zero(number: Column | str, number_type: str = "bigint") -> Column:
     """The number as ``number_type``, 0 in place of null."""
     number = F.col(number) if isinstance(number, str) else number

@@ -23,22 +23,29 @@ class SourcePriority:
 
     def union(self, rows: DataFrame) -> DataFrame:
         """The distinct rows whose key no better source has."""
-        return self.unbeaten(rows, rivals=rows).distinct()
+        safe, contested = self._split(rows)
+        # The parts share no row, and the second loses its repeats where the join has put it.
+        return safe.distinct().unionByName(self._against(contested, rows, "anti").distinct())
 
     def unbeaten(self, rows: DataFrame, rivals: DataFrame) -> DataFrame:
         """The ``rows`` whose key no better source has among ``rivals``.
 
         Pass the whole table as ``rivals`` to filter ``rows`` early without letting a worse
-        source win by the filter. Rows that cannot lose skip the join and its shuffle.
+        source win by the filter.
         """
-        listed = rows.where(F.col(self.source_column).isin(*self.sources))
-        safe = (F.col(self.source_column) == self.sources[0]) | F.col(self.key).isNull()
-        return listed.where(safe).unionByName(self._against(listed.where(~safe), rivals, "anti"))
+        safe, contested = self._split(rows)
+        return safe.unionByName(self._against(contested, rivals, "anti"))
 
     def beaten(self, rows: DataFrame, rivals: DataFrame) -> DataFrame:
         """The ``rows`` whose key a better source has among ``rivals``."""
         return self._against(rows, rivals, "semi")
 
+    def _split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that cannot lose, and so skip the join, and those that can."""
+        listed = rows.where(F.col(self.source_column).isin(*self.sources))
+        is_safe = (F.col(self.source_column) == self.sources[0]) | F.col(self.key).isNull()
+        return listed.where(is_safe), listed.where(~is_safe)
+
     def _against(self, rows: DataFrame, rivals: DataFrame, how: str) -> DataFrame:
         best = (
             rivals.where(F.col(self.source_column).isin(*self.sources[:-1]))

@@ -14,7 +14,7 @@ from claimtide.domain.facts import LINE_PRIORITY, best_source_lines
 from claimtide.functions.columns import named
 from claimtide.functions.pricing import line_value, units
 from claimtide.functions.times import time_literal
-from claimtide.runtime import materialize
+from claimtide.operators.joins import attach
 from claimtide.sources.tables import Source, Tables, open_tables
 
 # The period that the report covers unless told otherwise.
@@ -89,9 +89,10 @@ def consumption_report(
         asked_for(tables.report_lines.where(in_period)), rivals=tables.report_lines
     )
     drugs = greatest_classes(with_generics(asked_for(tables.drugs), tables), [*_DRUG, *_PACK])
+    # Equal lines are merged first; each copy would otherwise meet every holder of its licence.
+    priced = attach(lines.drop("auth_ref").distinct(), drugs, "drug_code")
     return (
-        _described(lines, tables)
-        .join(materialize(drugs, "report-drugs"), "drug_code", "left")
+        _described(priced, tables)
         .select(*_SHOWN, *_PACK, "authority_name")
         .distinct()
         .select(*_SHOWN, *named(units=units(), line_value=line_value().cast("double")))

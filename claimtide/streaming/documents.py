@@ -11,6 +11,7 @@ from claimtide.documents.prescription_builder import (
     build_erx_documents,
 )
 from claimtide.documents.prior_requests import DOCUMENT_KEY, build_prior_documents
+from claimtide.functions.aggregates import or_empty, without_repeats
 from claimtide.operators.subsets import Subset
 from claimtide.sources.tables import Tables
 from claimtide.stores.parquet import KeyedTable, StoredTable
@@ -64,6 +65,6 @@ def follow_prior_requests(tables: Tables, requests: Landing, state: StreamState)
 def _with_stored_activities(fresh: DataFrame, store: KeyedTable) -> DataFrame:
     due = Subset(fresh, "request_id")
     stored = due.children(store.read()).select("request_id", F.col("activities").alias("earlier"))
-    activities = F.array_union("activities", F.coalesce("earlier", F.array()))
-    merged = due.rows.join(stored, "request_id", "left")
-    return merged.withColumn("activities", F.sort_array(activities)).select(*DOCUMENT_COLUMNS)
+    both = F.sort_array(F.concat("activities", or_empty("earlier")))
+    merged = due.rows.join(stored, "request_id", "left").withColumn("both", both)
+    return merged.withColumn("activities", without_repeats("both")).select(*DOCUMENT_COLUMNS)

@@ -82,6 +82,11 @@ def test_versions_are_reduced_before_they_are_shuffled(tables, plan_of):
     assert "row_number(), 1, Partial" in plan_of(current_clinicians(tables))
 
 
+def test_copies_of_a_report_line_are_merged_before_they_meet_the_masters(spark, tables, plan_of):
+    plan = plan_of(consumption_report(spark, tables))
+    assert any("provider_name" not in keys for keys in re.findall(r"Keys .*line_date.*", plan))
+
+
 def test_a_hot_key_is_split_when_it_joins_a_grouped_side(hot_rows):
     sizes = hot_rows.groupBy("key").count()
     assert largest_task_share(hot_rows.join(sizes, "key", "left")) >= 0.5
