@@ -1,7 +1,5 @@
 WITH current_clinicians AS (
-    SELECT * FROM clinicians
-    QUALIFY row_number() OVER (
-        PARTITION BY clinician_key ORDER BY updated_at DESC NULLS LAST, version_id DESC) = 1
+    ${claimtide.domain.current_clinicians}
 ), workplaces AS (
     SELECT from_key,
            list({'provider_name': provider_name, 'email': email, 'address': address}

@@ -19,7 +19,7 @@ from claimtide.domain.dimensions import (
     provider_by_licence,
     with_diagnosis_ranges,
 )
-from claimtide.domain.facts import ERX, PRINCIPAL, SECONDARY, in_channel, quoting
+from claimtide.domain.facts import ERX, PRINCIPAL, REQUEST_CHILDREN, SECONDARY, in_channel, quoting
 from claimtide.functions.aggregates import sorted_set
 from claimtide.functions.columns import as_double, filled, named
 from claimtide.functions.times import document_time
@@ -46,7 +46,9 @@ def build_erx_documents(tables: Tables) -> DataFrame:
     The work follows the answers: narrow ``authorizations`` to build only some documents.
     """
     answers = Subset(_denials(tables), "auth_key")
+    tables = tables.narrowed(answers.rows, requests="auth_ref", authorization_activities="auth_key")
     requests = Subset(quoting(_prescriptions(tables), answers.rows), "request_id")
+    tables = tables.narrowed(requests.rows, **REQUEST_CHILDREN)
 
     documents = requests.rows.join(_activity_sets(tables, requests, answers), "request_id").join(
         _diagnosis_sets(tables, requests), "request_id"
@@ -60,7 +62,8 @@ def build_erx_documents(tables: Tables) -> DataFrame:
 def answers_with(tables: Tables, decisions: DataFrame) -> DataFrame:
     """The answers to prescriptions that name a denial code and hold one of these decisions."""
     decided = Subset(decisions.select("auth_key").distinct(), "auth_key")
-    return decided.children(in_channel(tables.authorizations, ERX).where(filled("denial_code")))
+    answers = tables.narrowed(decided.rows, authorizations="auth_key").authorizations
+    return decided.children(in_channel(answers, ERX).where(filled("denial_code")))
 
 
 def newest_decision() -> Column:

@@ -63,9 +63,8 @@ def _due_documents(tables: Tables, delta: Delta) -> DataFrame:
         return build_erx_documents(tables.replacing(authorization_activities=delta.rows))
     due = materialize(answers_with(tables, delta.rows).select("auth_ref"), "due-refs")
     so_far = tables.authorization_activities.where(F.col("auth_activity_id") <= delta.mark_after)
-    seen = tables.replacing(
-        authorizations=quoting(tables.authorizations, due), authorization_activities=so_far
-    )
+    answers = quoting(tables.narrowed(due, authorizations="auth_ref").authorizations, due)
+    seen = tables.replacing(authorizations=answers, authorization_activities=so_far)
     return build_erx_documents(seen).where(newest_decision() > delta.mark_before)
 
 

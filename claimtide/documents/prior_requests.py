@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.domain.dimensions import lookup_names, with_names
-from claimtide.domain.facts import PRINCIPAL, PRIOR, SECONDARY, in_channel, quoting
+from claimtide.domain.facts import (
+    PRINCIPAL,
+    PRIOR,
+    REQUEST_CHILDREN,
+    SECONDARY,
+    in_channel,
+    quoting,
+)
 from claimtide.functions.aggregates import sorted_set
 from claimtide.functions.columns import as_double
 from claimtide.functions.decisions import decision_flags
@@ -81,7 +88,9 @@ def build_prior_documents(
     their sum and not with their product.
     """
     taken = Subset(_headers(requests, tables), "request_id")
+    tables = tables.narrowed(taken.rows, authorizations="auth_ref", **REQUEST_CHILDREN)
     answers = Subset(_answers_to(taken.rows, tables), "auth_key")
+    tables = tables.narrowed(answers.rows, authorization_activities="auth_key")
     activities = taken.within_span(tables.request_activities)
     diagnoses = taken.within_span(tables.request_diagnoses)
 

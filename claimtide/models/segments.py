@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
 from string import ascii_uppercase
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.functions.columns import filled
-from claimtide.runtime import materialize
+from claimtide.runtime import materialize, run_concurrently
 from claimtide.sources.tables import Source, open_tables
 
+_STARTS = 3
+
 
 def prescriber_segments(
     spark: SparkSession, source: Source, segments: int = 8, least_lines: int = 10, seed: int = 0
@@ -28,13 +31,19 @@ def prescriber_segments(
     if profiles.isEmpty():
         segmented = points.withColumn("segment", F.lit(0))
     else:
-        kmeans = KMeans(k=segments, seed=seed, solver="row", predictionCol="segment")
-        segmented = kmeans.fit(points).transform(points)
+        segmented = _best_clustering(points, segments, seed).transform(points)
     top = F.array_position("chapter_lines", F.array_max("chapter_lines"))
     top_chapter = F.substr(F.lit(ascii_uppercase), top, F.lit(1)).alias("top_chapter")
     return segmented.select("clinician_licence", "line_count", top_chapter, "segment")
 
 
+def _best_clustering(points: DataFrame, segments: int, seed: int) -> KMeansModel:
+    """The tightest of several k-means fits; a single one may settle on a poor split."""
+    kmeans = partial(KMeans, k=segments, solver="row", predictionCol="segment")
+    fits = [partial(kmeans(seed=seed + start).fit, points) for start in range(_STARTS)]
+    return min(run_concurrently(points.sparkSession, fits), key=lambda m: m.summary.trainingCost)
+
+
 def _profiles(lines: DataFrame, least_lines: int) -> DataFrame:
     chapter = F.substring("diagnosis_code", 1, 1)
     return (

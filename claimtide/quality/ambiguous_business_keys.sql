@@ -1,7 +1,5 @@
 WITH current_clinicians AS (
-    SELECT * FROM clinicians
-    QUALIFY row_number() OVER (
-        PARTITION BY clinician_key ORDER BY updated_at DESC NULLS LAST, version_id DESC) = 1
+    ${claimtide.domain.current_clinicians}
 ), holders(dimension_name, business_key, row_key) AS (
     SELECT 'provider', provider_licence, provider_key FROM providers
     UNION ALL SELECT 'clinician', clinician_licence, clinician_key FROM current_clinicians

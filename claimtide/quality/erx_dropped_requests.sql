@@ -1,7 +1,5 @@
 WITH current_clinicians AS (
-    SELECT * FROM clinicians
-    QUALIFY row_number() OVER (
-        PARTITION BY clinician_key ORDER BY updated_at DESC NULLS LAST, version_id DESC) = 1
+    ${claimtide.domain.current_clinicians}
 ), pairs AS (
     SELECT request_id, x.activity_code IN (SELECT drug_code FROM drugs) AS is_drug,
            denial_code IN (SELECT code FROM lookups WHERE kind = 'denial_reason') AS has_reason

@@ -1,15 +1,7 @@
 WITH best_lines AS (
-    SELECT * FROM report_lines WHERE line_source = 'eRx'
-    UNION
-    SELECT * FROM report_lines l
-    WHERE line_source IN ('Prior', 'Claim') AND NOT EXISTS (
-        SELECT 1 FROM report_lines better
-        WHERE better.auth_ref = l.auth_ref
-          AND better.line_source IN ('eRx', 'Prior') AND better.line_source <> l.line_source)
+    ${claimtide.reports.source_priority_union}
 ), current_clinicians AS (
-    SELECT * FROM clinicians
-    QUALIFY row_number() OVER (
-        PARTITION BY clinician_key ORDER BY updated_at DESC NULLS LAST, version_id DESC) = 1
+    ${claimtide.domain.current_clinicians}
 ), links AS (
     SELECT kind, code, unnest(related_codes) AS related FROM lookups
 ), paths AS (

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from claimtide.runtime import apply_job_defaults
 from claimtide.sources.schemas import SCHEMAS
 
+MOST_LISTED_KEYS = 1_000
+
 
 def _table(name: str) -> property:
     return property(lambda tables: tables[name], doc=f"The ``{name}`` table.")
@@ -63,6 +65,21 @@ class Tables:
         changed._opened = self._opened | frames
         return changed
 
+    def narrowed(self, parents: DataFrame, **columns: str) -> Tables:
+        """Tables of which only the rows that share a column's value with ``parents`` are needed.
+
+        Each keyword names a table and that column. If the source is live and the parents are few,
+        their values are listed in a filter, which a database answers from an index instead of
+        sending the table. Otherwise nothing changes, so callers still have to join.
+        """
+        if not self.live:
+            return self
+        few = parents.select(*set(columns.values())).take(MOST_LISTED_KEYS + 1)
+        if len(few) > MOST_LISTED_KEYS:
+            return self
+        listed = {c: F.col(c).isin({row[c] for row in few} - {None}) for c in set(columns.values())}
+        return self.replacing(**{name: self[name].where(listed[c]) for name, c in columns.items()})
+
     def reopened(self) -> Tables:
         """The tables as they are now. An opened table keeps the files that it had at the time."""
         return Tables(self.spark, self._read, self.live)

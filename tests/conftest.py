@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from functools import partial
 from pathlib import Path
 
@@ -11,23 +13,25 @@ import pytest
 from claimtide.operators.ordered import SLICE_ROWS_SETTING
 from claimtide.runtime import build_session, small_frame
 from claimtide.sources.tables import open_tables
+from claimtide.statements import sql_statement
 from tests.awkward_tables import write_awkward_tables, write_tables
+from tests.comparison import assert_matches_sql
 
-pytest.register_assert_rewrite("tests.comparison")
-
-# Thousands of tiny jobs run faster with a simple collector and without the optimizing compiler.
+# Thousands of tiny jobs run faster with a simple collector and room for their generated code.
 _JAVA_OPTIONS = (
     "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
-    " -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+    " -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
 )
+# These make tiny tables take the paths of huge ones: shuffled joins and sliced groups.
+_LARGE_SCALE_PLANS = {"spark.sql.autoBroadcastJoinThreshold": -1, SLICE_ROWS_SETTING: 5}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("session")
     settings = {
-        "spark.master": "local[4]",
-        "spark.driver.memory": "4g",
+        "spark.master": "local[8]",
+        "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"{_JAVA_OPTIONS} -Dderby.system.home={folder}",
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         "spark.checkpoint.dir": str(folder / "shared"),
@@ -87,22 +91,41 @@ def tables_of(spark, tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """``configure(settings)`` changes session settings until the end of the test."""
-    earlier = {}
-
-    def change(settings):
-        for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
-
-
-@pytest.fixture
-def large_scale_plans(configure):
-    """Makes tiny tables take the paths of huge ones: shuffled joins and sliced groups."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1, SLICE_ROWS_SETTING: 5})
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(_configured(spark, settings))
+
+
+@pytest.fixture(scope="module", params=["small_sample", "awkward", "empty"])
+def comparisons(request, spark):
+    """Per ``job`` of the module's selected tests, its comparison with its SQL, as a future.
+
+    On tiny tables a job mostly waits for planning, so the jobs run side by side.
+    """
+    folder, is_awkward = request.getfixturevalue(request.param), request.param == "awkward"
+    tests = [test for test in request.session.items if test.module is request.module]
+    jobs = {test.callspec.params["job"] for test in tests if "job" in test.fixturenames}
+
+    def compare(job):
+        result = job(spark, str(folder))
+        row_count = assert_matches_sql(result, folder, sql_statement(job))
+        assert row_count or not is_awkward, "the awkward tables should give every job some rows"
+        return result
+
+    settings = _LARGE_SCALE_PLANS if is_awkward else {}
+    with _configured(spark, settings), ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(compare, job) for job in jobs}
+
+
+@contextmanager
+def _configured(spark, settings):
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -9,15 +9,21 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
+from claimtide.documents.prescriptions import run_erx_job
+from claimtide.documents.prior_requests import run_prior_job
 from claimtide.plans.database_extract import extract_delta
+from claimtide.plans.layout import Layout
 from claimtide.plans.load import Load, Location
 from claimtide.reports.answers import payer_approval_rates
 from claimtide.sources.jdbc import Above, Database, SourceQuery, database_tables
-from claimtide.sources.tables import catalog_tables, open_tables
+from claimtide.sources.schemas import SCHEMAS
+from claimtide.sources.tables import MOST_LISTED_KEYS, catalog_tables, open_tables
 from claimtide.statements import sql_statement
 from claimtide.stores.marks import Tracking
 from tests.comparison import assert_matches_sql, assert_same_rows, tuples
+from tests.exchange import exchange
 
+FACTS = [name for name in SCHEMAS if name.startswith(("request", "authorization"))]
 SCHEMA = "id bigint, recorded timestamp_ntz, label string"
 MARK = datetime(2021, 1, 1)
 LABELS = [None, "", "padded ", "Zoë"]
@@ -70,6 +76,36 @@ def test_database_tables_take_the_declared_schema(spark, database, small_sample)
     assert_same_rows(database_tables(spark, database, queries).drugs.collect(), drugs.collect())
 
 
+def copy_into(database, name, rows) -> SourceQuery:
+    """Spark stores text in Derby as CLOB, which has to be cast before it can be compared."""
+    rows.write.jdbc(database.url, name, "overwrite")
+    columns = [
+        f'CAST("{column}" AS VARCHAR(40)) AS "{column}"' if kind == "string" else f'"{column}"'
+        for column, kind in rows.dtypes
+    ]
+    return SourceQuery(f"SELECT {', '.join(columns)} FROM {name}")
+
+
+@pytest.mark.parametrize("channel, job", [("eRx", run_erx_job), ("Prior", run_prior_job)])
+def test_a_document_job_runs_straight_on_a_database(tables_of, database, tmp_path, channel, job):
+    for request_count in (1, 3):
+        files = tables_of(**exchange(channel, request_count))
+        queries = {name: copy_into(database, name, files[name]) for name in FACTS}
+        masters = {name: files[name] for name in SCHEMAS.keys() - FACTS}
+        live = database_tables(files.spark, database, queries).replacing(**masters)
+        stored = job(live, Layout.under(f"{tmp_path}/live")).stored().collect()
+
+    assert len(stored) == 3
+    assert_same_rows(stored, job(files, Layout.under(f"{tmp_path}/files")).stored().collect())
+
+
+@pytest.mark.parametrize("parents, rows_sent", [(0, 0), (3, 3), (MOST_LISTED_KEYS + 1, 243)])
+def test_a_database_sends_only_the_children_of_a_few_parents(spark, database, parents, rows_sent):
+    ids = spark.range(2**40, 2**40 + parents)
+    events = database_tables(spark, database, {}).narrowed(ids, events="id")["events"]
+    assert events.count() == rows_sent
+
+
 def test_a_job_reads_tables_from_several_catalog_databases(spark, awkward):
     tables = open_tables(spark, awkward)
     tables.authorizations.createOrReplaceGlobalTempView("authorizations")
