@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 
 from claimtide import files
 from claimtide.catalog import CATALOG
+from claimtide.documents.prescriptions import erx_store
+from claimtide.documents.prior_requests import prior_store
 from claimtide.documents.publish import publish_documents
 from claimtide.plans.configured import read_configuration, run_configured_loads
 from claimtide.plans.cycle import JOBS, run_cycle
@@ -45,7 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, job in CATALOG.items():
-            print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
+            print(name.ljust(30), inspect.getdoc(job).splitlines()[0].replace("``", ""))
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("claimtide").setLevel(logging.INFO)
@@ -83,12 +85,22 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
     receipts.groupBy("index_name", "action").count().show(truncate=False)
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the batches of both document stores, and list the folders that they supersede."""
+    for open_store in (prior_store, erx_store):
+        store = open_store(spark, Layout.under(options.state))
+        if store.exists():
+            store.compact()
+            print(*store.obsolete_folders(), sep="\n")
+
+
 def _follow(spark: SparkSession, options: Namespace) -> None:
     """Run a stream over the files that have landed."""
     if len(options.landing) != (2 if options.stream == "answer_match" else 1):
         raise SystemExit("answer_match takes two landing folders, requests first; the others one")
     landings = map(Landing, options.landing)
-    state = StreamState(options.state, timedelta(seconds=options.every) if options.every else None)
+    every = timedelta(seconds=options.every) if options.every else None
+    state = StreamState(options.state, every, options.partitions)
     if options.stream in _DOCUMENT_STREAMS:
         _DOCUMENT_STREAMS[options.stream](_source(spark, options), *landings, state)
     else:
@@ -157,6 +169,7 @@ def _parser() -> ArgumentParser:
 
     command("cycle", _cycle, source, state).add_argument("--job", action="append", choices=JOBS)
     command("reload", _reload, source, state)
+    command("compact", _compact, state)
     command("load", _load, source, state).add_argument("configuration", help="JSON file of loads")
 
     index = command("publish", _publish, state).add_mutually_exclusive_group(required=True)
@@ -167,6 +180,7 @@ def _parser() -> ArgumentParser:
     follow.add_argument("stream", choices=_DOCUMENT_STREAMS | _OTHER_STREAMS)
     follow.add_argument("landing", nargs="+", help="folder into which Parquet files are delivered")
     follow.add_argument("--every", type=float, help="keep polling at this interval, in seconds")
+    follow.add_argument("--partitions", type=int, help="state partitions; fixed at the first start")
 
     report = command("report", _report, source)
     report.add_argument("name", choices=CATALOG, metavar="name", help="see the list command")

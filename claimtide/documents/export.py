@@ -20,7 +20,10 @@ DOCUMENT_SCHEMA = """
 def document_export_readback(
     spark: SparkSession, source: Source, path: str | None = None
 ) -> DataFrame:
-    """Export every request to ``path`` (a scratch folder if None) and flatten what was written."""
+    """Export every request as a JSON document, and read the files back into flat rows.
+
+    ``path`` is a new folder, or a scratch folder if None.
+    """
     path = path or scratch_folder(spark, "request-export")
     export_requests(open_tables(spark, source), path)
     return flatten_requests(read_exported_requests(spark, path))

@@ -21,11 +21,12 @@ TRACKED = (
 
 
 def clinician_history(spark: SparkSession, source: Source, path: str | None = None) -> DataFrame:
-    """One row per clinician and period in which the ``TRACKED`` columns stayed the same.
+    """Each clinician's licence, speciality, department, workplace and status over time.
 
-    Versions count by ``updated_at``, whenever they arrived; of those with one time, the last
-    pulled stands. ``valid_to`` is exclusive and null for the current period. The history
-    replaces the table at ``path`` (a scratch folder if None) and is returned as stored.
+    A period lasts while the ``TRACKED`` columns stay the same. Versions count by ``updated_at``,
+    whenever they arrived; of those with one time, the last pulled stands. ``valid_to`` is
+    exclusive and null for the current period. The history replaces the table at ``path`` (a
+    scratch folder if None) and is returned as stored.
     """
     dated = open_tables(spark, source).clinicians.where(filled("updated_at"))
     versions = dated.select("clinician_key", *VERSION_ORDER, *TRACKED)

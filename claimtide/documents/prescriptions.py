@@ -27,9 +27,10 @@ LOAD = Load("erx_requests", "auth_activity_id", Tracking.KEY, Mode.UPSERT, ("req
 def erx_request_docs(
     spark: SparkSession, source: Source, layout: Layout | None = None, runs: int = 2
 ) -> DataFrame:
-    """Run the job ``runs`` times and return the documents as stored.
+    """Upsert one enriched document per denied prescription, and return all as stored.
 
-    The state is empty unless ``layout`` is given. Runs after the first change nothing.
+    The job runs ``runs`` times, on empty state unless ``layout`` is given. Runs after the first
+    change nothing.
     """
     tables, layout = open_tables(spark, source), layout or Layout.scratch(spark)
     for _ in range(runs):

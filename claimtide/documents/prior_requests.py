@@ -46,9 +46,10 @@ DOCUMENT_KEY = (
 def prior_request_docs(
     spark: SparkSession, source: Source, layout: Layout | None = None, runs: int = 2
 ) -> DataFrame:
-    """Run the job ``runs`` times and return the documents as stored.
+    """Append searchable documents for new prior-approval requests, and return all as stored.
 
-    The state is empty unless ``layout`` is given. Runs after the first append nothing.
+    The job runs ``runs`` times, on empty state unless ``layout`` is given. Runs after the first
+    append nothing.
     """
     tables, layout = open_tables(spark, source), layout or Layout.scratch(spark)
     for _ in range(runs):

@@ -30,7 +30,7 @@ _PRIOR_STRENGTH = 8.0
 def denial_risk_model(
     spark: SparkSession, source: Source, model_path: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
-    """Train on what was settled before ``cutoff``, and score the requests recorded since.
+    """The risk of denial of each request since ``cutoff``, learned from those settled before.
 
     The model is saved to the new folder ``model_path`` (a scratch folder if None) and scores
     come from the saved copy. ``denied`` is the true outcome, null while there is no answer.

@@ -25,7 +25,7 @@ _CLUE = ["clue_kind", "clue"]
 def diagnosis_category_model(
     spark: SparkSession, source: Source, cutoff: date = CUTOFF
 ) -> DataFrame:
-    """Learn from the requests recorded before ``cutoff`` and suggest a category for the later.
+    """A diagnosis category for each request since ``cutoff``, learned from the earlier ones.
 
     ``actual_range_key`` is the least category of a request's principal diagnoses. A request
     without a known clue gets the most common category, which is null only without any example.

@@ -27,7 +27,7 @@ _LEAST_EXAMPLES = 25
 def expected_payment_model(
     spark: SparkSession, source: Source, model_path: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
-    """Train on what was settled before ``cutoff``, and predict the requests recorded since.
+    """The likely payment for each request since ``cutoff``, learned from those settled before.
 
     The model replaces the table at ``model_path`` (a scratch folder if None) and predictions
     come from the saved copy. ``actual_payment`` is what the first answer paid, null without one.

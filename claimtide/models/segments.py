@@ -20,10 +20,11 @@ _STARTS = 3
 def prescriber_segments(
     spark: SparkSession, source: Source, segments: int = 8, least_lines: int = 10, seed: int = 0
 ) -> DataFrame:
-    """Cluster the licences with ``least_lines`` or more by their shares of lines per chapter.
+    """Peer groups of clinicians who prescribe for a similar mix of diagnoses.
 
-    A diagnosis code's chapter is its first letter, a capital. ``segment`` comes from k-means;
-    ``top_chapter`` is the licence's largest, the earliest letter on ties.
+    Licences with ``least_lines`` or more are clustered by k-means on their shares of lines per
+    chapter, the capital with which a diagnosis code starts. ``top_chapter`` is the licence's
+    largest, the earliest letter on ties.
     """
     profiles = materialize(_profiles(open_tables(spark, source).report_lines, least_lines), "mixes")
     shares = F.transform("chapter_lines", lambda lines: lines / F.col("line_count"))

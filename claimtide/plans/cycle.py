@@ -55,7 +55,7 @@ def scheduled_cycle(
     cycles: int = 2,
     jobs: Collection[str] = tuple(JOBS),
 ) -> DataFrame:
-    """Run ``cycles`` cycles and report the rows that every job's outputs hold after each.
+    """Run the four scheduled jobs ``cycles`` times and report the rows stored after each cycle.
 
     The state is empty unless ``layout`` is given. Each cycle opens the source anew and knows
     the earlier ones only from what they stored.

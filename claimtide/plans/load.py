@@ -173,7 +173,7 @@ def run_load(
     table, mark = load.table(spark, location), load.mark(spark, location)
 
     with scratch_scope(spark):
-        saved = _resume(mark, table, load.tracking)
+        saved = _resume(load, mark, table)
         rows = source if whole else source.where(_is_above(field, load.start(saved)))
         delta = _measured(materialize(rows, load.name) if live else rows, field, saved)
         note = {"after": str(delta.mark_before), "through": str(delta.mark_after)}
@@ -199,11 +199,14 @@ def has_zone(field: StructField) -> bool:
     return isinstance(field.dataType, TimestampType)
 
 
-def _resume(mark: Mark, table: StoredTable, tracking: Tracking) -> MarkValue:
-    """The mark to start from, after finishing a run that stored its rows but not its mark."""
+def _resume(load: Load, mark: Mark, table: StoredTable) -> MarkValue:
+    """The mark to start from, after finishing a run that stored its rows but not its mark.
+
+    A replacing run is repeated instead; finishing it would overwrite rows nobody has seen.
+    """
     saved, note = mark.read(), table.note()
-    if note.get("after") == str(saved) != note["through"]:
-        saved = tracking.parse(note["through"])
+    if load.mode is not Mode.REPLACE and note.get("after") == str(saved) != note["through"]:
+        saved = load.tracking.parse(note["through"])
         mark.save(saved)
     return saved
 

@@ -59,9 +59,10 @@ def load_master_data(tables: Tables, layout: Layout, whole: bool = False) -> lis
 def master_data_load(
     spark: SparkSession, source: Source, layout: Layout | None = None, runs: int = 2
 ) -> DataFrame:
-    """Run the job ``runs`` times and report each profile's size and each flat load's mark.
+    """Load all master data into profiles, and report each one's size and each flat load's mark.
 
-    The state is empty unless ``layout`` is given. Runs after the first find nothing new.
+    The job runs ``runs`` times, on empty state unless ``layout`` is given. Runs after the first
+    find nothing new.
     """
     tables, layout = open_tables(spark, source), layout or Layout.scratch(spark)
     *_, last = (load_master_data(tables, layout) for _ in range(runs))

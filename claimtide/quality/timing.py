@@ -38,8 +38,10 @@ def late_request_audit(spark: SparkSession, source: Source) -> DataFrame:
 def duplicate_submissions(
     spark: SparkSession, source: Source, within: timedelta = timedelta(days=7)
 ) -> DataFrame:
-    """Requests that follow one with the same channel, patient, provider and set of activity
-    codes by no more than ``within``. ``same_ref`` marks declared resubmissions.
+    """Requests that repeat a recent one for the same patient, provider and items.
+
+    The two share their channel and set of activity codes and lie no more than ``within`` apart.
+    ``same_ref`` marks declared resubmissions.
     """
     tables = open_tables(spark, source)
     items = (

@@ -17,10 +17,10 @@ from claimtide.stores.parquet import StoredTable
 
 
 def request_validation(spark: SparkSession, source: Source, path: str | None = None) -> DataFrame:
-    """Split the requests into the tables ``accepted`` and ``quarantine`` under ``path``.
+    """Check every request, store the good ones and quarantine the rest with their reasons.
 
-    Both keep all columns; quarantined requests also get the ``reasons``, the rules they break.
-    ``path`` is a scratch folder if None. Returns each request's verdict as stored.
+    The tables ``accepted`` and ``quarantine`` lie under ``path`` (a scratch folder if None) and
+    keep all columns. Returns each request's verdict as stored.
     """
     tables = open_tables(spark, source)
     path = path or scratch_folder(spark, "request_validation")

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimtide.domain.dimensions import clinician_by_licence, drug_by_code, lookup_names
-from claimtide.domain.drug_classes import greatest_classes, with_generics
+from claimtide.domain.drug_classes import generics, greatest_classes, with_generics
 from claimtide.domain.facts import best_source_lines, principal_ranges, requested_drugs
-from claimtide.functions.columns import filled
+from claimtide.functions.columns import filled, named
 from claimtide.functions.times import quarter_label
 from claimtide.operators.joins import attach
 from claimtide.operators.ranking import top_per_key
+from claimtide.runtime import materialize
 from claimtide.sources.tables import Source, Tables, open_tables
 
 
@@ -21,21 +22,20 @@ def generic_usage(spark: SparkSession, source: Source) -> DataFrame:
     A line counts once for every generic that its drug code leads to, by however many paths.
     """
     tables = open_tables(spark, source)
-    described = ["generic_name", "atc_code"]
-    reached = (
-        with_generics(tables.drugs, tables)
-        .where(filled("generic_code"))
-        .select("drug_code", "generic_code", *described)
-        .distinct()
-    )
+    paths = with_generics(tables.drugs, tables).where(filled("generic_code"))
+    reached = materialize(paths.select("drug_code", "generic_code").distinct(), "drug-generics")
+    counts = {
+        "line_count": F.count("*"),
+        "drug_count": F.count_distinct("drug_code"),
+        "provider_count": F.count_distinct("provider_licence"),
+    }
     return (
-        attach(_quarterly_lines(tables, "provider_licence"), reached, "drug_code", "inner")
-        .groupBy("generic_code", "line_quarter", *described)
-        .agg(
-            F.sum("lines").alias("line_count"),
-            F.count_distinct("drug_code").alias("drug_count"),
-            F.count_distinct("provider_licence").alias("provider_count"),
-        )
+        _quarterly_lines(tables)
+        .join(reached, "drug_code")
+        .groupBy("generic_code", "line_quarter")
+        .agg(*named(**counts))
+        .join(generics(tables), "generic_code")
+        .select("generic_code", "line_quarter", "generic_name", "atc_code", *counts)
     )
 
 
@@ -49,6 +49,8 @@ def brand_share_in_class(spark: SparkSession, source: Source) -> DataFrame:
     brands = greatest_classes(paths, ["drug_code", "trade_name"])
     counts = (
         _quarterly_lines(tables)
+        .groupBy("drug_code", "line_quarter")
+        .agg(F.count("*").alias("lines"))
         .join(brands, "drug_code")
         .where(filled("line_quarter", "atc_code", "trade_name"))
         .groupBy("line_quarter", "atc_code", "trade_name")
@@ -113,8 +115,6 @@ def diagnosis_category_drug_mix(spark: SparkSession, source: Source, places: int
     )
 
 
-def _quarterly_lines(tables: Tables, *by: str) -> DataFrame:
-    """Lines counted per drug and quarter, before the classification multiplies them."""
-    quarter = quarter_label("line_date").alias("line_quarter")
+def _quarterly_lines(tables: Tables) -> DataFrame:
     lines = best_source_lines(tables).where(filled("drug_code"))
-    return lines.groupBy("drug_code", quarter, *by).agg(F.count("*").alias("lines"))
+    return lines.withColumn("line_quarter", quarter_label("line_date"))

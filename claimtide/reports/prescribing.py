@@ -50,8 +50,10 @@ def early_refills(spark: SparkSession, source: Source, within_days: int = 7) ->
 def requested_amount_outliers(
     spark: SparkSession, source: Source, least_rows: int = 20, spreads: int = 3
 ) -> DataFrame:
-    """Activities that ask for more than their code's upper quartile plus ``spreads`` times the
-    distance between its quartiles. Codes with fewer than ``least_rows`` amounts are not judged.
+    """Activities that ask for far more than is usual for their drug or service.
+
+    The limit is the code's upper quartile plus ``spreads`` times the distance between its
+    quartiles. Codes with fewer than ``least_rows`` amounts have none.
     """
     activities = open_tables(spark, source).request_activities
     priced = activities.where(filled("activity_code", "requested_amt"))

@@ -14,7 +14,7 @@ from claimtide.sources.tables import Source, open_tables
 
 
 def co_prescribed_drugs(spark: SparkSession, source: Source, least_baskets: int = 3) -> DataFrame:
-    """Pairs of drugs found in ``least_baskets`` baskets or more.
+    """Pairs of drugs that ``least_baskets`` or more requests ask for together.
 
     ``lift`` says how many times more often they meet than they would by chance.
     """
@@ -46,7 +46,10 @@ def frequent_drug_sets(
     one_in: int = 10_000,
     largest_size: int = 4,
 ) -> DataFrame:
-    """Sets of two or more drugs found in ``least_baskets`` and in one in ``one_in`` baskets."""
+    """Regimens of two to ``largest_size`` drugs that are often requested together.
+
+    Often means in ``least_baskets`` baskets and in one in ``one_in`` of all.
+    """
     baskets = _baskets(spark, source)
     least_support = max(least_baskets, ceil(baskets.count / one_in))
     return (

@@ -31,10 +31,10 @@ def consumption_report_sheets(
     drug_codes: Sequence[str] | None = None,
     rows_per_file: int = 1_000_000,
 ) -> DataFrame:
-    """Write the report to the new folder ``path`` (a scratch folder if None) and read it back.
+    """Write the consumption report as CSV files that open in a spreadsheet, and read them back.
 
     A column like ``trade_name`` is headed ``Trade Name``. The rows are spread over as many files
-    as it takes for each to open in a spreadsheet.
+    as it takes, in the new folder ``path`` (a scratch folder if None).
     """
     path = path or scratch_folder(spark, "consumption-sheets")
     report = consumption_report(spark, source, start, end, drug_codes)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -32,6 +33,8 @@ JOB_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows, a metric only, costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # One state store per partition of a stream-stream join, instead of four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
@@ -45,7 +48,7 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
 
 
 def build_session(
@@ -65,10 +68,29 @@ def apply_job_defaults(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings until the block ends."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path nobody has used, in the shared folder named by ``spark.checkpoint.dir``."""
     application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark).rstrip('/')}/claimtide/{application}/{label}-{uuid4().hex}"
+    name = re.sub(r"\W", "-", f"{label}-{uuid4().hex}")
+    folder = f"{_shared_folder(spark).rstrip('/')}/claimtide/{application}/{name}"
+    _scratch_folders.get([]).append(folder)
+    return folder
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -90,24 +112,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    _scratch_tables.get([]).append(folder)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """When the block ends, remove the tables that ``materialize`` wrote inside it.
+    """When the block ends, remove the scratch folders that were made inside it.
 
     A job that runs every five minutes would otherwise fill the shared folder. Whatever was
-    derived from those tables must have been stored or collected by then.
+    derived from them must have been stored or collected by then.
     """
     made: list[str] = []
-    outer = _scratch_tables.set(made)
+    outer = _scratch_folders.set(made)
     try:
         yield
     finally:
-        _scratch_tables.reset(outer)
+        _scratch_folders.reset(outer)
         for folder in made:
             system, location = files.locate(spark, folder)
             system.delete(location, True)

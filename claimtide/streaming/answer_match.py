@@ -13,6 +13,7 @@ from claimtide.stores.parquet import StoredTable
 from claimtide.streaming.runner import Landing, StreamState
 
 _CLOSED = {"closed": True}
+_DEADLINES_PER_PERIOD = 4
 
 
 def follow_answers(
@@ -33,11 +34,14 @@ def follow_answers(
     if table.note() == _CLOSED:
         raise RuntimeError(f"{state.folder} was closed; resuming would report requests twice")
 
-    def period(time: str) -> Column:
-        return F.floor(_micros(time) / (deadline / timedelta(microseconds=1)))
+    def period(time: str, deadlines_earlier: int = 0) -> Column:
+        length = deadline // timedelta(microseconds=1)
+        moment = _micros(time) - deadlines_earlier * length
+        return F.floor(moment / (_DEADLINES_PER_PERIOD * length))
 
-    # An answer is on time only for requests of its own deadline-long period or the one before.
     # With the period in the join key, a hot or null auth_ref is spread over the calendar.
+    # An answer early in its period is also offered to the requests of the one before.
+    reached_periods = F.sequence(period("answered_on", 1), period("answered_on"))
     delay = f"{disorder.total_seconds()} seconds"
     asked = (
         requests.stream(spark, "requests")
@@ -50,7 +54,7 @@ def follow_answers(
         answers.stream(spark, "authorizations")
         .where(filled("answered_on"))
         .select("auth_key", "channel", "auth_ref", "auth_result", "answered_on")
-        .withColumn("period", F.explode(F.array(period("answered_on") - 1, period("answered_on"))))
+        .withColumn("period", F.explode(reached_periods))
         .withColumn("answered_at", _event_time("answered_on"))
         .withWatermark("answered_at", delay)
     )

@@ -1,33 +1,66 @@
-"""The best-source report lines, maintained from a stream."""
+"""The best-source report lines, maintained from a stream.
+
+A source that has lost an ``auth_ref`` never wins it back. One marker per reference and source
+therefore withdraws all their lines for good, and the store only needs to be appended to.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimtide.domain.facts import LINE_PRIORITY, quoting
+from claimtide.domain.facts import LINE_PRIORITY
+from claimtide.operators.joins import attach
 from claimtide.runtime import materialize
-from claimtide.stores.parquet import DELETED, KeyedTable
+from claimtide.stores.parquet import StoredTable
 from claimtide.streaming.runner import Batch, Landing, StreamState
 
+_WITHDRAWS = "is_withdrawal"
+_ORIGIN = ["auth_ref", "line_source"]
+
 
 def follow_report_lines(spark: SparkSession, lines: Landing, state: StreamState) -> DataFrame:
     """Keep the distinct lines whose ``auth_ref`` no better source has, and return them.
 
-    A batch adds its unbeaten lines and withdraws the stored ones that it beats, in one commit.
-    The store always holds each authorization's best source so far, which is all that later
-    batches need to know, so the order of arrival doesn't matter.
+    A batch adds its new unbeaten lines and withdraws the stored ones that it beats, in one
+    commit. The store always holds each authorization's best source so far, which is all that
+    later batches need to know, so the order of arrival doesn't matter.
     """
     stream = lines.stream(spark, "report_lines")
-    store = KeyedTable(spark, state.data, stream.columns)
-    store.create(stream.schema)
+    store = StoredTable(spark, state.data)
+    store.create(stream.withColumn(_WITHDRAWS, F.lit(False)).schema)
 
     def add_and_withdraw(batch: Batch) -> None:
         arrived = batch.rows
-        contested = materialize(quoting(store.read(), arrived), "contested")
-        added = LINE_PRIORITY.unbeaten(arrived, arrived.unionByName(contested)).distinct()
-        withdrawn = LINE_PRIORITY.beaten(contested, arrived).withColumn(DELETED, F.lit(True))
-        store.upsert(added.withColumn(DELETED, F.lit(False)).unionByName(withdrawn), batch.note)
+        related = materialize(_related(standing_lines(store), arrived), "related-lines")
+        unbeaten = LINE_PRIORITY.unbeaten(arrived, rivals=arrived.unionByName(related))
+        added = _not_among(unbeaten, related).withColumn(_WITHDRAWS, F.lit(False))
+        beaten = LINE_PRIORITY.beaten(related.select(*_ORIGIN), rivals=arrived)
+        markers = beaten.distinct().withColumn(_WITHDRAWS, F.lit(True))
+        store.append(added.unionByName(markers, allowMissingColumns=True), batch.note)
 
     state.run(stream, store, add_and_withdraw)
-    return store.read()
+    return standing_lines(store)
+
+
+def standing_lines(store: StoredTable) -> DataFrame:
+    """The lines in the stream's store that have not been withdrawn."""
+    entries = store.read()
+    lines = entries.where(~F.col(_WITHDRAWS)).drop(_WITHDRAWS)
+    markers = entries.where(_WITHDRAWS).select(*_ORIGIN)
+    return lines.join(markers, _ORIGIN, "anti").select(*lines.columns)
+
+
+def _related(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """At least the stored lines that share a reference with an arrived line or equal one."""
+    has_ref = F.col("auth_ref").isNotNull()
+    tag = F.when(has_ref, F.xxhash64("auth_ref")).otherwise(F.xxhash64(*stored.columns))
+    tags = arrived.select(tag.alias("_tag")).distinct()
+    return attach(stored, tags, tag == F.col("_tag"), "semi")
+
+
+def _not_among(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct ``lines`` that are not ``known``; like ``subtract``, but in a single shuffle."""
+    both = lines.withColumn("_new", F.lit(True)).unionByName(known.withColumn("_new", F.lit(False)))
+    merged = both.groupBy(*lines.columns).agg(F.bool_and("_new").alias("_new"))
+    return merged.where("_new").drop("_new")

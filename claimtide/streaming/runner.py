@@ -8,7 +8,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtide.runtime import apply_job_defaults, scratch_scope
+from claimtide.runtime import apply_job_defaults, changed_settings, scratch_scope
 from claimtide.sources.schemas import SCHEMAS
 from claimtide.stores.parquet import StoredTable
 
@@ -46,10 +46,15 @@ class StreamState:
 
     Without ``every`` a job reads what has landed and stops; the next call resumes where it left
     off. With it, the job polls at that interval until it is stopped.
+
+    ``partitions`` replaces the session's shuffle partitions for this stream. Spark keeps the
+    number of the first start for good, and each one costs a state store, so it should match the
+    cores that the stream gets and not the largest batch job.
     """
 
     folder: str
     every: timedelta | None = None
+    partitions: int | None = None
 
     @property
     def data(self) -> str:
@@ -87,4 +92,7 @@ class StreamState:
             writer = writer.trigger(processingTime=f"{self.every.total_seconds()} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        writer.start(checkpointLocation=f"{self.folder}/progress").awaitTermination()
+        sizing = {"spark.sql.shuffle.partitions": self.partitions} if self.partitions else {}
+        with changed_settings(spark, sizing):
+            stream = writer.start(checkpointLocation=f"{self.folder}/progress")
+        stream.awaitTermination()

@@ -1,3 +1,5 @@
+"""Tests of the library. They take sample tables from the folder named by ``TEST_DATA_DIR``."""
+
 import pytest
 
 pytest.register_assert_rewrite("tests.comparison")

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack
 from functools import partial
 from pathlib import Path
 
 import pytest
 
 from claimtide.operators.ordered import SLICE_ROWS_SETTING
-from claimtide.runtime import build_session, small_frame
+from claimtide.runtime import build_session, changed_settings, small_frame
 from claimtide.sources.tables import open_tables
 from claimtide.statements import sql_statement
 from tests.awkward_tables import write_awkward_tables, write_tables
@@ -92,7 +92,7 @@ def tables_of(spark, tmp_path_factory):
 def configure(spark):
     """``configure(settings)`` changes session settings until the end of the test."""
     with ExitStack() as changes:
-        yield lambda settings: changes.enter_context(_configured(spark, settings))
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture(scope="module", params=["small_sample", "awkward", "empty"])
@@ -112,20 +112,5 @@ def comparisons(request, spark):
         return result
 
     settings = _LARGE_SCALE_PLANS if is_awkward else {}
-    with _configured(spark, settings), ThreadPoolExecutor(6) as pool:
+    with changed_settings(spark, settings), ThreadPoolExecutor(6) as pool:
         return {job: pool.submit(compare, job) for job in jobs}
-
-
-@contextmanager
-def _configured(spark, settings):
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -43,7 +43,7 @@ def test_list_describes_every_job(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(CATALOG)
 
 
-def test_named_jobs_run_in_their_order_and_are_published(spark, source_of, state, tmp_path):
+def test_documents_are_built_published_and_compacted(spark, source_of, state, tmp_path, capsys):
     source = source_of(exchange("eRx", 2))
     jobs = ["--job", "erx_request_docs", "--job", "static_dimension_load"]
     assert main(["cycle", "--source", source, "--state", state, *jobs]) == 0
@@ -53,6 +53,10 @@ def test_named_jobs_run_in_their_order_and_are_published(spark, source_of, state
     assert main(["publish", "--state", state, "--bulk-folder", f"{tmp_path}/bulk"]) == 0
     assert spark.read.text(f"{tmp_path}/bulk/*").count() == 4
 
+    assert main(["compact", "--state", state]) == 0
+    assert capsys.readouterr().out.endswith("erx_requests/data/batch_no=1\n")
+    assert erx_store(spark, Layout.under(state)).read().count() == 2
+
 
 def test_a_reload_mends_the_drift_that_marks_cannot_see(spark, source_of, state):
     rows = exchange("eRx", 2)

@@ -97,6 +97,13 @@ def test_a_killed_run_neither_loses_nor_doubles_rows(run, step):
     assert tuples(run(BY_KEY, rows).stored()) == rows
 
 
+def test_a_killed_replace_is_repeated_before_its_rows_are_overwritten(run):
+    load, rows = replace(BY_KEY, mode=Mode.REPLACE), [(1, None, "a")]
+    with killed_at(Mark, "save"):
+        run(load, rows)
+    assert tuples(run(load, rows).stored()) == rows
+
+
 def test_a_whole_reload_sees_deletions_silent_edits_and_undated_rows(run):
     run(BY_TIME, [(1, NOON - HOUR, "a"), (2, NOON, "deleted later")])
     rows = [(1, NOON - HOUR, "edited"), (3, None, "undated")]

@@ -19,7 +19,9 @@ from claimtide.streaming.best_source import follow_report_lines
 from claimtide.streaming.denial_streaks import follow_denials
 from claimtide.streaming.documents import follow_decisions, follow_prior_requests
 from claimtide.streaming.runner import Landing, StreamState
+from tests.awkward_tables import write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows, tuples
+from tests.exchange import exchange
 
 
 @pytest.fixture
@@ -66,6 +68,17 @@ def test_prior_request_documents(tables, deliver):
     assert_same_rows(stored.collect(), at_once.collect())
 
 
+def test_a_batch_sees_rows_that_the_other_tables_gained_meanwhile(spark, tmp_path):
+    tables = open_tables(spark, tmp_path)
+    landing, state = Landing(f"{tmp_path}/landing"), StreamState(f"{tmp_path}/state")
+    for newest in (1, 2):
+        write_tables(tmp_path, exchange("Prior", newest))
+        request = tables.reopened().requests.where(F.col("request_id") == newest)
+        request.write.parquet(landing.folder, "append")
+        stored = follow_prior_requests(tables, landing, state)
+    assert tuples(stored, "request_id") == [(1,), (2,)]
+
+
 def test_best_source_lines(spark, tables, awkward, deliver):
     batches = shuffled_thirds(tables.report_lines)
     stored = deliver(partial(follow_report_lines, spark), [*batches, batches[0]])
