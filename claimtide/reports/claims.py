@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimtide.domain.facts import CLAIM, ERX, PRIOR
@@ -23,16 +23,26 @@ def unauthorized_claims(spark: SparkSession, source: Source) -> DataFrame:
     """
     lines = open_tables(spark, source).report_lines
     backing = lines.where(F.col("line_source").isin(ERX, PRIOR)).select("auth_ref")
-    claims = lines.where(F.col("line_source") == CLAIM).distinct()
-    unbacked_ref = F.when(~F.col("is_backed"), F.col("auth_ref"))
+    # Counted per reference first, so that a much-quoted one reaches the join as a few rows.
+    claims = (
+        lines.where(F.col("line_source") == CLAIM)
+        .distinct()
+        .groupBy("provider_licence", month_label("line_date").alias("line_month"), "auth_ref")
+        .count()
+    )
+    is_unbacked = filled("auth_ref") & ~F.col("is_backed")
+
+    def lines_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
     return (
         flag_matches(claims, backing, "is_backed")
-        .groupBy("provider_licence", month_label("line_date").alias("line_month"))
+        .groupBy("provider_licence", "line_month")
         .agg(
-            F.count("*").alias("claim_lines"),
-            F.count_if(~filled("auth_ref")).alias("lines_without_ref"),
-            F.count(unbacked_ref).alias("unbacked_lines"),
-            F.count_distinct(unbacked_ref).alias("unbacked_refs"),
+            F.sum("count").alias("claim_lines"),
+            lines_where(~filled("auth_ref")).alias("lines_without_ref"),
+            lines_where(is_unbacked).alias("unbacked_lines"),
+            F.count_if(is_unbacked).alias("unbacked_refs"),
         )
     )
 

@@ -31,12 +31,13 @@ def follow_report_lines(spark: SparkSession, lines: Landing, state: StreamState)
     store.create(stream.withColumn(_WITHDRAWS, F.lit(False)).schema)
 
     def add_and_withdraw(batch: Batch) -> None:
-        arrived = batch.rows
+        arrived = batch.rows.where(F.col("line_source").isin(*LINE_PRIORITY.sources))
         related = materialize(_related(standing_lines(store), arrived), "related-lines")
-        unbeaten = LINE_PRIORITY.unbeaten(arrived, rivals=arrived.unionByName(related))
-        added = _not_among(unbeaten, related).withColumn(_WITHDRAWS, F.lit(False))
-        beaten = LINE_PRIORITY.beaten(related.select(*_ORIGIN), rivals=arrived)
-        markers = beaten.distinct().withColumn(_WITHDRAWS, F.lit(True))
+        origins = arrived.unionByName(related).select(*_ORIGIN).distinct()
+        beaten = materialize(LINE_PRIORITY.beaten(origins, rivals=origins), "beaten-sources")
+        added = _not_among(arrived.join(beaten, _ORIGIN, "anti"), related)
+        added = added.select(*arrived.columns, F.lit(False).alias(_WITHDRAWS))
+        markers = beaten.withColumn(_WITHDRAWS, F.lit(True))
         store.append(added.unionByName(markers, allowMissingColumns=True), batch.note)
 
     state.run(stream, store, add_and_withdraw)

@@ -54,7 +54,7 @@ def test_documents_are_built_published_and_compacted(spark, source_of, state, tm
     assert spark.read.text(f"{tmp_path}/bulk/*").count() == 4
 
     assert main(["compact", "--state", state]) == 0
-    assert capsys.readouterr().out.endswith("erx_requests/data/batch_no=1\n")
+    assert capsys.readouterr().out.endswith("erx_requests/batch_no=1\n")
     assert erx_store(spark, Layout.under(state)).read().count() == 2
 
 
