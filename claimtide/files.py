@@ -54,13 +54,24 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI with its scheme, so that every machine takes it for the same place."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Like ``write_new_bytes``, in UTF-8."""
+    write_new_bytes(spark, path, text.encode())
+
+
+def write_new_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
     system, location = locate(spark, path)
     draft = location.suffix(f".{uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):

@@ -84,11 +84,15 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(name, value)
 
 
+def application_folder(spark: SparkSession) -> str:
+    """This application's part of the shared folder named by ``spark.checkpoint.dir``."""
+    return f"{_shared_folder(spark).rstrip('/')}/claimtide/{spark.sparkContext.applicationId}"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path nobody has used, in the shared folder named by ``spark.checkpoint.dir``."""
-    application = spark.sparkContext.applicationId
+    """A path nobody has used, in the application's shared folder."""
     name = re.sub(r"\W", "-", f"{label}-{uuid4().hex}")
-    folder = f"{_shared_folder(spark).rstrip('/')}/claimtide/{application}/{name}"
+    folder = f"{application_folder(spark)}/{name}"
     _scratch_folders.get([]).append(folder)
     return folder
 
