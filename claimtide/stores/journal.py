@@ -9,24 +9,28 @@ from pyspark.sql import SparkSession
 
 from claimtide import files
 
-_RECORD_NAME = re.compile(r"(\d+)\.json")
+RECORDS_PER_SHELF = 1_000
+
+_NUMBERED_NAME = re.compile(r"(\d+)(?:\.json)?")
 
 
 class Journal:
-    """Progress records of one writer. Adding a record is atomic, so a crash tears nothing."""
+    """Progress records of one writer. Adding a record is atomic, so a crash tears nothing.
+
+    Records lie in subfolders, *shelves*, and only the last is ever listed. The newest record is
+    therefore found as fast after years as on the first day, and old shelves may be removed.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
 
-    def numbers(self) -> list[int]:
-        """The numbers of all records, ascending."""
-        names = files.list_names(self._spark, self._folder)
-        return sorted(int(match[1]) for match in map(_RECORD_NAME.fullmatch, names) if match)
-
     def last_number(self) -> int:
         """The number of the newest record, 0 if there is none."""
-        return max(self.numbers(), default=0)
+        for shelf in sorted(self._numbers_in(self._folder), reverse=True):
+            if numbers := self._numbers_in(self._shelf(shelf)):
+                return max(numbers)
+        return 0
 
     def latest(self) -> dict:
         """The newest record, empty if there is none."""
@@ -41,5 +45,12 @@ class Journal:
         """Add a record; fails if the number is taken."""
         files.write_new_text(self._spark, self._path(number), json.dumps(record))
 
+    def _numbers_in(self, folder: str) -> list[int]:
+        names = files.list_names(self._spark, folder)
+        return [int(match[1]) for match in map(_NUMBERED_NAME.fullmatch, names) if match]
+
+    def _shelf(self, shelf: int) -> str:
+        return f"{self._folder}/{shelf:06d}"
+
     def _path(self, number: int) -> str:
-        return f"{self._folder}/{number:09d}.json"
+        return f"{self._shelf(number // RECORDS_PER_SHELF)}/{number:09d}.json"

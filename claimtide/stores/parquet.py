@@ -8,7 +8,7 @@ a retention job can remove. A table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,20 +24,17 @@ from claimtide.stores.journal import Journal
 BATCH = "batch_no"
 DELETED = "is_deleted"
 
-# A keyed table is rewritten once this many change batches wait *and* they amount to this share
-# of its size, which keeps the cost of rewriting proportional to the volume of changes.
-COMPACT_AFTER_BATCHES = 8
-COMPACT_AFTER_SHARE = 0.25
+# A reader never has to open more batches than this; beyond it, the newest are merged.
+MOST_BATCHES = 8
 
 
 @dataclass(frozen=True)
 class _Commit:
-    """The table after a write: it consists of the last ``batches`` batches up to this one."""
+    """The table after a write: its ``batches``, of which that write made the last, and sizes."""
 
     columns: dict = field(default_factory=lambda: StructType().jsonValue())
-    batches: int = 0
-    base_bytes: int = 0
-    added_bytes: int = 0
+    batches: list[int] = field(default_factory=list)
+    sizes: list[int] = field(default_factory=list)
     changes_rows: bool = False
     note: dict = field(default_factory=dict)
 
@@ -53,6 +50,8 @@ class StoredTable:
     progress in it, and after a restart learn from it that a batch is already stored.
     """
 
+    parquet_options: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -85,16 +84,15 @@ class StoredTable:
 
     def append(self, rows: DataFrame, note: dict | None = None) -> None:
         """Add rows, leaving the earlier ones untouched."""
-        self._write(rows, rows.schema, note)
+        self._add(rows, rows.schema, note)
 
     def replace(self, rows: DataFrame, note: dict | None = None) -> None:
         """Make ``rows`` the whole content."""
-        self._write(rows, rows.schema, note, replaces=True)
+        self._write(rows, rows.schema, note, kept=0)
 
     def compact(self) -> None:
         """Rewrite the content as one batch, which is cheaper to read."""
-        rows = self.read()
-        self._write(rows, rows.schema, None, replaces=True, changes_rows=False)
+        self._merge(kept=0)
 
     def obsolete_folders(self) -> list[str]:
         """Batch folders that were superseded or never committed."""
@@ -102,34 +100,53 @@ class StoredTable:
         names = set(files.list_names(self.spark, self.path)) - live
         return sorted(f"{self.path}/{name}" for name in names if name.startswith(f"{BATCH}="))
 
+    def _add(self, rows: DataFrame, schema: StructType, note: dict | None) -> None:
+        """Write one more batch, and merge the newest ones if there are now too many.
+
+        A batch joins a merge only once the newer ones outweigh it, so that a row is rewritten
+        only a few times and a small write never pays for a large table.
+        """
+        sizes = self._write(rows, schema, note).sizes
+        if len(sizes) > MOST_BATCHES:
+            outweighed = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
+            self._merge(kept=min([*outweighed, MOST_BATCHES - 1]))
+
+    def _merge(self, kept: int) -> None:
+        batches, schema = self._content()
+        rows = self._merged(batches[kept:], schema, is_whole=not kept)
+        self._write(rows, schema, None, kept, changes_rows=False)
+
+    def _merged(self, batches: Sequence[int], schema: StructType, is_whole: bool) -> DataFrame:
+        """One batch that stands for these newest ones; ``is_whole`` if none lies beneath."""
+        return self._scan(batches, schema).drop(BATCH)
+
     def _write(
         self,
         rows: DataFrame,
         schema: StructType,
         note: dict | None,
-        replaces: bool = False,
+        kept: int | None = None,
         changes_rows: bool = True,
     ) -> _Commit:
-        number = self.version() + 1
-        last = self._commit(number - 1)
-        if not replaces:
+        """Commit ``rows`` as a batch on top of the first ``kept`` batches, by default of all."""
+        version = self.version()
+        last = self._commit(version)
+        if kept != 0:
             self._require_stored_columns(last.schema, schema)
         # Folders that a failed write left behind are passed over.
-        while files.exists(self.spark, self._folder(number)):
-            number += 1
-        rows.write.parquet(self._folder(number))
+        batch = max(last.batches, default=0) + 1
+        while files.exists(self.spark, self._folder(batch)):
+            batch += 1
+        rows.write.options(**self.parquet_options).parquet(self._folder(batch))
 
-        size = files.size_in_bytes(self.spark, self._folder(number))
-        is_base = replaces or not last.batches
         commit = _Commit(
             columns=schema.jsonValue(),
-            batches=1 if is_base else last.batches + 1,
-            base_bytes=size if is_base else last.base_bytes,
-            added_bytes=0 if is_base else last.added_bytes + size,
+            batches=[*last.batches[:kept], batch],
+            sizes=[*last.sizes[:kept], files.size_in_bytes(self.spark, self._folder(batch))],
             changes_rows=changes_rows,
             note=last.note if note is None else note,
         )
-        self._commits.write(number, asdict(commit))
+        self._commits.write(version + 1, asdict(commit))
         return commit
 
     def _require_stored_columns(self, stored: StructType, offered: StructType) -> None:
@@ -144,17 +161,17 @@ class StoredTable:
 
     def _content(self, version: int | None = None) -> tuple[list[int], StructType]:
         """The batches that make up a version, oldest first, and its columns."""
-        numbers = [n for n in self._commits.numbers() if version is None or n <= version]
-        if not numbers:
+        version = self.version() if version is None else version
+        if not version:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        commit = self._commit(numbers[-1])
-        return numbers[len(numbers) - commit.batches :], commit.schema
+        commit = self._commit(version)
+        return commit.batches, commit.schema
 
     def _changed(self, after: int, through: int) -> tuple[list[int], StructType]:
         if not after:
             return self._content(through)
-        numbers = [n for n in self._commits.numbers() if after < n <= through]
-        return [n for n in numbers if self._commit(n).changes_rows], self._commit(through).schema
+        commits = map(self._commit, range(after + 1, through + 1))
+        return [c.batches[-1] for c in commits if c.changes_rows], self._commit(through).schema
 
     def _scan(self, batches: Sequence[int], schema: StructType) -> DataFrame:
         numbered = StructType([*schema, StructField(BATCH, LongType())])
@@ -178,13 +195,7 @@ class KeyedTable(StoredTable):
 
     def read(self, version: int | None = None) -> DataFrame:
         """Each key's row as of ``version``, by default the last."""
-        batches, schema = self._content(version)
-        base = self._scan(batches[:1], schema).drop(BATCH)
-        if len(batches) <= 1:
-            return base
-        changed_keys = self._scan(batches[1:], schema).select(*self.key)
-        changed = self._last_changes(batches[1:], schema).where(~F.col(DELETED)).drop(DELETED)
-        return join_nulls_equal(base, changed_keys, self.key, "left_anti").unionByName(changed)
+        return self._overlaid(*self._content(version))
 
     def changes(self, after: int, through: int) -> DataFrame:
         """The last change of each key in these commits; ``is_deleted`` marks removals."""
@@ -197,10 +208,20 @@ class KeyedTable(StoredTable):
         """
         if DELETED in rows.columns and not self._commit(self.version()).batches:
             rows = rows.where(~F.col(DELETED).eqNullSafe(True))
-        commit = self._write(rows, rows.drop(DELETED).schema, note)
-        has_grown = commit.added_bytes >= commit.base_bytes * COMPACT_AFTER_SHARE
-        if commit.batches > COMPACT_AFTER_BATCHES and has_grown:
-            self.compact()
+        self._add(rows, rows.drop(DELETED).schema, note)
+
+    def _merged(self, batches: Sequence[int], schema: StructType, is_whole: bool) -> DataFrame:
+        # A deletion has to be kept for as long as an older batch may hold its key.
+        rows = self._overlaid(batches, schema) if is_whole else self._last_changes(batches, schema)
+        return rows.sortWithinPartitions(*self.key)
+
+    def _overlaid(self, batches: Sequence[int], schema: StructType) -> DataFrame:
+        base = self._scan(batches[:1], schema).drop(BATCH)
+        if len(batches) <= 1:
+            return base
+        changed_keys = self._scan(batches[1:], schema).select(*self.key)
+        changed = self._last_changes(batches[1:], schema).where(~F.col(DELETED)).drop(DELETED)
+        return join_nulls_equal(base, changed_keys, self.key, "left_anti").unionByName(changed)
 
     def _last_changes(self, batches: Sequence[int], schema: StructType) -> DataFrame:
         changes = self._scan(batches, StructType([*schema, StructField(DELETED, BooleanType())]))
