@@ -76,3 +76,11 @@ def write_new_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(f"{path} was written by another run")
+
+
+def move_folder(spark: SparkSession, path: str, destination: str) -> None:
+    """Give a folder a new path, at which nothing may lie yet."""
+    (system, location), (_, target) = locate(spark, path), locate(spark, destination)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"{path} could not be moved to {destination}")

@@ -1,8 +1,9 @@
 """The archive of report lines, kept in one folder per month so that months can be reloaded.
 
-Every load writes ``<path>/line_month=<yyyy-MM>/load_id=<id>`` and then records which months it
-stands for. Unlike overwriting partitions in place, a backfill thus takes effect for all its
-months at once or not at all, breaks no running reader, and can leave a month empty.
+The months lie in ``<path>/line_month=<yyyy-MM>``, which any Parquet reader can read. A load first
+writes its months under ``<path>/_incoming`` and records that it did; only then are the folders
+exchanged, and a load that stops in between is finished by the next one. The folders that it
+replaces are kept under ``<path>/_replaced``, which readers pass over, so that it can be undone.
 """
 
 from __future__ import annotations
@@ -16,14 +17,15 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimtide import files
 from claimtide.functions.aggregates import AMOUNT, or_zero
 from claimtide.functions.times import month_label, time_literal
 from claimtide.operators.joins import join_nulls_equal
+from claimtide.runtime import materialize
 from claimtide.sources.schemas import SCHEMAS
 from claimtide.stores.journal import Journal
 
 MONTH = "line_month"
-_LOAD = "load_id"
 _GROUP = [MONTH, "line_source"]
 
 
@@ -36,32 +38,34 @@ class ReportArchive:
         self._loads = Journal(spark, f"{path}/_loads")
 
     def read(self) -> DataFrame:
-        """The archived lines with their ``line_month``. Later backfills don't change them."""
-        loads = self._standing_loads()
-        refilled = [F.when(F.col(MONTH) == month, load) for month, load in loads["months"].items()]
-        is_standing = F.col(_LOAD) == F.coalesce(*refilled, F.lit(loads["first"]))
-        schema = f"{SCHEMAS['report_lines']}, {MONTH} string, {_LOAD} string"
-        return self._spark.read.schema(schema).parquet(self._path).where(is_standing).drop(_LOAD)
+        """The archived lines with their ``line_month``."""
+        schema = f"{SCHEMAS['report_lines']}, {MONTH} string"
+        return self._spark.read.schema(schema).parquet(self._path)
 
     def first_load(self, lines: DataFrame) -> None:
         """Create the archive; fails if it exists."""
-        if self._loads.latest():
+        if self._finish_last_load():
             raise FileExistsError(f"{self._path} already holds an archive")
-        self._loads.write(1, {"first": self._write(lines), "months": {}})
+        self._load(lines, months=())
 
     def backfill(self, lines: DataFrame, months: Sequence[str]) -> None:
-        """Replace these months (``yyyy-MM``) whole with their rows in ``lines``, and no others."""
-        loads, number = self._standing_loads(), self._loads.last_number() + 1
-        load = self._write(lines.where(reduce(or_, map(_in_month, months), F.lit(False))))
-        loads["months"].update(dict.fromkeys(months, load))
-        self._loads.write(number, loads)
+        """Replace these months (``yyyy-MM``) whole with their rows in ``lines``, and no others.
+
+        A month of which ``lines`` has no row is left empty.
+        """
+        if not self._finish_last_load():
+            raise FileNotFoundError(f"no archive has been stored at {self._path}")
+        self._load(lines.where(reduce(or_, map(_in_month, months), F.lit(False))), months)
+
+    def obsolete_folders(self) -> list[str]:
+        """Per backfill, the folder of the months that it replaced."""
+        replaced = f"{self._path}/_replaced"
+        return sorted(f"{replaced}/{name}" for name in files.list_names(self._spark, replaced))
 
     def tally(self) -> DataFrame:
-        """Lines and quantity per month and source as of now."""
-        months = self.read().groupBy(*_GROUP)
-        return months.agg(
-            F.count("*").alias("lines"), F.sum("quantity").cast(AMOUNT).alias("total_quantity")
-        )
+        """Lines and quantity per month and source as of now. Later backfills don't change them."""
+        totals = F.count("*").alias("lines"), F.sum("quantity").cast(AMOUNT).alias("total_quantity")
+        return materialize(self.read().groupBy(*_GROUP).agg(*totals), "tally")
 
     def compared_with(self, earlier_tally: DataFrame) -> DataFrame:
         """Per month and source now archived, its lines then and now and its quantity now."""
@@ -73,17 +77,31 @@ class ReportArchive:
             "total_quantity",
         )
 
-    def _standing_loads(self) -> dict:
-        if loads := self._loads.latest():
-            return loads
-        raise FileNotFoundError(f"no archive has been stored at {self._path}")
-
-    def _write(self, lines: DataFrame) -> str:
-        load = uuid4().hex
+    def _load(self, lines: DataFrame, months: Sequence[str]) -> None:
+        number = self._loads.last_number() + 1
+        load = f"{number:06d}-{uuid4().hex}"
+        incoming = f"{self._path}/_incoming/{load}"
         # Rebalancing gives a small month one file and splits a large one over many tasks.
         by_month = lines.withColumn(MONTH, month_label("line_date")).hint("rebalance", MONTH)
-        by_month.withColumn(_LOAD, F.lit(load)).write.parquet(self._path, "append", [MONTH, _LOAD])
-        return load
+        by_month.write.parquet(incoming, partitionBy=MONTH)
+        filled = [name for name in files.list_names(self._spark, incoming) if MONTH in name]
+        emptied = sorted({f"{MONTH}={month}" for month in months} - set(filled))
+        self._loads.write(number, {"load": load, "filled": filled, "emptied": emptied})
+        self._finish_last_load()
+
+    def _finish_last_load(self) -> bool:
+        """Make whatever exchanges the last load still lacks; false if there was no load."""
+        record = self._loads.latest()
+        for name in record.get("filled", []) + record.get("emptied", []):
+            live = f"{self._path}/{name}"
+            incoming = f"{self._path}/_incoming/{record['load']}/{name}"
+            is_waiting = files.exists(self._spark, incoming)
+            if (is_waiting or name in record["emptied"]) and files.exists(self._spark, live):
+                replaced = f"{self._path}/_replaced/{record['load']}/{name}"
+                files.move_folder(self._spark, live, replaced)
+            if is_waiting:
+                files.move_folder(self._spark, incoming, live)
+        return bool(record)
 
 
 def _in_month(month: str) -> Column:

@@ -10,7 +10,7 @@ import pytest
 
 
 @contextmanager
-def killed_at(owner: type, method: str) -> Iterator[None]:
+def killed_at(owner: object, method: str) -> Iterator[None]:
     """Require the block to reach ``method``, and end it there."""
     with patch.object(owner, method, side_effect=RuntimeError("killed")):
         with pytest.raises(Exception, match="killed"):

@@ -6,9 +6,10 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from claimtide import files
 from claimtide.plans.report_archive import ReportArchive
-from claimtide.stores.journal import Journal
-from claimtide.stores.parquet import COMPACT_AFTER_BATCHES, KeyedTable, StoredTable
+from claimtide.stores.journal import RECORDS_PER_SHELF, Journal
+from claimtide.stores.parquet import MOST_BATCHES, KeyedTable, StoredTable
 from tests.comparison import assert_same_rows, tuples
 from tests.failures import killed_at
 
@@ -62,7 +63,7 @@ def test_appended_rows_may_add_columns_but_not_lose_or_retype_them(table, frame)
 
 def test_upserts_and_deletes_act_like_a_dictionary_across_compaction(keyed, frame):
     draw, expected = random.Random(5), {}
-    for batch in range(COMPACT_AFTER_BATCHES + 3):
+    for batch in range(MOST_BATCHES + 3):
         keys = draw.sample([None, *range(6)], 4)
         changes = [(key, f"batch {batch}", draw.random() < 0.3) for key in keys]
         keyed.upsert(frame(changes, CHANGES))
@@ -71,7 +72,27 @@ def test_upserts_and_deletes_act_like_a_dictionary_across_compaction(keyed, fram
             if is_deleted:
                 del expected[key]
         assert_same_rows(tuples(keyed.read()), list(expected.items()))
-    assert len(keyed.obsolete_folders()) == COMPACT_AFTER_BATCHES + 1
+    assert len(keyed.obsolete_folders()) == MOST_BATCHES + 1
+
+
+def test_many_small_upserts_leave_few_folders_and_the_large_base_alone(spark, keyed, frame):
+    keyed.upsert(spark.range(50_000).selectExpr("int(id) AS id", "md5(string(id)) AS label"))
+    for number in range(60):
+        keyed.upsert(frame([(number, "changed", number % 2 == 0)], CHANGES))
+    folders = {path.split("/")[-2] for path in keyed.read().inputFiles()}
+    assert len(folders) <= MOST_BATCHES and "batch_no=1" in folders
+    assert tuples(keyed.read().where("id < 60")) == [(n, "changed") for n in range(1, 60, 2)]
+
+
+def test_the_newest_record_is_found_without_listing_older_shelves(spark, tmp_path, monkeypatch):
+    journal, listed, list_names = Journal(spark, str(tmp_path)), [], files.list_names
+    for number in (1, RECORDS_PER_SHELF, 2 * RECORDS_PER_SHELF + 5):
+        journal.write(number, {"number": number})
+    # A writer was killed just after it made the next shelf.
+    (tmp_path / "000003").mkdir()
+    monkeypatch.setattr(files, "list_names", lambda *a: listed.append(a[1]) or list_names(*a))
+    assert journal.latest() == {"number": 2 * RECORDS_PER_SHELF + 5}
+    assert listed == [str(tmp_path), f"{tmp_path}/000003", f"{tmp_path}/000002"]
 
 
 def test_changes_give_the_last_state_of_each_key_and_skip_compaction(keyed, frame):
@@ -91,7 +112,7 @@ def test_a_second_writer_cannot_take_the_same_record(spark, tmp_path):
     assert journal.latest() == {"writer": "first"}
 
 
-def test_a_backfill_replaces_its_months_together_and_no_others(spark, tables_of, tmp_path):
+def test_a_backfill_replaces_its_months_and_no_others(spark, tables_of, tmp_path):
     def lines(label, *dates):
         rows = [{"auth_ref": label, "line_source": "Claim", "line_date": date} for date in dates]
         return tables_of(report_lines=rows).report_lines
@@ -107,8 +128,14 @@ def test_a_backfill_replaces_its_months_together_and_no_others(spark, tables_of,
         archive.backfill(*refill)
     assert tuples(archive.read()) == loaded
 
+    with killed_at(files, "move_folder"):
+        archive.backfill(*refill)
+    archive.backfill(refill[0], months=[])
+    finished = tuples(archive.read(), "line_month", "auth_ref")
     archive.backfill(*refill)
-    assert tuples(archive.read(), "line_month", "auth_ref") == [
+    assert tuples(spark.read.parquet(str(tmp_path)), "line_month", "auth_ref") == finished
+    assert len(archive.obsolete_folders()) == 2
+    assert finished == [
         (None, "old"),
         ("2020-12", "new"),
         ("2020-12", "new"),
