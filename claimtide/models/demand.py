@@ -2,13 +2,14 @@
 
 A single drug has too few lines to show a trend, while the exchange as a whole grows steadily.
 So the forecast goes top-down: a straight line through the weekly totals, times the drug's
-share of all lines, in which older weeks weigh less.
+share of all lines. Both count every past week, the older ones for less.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,17 +18,19 @@ from claimtide.functions.columns import filled
 from claimtide.runtime import materialize
 from claimtide.sources.tables import Source, open_tables
 
-_TREND_WEEKS = 52
-_SHARE_HALF_LIFE_WEEKS = 20
-
 
 def drug_demand_forecast(
-    spark: SparkSession, source: Source, first_week: date = date(2021, 5, 31), weeks: int = 4
+    spark: SparkSession,
+    source: Source,
+    first_week: date = date(2021, 5, 31),
+    weeks: int = 4,
+    half_life_weeks: float = 20.0,
 ) -> DataFrame:
     """For each drug seen before ``first_week``, its forecast and actual lines in the next weeks.
 
     Demand is the number of distinct report lines of every source. Only lines before
-    ``first_week``, the day on which the first forecast week starts, shape the forecast.
+    ``first_week``, the day on which the first forecast week starts, shape the forecast. A week's
+    weight halves with every ``half_life_weeks`` of its age.
     """
     week = F.floor(F.datediff("line_date", F.lit(first_week)) / 7).alias("week")
     lines = open_tables(spark, source).report_lines.where(filled("drug_code", "line_date"))
@@ -35,15 +38,14 @@ def drug_demand_forecast(
     demand = materialize(demand, "weekly-demand")
 
     is_past = F.col("week") < 0
-    weight = F.sum(
-        F.when(is_past, F.col("lines") * F.pow(2.0, F.col("week") / _SHARE_HALF_LIFE_WEEKS))
-    )
-    total_weight, level, slope = _trend(demand.where(is_past), weight)
+    decay = 0.5 ** (1 / half_life_weeks)
+    weighted_lines = F.when(is_past, F.col("lines") * F.pow(decay, -F.col("week")))
+    total_weight, level, slope = _trend(demand.where(is_past), weighted_lines, decay)
     actuals = [or_zero(F.sum(F.when(F.col("week") == w, F.col("lines")))) for w in range(weeks)]
     total = F.greatest(level + slope * F.col("ahead"), F.lit(0.0))
     return (
         demand.groupBy("drug_code")
-        .agg(weight.alias("weight"), F.array(*actuals).alias("actuals"))
+        .agg(F.sum(weighted_lines).alias("weight"), F.array(*actuals).alias("actuals"))
         .where(filled("weight"))
         .select("drug_code", "weight", F.posexplode("actuals").alias("ahead", "actual_lines"))
         .select(
@@ -55,18 +57,18 @@ def drug_demand_forecast(
     )
 
 
-def _trend(past: DataFrame, weight: Column) -> tuple[float, float, float]:
-    """The weight of all drugs, and the least-squares line of the totals: level at week 0, slope.
+def _trend(past: DataFrame, weighted_lines: Column, decay: float) -> tuple[float, float, float]:
+    """The weight of all drugs, and the weighted least-squares line: level at week 0 and slope.
 
     Weeks without lines count as zeros, back to the first week that has any.
     """
-    recent = F.when(F.col("week") >= -_TREND_WEEKS, F.col("lines")).otherwise(0)
-    total_weight, earliest, lines, moment = past.agg(
-        weight, F.min("week"), F.sum(recent), F.sum(recent * F.col("week"))
+    lines, moment, earliest = past.agg(
+        F.sum(weighted_lines), F.sum(weighted_lines * F.col("week")), F.min("week")
     ).first()
-    if not total_weight:
+    if not lines:
         return 1.0, 0.0, 0.0
-    span = min(-earliest, _TREND_WEEKS)
-    middle, spread = -(span + 1) / 2, span * (span**2 - 1) / 12
-    slope = (moment - middle * lines) / spread if spread else 0.0
-    return total_weight, lines / span - slope * middle, slope
+    weeks = np.arange(earliest, 0)
+    weights = decay**-weeks
+    middle = np.average(weeks, weights=weights)
+    slope = (moment - middle * lines) / (weights @ (weeks - middle) ** 2) if len(weeks) > 1 else 0
+    return lines, float(lines / weights.sum() - slope * middle), float(slope)

@@ -2,7 +2,7 @@
 
 The model is the median share of the requested amount that was paid, per size of request, payer
 and channel. The median minimizes the absolute error and ignores the mistyped tenfold amounts.
-A cell with too few examples falls back on the next coarser one.
+Each cell is drawn towards the next coarser one, the more the fewer examples it has.
 """
 
 from __future__ import annotations
@@ -21,16 +21,20 @@ from claimtide.sources.tables import Source, open_tables
 from claimtide.stores.parquet import StoredTable
 
 _CELL = ("size_band", "payer_licence", "channel")
-_LEAST_EXAMPLES = 25
 
 
 def expected_payment_model(
-    spark: SparkSession, source: Source, model_path: str | None = None, cutoff: date = CUTOFF
+    spark: SparkSession,
+    source: Source,
+    model_path: str | None = None,
+    cutoff: date = CUTOFF,
+    prior_examples: float = 25.0,
 ) -> DataFrame:
     """The likely payment for each request since ``cutoff``, learned from those settled before.
 
     The model replaces the table at ``model_path`` (a scratch folder if None) and predictions
     come from the saved copy. ``actual_payment`` is what the first answer paid, null without one.
+    A coarser cell counts for ``prior_examples`` in each of its finer ones.
     """
     tables = open_tables(spark, source)
     model = StoredTable(spark, model_path or scratch_folder(spark, "expected-payment-model"))
@@ -41,7 +45,7 @@ def expected_payment_model(
     examples = attach(with_requested_total(requests, tables), payments, ANSWER_LINK)
     examples = materialize(examples, "examples")
     model.replace(train(examples.where(is_settled(cutoff))))
-    return predict(examples.where(is_new(cutoff)), model.read()).select(
+    return predict(examples.where(is_new(cutoff)), model.read(), prior_examples).select(
         "request_id", "actual_payment", "expected_payment"
     )
 
@@ -59,20 +63,20 @@ def train(examples: DataFrame) -> DataFrame:
             F.count("*").alias("examples"),
             F.percentile_approx(share, 0.5, 500).alias("paid_share"),
         )
-        .where((F.col("examples") >= _LEAST_EXAMPLES) | (F.col("depth") == 0))
     )
 
 
-def predict(requests: DataFrame, model: DataFrame) -> DataFrame:
+def predict(requests: DataFrame, model: DataFrame, prior_examples: float) -> DataFrame:
     """Add ``expected_payment``. A model without any example expects the full amount."""
-    matched, shares = _with_size(requests), []
-    for depth in range(len(_CELL), 0, -1):
-        cell, share = list(_CELL[:depth]), f"share_{depth}"
-        level = model.where(F.col("depth") == depth).select(*cell, F.col("paid_share").alias(share))
-        matched = matched.join(level, cell, "left")
-        shares.append(share)
     overall = model.where(F.col("depth") == 0).select("paid_share").scalar()
-    share = F.greatest(F.coalesce(*shares, overall, F.lit(1.0)), F.lit(0.0))
+    matched = _with_size(requests).withColumn("share", F.coalesce(overall, F.lit(1.0)))
+    trust = F.col("examples") / (F.col("examples") + prior_examples)
+    refined = F.coalesce(trust * F.col("paid_share") + (1 - trust) * F.col("share"), "share")
+    for depth in range(1, len(_CELL) + 1):
+        cell, estimate = list(_CELL[:depth]), ["examples", "paid_share"]
+        level = model.where(F.col("depth") == depth).select(*cell, *estimate)
+        matched = matched.join(level, cell, "left").withColumn("share", refined).drop(*estimate)
+    share = F.greatest("share", F.lit(0.0))
     return matched.select(*requests.columns, (F.col("requested") * share).alias("expected_payment"))
 
 

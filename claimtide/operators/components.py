@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from claimtide.operators.joins import attach
 from claimtide.runtime import materialize
 
+_EDGES_IN_MEMORY = 1_000_000
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the least node connected to it, for each of ``nodes``.
@@ -51,10 +53,17 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the node with the least draw that any task can connect it to."""
 
-    def merge_locally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
+    def merge_in_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= _EDGES_IN_MEMORY:
+                yield merge(held)
+                held = []
+        if held:
+            yield merge(held)
+
+    def merge(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         a, b, a_draw, b_draw = (c.to_numpy() for c in pa.Table.from_batches(batches).columns)
         nodes, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
         by_draw = np.argsort(np.r_[a_draw, b_draw][first])
@@ -64,7 +73,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
             np.minimum.at(leader, leader[ends].max(axis=0), leader[ends].min(axis=0))
             while (leader != leader[leader]).any():
                 leader = leader[leader]
-        yield pa.record_batch({"node": nodes[by_draw], "leader": nodes[by_draw][leader]})
+        return pa.record_batch({"node": nodes[by_draw], "leader": nodes[by_draw][leader]})
 
     def draw(node: str):
         return F.xxhash64(node, F.lit(seed)).alias(f"{node}_draw")
@@ -75,7 +84,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         .hint("rebalance", "a")
         .select(F.col("a").cast("bigint"), F.col("b").cast("bigint"))
         .select("a", "b", draw("a"), draw("b"))
-        .mapInArrow(merge_locally, "node bigint, leader bigint")
+        .mapInArrow(merge_in_portions, "node bigint, leader bigint")
         .groupBy("node")
         .agg(F.min_by("leader", draw("leader")).alias("leader"))
     )

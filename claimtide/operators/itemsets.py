@@ -14,12 +14,8 @@ from pyspark.sql import functions as F
 
 from claimtide.functions.aggregates import or_zero, sorted_set
 from claimtide.functions.columns import named
-from claimtide.operators.joins import attach
 from claimtide.runtime import materialize
 
-GIANT_ITEMS = 500
-_MOST_GIANTS = 100
-
 
 class Baskets:
     """The distinct items of each basket. Equal baskets are kept once, with their number."""
@@ -28,8 +24,7 @@ class Baskets:
         contents = rows.groupBy(F.col(basket).alias("basket")).agg(sorted_set(item).alias("rest"))
         whole = contents.withColumns({"prefix": F.slice("rest", 1, 0), "weight": F.lit(1)})
         self._whole = materialize(_merged(whole), "baskets")
-        summary = self._whole.agg(or_zero(F.sum("weight")), F.bool_or(_is_giant()))
-        self.count, self._has_giants = summary.first()
+        self.count = self._whole.agg(or_zero(F.sum("weight"))).first()[0]
 
     def frequent_sets(self, least_support: int, largest_size: int) -> DataFrame:
         """``items``, ascending, and ``support`` of each set in ``least_support`` baskets or more.
@@ -39,68 +34,41 @@ class Baskets:
         prefix, and equal projections are merged. This loses no frequent set, and it spreads a
         large basket over as many rows, and tasks, as it has items.
         """
-        projected, giants = self._set_giants_aside(least_support)
-        found = []
+        projected, found = self._whole, []
+        tasks = int(projected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         for size in range(1, largest_size + 1):
-            extensions = projected.select(
+            # Projections compress so well that a few small files can hold very many items.
+            extensions = projected.repartition(tasks, "basket", "prefix").select(
                 "basket", "weight", "prefix", F.explode("rest").alias("item")
             )
             counted = extensions.groupBy("prefix", "item").agg(F.sum("weight").alias("support"))
-            if giants is not None:
-                counted = _with_support_of(giants, counted, size)
             frequent = counted.where(F.col("support") >= least_support)
             if size < largest_size:
                 frequent = materialize(frequent, f"sets-of-{size}")
-                kept = extensions.join(frequent, ["prefix", "item"], "semi")
+                kept = extensions.join(frequent, ["prefix", "item"])
                 projected = materialize(_project(kept), f"projections-of-{size}")
-            found.append(frequent.select(*named(items=_grown(), size=F.lit(size)), "support"))
+            items = F.sort_array(_grown(F.col("item")))
+            found.append(frequent.select(*named(items=items, size=F.lit(size)), "support"))
         return reduce(DataFrame.union, found)
 
-    def _set_giants_aside(self, least_support: int) -> tuple[DataFrame, DataFrame | None]:
-        """The baskets whose subsets are listed, and the giant ones that are only looked into.
-
-        Fewer than ``least_support`` are set aside, so every frequent set is still listed.
-        """
-        if not self._has_giants:
-            return self._whole, None
-        by_size = self._whole.where(_is_giant()).orderBy(F.size("rest").desc(), "basket")
-        giants = materialize(by_size.limit(min(least_support - 1, _MOST_GIANTS)), "giants")
-        return self._whole.join(giants, "basket", "anti"), giants
-
-
-def _is_giant() -> Column:
-    return (F.size("rest") > GIANT_ITEMS) & (F.col("weight") == 1)
 
-
-def _with_support_of(giants: DataFrame, counted: DataFrame, size: int) -> DataFrame:
-    """Add to each set's support the number of giants that hold all its items."""
-    holders = (
-        giants.select(F.explode("rest").alias("held"), "basket")
-        .groupBy("held")
-        .agg(F.collect_list("basket"))
-    )
-    lists = [f"holders_{position}" for position in range(size)]
-    for position, name in enumerate(lists):
-        counted = attach(
-            counted.withColumn("held", _grown()[position]), holders.toDF("held", name), "held"
-        )
-    in_giants = or_zero(F.array_size(reduce(F.array_intersect, lists)))
-    return counted.select("prefix", "item", (F.col("support") + in_giants).alias("support"))
-
-
-def _grown() -> Column:
-    return F.concat("prefix", F.array("item"))
+def _grown(item: Column) -> Column:
+    return F.concat("prefix", F.array(item))
 
 
 def _project(extensions: DataFrame) -> DataFrame:
-    """Let each item in turn join its basket's prefix, with the items after it as the rest."""
+    """Let each item in turn join its basket's prefix, with the commoner items as the rest.
+
+    Taking the rarest first gives the prefixes that many baskets share the shortest rests.
+    """
+    rarest_first = F.sort_array(F.collect_list(F.struct("support", "item")))["item"]
     later_items = F.slice("items", F.col("position") + 2, F.size("items"))
     projections = (
         extensions.groupBy("basket", "weight", "prefix")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .agg(rarest_first.alias("items"))
         .select("*", F.posexplode("items").alias("position", "item"))
         .where(F.col("position") < F.size("items") - 1)
-        .select("basket", "weight", *named(prefix=_grown(), rest=later_items))
+        .select("basket", "weight", *named(prefix=_grown(F.col("item")), rest=later_items))
     )
     return _merged(projections)
 

@@ -14,7 +14,7 @@ from claimtide.operators.as_of import Timeline, as_of_join
 from claimtide.operators.components import connected_components
 from claimtide.operators.heavy_hitters import heavy_hitters
 from claimtide.operators.hierarchy import find_roots
-from claimtide.operators.itemsets import GIANT_ITEMS, Baskets
+from claimtide.operators.itemsets import Baskets
 from claimtide.operators.joins import text_range_join
 from claimtide.operators.priority import SourcePriority
 from claimtide.operators.quantiles import exact_percentiles
@@ -160,7 +160,7 @@ def test_frequent_sets_equal_counting_every_subset(frame, draw):
 def test_giant_baskets_count_in_full(frame, draw, giants):
     baskets = [set(draw.sample(range(12), 3)) for _ in range(25)]
     for giant in range(1, giants + 1):
-        own_items = range(giant * GIANT_ITEMS, (giant + 1) * GIANT_ITEMS)
+        own_items = range(giant * 500, (giant + 1) * 500)
         baskets.append({*draw.sample(range(15), 11), *own_items})
     shared = [items for size in (1, 2, 3) for items in combinations(range(15), size)]
     counts = {items: sum(basket.issuperset(items) for basket in baskets) for items in shared}
