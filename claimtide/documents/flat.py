@@ -3,52 +3,67 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from claimtide.domain.facts import ERX, answered_decisions, in_channel
+from claimtide.documents.reference_links import ReferenceLinks
+from claimtide.domain.facts import ERX, in_channel
 from claimtide.functions.columns import filled
-from claimtide.operators.joins import attach
 from claimtide.operators.ranking import last_per_key
+from claimtide.operators.subsets import Subset
 from claimtide.plans.load import Load, Location, Mode, Run, run_load
+from claimtide.runtime import materialize
 from claimtide.sources.tables import Tables
 from claimtide.stores.marks import Tracking
 
 
 def upsert_rows(
-    spark: SparkSession,
-    query: Callable[[int], DataFrame],
+    tables: Tables,
+    tracked_table: str,
+    query: Callable[[DataFrame], DataFrame],
     tracking_column: str,
     id_column: str,
     location: Location,
 ) -> Run:
     """Store the rows of ``query`` above the mark as documents that replace those of their id.
 
-    Of several rows with one id, the one with the greatest tracking value wins. ``query`` is told
-    the mark, so that it can leave out old rows before it joins. It is computed only once.
+    ``query`` is given the rows of ``tracked_table`` above the mark, and is not run if there are
+    none. Of several rows with one id, the one with the greatest tracking value wins.
     """
     load = Load(f"rows_by_{id_column}", tracking_column, Tracking.KEY, Mode.UPSERT, (id_column,))
-    return run_load(load, query(load.mark(spark, location).read()), location, live=True)
+    rows = load.pending(tables, tracked_table, location)
+    return run_load(load, rows, location, live=tables.live, qualify=lambda new: query(new.rows))
 
 
 def upsert_decided_prescriptions(tables: Tables, location: Location) -> Run:
     """Keep each prescription with its newest decision as a flat document under its request id."""
-    query = partial(decided_prescriptions, tables)
-    return upsert_rows(tables.spark, query, "auth_activity_id", "request_id", location)
+    links = ReferenceLinks(tables.spark, f"{location.data}-links", ERX, "requests")
 
+    def query(decisions: DataFrame) -> DataFrame:
+        return _decided_prescriptions(tables, decisions, links)
 
-def decided_prescriptions(tables: Tables, above: int) -> DataFrame:
-    """Each prescription with the newest decision of its answers, if that lies above a mark.
+    run = upsert_rows(
+        tables, "authorization_activities", query, "auth_activity_id", "request_id", location
+    )
+    if run.rows_taken:
+        links.extend(tables)
+    return run
+
+
+def _decided_prescriptions(
+    tables: Tables, decisions: DataFrame, links: ReferenceLinks
+) -> DataFrame:
+    """Each prescription with the newest of ``decisions`` among its answers.
 
     Requests that share an ``auth_ref`` share all its decisions. Only the newest can win, so it
     is chosen before the join, and the requests are not paired with all the others.
     """
-    is_new = (F.col("auth_activity_id") > above) & filled("auth_ref")
-    decisions = in_channel(answered_decisions(tables), ERX).where(is_new)
-    newest = last_per_key(decisions, ["auth_ref"], ["auth_activity_id"])
-    return attach(in_channel(tables.requests, ERX), newest, "auth_ref", "inner").select(
+    new = Subset(last_per_key(decisions, ["auth_key"], ["auth_activity_id"]), "auth_key")
+    answers = in_channel(new.nearby(tables.authorizations), ERX).where(filled("auth_ref"))
+    newest = last_per_key(new.rows.join(answers, "auth_key"), ["auth_ref"], ["auth_activity_id"])
+    newest = materialize(newest, "newest-decisions")
+    requests = in_channel(links.narrow(tables, newest).requests, ERX)
+    return requests.join(newest, "auth_ref").select(
         "request_id",
         "auth_ref",
         "provider_licence",

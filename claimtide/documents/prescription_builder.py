@@ -19,12 +19,13 @@ from claimtide.domain.dimensions import (
     provider_by_licence,
     with_diagnosis_ranges,
 )
-from claimtide.domain.facts import ERX, PRINCIPAL, REQUEST_CHILDREN, SECONDARY, in_channel, quoting
+from claimtide.domain.facts import ERX, PRINCIPAL, SECONDARY, in_channel, quoting
 from claimtide.functions.aggregates import sorted_set
 from claimtide.functions.columns import as_double, filled, named
 from claimtide.functions.times import document_time
 from claimtide.operators.joins import attach
 from claimtide.operators.subsets import Subset
+from claimtide.runtime import materialize
 from claimtide.sources.tables import Tables
 from claimtide.stores.marks import FIRST_KEY_MARK
 
@@ -46,9 +47,8 @@ def build_erx_documents(tables: Tables) -> DataFrame:
     The work follows the answers: narrow ``authorizations`` to build only some documents.
     """
     answers = Subset(_denials(tables), "auth_key")
-    tables = tables.narrowed(answers.rows, requests="auth_ref", authorization_activities="auth_key")
     requests = Subset(quoting(_prescriptions(tables), answers.rows), "request_id")
-    tables = tables.narrowed(requests.rows, **REQUEST_CHILDREN)
+    tables = _with_masters_of(requests.rows, tables)
 
     documents = requests.rows.join(_activity_sets(tables, requests, answers), "request_id").join(
         _diagnosis_sets(tables, requests), "request_id"
@@ -62,8 +62,7 @@ def build_erx_documents(tables: Tables) -> DataFrame:
 def answers_with(tables: Tables, decisions: DataFrame) -> DataFrame:
     """The answers to prescriptions that name a denial code and hold one of these decisions."""
     decided = Subset(decisions.select("auth_key").distinct(), "auth_key")
-    answers = tables.narrowed(decided.rows, authorizations="auth_key").authorizations
-    return decided.children(in_channel(answers, ERX).where(filled("denial_code")))
+    return decided.children(in_channel(tables.authorizations, ERX).where(filled("denial_code")))
 
 
 def newest_decision() -> Column:
@@ -91,6 +90,22 @@ def clinician_details(tables: Tables) -> DataFrame:
     return clinicians.select("clinician_licence", F.struct(*details).alias("clinician"))
 
 
+def _with_masters_of(requests: DataFrame, tables: Tables) -> Tables:
+    """Leave out the clinicians and providers that never held a licence of ``requests``.
+
+    The masters are then ranked, which takes shuffles, only as far as this run needs them.
+    """
+
+    def holders(master: DataFrame, licence: str) -> DataFrame:
+        return attach(master, requests.select(licence).distinct(), licence, "semi")
+
+    keys = holders(tables.clinicians, "clinician_licence").select("clinician_key").distinct()
+    return tables.replacing(
+        clinicians=attach(tables.clinicians, materialize(keys, "holders"), "clinician_key", "semi"),
+        providers=holders(tables.providers, "provider_licence"),
+    )
+
+
 def _payer_details(tables: Tables) -> DataFrame:
     details = F.struct("lookup_key", "code", "lookup_name", "parent_key")
     return lookup_by_code(tables, "payer").select(*named(payer_licence="code", payer=details))
@@ -138,12 +153,12 @@ def _prescriptions(tables: Tables) -> DataFrame:
 def _activity_sets(tables: Tables, requests: Subset, answers: Subset) -> DataFrame:
     drugs = tables.drugs.select(F.col("drug_code").alias("activity_code"), "trade_name")
     requested = (
-        requests.within_span(tables.request_activities)
+        requests.nearby(tables.request_activities)
         .join(drugs, "activity_code")
         .join(requests.rows.select("request_id", "auth_ref"), "request_id")
     )
     decided = (
-        answers.within_span(tables.authorization_activities)
+        answers.nearby(tables.authorization_activities)
         .where(F.col("auth_activity_id") > FIRST_KEY_MARK)
         .drop("activity_code")
         .join(answers.rows, "auth_key")

@@ -11,31 +11,30 @@ from claimtide.documents.prescription_builder import (
     clinician_details,
     newest_decision,
 )
+from claimtide.documents.reference_links import ReferenceLinks
 from claimtide.domain.facts import ERX, in_channel, quoting
 from claimtide.functions.columns import first_label
 from claimtide.operators.joins import attach
 from claimtide.plans.layout import Layout
 from claimtide.plans.load import Delta, Load, Mode, Run, run_load
+from claimtide.plans.profiles import CLINICIANS
+from claimtide.plans.static_dimensions import dimension_table, with_stored_dimensions
 from claimtide.runtime import materialize
 from claimtide.sources.tables import Source, Tables, open_tables
-from claimtide.stores.marks import FIRST_KEY_MARK, Tracking
+from claimtide.stores.marks import FIRST_KEY_MARK, Mark, Tracking
 from claimtide.stores.parquet import DELETED, KeyedTable
 
 LOAD = Load("erx_requests", "auth_activity_id", Tracking.KEY, Mode.UPSERT, ("request_id",))
 
 
 def erx_request_docs(
-    spark: SparkSession, source: Source, layout: Layout | None = None, runs: int = 2
+    spark: SparkSession, source: Source, layout: Layout | None = None
 ) -> DataFrame:
     """Upsert one enriched document per denied prescription, and return all as stored.
 
-    The job runs ``runs`` times, on empty state unless ``layout`` is given. Runs after the first
-    change nothing.
+    The state is empty unless ``layout`` is given. A second run over the same input changes nothing.
     """
-    tables, layout = open_tables(spark, source), layout or Layout.scratch(spark)
-    for _ in range(runs):
-        run_erx_job(tables, layout)
-    return erx_store(spark, layout).read()
+    return run_erx_job(open_tables(spark, source), layout or Layout.scratch(spark)).stored()
 
 
 def erx_store(spark: SparkSession, layout: Layout) -> KeyedTable:
@@ -48,27 +47,54 @@ def run_erx_job(tables: Tables, layout: Layout, run_no: int | None = None) -> Ru
 
     Decisions for one prescription may arrive months apart. The new ones only say which
     documents are due; these are rebuilt from all their decisions, so earlier ones never vanish.
-    ``run_no``, the scheduler's number for this run, is stored as ``last_run`` if given.
+    The mark is the newest decision in any document, so later ones that lack their answer or
+    request are tried again. ``run_no``, the scheduler's number for this run, is stored as
+    ``last_run`` if given.
     """
+    location = layout.document_store(LOAD.name)
+    links = ReferenceLinks(tables.spark, layout.links(LOAD.name), ERX, "requests", "authorizations")
 
-    def documents(delta: Delta) -> DataFrame:
-        built = _due_documents(tables, delta)
-        return built if run_no is None else built.withColumn("last_run", F.lit(run_no))
+    def due(decisions: Delta) -> DataFrame:
+        documents = _due_documents(tables, decisions, links)
+        return documents.withColumn(LOAD.tracking_column, newest_decision())
 
-    location = layout.document_store(LOAD.name)
-    return run_load(LOAD, tables.authorization_activities, location, documents, tables.live)
+    def stamped(taken: Delta) -> DataFrame:
+        documents = taken.rows.drop(LOAD.tracking_column)
+        return documents if run_no is None else documents.withColumn("last_run", F.lit(run_no))
 
+    decisions = LOAD.pending(tables, "authorization_activities", location)
+    run = run_load(LOAD, decisions, location, stamped, tables.live, qualify=due)
+    if run.rows_taken:
+        links.extend(tables)
+    return run
 
-def _due_documents(tables: Tables, delta: Delta) -> DataFrame:
+
+def _due_documents(tables: Tables, delta: Delta, links: ReferenceLinks) -> DataFrame:
     if delta.mark_before == FIRST_KEY_MARK:
         return build_erx_documents(tables.replacing(authorization_activities=delta.rows))
     due = materialize(answers_with(tables, delta.rows).select("auth_ref"), "due-refs")
+    near = links.narrow(tables, due)
     so_far = tables.authorization_activities.where(F.col("auth_activity_id") <= delta.mark_after)
-    answers = quoting(tables.narrowed(due, authorizations="auth_ref").authorizations, due)
-    seen = tables.replacing(authorizations=answers, authorization_activities=so_far)
+    answers = quoting(near.authorizations, due)
+    seen = near.replacing(authorizations=answers, authorization_activities=so_far)
     return build_erx_documents(seen).where(newest_decision() > delta.mark_before)
 
 
+def refresh_from_profile(tables: Tables, layout: Layout) -> DataFrame:
+    """Apply ``refresh_clinicians`` to what the stored clinician profile gained since the last call.
+
+    Run it after each static dimension load.
+    """
+    spark, now = tables.spark, with_stored_dimensions(tables, layout)
+    profile = dimension_table(spark, layout, CLINICIANS)
+    applied = Mark(spark, f"{layout.marks}/refreshed/{LOAD.name}", Tracking.KEY, first=1)
+    before, version = now.replacing(clinicians=profile.read(applied.read())), profile.version()
+    now = now.replacing(clinicians=profile.read(version))
+    changes = refresh_clinicians(erx_store(spark, layout), before, now)
+    applied.save(version)
+    return changes
+
+
 def refresh_clinicians(store: KeyedTable, before: Tables, now: Tables) -> DataFrame:
     """Bring documents built with the clinicians of ``before`` in line with those of ``now``.
 
@@ -92,7 +118,9 @@ def refresh_clinicians(store: KeyedTable, before: Tables, now: Tables) -> DataFr
     )
     first_held = licences.where(F.col("old_clinician").isNull())
     admitted = attach(in_channel(now.requests, ERX), first_held, "clinician_licence", "semi")
-    admitted = materialize(admitted.drop("remarks"), "admitted-requests")
+    # The five-minute job may have built some of these since the master changed.
+    admitted = admitted.drop("remarks").join(stored, "request_id", "anti")
+    admitted = materialize(admitted, "admitted-requests")
     answers = quoting(now.authorizations, admitted)
     inserted = build_erx_documents(now.replacing(requests=admitted, authorizations=answers))
     inserted = inserted.withColumnRenamed("clinician", "new_clinician")

@@ -7,23 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimtide.documents.reference_links import ReferenceLinks
 from claimtide.domain.dimensions import lookup_names, with_names
-from claimtide.domain.facts import (
-    PRINCIPAL,
-    PRIOR,
-    REQUEST_CHILDREN,
-    SECONDARY,
-    in_channel,
-    quoting,
-)
+from claimtide.domain.facts import PRINCIPAL, PRIOR, SECONDARY, in_channel, quoting
 from claimtide.functions.aggregates import sorted_set
-from claimtide.functions.columns import as_double
+from claimtide.functions.columns import as_double, named
 from claimtide.functions.decisions import decision_flags
 from claimtide.functions.times import document_time, time_literal
-from claimtide.operators.joins import attach
 from claimtide.operators.subsets import Subset
 from claimtide.plans.layout import Layout
 from claimtide.plans.load import Delta, Load, Run, run_load
+from claimtide.runtime import materialize
 from claimtide.sources.tables import Source, Tables, open_tables
 from claimtide.stores.marks import FIRST_TIME_MARK, Tracking
 from claimtide.stores.parquet import StoredTable
@@ -44,17 +38,13 @@ DOCUMENT_KEY = (
 
 
 def prior_request_docs(
-    spark: SparkSession, source: Source, layout: Layout | None = None, runs: int = 2
+    spark: SparkSession, source: Source, layout: Layout | None = None
 ) -> DataFrame:
     """Append searchable documents for new prior-approval requests, and return all as stored.
 
-    The job runs ``runs`` times, on empty state unless ``layout`` is given. Runs after the first
-    append nothing.
+    The state is empty unless ``layout`` is given. A second run over the same input appends nothing.
     """
-    tables, layout = open_tables(spark, source), layout or Layout.scratch(spark)
-    for _ in range(runs):
-        run_prior_job(tables, layout)
-    return prior_store(spark, layout).read()
+    return run_prior_job(open_tables(spark, source), layout or Layout.scratch(spark)).stored()
 
 
 def prior_store(spark: SparkSession, layout: Layout) -> StoredTable:
@@ -65,78 +55,97 @@ def prior_store(spark: SparkSession, layout: Layout) -> StoredTable:
 def run_prior_job(tables: Tables, layout: Layout, run_no: int | None = None) -> Run:
     """Append the documents of the requests recorded after the mark, then move the mark.
 
-    ``run_no``, the scheduler's number for this run, is stored with each document if given.
+    The mark is the latest request that gave a document, so later ones that still lack a client,
+    activity or diagnosis are tried again. ``run_no``, the scheduler's number for this run, is
+    stored with each document if given.
     """
+    location = layout.document_store(LOAD.name)
+    links = ReferenceLinks(tables.spark, layout.links(LOAD.name), PRIOR, "authorizations")
+
+    def complete(new: Delta) -> DataFrame:
+        return complete_requests(new.rows, tables)
 
-    def documents(delta: Delta) -> DataFrame:
-        built = build_prior_documents(delta.rows, tables)
+    def documents(taken: Delta) -> DataFrame:
+        built = _documents(taken.rows, links.narrow(tables, taken.rows), DOCUMENT_KEY)
         return built if run_no is None else built.withColumn("run_no", F.lit(run_no))
 
-    requests = in_channel(tables.requests, PRIOR).drop("remarks")
-    return run_load(LOAD, requests, layout.document_store(LOAD.name), documents, tables.live)
+    requests = in_channel(LOAD.pending(tables, "requests", location), PRIOR).drop("remarks")
+    run = run_load(LOAD, requests, location, documents, tables.live, qualify=complete)
+    if run.rows_taken:
+        links.extend(tables)
+    return run
 
 
 def build_prior_documents(
     requests: DataFrame, tables: Tables, key: Sequence[str] = DOCUMENT_KEY
 ) -> DataFrame:
-    """One document per ``key`` for the prior requests among ``requests``.
+    """One document per ``key`` for the ``complete_requests`` among ``requests``.
+
+    An answer is optional. An activity that an answer leaves undecided, or that has no answer,
+    shows as a decision of nulls that is Rejected and not fully approved.
+    """
+    return _documents(materialize(complete_requests(requests, tables), "requests"), tables, key)
+
 
-    A request needs a known client and client type, an activity and a diagnosis; an answer is
-    optional. An activity that an answer leaves undecided, or that has no answer, shows as a
-    decision of nulls that is Rejected and not fully approved.
+def complete_requests(requests: DataFrame, tables: Tables) -> DataFrame:
+    """The prior requests that give a document, with their ``activities`` and ``diagnoses``.
 
-    Activities and diagnoses are stacked, not joined with each other, so the work grows with
-    their sum and not with their product.
+    They are those recorded after the first mark that have a known client and client type, an
+    activity and a diagnosis. The two child tables are each read once and folded in one shuffle.
     """
-    taken = Subset(_headers(requests, tables), "request_id")
-    tables = tables.narrowed(taken.rows, authorizations="auth_ref", **REQUEST_CHILDREN)
-    answers = Subset(_answers_to(taken.rows, tables), "auth_key")
-    tables = tables.narrowed(answers.rows, authorization_activities="auth_key")
-    activities = taken.within_span(tables.request_activities)
-    diagnoses = taken.within_span(tables.request_diagnoses)
-
-    def with_answers(children: DataFrame, siblings: DataFrame) -> DataFrame:
-        """The children of the requests that also have ``siblings``, once per answer."""
-        rows = taken.rows.join(children, "request_id")
-        rows = attach(rows, siblings.select("request_id").distinct(), "request_id", "semi")
-        return rows.join(answers.rows, "auth_ref", "left")
-
-    line = ["auth_key", "activity_code", "activity_reference"]
-    decisions = answers.children(tables.authorization_activities).withColumns(
-        {"decided_code": F.col("activity_code"), "decided_reference": F.col("activity_reference")}
-    )
+    headers = Subset(_headers(requests, tables), "request_id")
     activity = F.struct(
         "activity_code", as_double("requested_amt"), "activity_reference", "activity_type"
     )
+    diagnosis = F.struct("diagnosis_type", "diagnosis_code")
+    activities = tables.request_activities.select("request_id", activity.alias("activity"))
+    diagnoses = tables.request_diagnoses.select("request_id", diagnosis.alias("diagnosis"))
+    folded = (
+        headers.children(activities.unionByName(diagnoses, allowMissingColumns=True))
+        .groupBy("request_id")
+        .agg(*named(activities=F.collect_set("activity"), diagnoses=F.collect_set("diagnosis")))
+        .where((F.size("activities") > 0) & (F.size("diagnoses") > 0))
+    )
+    return headers.rows.join(folded, "request_id")
+
+
+def _documents(requests: DataFrame, tables: Tables, key: Sequence[str]) -> DataFrame:
+    """Join complete requests with their answers once, and collect the sets of each ``key``.
+
+    Activities and diagnoses are unfolded side by side, never paired with each other.
+    """
+    answers = Subset(_answers_to(requests, tables), "auth_key")
+    decisions = answers.children(tables.authorization_activities)
+    decisions = decisions.withColumnRenamed("auth_key", "decided_key")
+    activity, diagnosis = F.col("activities"), F.col("diagnoses")
+    decides_activity = [
+        F.col("decided_key") == F.col("auth_key"),
+        F.col("activity_code") == activity["activity_code"],
+        F.col("activity_reference") == activity["activity_reference"],
+    ]
     decision = F.struct(
-        F.col("decided_code").alias("activity_code"),
+        "activity_code",
         as_double("list_amt"),
         as_double("payment_amt"),
-        F.col("decided_reference").alias("activity_reference"),
+        "activity_reference",
         as_double("patient_share"),
         "line_denial_code",
         *decision_flags(),
     )
-    activity_rows = (
-        with_answers(activities, siblings=diagnoses)
-        .join(decisions, line, "left")
-        .select(*key, activity.alias("activity"), decision.alias("decision"))
-    )
-    listed = diagnoses.where(F.col("diagnosis_type").isin(SECONDARY, PRINCIPAL))
-    diagnosis_rows = with_answers(listed, siblings=activities).select(
-        *key, F.struct("diagnosis_type", "diagnosis_code").alias("diagnosis")
+    sets = named(
+        activities=sorted_set(activity),
+        decisions=sorted_set(decision, activity.isNotNull()),
+        secondary_diagnoses=sorted_set(diagnosis, diagnosis["diagnosis_type"] == SECONDARY),
+        principal_diagnoses=sorted_set(diagnosis, diagnosis["diagnosis_type"] == PRINCIPAL),
     )
-    diagnosis_type = F.col("diagnosis.diagnosis_type")
     # Spark sorts the rows to collect sets. A hash in front spares it comparing the long key.
     return (
-        activity_rows.unionByName(diagnosis_rows, allowMissingColumns=True)
+        requests.withColumn("created_on", document_time("created_on"))
+        .join(answers.rows, "auth_ref", "left")
+        .select(*key, "auth_key", F.inline(F.arrays_zip("activities", "diagnoses")))
+        .join(decisions, decides_activity, "left")
         .groupBy(F.xxhash64(*key).alias("key_hash"), *key)
-        .agg(
-            sorted_set("activity").alias("activities"),
-            sorted_set("decision").alias("decisions"),
-            sorted_set("diagnosis", diagnosis_type == SECONDARY).alias("secondary_diagnoses"),
-            sorted_set("diagnosis", diagnosis_type == PRINCIPAL).alias("principal_diagnoses"),
-        )
+        .agg(*sets)
         .drop("key_hash")
     )
 
@@ -150,7 +159,8 @@ def _headers(requests: DataFrame, tables: Tables) -> DataFrame:
         "auth_ref",
         "provider_licence",
         "receiver_licence",
-        document_time("created_on").alias("created_on"),
+        "payer_licence",
+        "created_on",
         "client_name",
         "client_type_name",
     )

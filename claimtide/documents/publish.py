@@ -45,17 +45,27 @@ def publish_documents(
 
     Prescriptions replace the indexed document of their request id. Prior requests are only ever
     added; their id is a hash of their content, so that a repeated delivery doubles none.
-    Publishing has marks of its own: the jobs go on while the index is down, and it catches up.
     """
 
     def publish(store: StoredTable, name: str, id_column: str | None = None) -> DataFrame:
-        mark = Mark(spark, f"{layout.marks}/published/{name}", Tracking.KEY)
-        published, stored = mark.read(), store.version()
-        if published == stored:
-            return small_frame(spark, [], RECEIPT_SCHEMA)
-        receipts = index.send(bulk_actions(store.changes(published, stored), name, id_column))
-        mark.save(stored)
-        return receipts
+        return publish_store(store, f"{layout.marks}/published/{name}", index, name, id_column)
 
     prior = publish(prior_store(spark, layout), prior_index)
     return prior.unionByName(publish(erx_store(spark, layout), erx_index, "request_id"))
+
+
+def publish_store(
+    store: StoredTable, mark_path: str, index: SearchIndex, name: str, id_column: str | None = None
+) -> DataFrame:
+    """Send what any store gained since the last call to the index ``name``; return the receipts.
+
+    Publishing has a mark of its own: the store's job goes on while the index is down, and the
+    index catches up afterwards.
+    """
+    mark = Mark(store.spark, mark_path, Tracking.KEY)
+    published, stored = mark.read(), store.version()
+    if published == stored:
+        return small_frame(store.spark, [], RECEIPT_SCHEMA)
+    receipts = index.send(bulk_actions(store.changes(published, stored), name, id_column))
+    mark.save(stored)
+    return receipts

@@ -24,9 +24,6 @@ SECONDARY = "Secondary"
 ANSWER_LINK = ["channel", "auth_ref"]
 """The columns by which an answer belongs to a request."""
 
-REQUEST_CHILDREN = {"request_activities": "request_id", "request_diagnoses": "request_id"}
-"""The tables whose rows belong to one request, and the column that says which."""
-
 LINE_PRIORITY = SourcePriority("line_source", (ERX, PRIOR, CLAIM), "auth_ref")
 """A prescription describes an authorization better than a prior request, and that than a claim."""
 

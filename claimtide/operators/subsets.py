@@ -1,32 +1,68 @@
-"""Reading only the part of a large table that belongs to a few parent rows."""
+"""Reading only the part of a large table that belongs to some parent rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.runtime import materialize
 
+_MOST_RANGES = 128
+# Ids are summarised in about 2**12 equal cells, which is all that is ever collected.
+_CELL_BITS = 12
+
 
 class Subset:
     """Parent rows, such as the requests of one run, written once and ready to select children.
 
     Spark cannot tell beforehand that a filter leaves five minutes' worth of a huge table, and
     would shuffle the child tables whole. Once the parents are written their size is known, so a
-    small subset is broadcast and a large one is not. The span of their ids is pushed into the
-    children's scans, where it skips the row groups, or database rows, of older parents.
+    small subset is broadcast and a large one is not. Ranges around their ids are pushed into
+    the children's scans, where they skip the pages, or database rows, of other parents.
     """
 
     def __init__(self, parents: DataFrame, id_column: str):
         self.rows = materialize(parents, f"{id_column}-subset")
         self._id_column = id_column
-        self._lowest, self._highest = self.rows.agg(F.min(id_column), F.max(id_column)).first()
+        self._is_near = covering_filter(self.rows, id_column)
 
-    def within_span(self, children: DataFrame) -> DataFrame:
-        """The children whose parent id lies between the least and the greatest of the subset."""
-        bounds = F.lit(self._lowest), F.lit(self._highest)
-        return children.where(F.col(self._id_column).between(*bounds))
+    def nearby(self, children: DataFrame) -> DataFrame:
+        """The children whose parent is in the subset, and some whose parent's id is close."""
+        return children.where(self._is_near)
 
     def children(self, children: DataFrame) -> DataFrame:
         """The children whose parent is in the subset."""
-        return self.within_span(children).join(self.rows, self._id_column, "left_semi")
+        return self.nearby(children).join(self.rows, self._id_column, "left_semi")
+
+
+def covering_filter(rows: DataFrame, id_column: str, least_gap: int = 1_000) -> Column:
+    """A condition of a few ranges of ``id_column`` that together hold all its values in ``rows``.
+
+    The ranges part at the widest gaps, so one straggler adds one short range instead of
+    stretching a single span over months. Gaps up to ``least_gap`` are not worth skipping. The
+    form is the same for ten ids and for a billion.
+    """
+    ids = rows.select(F.col(id_column).cast("bigint").alias("id")).dropna()
+    lowest, highest = ids.agg(F.min("id"), F.max("id")).first()
+    if lowest is None:
+        return F.lit(False)
+    cell = F.shiftright("id", max(0, (highest - lowest).bit_length() - _CELL_BITS))
+    cells = sorted(row[1:] for row in ids.groupBy(cell).agg(F.min("id"), F.max("id")).collect())
+    gaps = [(right[0] - left[1], index) for index, (left, right) in enumerate(pairwise(cells), 1)]
+    cuts = sorted(index for gap, index in sorted(gaps)[1 - _MOST_RANGES :] if gap > least_gap)
+    ranges = [(cells[a][0], cells[b - 1][1]) for a, b in pairwise([0, *cuts, len(cells)])]
+    return F.col(id_column).between(lowest, highest) & F.expr(_outside_gaps(id_column, ranges))
+
+
+def _outside_gaps(column: str, ranges: Sequence[tuple[int, int]]) -> str:
+    """SQL that excludes the gaps between the ranges, nested so that a row is tested by halving."""
+    if len(ranges) == 1:
+        return "true"
+    lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+    return (
+        f"(`{column}` <= {lower[-1][1]} AND {_outside_gaps(column, lower)}"
+        f" OR `{column}` >= {upper[0][0]} AND {_outside_gaps(column, upper)})"
+    )

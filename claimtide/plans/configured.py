@@ -6,55 +6,100 @@ The file is JSON, ``{"loads": [...]}``, with one object per load:
     Required. Column names match whatever their case.
 ``kind``
     Required: ``timestamp`` or ``key``.
-``source``
-    Required: the name of a source table.
 ``data``, ``mark``
     Required: the folders of the output and of the mark. Relative ones lie in the state folder.
+``database``
+    The name of the load's database; by default, the job's own source. The file holds only names.
+    Addresses and credentials are given when the loads are run.
+``source`` or ``query``
+    One is required: the name of a table, or a SELECT as a text or a list of lines. A query that
+    names its tables as ``{table}`` or ``{other_database.table}`` runs in Spark, may join
+    databases of any kind, and may use ``:mark`` to leave out old rows early. Any other query goes
+    to the load's JDBC database as written, shared among ``connections`` by ``split_column``.
 ``where``
     A SQL condition that selects the rows to load.
 ``mode``, ``key``, ``newest_by``, ``overlap_hours``
     As in ``Load``; the default mode is ``append``.
+``index``
+    The search index into which the load's new rows are upserted as flat documents. The mode must
+    be ``upsert``, and the one ``key`` column is the document id.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial
+from functools import partial, reduce
 from urllib.parse import urlsplit
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimtide import files
-from claimtide.plans.load import InvalidLoad, Load, Location, Mode, run_load
-from claimtide.plans.run_report import split_mark
-from claimtide.runtime import run_concurrently, small_frame
+from claimtide.operators.ranking import last_per_key
+from claimtide.plans.load import (
+    Delta,
+    InvalidLoad,
+    Load,
+    Location,
+    Mode,
+    Run,
+    mark_literal,
+    run_load,
+)
+from claimtide.plans.run_report import mark_columns, split_mark
+from claimtide.runtime import materialize, run_concurrently, small_frame
+from claimtide.sources.jdbc import Above, DatabaseTables, SourceQuery
 from claimtide.sources.tables import Tables
-from claimtide.stores.marks import Tracking
+from claimtide.stores.marks import MarkValue, Tracking
+from claimtide.stores.search_index import SearchIndex, bulk_actions
 
 log = logging.getLogger(__name__)
 
-_REQUIRED = {"name", "source", "tracking_column", "kind", "data", "mark"}
-_OPTIONAL = {"where", "mode", "key", "newest_by", "overlap_hours"}
+_REQUIRED = {"name", "tracking_column", "kind", "data", "mark"}
+_SPLITTING = {"split_column", "connections"}
+_OPTIONAL = {"database", "source", "query", "where", "index", *_SPLITTING}
+_OPTIONAL |= {"mode", "key", "newest_by", "overlap_hours"}
+_TABLE_NAME = re.compile(r"\{((?:\w+\.)?[A-Za-z_]\w*)\}")
 _REPORT = """
     load_name string, status string, rows_stored bigint, rows_skipped bigint,
     mark_time timestamp_ntz, mark_key bigint
 """
 
+Databases = Mapping[str | None, Tables]
+"""The databases that loads may name; under None, that of the loads which name none."""
+
 
 @dataclass(frozen=True)
 class ConfiguredLoad:
     """One entry of the file."""
 
     load: Load
-    source: str
-    where: str | None
     location: Location
+    source: str | SourceQuery
+    database: str | None = None
+    where: str | None = None
+    index: str | None = None
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """What became of one load.
+
+    ``status`` is ``loaded``, or why the load was rejected and has no ``run``: ``unknown_source``,
+    ``bad_filter``, ``unknown_column`` or ``wrong_type``.
+    """
+
+    entry: ConfiguredLoad
+    status: str
+    run: Run | None = None
 
 
 def read_configuration(spark: SparkSession, path: str, state_folder: str) -> list[ConfiguredLoad]:
@@ -69,15 +114,47 @@ def read_configuration(spark: SparkSession, path: str, state_folder: str) -> lis
     return entries
 
 
-def run_configured_loads(tables: Tables, entries: Sequence[ConfiguredLoad]) -> DataFrame:
-    """Run every load that fits its source, and report on all of them.
+def run_configured_loads(
+    spark: SparkSession,
+    databases: Databases,
+    entries: Sequence[ConfiguredLoad],
+    index: SearchIndex | None = None,
+) -> list[Outcome]:
+    """Run every load that fits its source. A rejected load writes nothing and stops no other.
+
+    Documents go to ``index`` before the load's rows are committed and its mark moves, so a run
+    that stops sends them again, to the same effect. Rows with a null or empty id are not sent.
+    """
+    if index is None and any(entry.index for entry in entries):
+        raise ValueError("some loads name a search index, but none was given to send to")
+    return run_concurrently(spark, [partial(_run, spark, databases, e, index) for e in entries])
+
+
+def loads_report(
+    spark: SparkSession, databases: Databases, outcomes: Sequence[Outcome]
+) -> DataFrame:
+    """Per load its status, mark, ``rows_stored`` and the source rows that this run skipped.
 
-    ``status`` is ``loaded``, or why the load was rejected: ``unknown_source``, ``bad_filter``,
-    ``unknown_column`` or ``wrong_type``. A rejected load writes nothing and stops no other.
-    ``rows_skipped`` counts the source rows that this run did not take.
+    Unlike the loads themselves, this counts every source and every output whole.
     """
-    runs = [partial(_run, tables, entry) for entry in entries]
-    return small_frame(tables.spark, run_concurrently(tables.spark, runs), _REPORT)
+
+    def row(outcome: Outcome) -> tuple:
+        name, run = outcome.entry.load.name, outcome.run
+        if run is None:
+            return name, outcome.status, None, None, None, None
+        skipped = _checked_rows(databases, outcome.entry, None).count() - run.rows_taken
+        return name, outcome.status, run.stored().count(), skipped, *split_mark(run.mark)
+
+    return small_frame(spark, run_concurrently(spark, [partial(row, o) for o in outcomes]), _REPORT)
+
+
+def loaded_rows(outcomes: Sequence[Outcome]) -> DataFrame:
+    """All rows that the loads hold, stacked by column name, with ``load_name`` and the mark."""
+    stored = [
+        run.stored().select(F.lit(run.name).alias("load_name"), "*", *mark_columns(run.mark))
+        for run in (outcome.run for outcome in outcomes if outcome.run)
+    ]
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), stored)
 
 
 def _parse(entry: dict, state_folder: str) -> ConfiguredLoad:
@@ -101,28 +178,49 @@ def _parse(entry: dict, state_folder: str) -> ConfiguredLoad:
         newest_by=tuple(entry.get("newest_by", ())),
         overlap=timedelta(hours=entry.get("overlap_hours", 0)),
     )
+    if ("source" in entry) == ("query" in entry):
+        raise ValueError(f"load {load.name}: give either a source or a query")
+    if "index" in entry and (load.mode is not Mode.UPSERT or len(load.key) != 1):
+        raise ValueError(f"load {load.name}: an index needs the mode upsert and one key column")
+    source = entry.get("source")
+    if query := entry.get("query"):
+        sql = query if isinstance(query, str) else "\n".join(query)
+        source = SourceQuery(sql, **{name: entry[name] for name in _SPLITTING & entry.keys()})
     location = Location(folder(entry["data"]), folder(entry["mark"]))
-    return ConfiguredLoad(load, entry["source"], entry.get("where"), location)
+    return ConfiguredLoad(load, location, source, *map(entry.get, ("database", "where", "index")))
 
 
-def _run(tables: Tables, entry: ConfiguredLoad) -> tuple:
+def _run(
+    spark: SparkSession, databases: Databases, entry: ConfiguredLoad, index: SearchIndex | None
+) -> Outcome:
     load = entry.load
+
+    def published(delta: Delta) -> DataFrame:
+        documents = materialize(last_per_key(delta.rows, load.key, load.version_order), load.name)
+        identified = documents.where(F.col(load.key[0]).cast("string") != "")
+        if not identified.isEmpty():
+            index.send(bulk_actions(identified, entry.index, load.key[0]))
+        return documents
+
     try:
-        rows = _checked_source(tables, entry)
+        rows = _checked_rows(databases, entry, load.next_start(spark, entry.location))
     except InvalidLoad as fault:
         log.warning("rejected %s", fault)
-        return load.name, fault.reason, None, None, None, None
-    run = run_load(load, rows, entry.location, live=tables.live)
-    skipped = rows.count() - run.rows_taken
-    return load.name, "loaded", run.stored().count(), skipped, *split_mark(run.mark)
+        return Outcome(entry, fault.reason)
+    # A query is costly to repeat, so its delta is copied like that of a live table.
+    is_copied = databases[entry.database].live or isinstance(entry.source, SourceQuery)
+    run = run_load(load, rows, entry.location, published if entry.index else None, is_copied)
+    return Outcome(entry, "loaded", run)
 
 
-def _checked_source(tables: Tables, entry: ConfiguredLoad) -> DataFrame:
-    """The load's rows, once its settings are known to fit their schema. No row is read."""
+def _checked_rows(
+    databases: Databases, entry: ConfiguredLoad, start: MarkValue | None
+) -> DataFrame:
+    """At least the load's rows above ``start``, once its settings are known to fit their schema."""
     load = entry.load
     try:
-        rows = tables[entry.source]
-    except AnalysisException as error:
+        rows = _source_rows(databases, entry, start)
+    except (AnalysisException, Py4JJavaError, LookupError) as error:
         raise InvalidLoad("unknown_source", f"{load.name}: {error}") from error
     try:
         rows = rows.where(entry.where) if entry.where else rows
@@ -133,3 +231,24 @@ def _checked_source(tables: Tables, entry: ConfiguredLoad) -> DataFrame:
     if absent := [name for name in load.key + load.newest_by if name.lower() not in columns]:
         raise InvalidLoad("unknown_column", f"{load.name}: no columns {absent}")
     return rows
+
+
+def _source_rows(databases: Databases, entry: ConfiguredLoad, start: MarkValue | None) -> DataFrame:
+    own, source, tracked = databases[entry.database], entry.source, entry.load.tracking_column
+    if isinstance(source, str):
+        return own[source] if start is None else own.above(source, tracked, start)
+
+    parts = _TABLE_NAME.split(source.sql)
+    if len(parts) == 1:
+        if not isinstance(own, DatabaseTables):
+            raise LookupError("the query names no {table}, and its database is not a JDBC one")
+        above = None if start is None else Above(tracked, start)
+        return own.database.read(own.spark, source, above)
+    frames = {}
+    for number, name in enumerate(parts[1::2]):
+        database, _, table = name.rpartition(".")
+        frames[f"table_{number}"] = databases[database or entry.database][table]
+    parts[0::2] = [re.sub("[{}]", r"\g<0>\g<0>", text) for text in parts[0::2]]
+    parts[1::2] = [f"{{{name}}}" for name in frames]
+    mark = entry.load.tracking.first_mark if start is None else start
+    return own.spark.sql("".join(parts), {"mark": mark_literal(mark)}, **frames)

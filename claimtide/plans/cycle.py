@@ -52,22 +52,18 @@ def scheduled_cycle(
     spark: SparkSession,
     source: Source,
     layout: Layout | None = None,
-    cycles: int = 2,
+    cycle_no: int = 1,
     jobs: Collection[str] = tuple(JOBS),
 ) -> DataFrame:
-    """Run the four scheduled jobs ``cycles`` times and report the rows stored after each cycle.
+    """Run the four scheduled jobs once, and report the rows that each one's outputs then hold.
 
-    The state is empty unless ``layout`` is given. Each cycle opens the source anew and knows
-    the earlier ones only from what they stored.
+    The state is empty unless ``layout`` is given. A cycle opens the source anew and knows the
+    earlier ones only from what they stored. ``cycle_no`` labels the report.
     """
-    tables, layout = open_tables(spark, source), layout or Layout.scratch(spark)
-    done = {
-        (cycle_no, job): runs
-        for cycle_no in range(1, cycles + 1)
-        for job, runs in run_cycle(tables.reopened(), layout, jobs).items()
-    }
+    tables, layout = open_tables(spark, source).reopened(), layout or Layout.scratch(spark)
+    done = run_cycle(tables, layout, jobs)
     # A zero for every job keeps those in the report whose outputs are empty.
-    zeros = small_frame(spark, [(*key, 0) for key in done], "cycle_no int, job_name string, n int")
-    ones = [stored_rows(runs).select(*map(F.lit, (*key, 1))) for key, runs in done.items()]
-    rows = reduce(DataFrame.union, ones, zeros)
-    return rows.groupBy("cycle_no", "job_name").agg(F.sum("n").alias("rows_stored"))
+    zeros = small_frame(spark, [(job, 0) for job in done], "job_name string, n int")
+    ones = [stored_rows(runs).select(F.lit(job), F.lit(1)) for job, runs in done.items()]
+    totals = reduce(DataFrame.union, ones, zeros).groupBy("job_name").agg(F.sum("n"))
+    return totals.select(F.lit(cycle_no), "*").toDF("cycle_no", "job_name", "rows_stored")

@@ -35,3 +35,7 @@ class Layout:
     def document_store(self, name: str) -> Location:
         """The place of one kind of document."""
         return Location(f"{self.documents}/{name}", f"{self.marks}/documents/{name}")
+
+    def links(self, name: str) -> str:
+        """The place of the table by which a document job looks up references."""
+        return f"{self.profiles}/links/{name}"

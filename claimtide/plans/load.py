@@ -15,6 +15,7 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 from claimtide.functions.times import utc_wall_clock
 from claimtide.operators.ranking import last_per_key
 from claimtide.runtime import materialize, scratch_scope
+from claimtide.sources.tables import Tables
 from claimtide.stores.marks import Mark, MarkValue, Tracking
 from claimtide.stores.merge import newer_than_stored
 from claimtide.stores.parquet import KeyedTable, StoredTable
@@ -95,6 +96,14 @@ class Load:
         """The value above which a run with this mark takes rows."""
         return mark - self.overlap if self.overlap else mark
 
+    def next_start(self, spark: SparkSession, location: Location) -> MarkValue:
+        """The value above which the next run takes rows."""
+        return self.start(_resume(self, self.mark(spark, location), self.table(spark, location)))
+
+    def pending(self, tables: Tables, name: str, location: Location) -> DataFrame:
+        """At least those rows of a source table that the next run takes."""
+        return tables.above(name, self.tracking_column, self.next_start(tables.spark, location))
+
     def table(self, spark: SparkSession, location: Location) -> StoredTable:
         """The load's output at ``location``."""
         if self.is_keyed:
@@ -155,6 +164,7 @@ def run_load(
     shape: Shape | None = None,
     live: bool = False,
     whole: bool = False,
+    qualify: Shape | None = None,
 ) -> Run:
     """Run ``load`` once over ``source``.
 
@@ -166,7 +176,12 @@ def run_load(
     and both the stored rows and the new mark come from that copy.
 
     Set ``whole`` to take every row and replace the output. That catches up with what a mark
-    cannot see: deletions, edits that left the tracking value alone, and rows without one.
+    cannot see: deletions, edits that left the tracking value alone, and rows without one. The
+    mark becomes the greatest value found, even if that is lower than before.
+
+    Give ``qualify`` if a row counts only once it joins other tables. It turns the rows beyond the
+    mark into those really taken, with their tracking column, and the mark follows these. The
+    newest rows then wait for partners that are late, and a stray one cannot carry the mark off.
     """
     field = load.check(source.schema)
     spark = source.sparkSession
@@ -175,7 +190,9 @@ def run_load(
     with scratch_scope(spark):
         saved = _resume(load, mark, table)
         rows = source if whole else source.where(_is_above(field, load.start(saved)))
-        delta = _measured(materialize(rows, load.name) if live else rows, field, saved)
+        delta = _measured(materialize(rows, load.name) if live else rows, field, saved, whole)
+        if qualify and (delta.row_count or not table.exists()):
+            delta = _measured(materialize(qualify(delta), load.name), field, saved, whole)
         note = {"after": str(delta.mark_before), "through": str(delta.mark_after)}
         if whole or load.mode is Mode.REPLACE:
             table.replace(_shaped(load, delta, shape), note)
@@ -191,10 +208,10 @@ def run_load(
 
 def mark_literal(value: MarkValue) -> Column:
     """A mark as a constant column."""
-    return F.lit(str(value)).cast("timestamp_ntz" if isinstance(value, datetime) else "bigint")
+    return F.expr(f"TIMESTAMP_NTZ '{value}'" if isinstance(value, datetime) else f"{value}L")
 
 
-def has_zone(field: StructField) -> bool:
+def _has_zone(field: StructField) -> bool:
     """Whether the column holds instants. Their marks are kept in UTC, where no hour repeats."""
     return isinstance(field.dataType, TimestampType)
 
@@ -213,16 +230,17 @@ def _resume(load: Load, mark: Mark, table: StoredTable) -> MarkValue:
 
 def _is_above(field: StructField, value: MarkValue) -> Column:
     # A time of the column's own type lets the comparison reach the scan.
-    bound = F.lit(f"{value}Z").cast("timestamp") if has_zone(field) else mark_literal(value)
+    bound = F.lit(f"{value}Z").cast("timestamp") if _has_zone(field) else mark_literal(value)
     return F.col(f"`{field.name}`") > bound
 
 
-def _measured(rows: DataFrame, field: StructField, mark: MarkValue) -> Delta:
+def _measured(rows: DataFrame, field: StructField, mark: MarkValue, whole: bool) -> Delta:
     highest = F.max(f"`{field.name}`")
     row_count, greatest = rows.agg(
-        F.count("*"), utc_wall_clock(highest) if has_zone(field) else highest
+        F.count("*"), utc_wall_clock(highest) if _has_zone(field) else highest
     ).first()
-    return Delta(rows, row_count, mark, mark if greatest is None else max(mark, greatest))
+    moves = greatest is not None and (whole or greatest > mark)
+    return Delta(rows, row_count, mark, greatest if moves else mark)
 
 
 def _shaped(load: Load, delta: Delta, shape: Shape | None) -> DataFrame:

@@ -57,15 +57,13 @@ def load_master_data(tables: Tables, layout: Layout, whole: bool = False) -> lis
 
 
 def master_data_load(
-    spark: SparkSession, source: Source, layout: Layout | None = None, runs: int = 2
+    spark: SparkSession, source: Source, layout: Layout | None = None
 ) -> DataFrame:
     """Load all master data into profiles, and report each one's size and each flat load's mark.
 
-    The job runs ``runs`` times, on empty state unless ``layout`` is given. Runs after the first
-    find nothing new.
+    The state is empty unless ``layout`` is given.
     """
-    tables, layout = open_tables(spark, source), layout or Layout.scratch(spark)
-    *_, last = (load_master_data(tables, layout) for _ in range(runs))
+    runs = load_master_data(open_tables(spark, source), layout or Layout.scratch(spark))
     flat = {profile.name for profile in FLAT_PROFILES}
-    shown = [run if run.name in flat else replace(run, mark=None) for run in last]
+    shown = [run if run.name in flat else replace(run, mark=None) for run in runs]
     return run_report(spark, shown).drop("rows_taken")

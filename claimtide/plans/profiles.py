@@ -15,10 +15,11 @@ from claimtide.stores.marks import Tracking
 
 @dataclass(frozen=True)
 class Profile:
-    """A load together with the source rows it reads."""
+    """A load together with the source rows it reads; ``table`` if those are one whole table."""
 
     load: Load
     source: Callable[[Tables], DataFrame]
+    table: str | None = None
 
     @property
     def name(self) -> str:
@@ -27,18 +28,22 @@ class Profile:
 
     def refresh(self, tables: Tables, location: Location, whole: bool = False) -> Run:
         """Bring the stored profile up to date; with ``whole``, by reloading all of it."""
-        return run_load(self.load, self.source(tables), location, live=tables.live, whole=whole)
+        if self.table and not whole:
+            rows = self.load.pending(tables, self.table, location)
+        else:
+            rows = self.source(tables)
+        return run_load(self.load, rows, location, live=tables.live, whole=whole)
 
 
 def edited_table(name: str, key: str, newest_by: tuple[str, ...] = ()) -> Profile:
     """A table whose rows change: follow ``updated_at`` and keep the newest row per key."""
     load = Load(name, "updated_at", Tracking.TIMESTAMP, Mode.UPSERT, (key,), newest_by)
-    return Profile(load, lambda tables: tables[name])
+    return Profile(load, lambda tables: tables[name], name)
 
 
 def growing_table(name: str, key: str) -> Profile:
     """A table that only gains rows: follow its unique key. Later edits are not seen."""
-    return Profile(Load(name, key, Tracking.KEY), lambda tables: tables[name])
+    return Profile(Load(name, key, Tracking.KEY), lambda tables: tables[name], name)
 
 
 def edited_list(kind: str) -> Profile:

@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.functions.aggregates import or_zero
-from claimtide.plans.load import Run
+from claimtide.plans.load import Run, mark_literal
 from claimtide.runtime import small_frame
 from claimtide.stores.marks import MarkValue
 
@@ -38,6 +38,12 @@ def stored_rows(runs: Sequence[Run]) -> DataFrame:
     return reduce(DataFrame.union, named)
 
 
+def mark_columns(value: MarkValue) -> list[Column]:
+    """A mark as the constant columns ``mark_time`` and ``mark_key``, one of which is null."""
+    time, key = (F.lit(None) if part is None else mark_literal(part) for part in split_mark(value))
+    return [time.cast("timestamp_ntz").alias("mark_time"), key.cast("bigint").alias("mark_key")]
+
+
 def split_mark(value: MarkValue | None) -> tuple[datetime | None, int | None]:
     """A mark as ``mark_time`` and ``mark_key``, at least one of which is None."""
     return (value, None) if isinstance(value, datetime) else (None, value)

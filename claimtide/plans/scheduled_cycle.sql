@@ -22,4 +22,4 @@ WITH loaded_clinicians AS (
              drugs AS (FROM loaded_drugs), lookups AS (FROM loaded_lookups)
         SELECT * FROM (${claimtide.documents.erx_request_docs}))
 )
-SELECT unnest([1, 2]) AS cycle_no, job_name, rows_stored FROM jobs
+SELECT 1 AS cycle_no, job_name, rows_stored FROM jobs

@@ -13,6 +13,7 @@ from claimtide.plans.profiles import CLINICIANS, PROVIDERS, Profile, edited_tabl
 from claimtide.plans.run_report import run_report
 from claimtide.runtime import run_concurrently
 from claimtide.sources.tables import Tables
+from claimtide.stores.parquet import StoredTable
 
 JOB = "static_dimension_load"
 
@@ -26,9 +27,14 @@ def load_static_dimensions(tables: Tables, layout: Layout, whole: bool = False)
     return run_concurrently(tables.spark, loads)
 
 
+def dimension_table(spark: SparkSession, layout: Layout, profile: Profile) -> StoredTable:
+    """The table of one of the seven profiles."""
+    return profile.load.table(spark, layout.profile(JOB, profile.name))
+
+
 def stored_dimension(spark: SparkSession, layout: Layout, profile: Profile) -> DataFrame:
     """One of the seven profiles as this job stored it."""
-    return profile.load.table(spark, layout.profile(JOB, profile.name)).read()
+    return dimension_table(spark, layout, profile).read()
 
 
 def static_load_report(tables: Tables, layout: Layout, run_no: int) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from claimtide.runtime import apply_job_defaults
 from claimtide.sources.schemas import SCHEMAS
 
-MOST_LISTED_KEYS = 1_000
+ReadAbove = Callable[[str, str, datetime | int], DataFrame]
 
 
 def _table(name: str) -> property:
@@ -38,10 +39,17 @@ class Tables:
     drugs = _table("drugs")
     lookups = _table("lookups")
 
-    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame], live: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        read: Callable[[str], DataFrame],
+        live: bool = False,
+        read_above: ReadAbove | None = None,
+    ):
         self.spark = spark
         self.live = live
         self._read = read
+        self._read_above = read_above
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -49,6 +57,14 @@ class Tables:
             self._opened[name] = self._read(name)
         return self._opened[name]
 
+    def above(self, name: str, column: str, value: datetime | int) -> DataFrame:
+        """At least those rows of a table whose ``column`` exceeds ``value``; callers still filter.
+
+        Files need no more than that filter. A database must know the bound beforehand, to share
+        the new rows, and not the whole table, among its connections.
+        """
+        return self._read_above(name, column, value) if self._read_above else self[name]
+
     def lookup(self, kind: str) -> DataFrame:
         """One of the small master lists stacked in ``lookups``."""
         return self.lookups.where(F.col("kind") == kind)
@@ -59,30 +75,20 @@ class Tables:
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same tables, with the named ones swapped for the given DataFrames."""
-        changed = Tables(
-            self.spark, lambda name: frames[name] if name in frames else self._read(name), self.live
-        )
-        changed._opened = self._opened | frames
-        return changed
 
-    def narrowed(self, parents: DataFrame, **columns: str) -> Tables:
-        """Tables of which only the rows that share a column's value with ``parents`` are needed.
+        def read(name: str) -> DataFrame:
+            return frames[name] if name in frames else self._read(name)
 
-        Each keyword names a table and that column. If the source is live and the parents are few,
-        their values are listed in a filter, which a database answers from an index instead of
-        sending the table. Otherwise nothing changes, so callers still have to join.
-        """
-        if not self.live:
-            return self
-        few = parents.select(*set(columns.values())).take(MOST_LISTED_KEYS + 1)
-        if len(few) > MOST_LISTED_KEYS:
-            return self
-        listed = {c: F.col(c).isin({row[c] for row in few} - {None}) for c in set(columns.values())}
-        return self.replacing(**{name: self[name].where(listed[c]) for name, c in columns.items()})
+        def read_above(name: str, column: str, value: datetime | int) -> DataFrame:
+            return frames[name] if name in frames else self._read_above(name, column, value)
+
+        changed = Tables(self.spark, read, self.live, read_above if self._read_above else None)
+        changed._opened = self._opened | frames
+        return changed
 
     def reopened(self) -> Tables:
         """The tables as they are now. An opened table keeps the files that it had at the time."""
-        return Tables(self.spark, self._read, self.live)
+        return Tables(self.spark, self._read, self.live, self._read_above)
 
 
 Source = str | os.PathLike | Tables

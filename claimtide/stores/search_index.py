@@ -17,9 +17,10 @@ from urllib.request import Request, urlopen
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimtide import files
 from claimtide.functions.columns import named
 from claimtide.runtime import materialize
 from claimtide.stores.parquet import DELETED
@@ -32,7 +33,8 @@ _BUSY = {
     HTTPStatus.SERVICE_UNAVAILABLE,
     HTTPStatus.GATEWAY_TIMEOUT,
 }
-_ACTION_LINE = r'^\{"(index|delete)":\{"_index":'
+# A deletion takes one line, an upsert two.
+_ACTION = r'\{"(?:delete":|index":[^\n]*\n)[^\n]*'
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -80,11 +82,23 @@ class BulkFolder:
         folder = f"{self.path}/{time.time_ns()}-{uuid4().hex[:8]}"
         writer = actions.select("payload").write.option("maxRecordsPerFile", self.actions_per_file)
         writer.text(folder)
-        lines = actions.sparkSession.read.text(folder).where(F.col("value").rlike(_ACTION_LINE))
-        parsed = F.from_json("value", "map<string, struct<_index: string, _id: string>>")
-        return lines.select(F.explode(parsed).alias("action", "target")).select(
-            *named(index_name="target._index", action="action", document_id="target._id")
-        )
+        return _read_actions(actions.sparkSession, [folder]).drop("document")
+
+    def delivered(self, spark: SparkSession) -> DataFrame:
+        """The receipt of every action in the files, and its JSON ``document`` if it has one."""
+        folders = [f"{self.path}/{name}" for name in files.list_names(spark, self.path)]
+        return _read_actions(spark, folders)
+
+
+def _read_actions(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """An action's document is on the line after it, so each file is taken apart as a whole."""
+    contents = spark.read.schema("value string").text(folders, wholetext=True)
+    entries = contents.select(F.explode(F.regexp_extract_all("value", F.lit(_ACTION), 0)))
+    lines = F.split("col", "\n")
+    parsed = F.from_json(lines[0], "map<string, struct<_index: string, _id: string>>")
+    actions = entries.select(F.explode(parsed).alias("action", "target"), F.get(lines, 1))
+    receipt = named(index_name="target._index", action="action", document_id="target._id")
+    return actions.toDF("action", "target", "document").select(*receipt, "document")
 
 
 def post_json_lines(url: str, headers: Mapping[str, str], body: bytes, timeout: float) -> dict:

@@ -11,8 +11,11 @@ from claimtide.documents.prescription_builder import (
     build_erx_documents,
 )
 from claimtide.documents.prior_requests import DOCUMENT_KEY, build_prior_documents
+from claimtide.documents.reference_links import ReferenceLinks
+from claimtide.domain.facts import ERX, PRIOR
 from claimtide.functions.aggregates import or_empty, without_repeats
 from claimtide.operators.subsets import Subset
+from claimtide.runtime import materialize
 from claimtide.sources.tables import Tables
 from claimtide.stores.parquet import KeyedTable, StoredTable
 from claimtide.streaming.runner import Batch, Landing, StreamState
@@ -27,14 +30,17 @@ def follow_decisions(tables: Tables, decisions: Landing, state: StreamState) ->
     """
     spark = tables.spark
     store = KeyedTable(spark, state.data, ["request_id"])
+    links = ReferenceLinks(spark, f"{state.folder}/links", ERX, "requests")
 
     def documents(rows: DataFrame) -> DataFrame:
         now = tables.reopened().replacing(authorization_activities=rows)
-        return build_erx_documents(now.replacing(authorizations=answers_with(now, rows)))
+        answers = materialize(answers_with(now, rows), "answers")
+        return build_erx_documents(links.narrow(now, answers).replacing(authorizations=answers))
 
     def upsert(batch: Batch) -> None:
         fresh = documents(batch.rows)
         store.upsert(_with_stored_activities(fresh, store) if store.exists() else fresh, batch.note)
+        links.extend(tables.reopened())
 
     stream = decisions.stream(spark, "authorization_activities")
     state.run(stream, store, upsert)
@@ -51,12 +57,18 @@ def follow_prior_requests(tables: Tables, requests: Landing, state: StreamState)
     """
     spark = tables.spark
     store = StoredTable(spark, state.data)
+    links = ReferenceLinks(spark, f"{state.folder}/links", PRIOR, "authorizations")
 
     def documents(rows: DataFrame) -> DataFrame:
-        return build_prior_documents(rows, tables.reopened(), ("request_id", *DOCUMENT_KEY))
+        now = links.narrow(tables.reopened(), rows)
+        return build_prior_documents(rows, now, ("request_id", *DOCUMENT_KEY))
+
+    def append(batch: Batch) -> None:
+        store.append(documents(batch.rows), batch.note)
+        links.extend(tables.reopened())
 
     stream = requests.stream(spark, "requests").drop("remarks")
-    state.run(stream, store, lambda batch: store.append(documents(batch.rows), batch.note))
+    state.run(stream, store, append)
     if not store.exists():
         store.create(documents(spark.createDataFrame([], stream.schema)).schema)
     return store.read()

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pytest
 
+from claimtide.documents.reference_links import UNSETTLED_IDS_SETTING
 from claimtide.operators.ordered import SLICE_ROWS_SETTING
 from claimtide.runtime import build_session, changed_settings, small_frame
 from claimtide.sources.tables import open_tables
@@ -22,8 +23,12 @@ _JAVA_OPTIONS = (
     "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
     " -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
 )
-# These make tiny tables take the paths of huge ones: shuffled joins and sliced groups.
-_LARGE_SCALE_PLANS = {"spark.sql.autoBroadcastJoinThreshold": -1, SLICE_ROWS_SETTING: 5}
+# These make tiny tables take the paths of huge ones: shuffled joins, sliced groups and links.
+_LARGE_SCALE_PLANS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    SLICE_ROWS_SETTING: 5,
+    UNSETTLED_IDS_SETTING: 5,
+}
 
 
 @pytest.fixture(scope="session")
@@ -95,6 +100,23 @@ def configure(spark):
         yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
+@pytest.fixture
+def inputs_of(monkeypatch):
+    """``inputs_of(module, name)`` lists the DataFrames that the module passes to that function."""
+
+    def watch(module, name):
+        seen, function = [], getattr(module, name)
+
+        def recording(rows, *arguments):
+            seen.append(rows)
+            return function(rows, *arguments)
+
+        monkeypatch.setattr(module, name, recording)
+        return seen
+
+    return watch
+
+
 @pytest.fixture(scope="module", params=["small_sample", "awkward", "empty"])
 def comparisons(request, spark):
     """Per ``job`` of the module's selected tests, its comparison with its SQL, as a future.

@@ -108,7 +108,8 @@ def test_a_whole_reload_sees_deletions_silent_edits_and_undated_rows(run):
     run(BY_TIME, [(1, NOON - HOUR, "a"), (2, NOON, "deleted later")])
     rows = [(1, NOON - HOUR, "edited"), (3, None, "undated")]
     reloaded = run(BY_TIME, rows, whole=True)
-    assert (tuples(reloaded.stored()), reloaded.mark) == (rows, NOON)
+    assert (tuples(reloaded.stored()), reloaded.mark) == (rows, NOON - HOUR)
+    assert run(BY_TIME, rows[1:], whole=True).mark == NOON - HOUR
 
 
 def test_rows_and_mark_of_a_live_source_come_from_one_reading(spark, location):

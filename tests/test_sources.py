@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from claimtide.documents.prescriptions import run_erx_job
 from claimtide.documents.prior_requests import run_prior_job
+from claimtide.documents.reference_links import UNSETTLED_IDS_SETTING
+from claimtide.operators.subsets import Subset
 from claimtide.plans.database_extract import extract_delta
 from claimtide.plans.layout import Layout
 from claimtide.plans.load import Load, Location
 from claimtide.reports.answers import payer_approval_rates
-from claimtide.sources.jdbc import Above, Database, SourceQuery, database_tables
+from claimtide.sources.jdbc import Above, Database, DatabaseTables, SourceQuery
 from claimtide.sources.schemas import SCHEMAS
-from claimtide.sources.tables import MOST_LISTED_KEYS, catalog_tables, open_tables
+from claimtide.sources.tables import catalog_tables, open_tables
 from claimtide.statements import sql_statement
 from claimtide.stores.marks import Tracking
 from tests.comparison import assert_matches_sql, assert_same_rows, tuples
@@ -73,7 +75,7 @@ def test_database_tables_take_the_declared_schema(spark, database, small_sample)
     as_text = drugs.withColumn("scientific_codes", F.to_json("scientific_codes"))
     as_text.write.jdbc(database.url, "medicines")
     queries = {"drugs": SourceQuery("SELECT * FROM medicines", "drug_key", 2)}
-    assert_same_rows(database_tables(spark, database, queries).drugs.collect(), drugs.collect())
+    assert_same_rows(DatabaseTables(spark, database, queries).drugs.collect(), drugs.collect())
 
 
 def copy_into(database, name, rows) -> SourceQuery:
@@ -87,23 +89,37 @@ def copy_into(database, name, rows) -> SourceQuery:
 
 
 @pytest.mark.parametrize("channel, job", [("eRx", run_erx_job), ("Prior", run_prior_job)])
-def test_a_document_job_runs_straight_on_a_database(tables_of, database, tmp_path, channel, job):
-    for request_count in (1, 3):
+def test_a_document_job_runs_straight_on_a_database(
+    tables_of, database, tmp_path, configure, channel, job
+):
+    configure({UNSETTLED_IDS_SETTING: 1})
+    for request_count in (2, 3):
         files = tables_of(**exchange(channel, request_count))
         queries = {name: copy_into(database, name, files[name]) for name in FACTS}
         masters = {name: files[name] for name in SCHEMAS.keys() - FACTS}
-        live = database_tables(files.spark, database, queries).replacing(**masters)
+        live = DatabaseTables(files.spark, database, queries).replacing(**masters)
         stored = job(live, Layout.under(f"{tmp_path}/live")).stored().collect()
 
     assert len(stored) == 3
     assert_same_rows(stored, job(files, Layout.under(f"{tmp_path}/files")).stored().collect())
 
 
-@pytest.mark.parametrize("parents, rows_sent", [(0, 0), (3, 3), (MOST_LISTED_KEYS + 1, 243)])
-def test_a_database_sends_only_the_children_of_a_few_parents(spark, database, parents, rows_sent):
-    ids = spark.range(2**40, 2**40 + parents)
-    events = database_tables(spark, database, {}).narrowed(ids, events="id")["events"]
-    assert events.count() == rows_sent
+def test_a_database_sends_only_the_rows_near_few_or_many_due_ids(spark, database, capsys):
+    spark.range(60_000).write.jdbc(database.url, "history")
+    history = DatabaseTables(spark, database, {})["history"]
+    for newest in (10, 10_000):
+        due = Subset(spark.range(60_000 - newest, 60_000).union(spark.range(7, 8)), "id")
+        assert due.nearby(history).count() == newest + 1
+        due.nearby(history).explain("formatted")
+        # Spark has no filter of its own to apply, so the database applied all of it.
+        assert ") Filter" not in capsys.readouterr().out
+
+
+def test_the_delta_of_an_unlisted_table_is_spread_over_connections(spark, tables_of, database):
+    tables_of(**exchange("Prior", 400)).requests.write.jdbc(database.url, "requests")
+    new = DatabaseTables(spark, database, {}).above("requests", "REQUEST_ID", 360)
+    shares = [count for _, count in new.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 40 and len(shares) == 8 and max(shares) <= 8
 
 
 def test_a_job_reads_tables_from_several_catalog_databases(spark, awkward):
