@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimtide.operators.joins import join_nulls_equal
+from claimtide.runtime import materialize
 
 # One row in so many is sampled, so this is also the least mean size of a slice.
 SLICE_ROWS_SETTING = "spark.claimtide.sliceRows"
@@ -102,6 +103,7 @@ class OrderedGroups:
     _rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    _has_windows: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -125,6 +127,11 @@ class OrderedGroups:
             added = {name: running.inside(group) for name, running in columns.items()}
             return replace(self, _rows=rows.withColumns(added))
 
+        if self._has_windows:
+            # The rows are read twice below, so the plan would otherwise double with every call.
+            stored = materialize(rows, "sliced-rows")
+            return replace(self, _rows=stored, _has_windows=False).add(**columns)
+
         piece = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
         local = rows.withColumns({name: running.inside(piece) for name, running in columns.items()})
         joined = join_nulls_equal(local, self._carried(columns), [*self.keys, _SLICE], "left")
@@ -133,7 +140,7 @@ class OrderedGroups:
             name: running.combine(F.col(name), F.col("_carried")[name]).cast(types[name])
             for name, running in columns.items()
         }
-        return replace(self, _rows=joined.withColumns(added).drop("_carried"))
+        return replace(self, _rows=joined.withColumns(added).drop("_carried"), _has_windows=True)
 
     def _carried(self, columns: dict[str, Running]) -> DataFrame:
         """What the other slices contribute to each slice. The number of cuts bounds its size."""

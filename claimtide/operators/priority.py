@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.operators.joins import attach
+from claimtide.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -21,24 +22,23 @@ class SourcePriority:
     sources: tuple[str, ...]
     key: str
 
-    def union(self, rows: DataFrame) -> DataFrame:
-        """The distinct rows whose key no better source has."""
+    def union(self, rows: DataFrame, rivals: DataFrame | None = None) -> DataFrame:
+        """The distinct rows whose key no better source has, in ``rivals`` if those are given."""
         safe, contested = self._split(rows)
+        unbeaten = self._against(contested, rows if rivals is None else rivals)
         # The parts share no row, and the second loses its repeats where the join has put it.
-        return safe.distinct().unionByName(self._against(contested, rows, "anti").distinct())
+        return safe.distinct().unionByName(unbeaten.distinct())
 
     def unbeaten(self, rows: DataFrame, rivals: DataFrame) -> DataFrame:
         """The ``rows`` whose key no better source has among ``rivals``.
 
         Pass the whole table as ``rivals`` to filter ``rows`` early without letting a worse
-        source win by the filter.
+        source win by the filter. The rows are written once, and only the rivals that share a
+        key with them are ranked.
         """
-        safe, contested = self._split(rows)
-        return safe.unionByName(self._against(contested, rivals, "anti"))
-
-    def beaten(self, rows: DataFrame, rivals: DataFrame) -> DataFrame:
-        """The ``rows`` whose key a better source has among ``rivals``."""
-        return self._against(rows, rivals, "semi")
+        safe, contested = self._split(materialize(rows, "contenders"))
+        relevant = attach(rivals, contested.select(self.key).distinct(), self.key, "semi")
+        return safe.unionByName(self._against(contested, relevant))
 
     def _split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that cannot lose, and so skip the join, and those that can."""
@@ -46,14 +46,14 @@ class SourcePriority:
         is_safe = (F.col(self.source_column) == self.sources[0]) | F.col(self.key).isNull()
         return listed.where(is_safe), listed.where(~is_safe)
 
-    def _against(self, rows: DataFrame, rivals: DataFrame, how: str) -> DataFrame:
+    def _against(self, rows: DataFrame, rivals: DataFrame) -> DataFrame:
         best = (
             rivals.where(F.col(self.source_column).isin(*self.sources[:-1]))
             .groupBy(F.col(self.key).alias("_key"))
             .agg(F.min(self._rank()).alias("_best"))
         )
         outranked = (F.col(self.key) == F.col("_key")) & (F.col("_best") < self._rank())
-        return attach(rows, best, outranked, how)
+        return attach(rows, best, outranked, "anti")
 
     def _rank(self) -> Column:
         source = F.col(self.source_column)

@@ -78,17 +78,17 @@ def consumption_report(
     authority stay apart, even where the shown columns agree.
     """
     tables = open_tables(spark, source)
-
-    def asked_for(rows: DataFrame) -> DataFrame:
-        if drug_codes is not None:
-            return rows.where(F.col("drug_code").isin(*drug_codes))
-        return rows.join(lookup_codes(tables, "report_drug", "drug_code"), "drug_code", "semi")
-
+    if drug_codes is None:
+        # The list is a setting of a few dozen codes. As constants they reach the scans.
+        listed = lookup_codes(tables, "report_drug", "drug_code").dropna().collect()
+        drug_codes = [row.drug_code for row in listed]
+    is_asked_for = F.col("drug_code").isin(*drug_codes)
     in_period = F.col("line_date").between(time_literal(start), time_literal(end))
     lines = LINE_PRIORITY.unbeaten(
-        asked_for(tables.report_lines.where(in_period)), rivals=tables.report_lines
+        tables.report_lines.where(in_period & is_asked_for), rivals=tables.report_lines
     )
-    drugs = greatest_classes(with_generics(asked_for(tables.drugs), tables), [*_DRUG, *_PACK])
+    drugs = with_generics(tables.drugs.where(is_asked_for), tables)
+    drugs = greatest_classes(drugs, [*_DRUG, *_PACK])
     # Equal lines are merged first; each copy would otherwise meet every holder of its licence.
     priced = attach(lines.drop("auth_ref").distinct(), drugs, "drug_code")
     return (

@@ -1,4 +1,10 @@
-"""Matching a stream of requests with a stream of answers."""
+"""Matching a stream of requests with a stream of answers, however late either is delivered.
+
+A stream-stream join would have to drop what arrives behind its watermark, and some requests come
+two months late. Instead, both feeds are logged in a narrow table. Each batch reads the hours of
+that log which lie within a deadline of its own rows, and joins them as a batch job does, so that
+Spark can split a hot reference.
+"""
 
 from __future__ import annotations
 
@@ -6,14 +12,24 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from claimtide.functions.columns import filled
-from claimtide.functions.times import interval, micros_between, seconds_between, time_literal
+from pyspark.sql.types import StructType
+
+from claimtide.domain.facts import ANSWER_LINK
+from claimtide.functions.columns import filled, named
+from claimtide.functions.times import MICROS_PER_SECOND, micros_between, time_literal
+from claimtide.operators.joins import attach
+from claimtide.operators.subsets import covering_filter
+from claimtide.runtime import materialize, scratch_scope
 from claimtide.stores.parquet import StoredTable
-from claimtide.streaming.runner import Landing, StreamState
+from claimtide.streaming.runner import Batch, Landing, StreamState
 
-_CLOSED = {"closed": True}
-_DEADLINES_PER_PERIOD = 4
+_OUTCOMES = """
+    request_id bigint, auth_key bigint, created_on timestamp_ntz, auth_result string,
+    wait_seconds bigint, corrects boolean
+"""
+# Moments are microseconds since the year 1; all of them lie between these two.
+_BEFORE_ALL, _AFTER_ALL = -1, 2**62
+_HOUR = 3_600 * MICROS_PER_SECOND
 
 
 def follow_answers(
@@ -22,79 +38,132 @@ def follow_answers(
     answers: Landing,
     state: StreamState,
     deadline: timedelta = timedelta(hours=24),
-    disorder: timedelta = timedelta(minutes=1),
 ) -> DataFrame:
     """Append every answer given within ``deadline``, and every request that got none in time.
 
-    Each feed must deliver in order of its own time, give or take ``disorder``. An overdue
-    request is reported, with null answer columns, once both feeds have moved past its deadline,
-    and is then forgotten: the state holds about one deadline's worth of rows.
+    An overdue request is reported, with null answer columns, once both feeds have moved past
+    its deadline. If a timely answer to it is delivered after that, the match takes its place.
+    Rows without a time are left out.
     """
-    table = StoredTable(spark, state.data)
-    if table.note() == _CLOSED:
-        raise RuntimeError(f"{state.folder} was closed; resuming would report requests twice")
-
-    def period(time: str, deadlines_earlier: int = 0) -> Column:
-        length = deadline // timedelta(microseconds=1)
-        moment = _micros(time) - deadlines_earlier * length
-        return F.floor(moment / (_DEADLINES_PER_PERIOD * length))
-
-    # With the period in the join key, a hot or null auth_ref is spread over the calendar.
-    # An answer early in its period is also offered to the requests of the one before.
-    reached_periods = F.sequence(period("answered_on", 1), period("answered_on"))
-    delay = f"{disorder.total_seconds()} seconds"
-    asked = (
-        requests.stream(spark, "requests")
-        .where(filled("created_on"))
-        .select("request_id", "channel", "auth_ref", "created_on")
-        .withColumns({"period": period("created_on"), "asked_at": _event_time("created_on")})
-        .withWatermark("asked_at", delay)
-    )
-    answered = (
-        answers.stream(spark, "authorizations")
-        .where(filled("answered_on"))
-        .select("auth_key", "channel", "auth_ref", "auth_result", "answered_on")
-        .withColumn("period", F.explode(reached_periods))
-        .withColumn("answered_at", _event_time("answered_on"))
-        .withWatermark("answered_at", delay)
-    )
-    on_time = [asked[column] == answered[column] for column in ("channel", "auth_ref", "period")]
-    on_time.append(
-        F.col("answered_at").between(F.col("asked_at"), F.col("asked_at") + interval(deadline))
-    )
-    matches = asked.join(answered, on_time, "left").select(
-        "request_id",
-        "auth_key",
-        "created_on",
-        "auth_result",
-        seconds_between(F.col("created_on"), F.col("answered_on")).alias("wait_seconds"),
-    )
-    table.create(matches.schema)
-    state.run(matches, table, lambda batch: table.append(batch.rows, batch.note))
-    return table.read()
-
-
-def close_answers(spark: SparkSession, requests: Landing, state: StreamState) -> DataFrame:
-    """Once both feeds have ended and were followed to their end, report the requests still open.
+    matcher = _Matcher(spark, state, deadline)
+    if matcher.is_closed():
+        raise RuntimeError(f"{state.folder} was closed; every new request would count as overdue")
 
-    No later row will ever move the clock past the deadlines of the last requests.
-    """
-    table = StoredTable(spark, state.data)
-    reported = table.read()
-    still_open = (
-        requests.so_far(spark, "requests")
-        .where(filled("created_on"))
-        .select("request_id", "created_on")
-        .join(reported.select("request_id").distinct(), "request_id", "anti")
-    )
-    table.append(reported.limit(0).unionByName(still_open, allowMissingColumns=True), _CLOSED)
-    return table.read()
+    def events(landing: Landing, table: str, time: str, *own: str) -> DataFrame:
+        moment = micros_between(time_literal(date.min), F.col(time)).alias("moment")
+        return landing.stream(spark, table).where(filled(time)).select(*ANSWER_LINK, *own, moment)
 
+    asked = events(requests, "requests", "created_on", "request_id", "created_on")
+    given = events(answers, "authorizations", "answered_on", "auth_key", "auth_result")
+    both = asked.unionByName(given, allowMissingColumns=True)
+    state.run(both.withColumn("hour", _period(_HOUR)), matcher.outcomes, matcher.take)
+    return matcher.standing_outcomes()
 
-def _micros(time: str) -> Column:
-    return micros_between(time_literal(date.min), F.col(time))
 
+def close_answers(
+    spark: SparkSession,
+    requests: Landing,
+    answers: Landing,
+    state: StreamState,
+    deadline: timedelta = timedelta(hours=24),
+) -> DataFrame:
+    """Once both feeds have ended, match all that has landed and report the requests still open.
 
-def _event_time(time: str) -> Column:
-    """The wall-clock time as an instant, shifted so that none lies before the first watermark."""
-    return F.timestamp_micros(_micros(time) + 1)
+    No later row will ever move the clock past the deadlines of the last requests.
+    """
+    matcher = _Matcher(spark, state, deadline)
+    if not matcher.is_closed():
+        once = StreamState(state.folder, partitions=state.partitions)
+        follow_answers(spark, requests, answers, once, deadline)
+        with scratch_scope(spark):
+            matcher.close()
+    return matcher.standing_outcomes()
+
+
+class _Matcher:
+    """The log of both feeds, and the outcomes, whose notes hold each feed's latest moment."""
+
+    def __init__(self, spark: SparkSession, state: StreamState, deadline: timedelta):
+        self.outcomes = StoredTable(spark, state.data)
+        self.outcomes.create(StructType.fromDDL(_OUTCOMES))
+        self._log = StoredTable(spark, f"{state.folder}/events")
+        self._wait = deadline // timedelta(microseconds=1)
+
+    def is_closed(self) -> bool:
+        return min(self._clocks()) == _AFTER_ALL
+
+    def standing_outcomes(self) -> DataFrame:
+        rows = self.outcomes.read()
+        corrected = rows.where("corrects").select(F.col("request_id").alias("corrected"))
+        is_withdrawn = (F.col("request_id") == F.col("corrected")) & F.col("auth_key").isNull()
+        return rows.join(corrected, is_withdrawn, "anti").drop("corrects")
+
+    def take(self, batch: Batch) -> None:
+        delivery = F.lit(batch.number).cast("bigint")
+        if not batch.is_stored_in(self._log):
+            self._log.append(batch.rows.withColumn("delivery", delivery), batch.note)
+        is_new = F.col("delivery") == delivery
+        latest = [
+            F.greatest(F.max(F.when(filled(id_column), F.col("moment"))), F.lit(clock))
+            for id_column, clock in zip(("request_id", "auth_key"), self._clocks(), strict=True)
+        ]
+        self._advance(is_new, list(self._log.read().where(is_new).agg(*latest).first()), batch.note)
+
+    def close(self) -> None:
+        if self._log.exists():
+            self._advance(F.lit(False), [_AFTER_ALL] * 2, {})
+
+    def _clocks(self) -> list[int]:
+        return self.outcomes.note().get("clocks", [_BEFORE_ALL] * 2)
+
+    def _advance(self, is_new: Column, clocks: list[int], note: dict) -> None:
+        """Store the matches that have a new row, and the requests that are overdue only now."""
+        was_due = F.col("moment") < min(self._clocks()) - self._wait
+        is_due = F.col("moment") < min(clocks) - self._wait
+        falls_due = filled("request_id") & is_due & (is_new | ~was_due)
+        flags = {"is_new": is_new, "falls_due": falls_due, "was_judged": was_due & ~is_new}
+        events = self._log.read().withColumns(flags)
+        active = materialize(events.where(is_new | falls_due), "active-events")
+
+        reach = -(-self._wait // _HOUR)
+        around = F.explode(F.sequence(F.col("hour") - reach, F.col("hour") + reach)).alias("hour")
+        hours = active.select("hour").distinct().select(around)
+        near = events.where(covering_filter(hours, "hour", least_gap=1))
+        related = attach(near, active.select(ANSWER_LINK).distinct(), ANSWER_LINK, "semi")
+        # Without a reference a request can have no answer, so it need not enter the join.
+        unreferenced = active.where(~filled("auth_ref")).select("request_id", "created_on", *flags)
+        pairs = self._pairs(materialize(related, "related-events"))
+
+        is_match = filled("auth_key")
+        is_news = F.when(is_match, F.col("is_new") | F.col("is_new_answer"))
+        outcomes = (
+            pairs.unionByName(unreferenced, allowMissingColumns=True)
+            .where(is_news.otherwise(F.col("falls_due")))
+            .withColumn("corrects", is_match & F.col("was_judged"))
+            .select(StructType.fromDDL(_OUTCOMES).names)
+        )
+        self.outcomes.append(outcomes, {**note, "clocks": clocks})
+
+    def _pairs(self, events: DataFrame) -> DataFrame:
+        """Each request with its timely answers, or once without any.
+
+        With the period in the join key, a hot reference is spread over the calendar. An answer
+        is offered to the requests of its own period and of the one before.
+        """
+        period = _period(max(self._wait, 1))
+        asked = events.where(filled("request_id")).drop("auth_key", "auth_result")
+        given = events.where(filled("auth_key")).select(
+            F.struct(*ANSWER_LINK).alias("link"),
+            F.explode(F.array(period - 1, period)).alias("period"),
+            *named(answered="moment", is_new_answer="is_new"),
+            "auth_key",
+            "auth_result",
+        )
+        is_timely = (F.col("answered") - F.col("moment")).between(0, self._wait)
+        on = [F.struct(*ANSWER_LINK) == F.col("link"), period == F.col("period"), is_timely]
+        wait_seconds = F.expr(f"(answered - moment) div {MICROS_PER_SECOND}")
+        return asked.join(given, on, "left").withColumn("wait_seconds", wait_seconds)
+
+
+def _period(micros: int) -> Column:
+    return F.expr(f"moment div {micros}")

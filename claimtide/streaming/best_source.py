@@ -1,67 +1,62 @@
 """The best-source report lines, maintained from a stream.
 
 A source that has lost an ``auth_ref`` never wins it back. One marker per reference and source
-therefore withdraws all their lines for good, and the store only needs to be appended to.
+therefore withdraws the lines of all worse sources for good, whether they came before it or come
+after. So a batch never has to read the store, and costs the same however large that has grown.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimtide.domain.facts import LINE_PRIORITY
-from claimtide.operators.joins import attach
-from claimtide.runtime import materialize
+from claimtide.functions.columns import filled
 from claimtide.stores.parquet import StoredTable
 from claimtide.streaming.runner import Batch, Landing, StreamState
 
 _WITHDRAWS = "is_withdrawal"
-_ORIGIN = ["auth_ref", "line_source"]
+
+
+class BestSourceStore(StoredTable):
+    """Lines and markers. Whenever batches are merged, withdrawn and repeated lines drop out."""
+
+    def add_and_withdraw(self, batch: Batch) -> None:
+        """Commit a batch's lines together with the markers that withdraw what they beat."""
+        source = F.col("line_source")
+        lines = batch.rows.where(source.isin(*LINE_PRIORITY.sources))
+        winners = lines.where((source != LINE_PRIORITY.sources[-1]) & filled("auth_ref"))
+        self.append(_entries(lines, winners), batch.note)
+
+    def standing_lines(self) -> DataFrame:
+        """The distinct lines that have not been withdrawn."""
+        return _standing(self.read())
+
+    def _merged(self, batches: Sequence[int], schema: StructType, is_whole: bool) -> DataFrame:
+        entries = super()._merged(batches, schema, is_whole)
+        return _entries(_standing(entries), entries.where(_WITHDRAWS))
 
 
 def follow_report_lines(spark: SparkSession, lines: Landing, state: StreamState) -> DataFrame:
     """Keep the distinct lines whose ``auth_ref`` no better source has, and return them.
 
-    A batch adds its new unbeaten lines and withdraws the stored ones that it beats, in one
-    commit. The store always holds each authorization's best source so far, which is all that
-    later batches need to know, so the order of arrival doesn't matter.
+    The order of arrival doesn't matter, and neither does a file that is delivered twice.
     """
     stream = lines.stream(spark, "report_lines")
-    store = StoredTable(spark, state.data)
+    store = BestSourceStore(spark, state.data)
     store.create(stream.withColumn(_WITHDRAWS, F.lit(False)).schema)
+    state.run(stream, store, store.add_and_withdraw)
+    return store.standing_lines()
 
-    def add_and_withdraw(batch: Batch) -> None:
-        arrived = batch.rows.where(F.col("line_source").isin(*LINE_PRIORITY.sources))
-        related = materialize(_related(standing_lines(store), arrived), "related-lines")
-        origins = arrived.unionByName(related).select(*_ORIGIN).distinct()
-        beaten = materialize(LINE_PRIORITY.beaten(origins, rivals=origins), "beaten-sources")
-        added = _not_among(arrived.join(beaten, _ORIGIN, "anti"), related)
-        added = added.select(*arrived.columns, F.lit(False).alias(_WITHDRAWS))
-        markers = beaten.withColumn(_WITHDRAWS, F.lit(True))
-        store.append(added.unionByName(markers, allowMissingColumns=True), batch.note)
 
-    state.run(stream, store, add_and_withdraw)
-    return standing_lines(store)
+def _entries(lines: DataFrame, winners: DataFrame) -> DataFrame:
+    markers = winners.select("auth_ref", "line_source", F.lit(True).alias(_WITHDRAWS)).distinct()
+    return lines.withColumn(_WITHDRAWS, F.lit(False)).unionByName(markers, allowMissingColumns=True)
 
 
-def standing_lines(store: StoredTable) -> DataFrame:
-    """The lines in the stream's store that have not been withdrawn."""
-    entries = store.read()
+def _standing(entries: DataFrame) -> DataFrame:
     lines = entries.where(~F.col(_WITHDRAWS)).drop(_WITHDRAWS)
-    markers = entries.where(_WITHDRAWS).select(*_ORIGIN)
-    return lines.join(markers, _ORIGIN, "anti").select(*lines.columns)
-
-
-def _related(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """At least the stored lines that share a reference with an arrived line or equal one."""
-    has_ref = F.col("auth_ref").isNotNull()
-    tag = F.when(has_ref, F.xxhash64("auth_ref")).otherwise(F.xxhash64(*stored.columns))
-    tags = arrived.select(tag.alias("_tag")).distinct()
-    return attach(stored, tags, tag == F.col("_tag"), "semi")
-
-
-def _not_among(lines: DataFrame, known: DataFrame) -> DataFrame:
-    """The distinct ``lines`` that are not ``known``; like ``subtract``, but in a single shuffle."""
-    both = lines.withColumn("_new", F.lit(True)).unionByName(known.withColumn("_new", F.lit(False)))
-    merged = both.groupBy(*lines.columns).agg(F.bool_and("_new").alias("_new"))
-    return merged.where("_new").drop("_new")
+    return LINE_PRIORITY.union(lines, rivals=entries.where(_WITHDRAWS))

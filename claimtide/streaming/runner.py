@@ -39,6 +39,15 @@ class Batch:
     rows: DataFrame
     note: dict
 
+    @property
+    def number(self) -> int:
+        """The batch's place in its stream, from 0."""
+        return self.note["batch"]
+
+    def is_stored_in(self, table: StoredTable) -> bool:
+        """Whether the last write to ``table`` carried this batch's note, perhaps with more."""
+        return self.note.items() <= table.note().items()
+
 
 @dataclass(frozen=True)
 class StreamState:
@@ -80,7 +89,7 @@ class StreamState:
         def apply_once(batch_rows: DataFrame, batch_no: int) -> None:
             stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             batch = Batch(batch_rows, {"stream": stream_id, "batch": batch_no})
-            if output.note() != batch.note:
+            if not batch.is_stored_in(output):
                 with scratch_scope(spark):
                     apply(batch)
             else:

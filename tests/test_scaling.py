@@ -1,11 +1,15 @@
 """Properties of the plans that matter on large tables: pushdown, pruning and hot keys."""
 
 import re
+from collections import Counter
+from itertools import chain
 
 import pytest
 from pyspark.sql import functions as F
 
+from claimtide.documents import prior_requests
 from claimtide.domain.dimensions import current_clinicians
+from claimtide.operators import priority, subsets
 from claimtide.operators.joins import attach
 from claimtide.operators.ordered import SLICE_ROWS_SETTING, OrderedGroups, running_sum
 from claimtide.operators.subsets import Subset
@@ -67,15 +71,35 @@ def test_the_mark_reaches_the_scan(tables, plan_of, tmp_path):
     assert "GreaterThan(created_on" in pushed_filters(*plans)
 
 
-def test_children_are_scanned_only_within_the_span_of_their_parents(tables, plan_of):
+def test_children_are_scanned_only_near_their_parents(tables, plan_of):
     parents = Subset(tables.requests.select("request_id"), "request_id")
     filters = pushed_filters(plan_of(parents.children(tables.request_activities)))
     assert "GreaterThanOrEqual(request_id" in filters and "LessThanOrEqual(request_id" in filters
 
 
-def test_period_and_drugs_of_the_consumption_report_reach_the_scan(spark, tables, plan_of):
-    filters = pushed_filters(plan_of(consumption_report(spark, tables, drug_codes=["D1", "D2"])))
-    assert "GreaterThanOrEqual(line_date" in filters and "In(drug_code" in filters
+def test_ranges_cover_every_id_however_many_and_far_apart(spark):
+    ids = spark.range(5_000).select(F.xxhash64("id").alias("id"))
+    assert Subset(ids, "id").nearby(ids).count() == 5_000
+
+
+def test_the_default_consumption_report_scans_its_lines_twice_and_narrowly(
+    spark, tables, plan_of, inputs_of
+):
+    written = inputs_of(priority, "materialize")
+    report, (lines,) = plan_of(consumption_report(spark, tables)), map(plan_of, written)
+    assert "GreaterThanOrEqual(line_date" in pushed_filters(lines)
+    assert "In(drug_code" in pushed_filters(lines)
+    assert len(re.findall(r"Location: .*report_lines", lines + report)) == 2
+    # The rivals are ranked straight after the join that narrows them, with no shuffle before.
+    assert re.search(r"HashAggregate.*\n(.*Project.*\n)?.*BroadcastHashJoin LeftSemi", report)
+
+
+def test_prior_documents_scan_each_child_table_once(tables, plan_of, inputs_of):
+    written = [inputs_of(module, "materialize") for module in (prior_requests, subsets)]
+    documents = prior_requests.build_prior_documents(tables.requests, tables)
+    plans = "".join(plan_of(rows) for rows in chain(*written, [documents]))
+    scans = Counter(re.findall(r"Location: .*/(request\w*|authorization\w*)\.parquet", plans))
+    assert len(scans) == 5 and set(scans.values()) == {1}
 
 
 def test_versions_are_reduced_before_they_are_shuffled(tables, plan_of):
@@ -96,3 +120,12 @@ def test_a_hot_key_is_split_when_it_joins_a_grouped_side(hot_rows):
 def test_a_hot_group_is_sliced_for_a_running_sum(hot_rows):
     summed = OrderedGroups.of(hot_rows, ["key"], ["id"]).add(total=running_sum(F.col("id")))
     assert largest_task_share(summed.rows) < 0.15
+
+
+def test_a_sliced_plan_does_not_grow_with_each_added_column(hot_rows, plan_of):
+    groups = OrderedGroups.of(hot_rows, ["key"], ["id"])
+    windows = []
+    for name in ("first", "second", "third"):
+        groups = groups.add(**{name: running_sum(F.col("id"))})
+        windows.append(plan_of(groups.rows).count("- Window"))
+    assert windows == [2, 2, 2]

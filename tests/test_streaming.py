@@ -13,15 +13,18 @@ from claimtide.reports.consumption import source_priority_union
 from claimtide.sources.tables import open_tables
 from claimtide.statements import sql_statement
 from claimtide.stores.journal import Journal
+from claimtide.stores.parquet import StoredTable
+from claimtide.streaming import answer_match
 from claimtide.streaming.aggregates import follow_clinicians, follow_hourly_requests
 from claimtide.streaming.answer_match import close_answers, follow_answers
-from claimtide.streaming.best_source import follow_report_lines
+from claimtide.streaming.best_source import BestSourceStore, follow_report_lines
 from claimtide.streaming.denial_streaks import follow_denials
 from claimtide.streaming.documents import follow_decisions, follow_prior_requests
-from claimtide.streaming.runner import Landing, StreamState
+from claimtide.streaming.runner import Batch, Landing, StreamState
 from tests.awkward_tables import write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows, tuples
 from tests.exchange import exchange
+from tests.failures import killed_at
 
 
 @pytest.fixture
@@ -123,39 +126,83 @@ def test_denial_streaks_continue_across_batches(spark, tables, deliver):
     assert_same_rows(deliver(partial(follow_denials, spark), batches).collect(), expected)
 
 
-def test_requests_are_matched_or_reported_overdue_once(spark, tables_of, tmp_path):
-    start, day, tick = datetime(2021, 1, 1), timedelta(days=1), timedelta(microseconds=1)
+def test_a_best_source_batch_reads_no_store_and_merging_drops_dead_lines(
+    spark, tables_of, tmp_path, monkeypatch
+):
+    store = BestSourceStore(spark, str(tmp_path))
+    for source in ("Claim", "eRx", "Prior", "eRx"):
+        rows = [{"auth_ref": ref, "line_source": source} for ref in ("A", source)]
+        with monkeypatch.context() as patch:
+            patch.delattr(StoredTable, "_scan")
+            store.add_and_withdraw(Batch(tables_of(report_lines=rows).report_lines, {}))
+    expected = [("A", "eRx"), ("Claim", "Claim"), ("Prior", "Prior"), ("eRx", "eRx")]
+    assert tuples(store.standing_lines(), "auth_ref", "line_source") == expected
+    store.compact()
+    assert tuples(store.read().where("NOT is_withdrawal"), "auth_ref", "line_source") == expected
+
+
+START, DAY, HOUR = datetime(2021, 1, 1), timedelta(days=1), timedelta(hours=1)
+
+
+@pytest.fixture
+def feeds(spark, tables_of, tmp_path):
+    """``feeds(requests, answers)`` delivers (id, reference, time) rows and runs the matcher."""
     asked, answered = Landing(f"{tmp_path}/requests"), Landing(f"{tmp_path}/answers")
-    state = StreamState(f"{tmp_path}/state")
 
-    def arrive(requests, answers):
-        def rows(events, id_column, time_column):
-            return [
-                {id_column: number, "channel": "eRx", "auth_ref": ref, time_column: time}
-                for number, ref, time in events
-            ]
+    def rows(events, id_column, time_column):
+        return [
+            {id_column: number, "channel": "eRx", "auth_ref": ref, time_column: time}
+            for number, ref, time in events
+        ]
 
+    def arrive(requests, answers, job=follow_answers):
         batch = tables_of(
             requests=rows(requests, "request_id", "created_on"),
             authorizations=rows(answers, "auth_key", "answered_on"),
         )
         batch.requests.write.parquet(asked.folder, "append")
         batch.authorizations.write.parquet(answered.folder, "append")
-        return outcomes(follow_answers(spark, asked, answered, state))
-
-    def outcomes(stored):
+        stored = job(spark, asked, answered, StreamState(f"{tmp_path}/state"))
         return tuples(stored, "request_id", "auth_key", "wait_seconds")
 
-    first = arrive(
-        [(1, "A", start), (2, "B", start), (3, None, start), (4, "A", None)],
-        [(10, "A", start), (11, "B", start - tick), (12, None, start)],
+    return arrive
+
+
+def test_requests_are_matched_or_reported_overdue_once(feeds):
+    tick = timedelta(microseconds=1)
+    first = feeds(
+        [(1, "A", START), (2, "B", START), (3, None, START), (4, "A", None)],
+        [(10, "A", START), (11, "B", START - tick), (12, None, START)],
     )
     assert first == [(1, 10, 0)]
-    second = arrive(
-        [(5, "C", start + 3 * day)],
-        [(13, "A", start + day), (14, "B", start + day + tick), (15, "Z", start + 3 * day)],
+    second = feeds(
+        [(5, "C", START + 3 * DAY)],
+        [(13, "A", START + DAY), (14, "B", START + DAY + tick), (15, "Z", START + 3 * DAY)],
     )
     assert second == [(1, 10, 0), (1, 13, 86_400), (2, None, None), (3, None, None)]
-    assert outcomes(close_answers(spark, asked, state)) == [*second, (5, None, None)]
+    assert feeds([], [], close_answers) == [*second, (5, None, None)]
     with pytest.raises(RuntimeError, match="closed"):
-        follow_answers(spark, asked, answered, state)
+        feeds([], [])
+
+
+def test_rows_delivered_two_months_late_are_still_matched(feeds):
+    now = START + 60 * DAY
+    assert feeds([(1, "A", START), (2, "B", now)], [(10, "Z", now)]) == [(1, None, None)]
+    late_answers = [(11, "A", START + HOUR), (12, "C", START + HOUR)]
+    with killed_at(answer_match, "covering_filter"):
+        feeds([(3, "C", START), (4, "D", START)], late_answers)
+    assert feeds([], []) == [(1, 11, 3_600), (3, 12, 3_600), (4, None, None)]
+    # Closing takes in what has landed before it reports that nothing came.
+    assert (2, 13, 0) in feeds([], [(13, "B", now)], close_answers)
+
+
+def test_requests_without_a_reference_never_meet_in_a_join(feeds, monkeypatch):
+    joined, pair_up = [], answer_match._Matcher._pairs
+
+    def counting(matcher, events):
+        joined.append(events.where("auth_ref IS NULL").count())
+        return pair_up(matcher, events)
+
+    monkeypatch.setattr(answer_match._Matcher, "_pairs", counting)
+    outcomes = feeds([(n, None, START) for n in range(2_000)], [(1, None, START)], close_answers)
+    assert outcomes == [(n, None, None) for n in range(2_000)] and joined == [0, 0]
