@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimtide.documents.prior_requests import complete_requests
 from claimtide.domain.facts import PRIOR, in_channel
 from claimtide.functions.aggregates import or_zero
 from claimtide.functions.columns import filled, first_label, holds, named
@@ -17,13 +18,8 @@ from claimtide.operators.quantiles import exact_percentiles
 from claimtide.operators.ranking import last_per_key
 from claimtide.plans.layout import Layout
 from claimtide.plans.profiles import Profile
-from claimtide.plans.static_dimensions import (
-    LISTS,
-    TABLES,
-    load_static_dimensions,
-    stored_dimension,
-)
-from claimtide.quality.timing import late_request_audit
+from claimtide.plans.static_dimensions import LISTS, TABLES, dimension_table
+from claimtide.quality.timing import late_requests
 from claimtide.sources.tables import Source, open_tables
 from claimtide.stores.marks import FIRST_TIME_MARK
 
@@ -67,10 +63,11 @@ def tracking_time_fitness(spark: SparkSession, source: Source) -> DataFrame:
 def request_overlap_sizing(spark: SparkSession, source: Source) -> DataFrame:
     """Per channel, the overlap in seconds that surely catches a given share of the late requests.
 
+    Lateness is measured against the one mark that ``reload_requests`` keeps for both channels.
     A load takes rows strictly after its mark less the overlap, hence the extra second.
     """
     needed = F.expr(f"behind_micros div {MICROS_PER_SECOND}") + 1
-    late = late_request_audit(spark, source).withColumn("needed", needed)
+    late = late_requests(open_tables(spark, source).requests, F.lit(0)).withColumn("needed", needed)
     shares = {"overlap_for_half": 50, "overlap_for_99_percent": 99, "overlap_for_all": 100}
     sized = exact_percentiles(late, ["channel"], "needed", shares)
     return sized.select("channel", F.col("row_count").alias("late_requests"), *shares)
@@ -83,7 +80,8 @@ def missed_prior_answers(
 
     The job runs on multiples of ``every`` and appends a request's documents once, so later answers
     never reach them. ``shown_unanswered`` documents lack all of their request's answers and read
-    as Rejected; ``shown_outdated`` ones lack a revision. Undated answers are left out.
+    as Rejected; ``shown_outdated`` ones lack a revision. Requests that give no document, and
+    undated answers, are left out.
     """
     tables = open_tables(spark, source)
     answers = (
@@ -94,7 +92,7 @@ def missed_prior_answers(
     period = every // timedelta(microseconds=1)
     recorded, first, last = map(epoch_micros, ("created_on", "first_answer", "last_answer"))
     run = recorded + F.pmod(-recorded, F.lit(period))
-    requests = in_channel(tables.requests, PRIOR).where(filled("created_on"))
+    requests = complete_requests(tables.requests, tables)
     return (
         attach(requests, answers, "auth_ref")
         .groupBy("payer_licence", month_label("created_on").alias("request_month"))
@@ -107,21 +105,21 @@ def missed_prior_answers(
 
 
 def profile_drift(spark: SparkSession, source: Source, layout: Layout | None = None) -> DataFrame:
-    """Run the static dimension job, then list each row in which its profiles and the source differ.
+    """List each row in which the stored dimension profiles and the source differ.
 
-    ``finding`` is missing (never loaded), stale (edited without a new tracking value) or deleted
-    (gone from the source). A whole reload mends all three. The state is empty unless ``layout``
-    is given.
+    ``finding`` is missing (not loaded), stale (edited since) or deleted (gone from the source).
+    Right after the static dimension job, these are what its marks cannot see, and a whole reload
+    mends them. Nothing is written. Without a ``layout`` every row is missing.
     """
     tables, layout = open_tables(spark, source), layout or Layout.scratch(spark)
-    load_static_dimensions(tables, layout)
 
     def fingerprints(profile: Profile) -> DataFrame:
         load, rows = profile.load, profile.source(tables)
         current = last_per_key(rows, load.key, load.version_order) if load.is_keyed else rows
         row = F.lit(profile.name), F.col(load.key[0] if load.is_keyed else load.tracking_column)
         content, absent = F.md5(F.to_json(F.struct(*rows.columns))), F.lit(None)
-        stored = stored_dimension(spark, layout, profile)
+        table = dimension_table(spark, layout, profile)
+        stored = table.read() if table.exists() else rows.limit(0)
         return current.select(*row, content, absent).union(stored.select(*row, absent, content))
 
     findings = {"missing": ~filled("stored"), "deleted": ~filled("current")}

@@ -1,10 +1,7 @@
--- Right after a first load, nothing is stale or deleted yet.
-SELECT load_name, row_key, 'missing' AS finding
-FROM (SELECT 'clinicians' AS load_name, clinician_key AS row_key, updated_at FROM clinicians
-      UNION ALL SELECT 'providers', provider_key, updated_at FROM providers
-      UNION ALL SELECT 'drugs', drug_key, updated_at FROM drugs)
-GROUP BY load_name, row_key
-HAVING (max(updated_at) > TIMESTAMP '1900-01-01 23:00:01') IS NOT TRUE
-UNION ALL
-SELECT kind, lookup_key, 'missing' FROM lookups
-WHERE kind IN ('diagnosis', 'diagnosis_range', 'denial_reason', 'payer') AND lookup_key <= 0
+-- Where nothing has been stored, every row is missing.
+SELECT DISTINCT load_name, row_key, 'missing' AS finding
+FROM (SELECT 'clinicians' AS load_name, clinician_key AS row_key FROM clinicians
+      UNION ALL SELECT 'providers', provider_key FROM providers
+      UNION ALL SELECT 'drugs', drug_key FROM drugs
+      UNION ALL SELECT kind, lookup_key FROM lookups
+      WHERE kind IN ('diagnosis', 'diagnosis_range', 'denial_reason', 'payer'))

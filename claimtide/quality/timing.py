@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.domain.dimensions import VERSION_ORDER
@@ -24,14 +24,20 @@ def late_request_audit(spark: SparkSession, source: Source) -> DataFrame:
     A load that ran in between would never take them. ``behind_micros`` shows how large an
     overlap it needs.
     """
-    requests = open_tables(spark, source).requests
-    dated = requests.where(filled("created_on")).select("request_id", "channel", "created_on")
+    return late_requests(open_tables(spark, source).requests, F.col("channel"))
+
+
+def late_requests(requests: DataFrame, load: Column) -> DataFrame:
+    """The requests at or behind the mark, where those with the same ``load`` share one."""
+    columns = "request_id", "channel", "created_on", load.alias("load")
+    dated = requests.where(filled("created_on")).select(*columns)
     created_on, mark = F.col("created_on"), F.col("mark_at_arrival")
     return (
-        OrderedGroups.of(dated, ["channel"], ["request_id"])
+        OrderedGroups.of(dated, ["load"], ["request_id"])
         .add(mark_at_arrival=greatest_before(created_on))
         .where(created_on <= mark)
         .rows.withColumn("behind_micros", micros_between(created_on, mark))
+        .drop("load")
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,11 +12,10 @@ from claimtide.reports.consumption import PERIOD_END, PERIOD_START, consumption_
 from claimtide.runtime import scratch_folder
 from claimtide.sources.tables import Source
 
-# RFC 4180, with blanks kept and null written so that it differs from empty text.
+# RFC 4180, with blanks kept. Null is an empty field, and empty text a pair of quotes.
 _CSV = {
     "header": True,
     "escape": '"',
-    "nullValue": r"\N",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -41,4 +41,5 @@ def consumption_report_sheets(
     headed = report.toDF(*[column.replace("_", " ").title() for column in report.columns])
     headed.write.options(**_CSV, maxRecordsPerFile=rows_per_file).csv(path)
     reader = spark.read.schema(headed.schema).options(**_CSV, multiLine=True, mode="FAILFAST")
-    return reader.csv(path)
+    # Spark reads an empty field as this text and then takes that for null, so no cell may equal it.
+    return reader.csv(path, nullValue=uuid4().hex)

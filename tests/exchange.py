@@ -8,6 +8,11 @@ from decimal import Decimal
 START = datetime(2021, 1, 1)
 
 
+def rows_of(columns: str, *values: tuple) -> list[dict]:
+    """Rows from tuples under the blank-separated ``columns``; a short tuple ends in nulls."""
+    return [dict(zip(columns.split(), row, strict=False)) for row in values]
+
+
 def clinician(version: int, key: int, licence: str, name: str = "Ada") -> dict:
     """A version of a clinician; a greater ``version`` is newer."""
     return {
