@@ -6,28 +6,32 @@ import inspect
 import json
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
 from claimtide import files
 from claimtide.catalog import CATALOG
-from claimtide.documents.prescriptions import erx_store
+from claimtide.documents.current_prior_requests import current_prior_store, update_prior_documents
+from claimtide.documents.prescriptions import erx_store, refresh_from_profile
 from claimtide.documents.prior_requests import prior_store
 from claimtide.documents.publish import publish_documents
-from claimtide.plans.configured import read_configuration, run_configured_loads
+from claimtide.plans.configured import loads_report, read_configuration, run_configured_loads
 from claimtide.plans.cycle import JOBS, run_cycle
 from claimtide.plans.layout import Layout
+from claimtide.plans.load import Location
 from claimtide.plans.master_data import load_master_data
+from claimtide.plans.report_archive import ReportArchive
 from claimtide.plans.static_dimensions import load_static_dimensions
+from claimtide.plans.whole_reload import reload_reference_tables
 from claimtide.runtime import build_session, scratch_scope
-from claimtide.sources.jdbc import Database, SourceQuery, database_tables
+from claimtide.sources.jdbc import Database, DatabaseTables, SourceQuery
 from claimtide.sources.tables import Tables, catalog_tables, open_tables
-from claimtide.stores.search_index import BulkEndpoint, BulkFolder
+from claimtide.stores.search_index import BulkEndpoint, BulkFolder, SearchIndex
 from claimtide.streaming.aggregates import follow_clinicians, follow_hourly_requests
-from claimtide.streaming.answer_match import follow_answers
-from claimtide.streaming.best_source import follow_report_lines
+from claimtide.streaming.answer_match import close_answers, follow_answers
+from claimtide.streaming.best_source import BestSourceStore, follow_report_lines
 from claimtide.streaming.denial_streaks import follow_denials
 from claimtide.streaming.documents import follow_decisions, follow_prior_requests
 from claimtide.streaming.runner import Landing, StreamState
@@ -67,28 +71,62 @@ def _reload(spark: SparkSession, options: Namespace) -> None:
         job(_source(spark, options), Layout.under(options.state), whole=True)
 
 
+def _account(spark: SparkSession, options: Namespace) -> None:
+    """Reload providers, drugs and lookups whole, and write what changed in each row."""
+    changes = reload_reference_tables(_source(spark, options), Layout.under(options.state))
+    changes.where("change <> 'unchanged'").write.parquet(options.output)
+
+
+def _refresh(spark: SparkSession, options: Namespace) -> None:
+    """Carry changes of the stored clinician profile into the prescription documents."""
+    changes = refresh_from_profile(_source(spark, options), Layout.under(options.state))
+    changes.groupBy("action").count().show()
+
+
+def _update(spark: SparkSession, options: Namespace) -> None:
+    """Bring the store of current prior-request documents up to date, late rows included."""
+    update_prior_documents(_source(spark, options), Layout.under(options.state))
+
+
+def _archive(spark: SparkSession, options: Namespace) -> None:
+    """Create the monthly archive of report lines, or reload the months named."""
+    archive, lines = ReportArchive(spark, options.folder), _source(spark, options).report_lines
+    if options.month:
+        archive.backfill(lines, options.month)
+        print(*archive.obsolete_folders(), sep="\n")
+    else:
+        archive.first_load(lines)
+
+
 def _load(spark: SparkSession, options: Namespace) -> int:
     """Run the loads of a configuration file. The exit status is 1 if any was rejected."""
     entries = read_configuration(spark, options.configuration, options.state)
-    report = run_configured_loads(_source(spark, options), entries)
-    report.show(len(entries), truncate=False)
-    return 0 if report.where("status <> 'loaded'").isEmpty() else 1
+    listed = json.loads(files.read_text(spark, options.databases)) if options.databases else {}
+    databases = {name: _opened(spark, **settings) for name, settings in listed.items()}
+    if any(entry.database is None for entry in entries):
+        databases[None] = _source(spark, options)
+    outcomes = run_configured_loads(spark, databases, entries, _index(spark, options))
+    if options.report:
+        loads_report(spark, databases, outcomes).show(len(entries), truncate=False)
+    return 0 if all(outcome.run for outcome in outcomes) else 1
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Send the documents stored since the last call to a search index."""
-    if options.endpoint:
-        index = BulkEndpoint(**json.loads(files.read_text(spark, options.endpoint)))
-    else:
-        index = BulkFolder(options.bulk_folder)
+    if (index := _index(spark, options)) is None:
+        raise SystemExit("name the search index with --endpoint or --bulk-folder")
     receipts = publish_documents(spark, Layout.under(options.state), index)
     receipts.groupBy("index_name", "action").count().show(truncate=False)
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Merge the batches of both document stores, and list the folders that they supersede."""
-    for open_store in (prior_store, erx_store):
-        store = open_store(spark, Layout.under(options.state))
+    """Merge the batches of the document stores, and list the folders that they supersede."""
+    if options.best_source_lines:
+        stores = [BestSourceStore(spark, StreamState(options.state).data)]
+    else:
+        kinds = prior_store, current_prior_store, erx_store
+        stores = [open_store(spark, Layout.under(options.state)) for open_store in kinds]
+    for store in stores:
         if store.exists():
             store.compact()
             print(*store.obsolete_folders(), sep="\n")
@@ -101,7 +139,11 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
     landings = map(Landing, options.landing)
     every = timedelta(seconds=options.every) if options.every else None
     state = StreamState(options.state, every, options.partitions)
-    if options.stream in _DOCUMENT_STREAMS:
+    if options.close:
+        if options.stream != "answer_match":
+            raise SystemExit("only answer_match has anything to report when its feeds end")
+        close_answers(spark, *landings, state)
+    elif options.stream in _DOCUMENT_STREAMS:
         _DOCUMENT_STREAMS[options.stream](_source(spark, options), *landings, state)
     else:
         _OTHER_STREAMS[options.stream](spark, *landings, state)
@@ -126,21 +168,45 @@ def _parameter(job: Callable, name: str, text: str) -> object:
             return timedelta(seconds=float(text))
         case int() | float():
             return type(parameter.default)(text)
-    return text.split(",") if parameter.annotation.startswith("Sequence") else text
+    for place in (Layout, Location):
+        if parameter.annotation.startswith(place.__name__):
+            return place.under(text)
+    if parameter.annotation.startswith("SearchIndex"):
+        return BulkFolder(text)
+    return text.split(",") if parameter.annotation.startswith(("Sequence", "Collection")) else text
 
 
 def _source(spark: SparkSession, options: Namespace) -> Tables:
     if options.database:
-        settings = json.loads(files.read_text(spark, options.database))
-        queries = {name: SourceQuery(**q) for name, q in settings.pop("queries", {}).items()}
-        return database_tables(spark, Database(**settings), queries)
-    if options.namespace:
-        return catalog_tables(spark, options.namespace)
-    if options.source:
-        return open_tables(spark, options.source)
+        return _opened(spark, **json.loads(files.read_text(spark, options.database)))
+    if options.source or options.namespace:
+        return _opened(spark, options.source, options.namespace, dict(options.table))
     raise SystemExit("name the source tables with --source, --namespace or --database")
 
 
+def _opened(
+    spark: SparkSession,
+    folder: str | None = None,
+    namespace: str | None = None,
+    elsewhere: Mapping[str, str] | None = None,
+    queries: Mapping[str, dict] | None = None,
+    **connection,
+) -> Tables:
+    """The tables of a folder, of a catalog database, or else of a JDBC connection."""
+    if folder:
+        return open_tables(spark, folder)
+    if namespace:
+        return catalog_tables(spark, namespace, elsewhere)
+    by_table = {name: SourceQuery(**query) for name, query in (queries or {}).items()}
+    return DatabaseTables(spark, Database(**connection), by_table)
+
+
+def _index(spark: SparkSession, options: Namespace) -> SearchIndex | None:
+    if options.endpoint:
+        return BulkEndpoint(**json.loads(files.read_text(spark, options.endpoint)))
+    return BulkFolder(options.bulk_folder) if options.bulk_folder else None
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -150,12 +216,16 @@ def _setting(text: str) -> tuple[str, str]:
 
 def _parser() -> ArgumentParser:
     settings = {"action": "append", "default": [], "type": _setting, "metavar": "NAME=VALUE"}
-    state, source = ArgumentParser(add_help=False), ArgumentParser(add_help=False)
+    state, source, index = (ArgumentParser(add_help=False) for _ in range(3))
     state.add_argument("--state", required=True, help="folder of outputs and saved progress")
     origins = source.add_mutually_exclusive_group()
     origins.add_argument("--source", help="folder with one <table>.parquet per source table")
     origins.add_argument("--namespace", help="catalog database that holds the source tables")
     origins.add_argument("--database", help="JSON file with a JDBC url, options and queries")
+    source.add_argument("--table", help="qualified name of a table outside --namespace", **settings)
+    targets = index.add_mutually_exclusive_group()
+    targets.add_argument("--endpoint", help="JSON file with the index's url and headers")
+    targets.add_argument("--bulk-folder", help="folder to write bulk files to")
 
     parser = ArgumentParser(prog="claimtide", description=__doc__)
     parser.add_argument("--conf", help="a Spark setting", **settings)
@@ -169,18 +239,31 @@ def _parser() -> ArgumentParser:
 
     command("cycle", _cycle, source, state).add_argument("--job", action="append", choices=JOBS)
     command("reload", _reload, source, state)
-    command("compact", _compact, state)
-    command("load", _load, source, state).add_argument("configuration", help="JSON file of loads")
+    command("refresh-clinicians", _refresh, source, state)
+    command("update-prior-docs", _update, source, state)
+    command("publish", _publish, state, index)
+
+    account = command("account", _account, source, state)
+    account.add_argument("--output", required=True, help="new folder for the changed rows")
+
+    archive = command("archive", _archive, source)
+    archive.add_argument("folder", help="folder of the archive")
+    archive.add_argument("--month", action="append", metavar="YYYY-MM", help="a month to reload")
+
+    compact = command("compact", _compact, state)
+    compact.add_argument("--best-source-lines", action="store_true", help="that stream's store")
 
-    index = command("publish", _publish, state).add_mutually_exclusive_group(required=True)
-    index.add_argument("--endpoint", help="JSON file with the index's url and headers")
-    index.add_argument("--bulk-folder", help="folder to write bulk files to")
+    load = command("load", _load, source, state, index)
+    load.add_argument("configuration", help="JSON file of loads")
+    load.add_argument("--databases", help="JSON file with the address of each named database")
+    load.add_argument("--report", action="store_true", help="count every source and output")
 
     follow = command("follow", _follow, source, state)
     follow.add_argument("stream", choices=_DOCUMENT_STREAMS | _OTHER_STREAMS)
     follow.add_argument("landing", nargs="+", help="folder into which Parquet files are delivered")
     follow.add_argument("--every", type=float, help="keep polling at this interval, in seconds")
     follow.add_argument("--partitions", type=int, help="state partitions; fixed at the first start")
+    follow.add_argument("--close", action="store_true", help="the feeds have ended for good")
 
     report = command("report", _report, source)
     report.add_argument("name", choices=CATALOG, metavar="name", help="see the list command")

@@ -20,6 +20,17 @@ from pyspark.sql.types import StructType
 
 from claimtide.sources.schemas import SCHEMAS
 
+_EDITED = "providers", "drugs", "lookups"
+# The source tables, their state a month later, and when each fact became visible.
+SAMPLE_SCHEMAS = {
+    **SCHEMAS,
+    **{f"{name}_later": SCHEMAS[name] for name in _EDITED},
+    "arrivals": """
+        arrival_id bigint, request_id bigint, auth_key bigint, auth_activity_id bigint,
+        arrived_at timestamp_ntz
+    """,
+}
+
 _BOUNDARIES = [
     "1900-01-01 23:00:01",
     "2020-01-01 00:00:00",
@@ -84,7 +95,7 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> None:
     """Write the given rows; missing columns are null and missing tables empty."""
-    for name, schema in SCHEMAS.items():
+    for name, schema in SAMPLE_SCHEMAS.items():
         arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
         rows = pa.Table.from_pylist(tables.get(name, []), arrow_schema)
         pq.write_table(rows, folder / f"{name}.parquet")
@@ -121,7 +132,7 @@ class _AwkwardTables:
 
     def tables(self) -> dict[str, list[dict]]:
         providers, policies, clinicians = self.ids(24), self.ids(8), self.ids(14)
-        return {
+        tables = {
             "lookups": [row for kind in _KINDS for row in self.lookup_list(kind)],
             **self.masters(providers, policies, clinicians),
             "mappings": self.mappings(providers, policies, clinicians),
@@ -129,6 +140,30 @@ class _AwkwardTables:
             **self.answers(),
             "report_lines": self.with_copies(self.report_lines()),
         }
+        later = {f"{name}_later": self.edited(tables[name]) for name in _EDITED}
+        return {**tables, **later, "arrivals": self.arrivals(tables)}
+
+    def edited(self, rows: list[dict]) -> list[dict]:
+        """Most of the rows, some with two values taken from other rows, and one new row."""
+        key, *columns = rows[0]
+
+        def borrowed() -> dict:
+            names = self.random.sample([name for name in columns if name != "kind"], 2)
+            return {name: self.random.choice(rows)[name] for name in names}
+
+        kept = self.random.sample(rows, len(rows) * 4 // 5)
+        changed = [row | borrowed() if number % 2 else row for number, row in enumerate(kept)]
+        return [*changed, rows[0] | {key: 10**6}]
+
+    def arrivals(self, tables: dict[str, list[dict]]) -> list[dict]:
+        """Facts arrive once, twice or never, at times that have nothing to do with their ids."""
+        facts = "requests", "authorizations", "authorization_activities"
+        ids = [dict([next(iter(row.items()))]) for name in facts for row in tables[name]]
+        times = [datetime(2021, 1, 1), datetime(2021, 6, 1, 10), datetime(2021, 6, 1, 10, 5)]
+        return [
+            {"arrival_id": number, **own, "arrived_at": self.random.choice(times)}
+            for number, own in enumerate(self.random.choices(ids, k=2 * len(ids)))
+        ]
 
     def lookup_list(self, kind: str) -> list[dict]:
         some = self.some

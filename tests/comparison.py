@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from claimtide.sources.schemas import SCHEMAS
+from tests.awkward_tables import SAMPLE_SCHEMAS
 
 
 def run_sql(folder: str | Path, sql: str) -> list[dict]:
@@ -44,7 +44,7 @@ def assert_same_rows(actual: list, expected: list) -> None:
 
 def _execute(folder: str | Path, sql: str) -> tuple[list[str], list[dict]]:
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in SAMPLE_SCHEMAS:
             path = Path(folder, f"{table}.parquet")
             parquet = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{parquet}')")

@@ -1,12 +1,13 @@
 """The command line, end to end."""
 
 import json
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from claimtide.catalog import CATALOG
 from claimtide.cli import main
+from claimtide.documents.current_prior_requests import current_prior_store
 from claimtide.documents.prescriptions import erx_store
 from claimtide.documents.prior_requests import prior_store
 from claimtide.plans.layout import Layout
@@ -15,7 +16,10 @@ from claimtide.reports.consumption import consumption_report
 from claimtide.stores.parquet import KeyedTable, StoredTable
 from tests.awkward_tables import write_tables
 from tests.comparison import assert_same_rows, tuples
-from tests.exchange import exchange
+from tests.exchange import clinician, exchange
+
+STATIC_JOB = "--job", "static_dimension_load"
+ERX_JOB = "--job", "erx_request_docs"
 
 
 @pytest.fixture
@@ -58,15 +62,18 @@ def test_documents_are_built_published_and_compacted(spark, source_of, state, tm
     assert erx_store(spark, Layout.under(state)).read().count() == 2
 
 
-def test_a_reload_mends_the_drift_that_marks_cannot_see(spark, source_of, state):
+def test_a_reload_mends_the_drift_that_marks_cannot_see(spark, source_of, state, tmp_path):
     rows = exchange("eRx", 2)
+    assert main(["cycle", "--source", source_of(rows), "--state", state, *STATIC_JOB]) == 0
     assert tuples(profile_drift(spark, source_of(rows), Layout.under(state))) == []
 
     rows["clinicians"].pop()
     rows["lookups"][0]["lookup_name"] = "renamed"
     rows["drugs"].append({"drug_key": 2, "updated_at": None})
     source = source_of(rows)
-    drift = tuples(profile_drift(spark, source, Layout.under(state)))
+    places = ["--source", source, "--output", f"{tmp_path}/drift", "--set", f"layout={state}"]
+    assert main(["report", "profile_drift", *places]) == 0
+    drift = tuples(spark.read.parquet(f"{tmp_path}/drift"))
     assert drift == [("clinicians", 2, "deleted"), ("drugs", 2, "missing"), ("payer", 1, "stale")]
 
     assert main(["reload", "--source", source, "--state", state]) == 0
@@ -84,7 +91,7 @@ def test_faulty_configured_loads_are_reported_and_stop_no_other(spark, source_of
     file, state = tmp_path / "loads.json", tmp_path / "state"
     file.write_text(json.dumps({"loads": entries}))
     source = source_of(exchange("eRx", 3))
-    assert main(["load", str(file), "--source", source, "--state", str(state)]) == 1
+    assert main(["load", str(file), "--source", source, "--state", str(state), "--report"]) == 1
 
     report = capsys.readouterr().out.replace(" ", "")
     assert all(f"|{entry['name']}|{entry['name']}|" in report for entry in entries)
@@ -98,6 +105,8 @@ def test_faulty_configured_loads_are_reported_and_stop_no_other(spark, source_of
     [
         (load_entry("second", colour="red"), "unknown settings"),
         (load_entry("second", mark="first/mark"), "must not share"),
+        (load_entry("second", query="SELECT 1"), "either a source or a query"),
+        (load_entry("second", index="things"), "needs the mode upsert"),
     ],
 )
 def test_a_malformed_configuration_runs_nothing(awkward, tmp_path, second, message):
@@ -128,3 +137,67 @@ def test_a_stream_reads_what_has_landed_and_stops(spark, source_of, state, tmp_p
     spark.read.parquet(f"{source}/requests.parquet").write.parquet(landing)
     assert main(["follow", "prior_docs", landing, "--source", source, "--state", state]) == 0
     assert tuples(StoredTable(spark, f"{state}/data").read(), "request_id") == [(1,), (2,)]
+
+
+def test_closing_the_answer_stream_reports_the_last_requests(spark, source_of, state, tmp_path):
+    source, landings = source_of(exchange("eRx", 2)), []
+    for table in ("requests", "authorizations"):
+        landings.append(f"{tmp_path}/{table}")
+        spark.read.parquet(f"{source}/{table}.parquet").write.parquet(landings[-1])
+    assert main(["follow", "answer_match", *landings, "--state", state, "--close"]) == 0
+    assert tuples(StoredTable(spark, f"{state}/data").read(), "request_id") == [(1,), (2,)]
+
+
+def test_sketches_are_kept_at_the_location_that_is_set(source_of, state, tmp_path):
+    places = ["--source", source_of(exchange("eRx", 1)), "--output", f"{tmp_path}/members"]
+    assert main(["report", "approx_members_per_drug", *places, "--set", f"location={state}"]) == 0
+    assert (tmp_path / "state" / "data").is_dir()
+
+
+def test_a_renamed_clinician_reaches_the_stored_documents(spark, source_of, state):
+    rows = exchange("eRx", 2)
+    main(["cycle", "--source", source_of(rows), "--state", state, *STATIC_JOB, *ERX_JOB])
+    rows["clinicians"].append(clinician(9, 1, "C1", "Renamed"))
+    places = ["--source", source_of(rows), "--state", state]
+    main(["cycle", *places, *STATIC_JOB])
+    assert main(["refresh-clinicians", *places]) == 0
+    stored = erx_store(spark, Layout.under(state)).read()
+    assert tuples(stored, "request_id", "clinician.name") == [(1, "Renamed"), (2, "Ada")]
+
+
+def test_current_prior_documents_are_updated(spark, source_of, state):
+    places = ["--source", source_of(exchange("Prior", 2)), "--state", state]
+    assert main(["update-prior-docs", *places]) == 0
+    assert current_prior_store(spark, Layout.under(state)).read().count() == 2
+
+
+def test_an_account_lists_the_rows_that_a_reload_changed(spark, source_of, state, tmp_path):
+    def account(name, *drugs):
+        places = ["--source", source_of({"drugs": drugs}), "--state", state]
+        assert main(["account", *places, "--output", f"{tmp_path}/{name}"]) == 0
+        changes = spark.read.parquet(f"{tmp_path}/{name}")
+        return tuples(changes, "row_key", "change", "changed_columns", "name")
+
+    same, listed = {"drug_key": 1}, {"drug_key": 2, "scientific_codes": ["a", "b"]}
+    account("first", same, listed, {"drug_key": 3, "trade_name": "gone"}, {"drug_key": 4})
+    reordered = {"drug_key": 2, "scientific_codes": ["b", "a"], "trade_name": "x"}
+    emptied = {"drug_key": 4, "scientific_codes": []}
+    assert account("second", same, reordered, emptied, {"drug_key": 5}) == [
+        (2, "updated", ["scientific_codes", "trade_name"], "x"),
+        (3, "deleted", [], None),
+        (4, "updated", ["scientific_codes"], None),
+        (5, "inserted", [], None),
+    ]
+
+
+def test_a_month_is_archived_anew_from_a_table_in_another_database(spark, tables_of, state):
+    def archive(label, *months):
+        rows = [{"auth_ref": label, "line_date": datetime(2021, month, 1)} for month in (1, 2)]
+        tables_of(report_lines=rows).report_lines.createOrReplaceGlobalTempView("lines")
+        source = ["--namespace", "default", "--table", "report_lines=global_temp.lines"]
+        assert main(["archive", state, *source, *months]) == 0
+
+    archive("old")
+    archive("new", "--month", "2021-02")
+    archived = tuples(spark.read.parquet(state), "line_month", "auth_ref")
+    assert archived == [("2021-01", "old"), ("2021-02", "new")]

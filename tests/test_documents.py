@@ -1,13 +1,19 @@
 """The document jobs over several runs, and the JSON export."""
 
+from datetime import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
+from claimtide.documents.current_prior_requests import current_prior_store, update_prior_documents
 from claimtide.documents.export import flatten_requests, read_exported_requests
 from claimtide.documents.flat import upsert_decided_prescriptions
 from claimtide.documents.prescription_builder import build_erx_documents
 from claimtide.documents.prescriptions import refresh_clinicians, run_erx_job
-from claimtide.documents.prior_requests import run_prior_job
+from claimtide.documents.prior_requests import build_prior_documents, run_prior_job
+from claimtide.documents.reference_links import UNSETTLED_IDS_SETTING, ReferenceLinks
 from claimtide.plans.layout import Layout
+from claimtide.sources.tables import open_tables
 from claimtide.stores.marks import Mark
 from claimtide.stores.parquet import StoredTable
 from tests.comparison import assert_same_rows, tuples
@@ -20,7 +26,8 @@ def layout(tmp_path):
     return Layout.under(str(tmp_path))
 
 
-def test_a_late_decision_rebuilds_its_document_whole_and_no_other(tables_of, layout):
+def test_a_late_decision_rebuilds_its_document_whole_and_no_other(tables_of, layout, configure):
+    configure({UNSETTLED_IDS_SETTING: 1})
     rows = exchange("eRx", 2)
     run_erx_job(tables_of(**rows), layout, run_no=1)
     rows["authorization_activities"].append(decision(2**33, request=1))
@@ -30,6 +37,76 @@ def test_a_late_decision_rebuilds_its_document_whole_and_no_other(tables_of, lay
     assert second.mark == 2**33
 
 
+@pytest.mark.parametrize("late_table", ["authorizations", "requests"])
+def test_the_newest_decision_waits_for_a_parent_that_comes_a_run_late(
+    tables_of, layout, late_table
+):
+    rows = exchange("eRx", 2)
+    assert run_erx_job(tables_of(**rows | {late_table: rows[late_table][:1]}), layout).mark == 1
+    assert tuples(run_erx_job(tables_of(**rows), layout).stored(), "request_id") == [(1,), (2,)]
+
+
+def test_the_newest_request_waits_for_a_diagnosis_that_comes_a_run_late(tables_of, layout):
+    rows = exchange("Prior", 2)
+    run_prior_job(tables_of(**rows | {"request_diagnoses": rows["request_diagnoses"][:1]}), layout)
+    assert run_prior_job(tables_of(**rows), layout).stored().count() == 2
+
+
+def test_a_stray_request_of_2030_does_not_carry_the_mark_off(tables_of, layout):
+    stray = {"request_id": 99, "channel": "Prior", "created_on": datetime(2030, 1, 1)}
+    for count in (1, 2):
+        rows = exchange("Prior", count)
+        run = run_prior_job(tables_of(**rows | {"requests": [*rows["requests"], stray]}), layout)
+    assert (run.stored().count(), run.mark) == (2, datetime(2021, 1, 3))
+
+
+@pytest.mark.parametrize("channel, job", [("eRx", run_erx_job), ("Prior", run_prior_job)])
+def test_a_second_run_writes_nothing_though_rows_are_still_waiting(tables_of, layout, channel, job):
+    rows = exchange(channel, 2)
+    tables = tables_of(**rows | {"request_diagnoses": rows["request_diagnoses"][:1]})
+    first, second = job(tables, layout), job(tables, layout)
+    assert (second.rows_taken, second.mark, second.version) == (0, first.mark, first.version)
+
+
+def test_links_find_an_old_reference_and_skip_the_history(spark, tables_of, layout, configure):
+    configure({UNSETTLED_IDS_SETTING: 100})
+    reference = F.md5((F.col("id") % 20_000).cast("string"))
+    history = spark.range(-5, 30_000).select("id", F.lit("eRx"), reference)
+    tables = tables_of().replacing(requests=history.toDF("request_id", "channel", "auth_ref"))
+    links = ReferenceLinks(spark, layout.links("test"), "eRx", "requests")
+    for newest in (15_000, 30_000, 30_000):
+        links.extend(tables.replacing(requests=tables.requests.where(f"request_id < {newest}")))
+
+    near = links.narrow(tables, tables.requests.where("request_id IN (-5, 7000)")).requests
+    assert tuples(near, "request_id") == [(n,) for n in (-5, 7_000, 27_000, *range(29_801, 30_000))]
+    assert links.version() == 2
+
+
+def test_a_late_answer_replaces_the_unanswered_document_and_no_other(spark, tables_of, layout):
+    rows = exchange("Prior", 2)
+    for answer in rows["authorizations"]:
+        answer["auth_sender"] = "Y1"
+    early = tables_of(**rows | {"authorizations": rows["authorizations"][1:]})
+    shown = "auth_sender", "decisions.activity_code", "last_run"
+    stored = update_prior_documents(early, layout, run_no=1)
+    assert tuples(stored, *shown) == [(None, [None], 1), ("Y1", ["D1"], 1)]
+
+    stored = update_prior_documents(tables_of(**rows), layout, run_no=2)
+    assert tuples(stored, *shown) == [("Y1", ["D1"], 1), ("Y1", ["D1"], 2)]
+    version = current_prior_store(spark, layout).version()
+    update_prior_documents(tables_of(**rows), layout, run_no=3)
+    assert current_prior_store(spark, layout).version() == version
+
+
+def test_current_documents_equal_a_fresh_build_after_any_arrivals(spark, awkward, layout):
+    tables = open_tables(spark, awkward)
+    facts = "requests", "request_diagnoses", "authorizations", "authorization_activities"
+    some = {name: tables[name].where(F.hash("*") % 3 != 0) for name in facts}
+    update_prior_documents(tables.replacing(**some), layout)
+    stored = update_prior_documents(tables, layout).drop("last_run")
+    assert_same_rows(stored.collect(), build_prior_documents(tables.requests, tables).collect())
+
+
 def test_a_changed_master_updates_deletes_and_admits_documents(tables_of, layout):
     rows = exchange("eRx", 4)
     rows["clinicians"].pop()
