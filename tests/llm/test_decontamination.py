@@ -16,7 +16,8 @@ def plain_alignment(item, passage):
     for word in item:
         above, row = row, [0]
         for j, other in enumerate(passage):
-            row.append(max(0, above[j] + (2 if word == other else -1), above[j + 1] - 1, row[j] - 1))
+            paired = above[j] + (2 if word == other else -1)
+            row.append(max(0, paired, above[j + 1] - 1, row[j] - 1))
         best = max(best, *row)
     return best
 

@@ -54,9 +54,8 @@ def test_dropping_keeps_one_whole_row_of_each_group(documents, shuffled_joins):
     assert {row[2:] for row in kept} == {CLASHING_COLUMNS}
 
 
-def test_no_step_runs_python_and_an_empty_table_gives_no_row(documents, monkeypatch):
-    steps, store = [], exact_copies.checkpoint
-    monkeypatch.setattr(exact_copies, "checkpoint", lambda *a: steps.append(a[0]) or store(*a))
+def test_no_step_runs_python_and_an_empty_table_gives_no_row(documents, inputs_of):
+    steps = inputs_of(exact_copies, "checkpoint")
     steps.append(exact_copy_groups(documents([])))
     plans = " ".join(step._jdf.queryExecution().analyzed().toString() for step in steps)
     assert not re.search("Python|Pandas|InArrow", plans) and steps[-1].count() == 0

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from claimtide.llm.encoder import tokenizer_file
@@ -51,10 +52,24 @@ def test_expected_and_drawn_tokens_meet_the_targets(documents, classifier):
 
 
 def test_a_target_out_of_reach_is_met_as_nearly_as_the_bounds_allow(documents, classifier):
-    pure = [row for row in ROWS if row[0] % 10 < 8]
-    mixture = Mixture({"code": 1}, max_rate=2, total_tokens=50_000, max_steps=8)
-    rates = mixing_rates(documents(pure), classifier, mixture).collect()
-    assert all(row.rate == (2 if row.doc_id % 10 == 7 else 0) for row in rates)
+    mixture = Mixture({"code": 1}, max_rate=2, total_tokens=50_000, max_steps=12)
+    rates = mixing_rates(documents(ROWS), classifier, mixture).collect()
+    tokens = np.array([row.n_tokens for row in rates])
+    posteriors = np.array([[row.posteriors[name] for name in TERMS] for row in rates])
+    available, targets = tokens @ posteriors, np.array([50_000, 0, 0])
+
+    def loss(own):
+        return np.sum(((own * tokens) @ posteriors - targets) ** 2 / available)
+
+    # Exact coordinate descent, one document at a time, finds the optimum in another way.
+    best = np.zeros(len(rates))
+    for i in np.tile(np.arange(len(rates)), 10):
+        slope = ((best * tokens) @ posteriors - targets) @ (posteriors[i] / available)
+        curvature = tokens[i] * np.sum(posteriors[i] ** 2 / available)
+        best[i] = np.clip(best[i] - slope / curvature, 0, 2)
+    found = np.array([row.rate for row in rates])
+    assert (found.min(), found.max()) == (0, 2)
+    assert loss(found) == pytest.approx(loss(best), rel=1e-4)
 
 
 def test_mixing_repeats_whole_rows_as_drawn(documents, classifier, shuffled_joins):

@@ -37,7 +37,7 @@ def brute_force(rows):
         if classes[a] != classes[b] and defined_similarity(counts[a], counts[b]) >= Fraction(4, 5):
             low, high = sorted([classes[a], classes[b]])
             classes = [low if own == high else own for own in classes]
-    return [(rows[i][0], rows[own][0], classes.count(own), i == own) for i, own in enumerate(classes)]
+    return [(rows[i][0], rows[k][0], classes.count(k), i == k) for i, k in enumerate(classes)]
 
 
 def corpus():
@@ -53,9 +53,8 @@ def test_classes_equal_brute_force(documents):
     assert same_rows(near_duplicate_classes(documents(corpus())).collect(), brute_force(corpus()))
 
 
-def test_small_tiles_split_a_bucket_and_lose_no_link(documents, monkeypatch, shuffled_joins):
-    tiled, search = [], near_duplicates.map_groups
-    monkeypatch.setattr(near_duplicates, "map_groups", lambda *a: tiled.append(a[0]) or search(*a))
+def test_small_tiles_split_a_bucket_and_lose_no_link(documents, inputs_of, shuffled_joins):
+    tiled = inputs_of(near_duplicates, "map_groups")
     kept = drop_near_duplicates(documents(corpus()), Similarity(tile_bytes=32 << 10)).collect()
     assert same_rows([row[:1] for row in kept], [r[:1] for r in brute_force(corpus()) if r[3]])
     assert {row[2:] for row in kept} == {CLASHING_COLUMNS}

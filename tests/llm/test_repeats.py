@@ -23,7 +23,8 @@ def brute_force(rows, units_of, window):
             if units[start : start + window] in seen:
                 is_removed[start : start + window] = [True] * window
             seen.add(units[start : start + window])
-        runs = [list(run) for gone, run in groupby(range(len(units)), is_removed.__getitem__) if gone]
+        stretches = groupby(range(len(units)), is_removed.__getitem__)
+        runs = [list(run) for gone, run in stretches if gone]
         kept = [unit for unit, gone in zip(units, is_removed, strict=True) if not gone]
         spans = [(run[0], run[-1] + 1) for run in runs]
         results[row] = row[0], len(units), sum(is_removed), spans, kept
@@ -69,9 +70,8 @@ def test_passages_equal_brute_force_when_every_prefix_is_crowded(documents, wind
     assert_words_removed(documents(rows), rows, window, group_suffixes=8, passes=1)
 
 
-def test_a_passage_in_every_document_makes_no_large_group(documents, monkeypatch, shuffled_joins):
-    dealt, search = [], repeated_passages.map_groups
-    monkeypatch.setattr(repeated_passages, "map_groups", lambda *a: dealt.append(a[0]) or search(*a))
+def test_a_passage_in_every_document_makes_no_large_group(documents, inputs_of, shuffled_joins):
+    dealt = inputs_of(repeated_passages, "map_groups")
     rows = corpus_with_repeats()
     assert_words_removed(documents(rows), rows, 20, group_suffixes=10, passes=1)
     sizes = dealt[0].where("text is not null").groupBy("prefix").count()
@@ -92,9 +92,8 @@ def test_bytes_equal_brute_force_with_repeats_everywhere(documents):
     assert_bytes_removed(documents(corpus_of_few_words()), corpus_of_few_words(), 31)
 
 
-def test_a_passage_in_every_document_makes_no_large_shard(documents, monkeypatch, shuffled_joins):
-    rounds, search = [], repeated_bytes.map_groups
-    monkeypatch.setattr(repeated_bytes, "map_groups", lambda *a: rounds.append(a[0]) or search(*a))
+def test_a_passage_in_every_document_makes_no_large_shard(documents, inputs_of, shuffled_joins):
+    rounds = inputs_of(repeated_bytes, "map_groups")
     rows = corpus_with_repeats()
     assert_bytes_removed(documents(rows), rows, 100, shard_bytes=6_000)
     sizes = [own.selectExpr("shard", "length(text) n").groupBy("shard").sum("n") for own in rounds]
