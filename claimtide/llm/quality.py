@@ -47,7 +47,9 @@ _BYTE_CLASSES = (
 _IS_LETTER = np.array([byte > 127 or chr(byte).isalpha() for byte in range(256)])
 # Every text is measured as if it had so many more plain words of so many bytes. A very short
 # text therefore shows no extreme shares.
-_PRIOR_WORDS, _PRIOR_WORD_BYTES = 10, 5
+_PRIOR_WORDS, _PRIOR_WORD_BYTES = 30, 5
+# What is added to the counts of poor and good examples: without evidence, a text is presumed good.
+_PRIOR_EXAMPLES = np.array([0.1, 0.9])
 _LEAST_VARIANCE = 1e-6
 
 
@@ -123,7 +125,7 @@ class QualityModel:
         ``pooling`` is the weight of the pooled covariance in a class's own, and ``shrinkage``
         that of the diagonal of all examples' variances. Labels other than 0 and 1 are ignored
         and a repeated label counts once. If a class has no example, every text scores the
-        smoothed share of good examples, which is 0.5 without any.
+        smoothed share of good examples, which is 0.9 without any.
         """
         usable = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1))
         texts = documents.select("doc_id", whole_text())
@@ -132,7 +134,7 @@ class QualityModel:
         moments = sum_arrays(examples.select("label.quality", "document.text"), _moments, shape)
 
         counts = moments[:, 0, 0]
-        priors = (counts + 1) / (counts.sum() + 2)
+        priors = (counts + _PRIOR_EXAMPLES) / (counts + _PRIOR_EXAMPLES).sum()
         overall = _mean_and_covariance(moments.sum(axis=0))
         classes = [_mean_and_covariance(own) if counts.all() else overall for own in moments]
         pooled = np.average([covariance for _, covariance in classes], axis=0, weights=priors)

@@ -65,8 +65,7 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 def language_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The rate and copies of every document that give the corpus ``LANGUAGE_WEIGHTS``."""
     documents = read_table(spark, folder, "documents")
-    classifier = language_classifier(documents, read_table(spark, folder, "labels"))
-    return mixing_rates(documents, classifier, Mixture(LANGUAGE_WEIGHTS))
+    return mixing_rates(documents, language_classifier(spark, folder), Mixture(LANGUAGE_WEIGHTS))
 
 
 def exact_copy_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,26 +99,27 @@ def token_record_readback(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score, from a model that never saw the ``held_out`` labels."""
-    documents = read_table(spark, folder, "documents")
-    scores = quality_model(documents, read_table(spark, folder, "labels")).score(documents)
+    scores = quality_model(spark, folder).score(read_table(spark, folder, "documents"))
     predicted = (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted")
     return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
 
 
-def quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
+def quality_model(spark: SparkSession, folder: str) -> QualityModel:
     """A model fitted on three quarters of the labels; the rest are left for judging it."""
-    return QualityModel.fit(documents, labels.where(~_is_held_out()))
+    labels = read_table(spark, folder, "labels").where(~_is_held_out())
+    return QualityModel.fit(read_table(spark, folder, "documents"), labels)
 
 
 def language_classifier(
-    documents: DataFrame, labels: DataFrame, most_examples: int = 20_000
+    spark: SparkSession, folder: str, most_examples: int = 20_000
 ) -> DomainClassifier:
     """Learn ``lang`` from at most ``most_examples`` of the documents that ``labels`` lists.
 
     Those were looked at by someone, so their language is trusted. ``source`` would be no use as
     the domain, because it leaves no trace in the text.
     """
-    reviewed = labelled_sample(documents, labels.select("doc_id"), most_examples)
+    listed = read_table(spark, folder, "labels").select("doc_id")
+    reviewed = labelled_sample(read_table(spark, folder, "documents"), listed, most_examples)
     labelled = reviewed.select("document.text", F.col("document.lang").alias("domain"))
     return DomainClassifier.fit(labelled, tokenizer_file(TRAINING_TOKENIZER))
 

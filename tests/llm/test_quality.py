@@ -31,7 +31,7 @@ def test_scores_equal_the_textbook_formula(model, documents):
     blends = [" ".join(prose(1, 200)) + " |" * marks for marks in range(0, 120, 3)]
     points = text_statistics(pa.array(blends))
 
-    priors = (np.bincount(labels) + 1) / 202
+    priors = (np.bincount(labels) + [0.1, 0.9]) / 201
     own = [np.cov(statistics[labels == label].T, bias=True) for label in (0, 1)]
     densities = []
     for label in (0, 1):
@@ -57,7 +57,7 @@ def test_odd_rows_get_a_probability(model, documents):
     assert model.score(documents([])).count() == 0
 
 
-@pytest.mark.parametrize(("labels", "share"), [([], 0.5), ([(9_000, 1), (9_003, 1)], 0.75)])
+@pytest.mark.parametrize(("labels", "share"), [([], 0.9), ([(9_000, 0), (9_003, 0)], 0.3)])
 def test_without_both_classes_every_text_scores_the_share_of_good_ones(
     documents, frame, labels, share
 ):
