@@ -1,8 +1,8 @@
 """From raw documents to token records for training, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder
-with ``labels`` and ``benchmark``. All but the last return rows of their input, with its columns.
-Nulls, repeated rows, extra columns and empty tables are treated as ``claimtide.llm`` describes.
+from which it learns or takes the benchmark. All but the last return rows of their input, with its
+columns. Nulls, repeated rows, extra columns and empty tables are treated as ``claimtide.llm`` says.
 """
 
 from __future__ import annotations
@@ -17,9 +17,8 @@ from claimtide.llm.near_duplicates import drop_near_duplicates
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality model rejects; without any label, that is all."""
-    model = queries.quality_model(docs, read_table(spark, sf_dir, "labels"))
-    return model.keep_good(docs, queries.LEAST_QUALITY)
+    """Drop the documents that the quality model rejects; without any label, it rejects none."""
+    return queries.quality_model(spark, sf_dir).keep_good(docs, queries.LEAST_QUALITY)
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +36,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     If no labelled document has a weighted language, all rows stay.
     """
-    classifier = queries.language_classifier(docs, read_table(spark, sf_dir, "labels"))
+    classifier = queries.language_classifier(spark, sf_dir)
     return mix(docs, classifier, Mixture(queries.LANGUAGE_WEIGHTS, max_rate=1.0))
 
 
