@@ -73,7 +73,7 @@ class Similarity:
 def near_duplicate_classes(documents: DataFrame, similarity: Similarity | None = None) -> DataFrame:
     """``doc_id``, ``class_id`` (the least id of the class), ``class_size`` and ``kept`` per row.
 
-    Shingles are runs of lower-cased words, weighted by how often they occur in the text. A text
+    Shingles are runs of lower-cased words, which weigh more if they recur in the text. A text
     shorter than a shingle matches only texts with the same words; so null, empty and blank texts
     form one class. Exactly one row of a class is kept, one with the least ``doc_id``, even if
     that row is repeated.

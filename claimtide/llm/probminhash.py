@@ -21,7 +21,7 @@ _ARRIVALS_PER_ROUND = 1 << 13
 
 
 class Shingles(NamedTuple):
-    """Per text, the hashes of its distinct shingles in ascending order, and how often each is."""
+    """Per text, the hashes of its distinct shingles in ascending order, and their weights."""
 
     hashes: np.ndarray
     weights: np.ndarray
@@ -34,7 +34,11 @@ class Shingles(NamedTuple):
 
 
 def weighted_shingles(texts: pa.Array, size: int) -> Shingles:
-    """Count the runs of ``size`` lower-cased words. A shorter text is a single shingle."""
+    """The runs of ``size`` lower-cased words; a shorter text is a single shingle.
+
+    A shingle that occurs ``n`` times weighs ``1 + ln(n)``. With ``n`` itself, one line repeated
+    down a page would outweigh the rest and hide that the page is a copy.
+    """
     words = Words(pc.utf8_lower(texts))
     lengths = np.maximum(words.counts, size)
     starts = arrays.offsets_of(lengths)
@@ -45,7 +49,7 @@ def weighted_shingles(texts: pa.Array, size: int) -> Shingles:
     for own in np.split(hashes, offsets[1:-1]):
         own.sort()
     first, end = arrays.run_bounds(arrays.rows_of(offsets), hashes)
-    return Shingles(hashes[first], (end - first).astype(float), np.searchsorted(first, offsets))
+    return Shingles(hashes[first], 1 + np.log(end - first), np.searchsorted(first, offsets))
 
 
 def signatures(shingles: Shingles, slots: int) -> np.ndarray:

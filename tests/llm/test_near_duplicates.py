@@ -1,7 +1,7 @@
 """Near-duplicate classes by ProbMinHash."""
 
+import math
 from collections import Counter
-from fractions import Fraction
 from itertools import combinations
 
 import pyarrow as pa
@@ -13,18 +13,19 @@ from claimtide.llm.probminhash import probability_jaccard, signatures, weighted_
 from tests.llm.texts import CLASHING_COLUMNS, edited, in_id_order, odd_rows, prose, same_rows
 
 
-def shingle_counts(text, size=5):
+def shingle_weights(text, size=5):
     words = (text or "").lower().split()
-    return Counter(tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1)))
+    counts = Counter(tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1)))
+    return Counter({shingle: 1 + math.log(count) for shingle, count in counts.items()})
 
 
 def defined_similarity(a, b):
-    """The probability Jaccard by its definition, in exact fractions."""
+    """The probability Jaccard by its definition."""
     if a.keys().isdisjoint(b.keys()):
         return 0
     pairs = Counter((a[shingle], b[shingle]) for shingle in a | b)
     return sum(
-        times / sum(n * max(Fraction(x, own_a), Fraction(y, own_b)) for (x, y), n in pairs.items())
+        times / sum(n * max(x / own_a, y / own_b) for (x, y), n in pairs.items())
         for (own_a, own_b), times in pairs.items()
         if own_a and own_b
     )
@@ -32,9 +33,9 @@ def defined_similarity(a, b):
 
 def brute_force(rows):
     rows = in_id_order(rows)
-    counts, classes = [shingle_counts(text) for _, text in rows], list(range(len(rows)))
+    counts, classes = [shingle_weights(text) for _, text in rows], list(range(len(rows)))
     for a, b in combinations(range(len(rows)), 2):
-        if classes[a] != classes[b] and defined_similarity(counts[a], counts[b]) >= Fraction(4, 5):
+        if classes[a] != classes[b] and defined_similarity(counts[a], counts[b]) > 0.8 - 1e-12:
             low, high = sorted([classes[a], classes[b]])
             classes = [low if own == high else own for own in classes]
     return [(rows[i][0], rows[k][0], classes.count(k), i == k) for i, k in enumerate(classes)]
@@ -45,7 +46,7 @@ def corpus():
     texts = [edited(base, seed, 2 + seed % 6) for seed in range(60)] + [base]
     texts += [chain[start : start + 200] for start in range(0, 200, 15)]
     texts += [short, short[:44], prose(4, 54), prose(4, 43), ["Yes"], ["YES"], ["yes", "no"]]
-    texts += [["so"] * 300 + prose(seed, 10) for seed in (5, 6)]
+    texts += [prose(5, 60) + prose(6, 6) * times for times in (2, 3, 400)]
     return [(i, " ".join(words)) for i, words in enumerate(texts)] + odd_rows()
 
 
@@ -69,7 +70,7 @@ def test_an_empty_table_has_no_classes(documents):
 def test_signatures_estimate_the_exact_weighted_similarity(seed):
     texts = [" ".join(prose(f"{seed}{side}", 30 + 90 * side, 6 + 9 * seed)) for side in (0, 1)]
     shingles = weighted_shingles(pa.array(texts), 1)
-    expected = float(defined_similarity(*(shingle_counts(text, 1) for text in texts)))
+    expected = float(defined_similarity(*(shingle_weights(text, 1) for text in texts)))
     first, second = signatures(shingles, 4_096)
     assert probability_jaccard(shingles, 0, 1) == pytest.approx(expected)
     assert (first == second).mean() == pytest.approx(expected, abs=0.03)
