@@ -72,7 +72,7 @@ def run_erx_job(tables: Tables, layout: Layout, run_no: int | None = None) -> Ru
 def _due_documents(tables: Tables, delta: Delta, links: ReferenceLinks) -> DataFrame:
     if delta.mark_before == FIRST_KEY_MARK:
         return build_erx_documents(tables.replacing(authorization_activities=delta.rows))
-    due = materialize(answers_with(tables, delta.rows).select("auth_ref"), "due-refs")
+    due = materialize(answers_with(tables, delta.rows).select("auth_key", "auth_ref"), "due")
     near = links.narrow(tables, due)
     so_far = tables.authorization_activities.where(F.col("auth_activity_id") <= delta.mark_after)
     answers = quoting(near.authorizations, due)

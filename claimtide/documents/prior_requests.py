@@ -36,6 +36,15 @@ DOCUMENT_KEY = (
 )
 """Times in the key are cut to seconds, so requests uploaded together may share a document."""
 
+_HEADER = (
+    "request_id",
+    "auth_ref",
+    "provider_licence",
+    "receiver_licence",
+    "payer_licence",
+    "created_on",
+)
+
 
 def prior_request_docs(
     spark: SparkSession, source: Source, layout: Layout | None = None
@@ -69,8 +78,10 @@ def run_prior_job(tables: Tables, layout: Layout, run_no: int | None = None) ->
         built = _documents(taken.rows, links.narrow(tables, taken.rows), DOCUMENT_KEY)
         return built if run_no is None else built.withColumn("run_no", F.lit(run_no))
 
-    requests = in_channel(LOAD.pending(tables, "requests", location), PRIOR).drop("remarks")
-    run = run_load(LOAD, requests, location, documents, tables.live, qualify=complete)
+    # Spark cannot skip Parquet pages by a time without zone, so even files are read only once.
+    requests = in_channel(LOAD.pending(tables, "requests", location), PRIOR)
+    requests = requests.select(*_HEADER, "channel", "client_key")
+    run = run_load(LOAD, requests, location, documents, live=True, qualify=complete)
     if run.rows_taken:
         links.extend(tables)
     return run
@@ -154,16 +165,8 @@ def _headers(requests: DataFrame, tables: Tables) -> DataFrame:
     recorded = F.col("created_on") > time_literal(FIRST_TIME_MARK)
     clients = lookup_names(tables, "client", client_type_key="parent_key")
     uploaded = in_channel(requests, PRIOR).where(recorded).join(clients, "client_key")
-    return with_names(uploaded, tables, "client_type", how="inner").select(
-        "request_id",
-        "auth_ref",
-        "provider_licence",
-        "receiver_licence",
-        "payer_licence",
-        "created_on",
-        "client_name",
-        "client_type_name",
-    )
+    typed = with_names(uploaded, tables, "client_type", how="inner")
+    return typed.select(*_HEADER, "client_name", "client_type_name")
 
 
 def _answers_to(requests: DataFrame, tables: Tables) -> DataFrame:

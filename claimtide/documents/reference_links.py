@@ -20,10 +20,10 @@ from claimtide.runtime import materialize
 from claimtide.sources.tables import Tables
 from claimtide.stores.parquet import StoredTable
 
-# Rows may become visible out of order by so many ids. The newest are therefore not linked yet,
-# but looked up in the source every time.
-UNSETTLED_IDS_SETTING = "spark.claimtide.unsettledIds"
-DEFAULT_UNSETTLED_IDS = 10_000
+# A row may become visible only after so many rows with greater ids. The newest are therefore not
+# linked yet, but looked up in the source every time.
+UNSETTLED_ROWS_SETTING = "spark.claimtide.unsettledRows"
+DEFAULT_UNSETTLED_ROWS = 10_000
 
 _IDS = {"requests": "request_id", "authorizations": "auth_key"}
 _HASH = "ref_hash"
@@ -46,13 +46,15 @@ class ReferenceLinks(StoredTable):
     def narrow(self, tables: Tables, references: DataFrame) -> Tables:
         """The tables without most of the linked rows whose ``auth_ref`` is not in ``references``.
 
-        None of the wanted rows is lost, but callers still have to join.
+        Callers still have to join. Ids that ``references`` itself holds stay in any case.
         """
         marks = self.note()
         if not marks:
             return tables
-        wanted = Subset(references.select(F.xxhash64("auth_ref").alias(_HASH)), _HASH)
-        found = materialize(wanted.children(self.read()), "linked-ids")
+        known = [column for column in self._ids.values() if column in references.columns]
+        wanted = Subset(references.select(F.xxhash64("auth_ref").alias(_HASH), *known), _HASH)
+        found = wanted.children(self.read()).unionByName(wanted.rows, allowMissingColumns=True)
+        found = materialize(found, "linked-ids")
 
         def narrowed(name: str, id_column: str) -> DataFrame:
             is_unlinked = F.col(id_column) > marks[name]
@@ -62,15 +64,16 @@ class ReferenceLinks(StoredTable):
 
     def extend(self, tables: Tables) -> None:
         """Link the rows that have settled since the last call."""
-        unsettled = int(self.spark.conf.get(UNSETTLED_IDS_SETTING, str(DEFAULT_UNSETTLED_IDS)))
+        unsettled = int(self.spark.conf.get(UNSETTLED_ROWS_SETTING, str(DEFAULT_UNSETTLED_ROWS)))
         marks, links = self.note(), []
         for name, id_column in self._ids.items():
             rows, own_id = tables[name], F.col(id_column)
             if name in marks:
                 rows = tables.above(name, id_column, marks[name]).where(own_id > marks[name])
-            lowest, highest = rows.agg(F.min(own_id), F.max(own_id)).first()
-            # Rounded down, so that links are written in blocks and not on every run.
-            if lowest is not None and lowest <= (settled := (highest // unsettled - 1) * unsettled):
+            lowest, highest, count = rows.agg(F.min(own_id), F.max(own_id), F.count("*")).first()
+            # As many rows again must have gathered, so that links are not written on every run.
+            if count >= 2 * unsettled:
+                settled = highest - 1 - (highest - lowest) * unsettled // count
                 rows = in_channel(rows, self._channel).where(filled("auth_ref"))
                 ids = [(own_id if c == id_column else F.lit(None)) for c in self._ids.values()]
                 link = F.xxhash64("auth_ref"), *(column.cast("bigint") for column in ids)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from claimtide.runtime import materialize
 
-_MOST_RANGES = 128
+# Every further range costs planning, so a gap is cut out only if it is this share of what is left.
+_MOST_RANGES, _LEAST_SAVING = 128, 1 / 64
 # Ids are summarised in about 2**12 equal cells, which is all that is ever collected.
 _CELL_BITS = 12
 
@@ -38,12 +39,11 @@ class Subset:
         return self.nearby(children).join(self.rows, self._id_column, "left_semi")
 
 
-def covering_filter(rows: DataFrame, id_column: str, least_gap: int = 1_000) -> Column:
+def covering_filter(rows: DataFrame, id_column: str) -> Column:
     """A condition of a few ranges of ``id_column`` that together hold all its values in ``rows``.
 
     The ranges part at the widest gaps, so one straggler adds one short range instead of
-    stretching a single span over months. Gaps up to ``least_gap`` are not worth skipping. The
-    form is the same for ten ids and for a billion.
+    stretching a single span over months. The form is the same for ten ids and for a billion.
     """
     ids = rows.select(F.col(id_column).cast("bigint").alias("id")).dropna()
     lowest, highest = ids.agg(F.min("id"), F.max("id")).first()
@@ -51,9 +51,13 @@ def covering_filter(rows: DataFrame, id_column: str, least_gap: int = 1_000) ->
         return F.lit(False)
     cell = F.shiftright("id", max(0, (highest - lowest).bit_length() - _CELL_BITS))
     cells = sorted(row[1:] for row in ids.groupBy(cell).agg(F.min("id"), F.max("id")).collect())
-    gaps = [(right[0] - left[1], index) for index, (left, right) in enumerate(pairwise(cells), 1)]
-    cuts = sorted(index for gap, index in sorted(gaps)[1 - _MOST_RANGES :] if gap > least_gap)
-    ranges = [(cells[a][0], cells[b - 1][1]) for a, b in pairwise([0, *cuts, len(cells)])]
+    gaps = [(b[0] - a[1] - 1, index) for index, (a, b) in enumerate(pairwise(cells), start=1)]
+    cuts, covered = [0, len(cells)], highest - lowest + 1
+    for gap, index in sorted(gaps, reverse=True)[: _MOST_RANGES - 1]:
+        if gap >= covered * _LEAST_SAVING:
+            cuts.append(index)
+            covered -= gap
+    ranges = [(cells[a][0], cells[b - 1][1]) for a, b in pairwise(sorted(cuts))]
     return F.col(id_column).between(lowest, highest) & F.expr(_outside_gaps(id_column, ranges))
 
 

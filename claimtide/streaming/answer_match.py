@@ -128,7 +128,7 @@ class _Matcher:
         reach = -(-self._wait // _HOUR)
         around = F.explode(F.sequence(F.col("hour") - reach, F.col("hour") + reach)).alias("hour")
         hours = active.select("hour").distinct().select(around)
-        near = events.where(covering_filter(hours, "hour", least_gap=1))
+        near = events.where(covering_filter(hours, "hour"))
         related = attach(near, active.select(ANSWER_LINK).distinct(), ANSWER_LINK, "semi")
         # Without a reference a request can have no answer, so it need not enter the join.
         unreferenced = active.where(~filled("auth_ref")).select("request_id", "created_on", *flags)

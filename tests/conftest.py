@@ -10,7 +10,7 @@ from pathlib import Path
 
 import pytest
 
-from claimtide.documents.reference_links import UNSETTLED_IDS_SETTING
+from claimtide.documents.reference_links import UNSETTLED_ROWS_SETTING
 from claimtide.operators.ordered import SLICE_ROWS_SETTING
 from claimtide.runtime import build_session, changed_settings, small_frame
 from claimtide.sources.tables import open_tables
@@ -27,7 +27,7 @@ _JAVA_OPTIONS = (
 _LARGE_SCALE_PLANS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     SLICE_ROWS_SETTING: 5,
-    UNSETTLED_IDS_SETTING: 5,
+    UNSETTLED_ROWS_SETTING: 5,
 }
 
 

@@ -11,7 +11,7 @@ from claimtide.documents.flat import upsert_decided_prescriptions
 from claimtide.documents.prescription_builder import build_erx_documents
 from claimtide.documents.prescriptions import refresh_clinicians, run_erx_job
 from claimtide.documents.prior_requests import build_prior_documents, run_prior_job
-from claimtide.documents.reference_links import UNSETTLED_IDS_SETTING, ReferenceLinks
+from claimtide.documents.reference_links import UNSETTLED_ROWS_SETTING, ReferenceLinks
 from claimtide.plans.layout import Layout
 from claimtide.sources.tables import open_tables
 from claimtide.stores.marks import Mark
@@ -27,7 +27,7 @@ def layout(tmp_path):
 
 
 def test_a_late_decision_rebuilds_its_document_whole_and_no_other(tables_of, layout, configure):
-    configure({UNSETTLED_IDS_SETTING: 1})
+    configure({UNSETTLED_ROWS_SETTING: 1})
     rows = exchange("eRx", 2)
     run_erx_job(tables_of(**rows), layout, run_no=1)
     rows["authorization_activities"].append(decision(2**33, request=1))
@@ -69,7 +69,7 @@ def test_a_second_run_writes_nothing_though_rows_are_still_waiting(tables_of, la
 
 
 def test_links_find_an_old_reference_and_skip_the_history(spark, tables_of, layout, configure):
-    configure({UNSETTLED_IDS_SETTING: 100})
+    configure({UNSETTLED_ROWS_SETTING: 100})
     reference = F.md5((F.col("id") % 20_000).cast("string"))
     history = spark.range(-5, 30_000).select("id", F.lit("eRx"), reference)
     tables = tables_of().replacing(requests=history.toDF("request_id", "channel", "auth_ref"))
@@ -78,7 +78,7 @@ def test_links_find_an_old_reference_and_skip_the_history(spark, tables_of, layo
         links.extend(tables.replacing(requests=tables.requests.where(f"request_id < {newest}")))
 
     near = links.narrow(tables, tables.requests.where("request_id IN (-5, 7000)")).requests
-    assert tuples(near, "request_id") == [(n,) for n in (-5, 7_000, 27_000, *range(29_801, 30_000))]
+    assert tuples(near, "request_id") == [(n,) for n in (-5, 7_000, 27_000, *range(29_900, 30_000))]
     assert links.version() == 2
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimtide.documents.prescriptions import run_erx_job
 from claimtide.documents.prior_requests import run_prior_job
-from claimtide.documents.reference_links import UNSETTLED_IDS_SETTING
+from claimtide.documents.reference_links import UNSETTLED_ROWS_SETTING
 from claimtide.operators.subsets import Subset
 from claimtide.plans.database_extract import extract_delta
 from claimtide.plans.layout import Layout
@@ -92,7 +92,7 @@ def copy_into(database, name, rows) -> SourceQuery:
 def test_a_document_job_runs_straight_on_a_database(
     tables_of, database, tmp_path, configure, channel, job
 ):
-    configure({UNSETTLED_IDS_SETTING: 1})
+    configure({UNSETTLED_ROWS_SETTING: 1})
     for request_count in (2, 3):
         files = tables_of(**exchange(channel, request_count))
         queries = {name: copy_into(database, name, files[name]) for name in FACTS}
