@@ -4,10 +4,11 @@ Texts that agree in all the slots of a band share a *bucket*. Two texts of a buc
 their exact probability Jaccard reaches the threshold, and a class is whatever links connect.
 
 The pairs of a bucket are never listed. Identical texts are one node from the start. A first round
-compares every member with one pivot, which connects most true groups in linear time. A second
-round compares the members outside the bucket's largest class with all the others, so no link is
-lost. Both rounds cut a bucket into *tiles* of bounded size that go to different tasks, and skip
-pairs that are already connected.
+compares every member with the bucket's pivot, which connects most true groups in linear time. A
+second round compares the members outside the bucket's largest class with all the others, so no
+link is lost. A group of close texts fills a bucket in every band; buckets with the same pivot, or
+the same largest class, are therefore searched together as one *pool*. Pools are cut into *tiles*
+of bounded size that go to different tasks.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimtide.functions.columns import named
 from claimtide.llm import arrays
 from claimtide.llm.corpus import (
     KEY,
@@ -35,6 +37,7 @@ from claimtide.llm.corpus import (
 from claimtide.llm.probminhash import probability_jaccard, signatures, weighted_shingles
 from claimtide.llm.tasks import Columns, map_batches, map_groups
 from claimtide.operators.components import connected_components
+from claimtide.operators.joins import attach
 
 # A text takes at least so much of a tile's room, which bounds a tile's rows as well as its bytes.
 _LEAST_ROOM = 8 << 10
@@ -90,87 +93,106 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity | None = N
 
 def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
     signed = _signed(documents, similarity)
-    nodes = checkpoint(signed.groupBy("digest").agg(F.min("row_number").alias("node")), "nodes")
-    distinct = signed.withColumnRenamed("row_number", "node").join(nodes, "node", "left_semi")
-    seats = _seats(distinct)
-    seated = distinct.join(seats, "node", "left_semi").select(*KEY, "node", "bands", "sketch")
-    candidates = keyed(documents, whole_text()).join(seated, KEY).dropDuplicates(KEY)
-    candidates = checkpoint(candidates.drop(*KEY), "candidates")
-
-    pivots = seats.withColumns({"component": F.col("node"), "probes": F.col("is_pivot")})
-    links = _links(pivots, candidates, similarity)
+    first = F.min_by(F.struct(*KEY, "room", "bands"), "row_number").alias("first")
+    nodes = signed.groupBy("digest").agg(F.min("row_number").alias("node"), first)
+    nodes = checkpoint(nodes.select("digest", "node", "first.*"), "nodes")
+    seats = _seats(nodes)
+    candidates = _candidates(documents, nodes.join(seats, "node", "left_semi"), similarity)
+
+    links = _links(_pivot_pools(seats), candidates, similarity)
     components = connected_components(candidates.select("node"), links)
-    further = _links(_outsiders(seats, components), candidates, similarity)
+    further = _links(_outsider_pools(seats, components), candidates, similarity)
     if not further.isEmpty():
         components = connected_components(candidates.select("node"), components.union(further))
 
-    members = signed.join(nodes, "digest").join(components, "node", "left")
-    members = members.select(*KEY, "doc_id", "row_number", F.nvl("component", "node").alias("root"))
+    roots = nodes.join(components, "node", "left").select("digest", F.nvl("component", "node"))
+    members = signed.join(roots.toDF("digest", "root"), "digest").drop("digest", "room", "bands")
     return first_of_each_group(checkpoint(members, "members"), "root")
 
 
+def _signatures(batch: pa.RecordBatch, similarity: Similarity) -> np.ndarray:
+    return signatures(weighted_shingles(batch["text"], similarity.shingle_words), similarity.slots)
+
+
 def _signed(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row, the bucket of each band, and a ``sketch`` with one byte of each slot."""
+    """Per row, the ``digest`` of its text and the bucket of each of its ``bands``."""
 
     def sign(batch: pa.RecordBatch) -> Columns:
-        shingles = weighted_shingles(batch["text"], similarity.shingle_words)
-        slots = signatures(shingles, similarity.slots)
-        buckets = slots.reshape(len(batch), similarity.bands, -1).sum(axis=2).view(np.int64)
-        offsets = np.arange(len(batch) + 1) * similarity.slots
-        sketches = arrays.binary_array(slots.astype(np.uint8), offsets)
-        return *batch.drop_columns("text").columns, arrays.lists_of(buckets), sketches
+        bands = _signatures(batch, similarity).reshape(len(batch), similarity.bands, -1).sum(axis=2)
+        return *batch.drop_columns("text").columns, arrays.lists_of(bands.view(np.int64))
 
     digest = F.unhex(F.sha2(whole_text(), 256)).alias("digest")
     room = F.greatest(F.octet_length(whole_text()), F.lit(_LEAST_ROOM)).alias("room")
-    schema = (
-        f"{KEY_SCHEMA}, doc_id bigint, digest binary, room int, bands array<bigint>, sketch binary"
-    )
+    schema = f"{KEY_SCHEMA}, doc_id bigint, digest binary, room int, bands array<bigint>"
     signed = map_batches(keyed(documents, "doc_id", digest, room, whole_text()), sign, schema)
     return checkpoint(signed.withColumn("row_number", F.monotonically_increasing_id()), "signed")
 
 
 def _seats(nodes: DataFrame) -> DataFrame:
-    """A row for each node in each bucket of two or more.
+    """``bucket``, its ``pivot``, ``node`` and ``room`` for each member of a bucket of two or more.
 
-    Close texts share many buckets. Of those with the same members, that of the first band stays.
+    Of buckets with the same members, only one stays.
     """
-    seats = nodes.select("node", "room", F.posexplode("bands").alias("band", "bucket"))
-    buckets = seats.groupBy("bucket", "band").agg(
+    seats = nodes.select("node", "room", F.explode("bands").alias("bucket"))
+    buckets = seats.groupBy("bucket").agg(
         F.count("*").alias("size"),
         F.min("node").alias("pivot"),
         F.bit_xor(F.xxhash64("node")).alias("members"),
     )
-    alike = buckets.where(F.col("size") > 1).groupBy("pivot", "size", "members")
-    shared = checkpoint(alike.agg(F.min_by("bucket", "band").alias("bucket")), "buckets")
-    is_pivot = (F.col("node") == F.col("pivot")).alias("is_pivot")
-    return checkpoint(seats.join(shared, "bucket").select(*seats.columns, is_pivot), "seats")
+    alike = buckets.where(F.col("size") > 1).groupBy("pivot", "members")
+    shared = checkpoint(alike.agg(F.min("bucket").alias("bucket")).drop("members"), "buckets")
+    return checkpoint(seats.join(shared, "bucket"), "seats")
+
+
+def _candidates(documents: DataFrame, seated: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per seated ``node``, its ``text`` and a ``sketch`` with one byte of each slot."""
+
+    def sketch(batch: pa.RecordBatch) -> Columns:
+        slots = _signatures(batch, similarity).astype(np.uint8)
+        offsets = np.arange(len(batch) + 1) * similarity.slots
+        return *batch.columns, arrays.binary_array(slots, offsets)
+
+    texts = keyed(documents, whole_text()).join(seated, KEY).dropDuplicates(KEY)
+    schema = "node bigint, text string, sketch binary"
+    return checkpoint(map_batches(texts.select("node", "text"), sketch, schema), "candidates")
+
+
+def _pivot_pools(seats: DataFrame) -> DataFrame:
+    """The first round: every node is its own component, and only the pivot probes."""
+    return _pools(seats, "pivot", "node", probes=F.col("node") == F.col("pivot"))
 
 
-def _outsiders(seats: DataFrame, components: DataFrame) -> DataFrame:
-    """The seats of the second round, in which all but a bucket's largest component probe."""
-    seats = seats.where(~F.col("is_pivot")).join(components, "node")
+def _outsider_pools(seats: DataFrame, components: DataFrame) -> DataFrame:
+    """The second round: where a bucket is still divided, all but its largest component probe."""
+    seats = seats.where(F.col("node") != F.col("pivot")).join(components, "node")
+    seats = checkpoint(seats, "open-seats")
     sizes = seats.groupBy("bucket", "component").count()
-    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
+    largest = F.min(F.struct(-F.col("count"), "component"))["component"].alias("largest")
     divided = sizes.groupBy("bucket").agg(largest, F.count("*").alias("parts")).where("parts > 1")
     probes = F.col("component") != F.col("largest")
-    return checkpoint(seats.join(divided, "bucket").withColumn("probes", probes), "outsiders")
+    return _pools(attach(seats, divided, "bucket", "inner"), "largest", "component", probes)
 
 
-def _links(seats: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of components that a probing seat and another seat of its bucket connect.
+def _pools(seats: DataFrame, pool: str, component: str, probes: Column) -> DataFrame:
+    members = seats.select("node", "room", *named(pool=pool, component=component, probes=probes))
+    return checkpoint(members.distinct(), "pools")
+
+
+def _links(pools: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs of components that a probe and another member of its pool connect.
 
     Tiles are first searched on the sketches, so that only texts with a likely partner travel.
     """
-    sketched = _tiles(seats, similarity.tile_bytes).join(candidates.drop("text"), "node")
+    sketched = _tiles(pools, similarity.tile_bytes).join(candidates.drop("text"), "node")
     schema = "tile bigint, node bigint, component bigint, partners array<bigint>"
     likely = map_groups(sketched, "tile", partial(_propose, similarity=similarity), schema)
-    texts = likely.join(candidates.select("node", "text"), "node")
+    texts = likely.join(candidates.drop("sketch"), "node")
     verify = partial(_verify, similarity=similarity)
     return checkpoint(map_groups(texts, "tile", verify, "a bigint, b bigint"), "links")
 
 
-def _tiles(seats: DataFrame, tile_bytes: int) -> DataFrame:
-    """Let every block of a bucket's probes meet every block of its members in one ``tile``."""
+def _tiles(pools: DataFrame, tile_bytes: int) -> DataFrame:
+    """Let every block of a pool's probes meet every block of its members in one ``tile``."""
 
     def blocks(room: Column) -> Column:
         return F.ceil(F.sum(room) / tile_bytes)
@@ -178,50 +200,49 @@ def _tiles(seats: DataFrame, tile_bytes: int) -> DataFrame:
     def own(count: str) -> Column:
         return F.pmod(F.xxhash64("node"), count)
 
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1)).alias("block")
-
-    counts = seats.groupBy("bucket").agg(
+    counts = pools.groupBy("pool").agg(
         blocks(F.when(F.col("probes"), F.col("room"))).alias("probe_blocks"),
         blocks(F.col("room")).alias("member_blocks"),
     )
-    sides = F.explode(F.when(F.col("probes"), F.lit([True, False])).otherwise(F.lit([False])))
-    placed = seats.join(counts, "bucket").select("*", sides.alias("as_probe"))
-    placed = placed.withColumn("opposite", F.expr("if(as_probe, member_blocks, probe_blocks)"))
-    as_probe = F.xxhash64("bucket", own("probe_blocks"), "block")
-    as_member = F.xxhash64("bucket", "block", own("member_blocks"))
-    tile = F.when(F.col("as_probe"), as_probe).otherwise(as_member).alias("tile")
-    columns = ["band", "node", "component", "probes", "as_probe"]
-    return placed.select("*", every("opposite")).select(tile, *columns)
+    sides = F.when(F.col("probes"), F.lit([True, False])).otherwise(F.lit([False]))
+    opposite = F.when(F.col("as_probe"), F.col("member_blocks")).otherwise(F.col("probe_blocks"))
+    probe_tile = F.xxhash64("pool", own("probe_blocks"), "block")
+    member_tile = F.xxhash64("pool", "block", own("member_blocks"))
+    return (
+        attach(pools, counts, "pool", "inner")
+        .withColumn("as_probe", F.explode(sides))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), opposite - 1)))
+        .withColumn("tile", F.when(F.col("as_probe"), probe_tile).otherwise(member_tile))
+        .select("tile", "component", "probes", "as_probe", "node")
+    )
 
 
 def _propose(tiles: pa.RecordBatch, similarity: Similarity) -> Columns:
     """Per tile, the nodes that are in a likely pair, the probes with their likely partners."""
-    tile, band, node, component, probes, as_probe = (
+    tile, node, component, probes, as_probe = (
         tiles[name].to_numpy(zero_copy_only=False)
-        for name in ("tile", "band", "node", "component", "probes", "as_probe")
+        for name in ("tile", "node", "component", "probes", "as_probe")
     )
-    buckets = arrays.matrix_of(tiles["bands"])
     sketches = np.frombuffer(arrays.flat_bytes(tiles["sketch"])[0], np.uint8).reshape(len(tile), -1)
 
     def partners_of(probe: int, members: np.ndarray) -> np.ndarray:
-        # Two probes meet twice, and a pair may share several buckets: it counts in the first.
+        """The likeliest come first. Two probes meet twice, and count when the lesser probes."""
         is_open = ~probes[members] | (node[members] > node[probe])
         members = members[is_open & (component[members] != component[probe])]
         agreement = np.count_nonzero(sketches[members] == sketches[probe], axis=1)
-        members = members[agreement >= similarity.least_agreement]
-        return members[(buckets[members] == buckets[probe]).argmax(axis=1) == band[probe]]
+        order = np.argsort(-agreement)
+        return members[order[agreement[order] >= similarity.least_agreement]]
 
     def proposals() -> Iterator[tuple[int, list[int]]]:
         for start, end in zip(*arrays.run_bounds(tile), strict=True):
             rows = np.arange(start, end)
-            members, involved = rows[~as_probe[rows]], {}
-            for probe in rows[as_probe[rows]]:
-                partners = partners_of(probe, members)
-                for partner, partner_node in zip(partners, node[partners].tolist(), strict=True):
-                    involved.setdefault(partner_node, (partner, []))
-                if len(partners):
-                    involved[node[probe]] = (probe, node[partners].tolist())
+            members = rows[~as_probe[rows]]
+            partners = {probe: partners_of(probe, members) for probe in rows[as_probe[rows]]}
+            wanted = np.unique(np.concatenate([members[:0], *partners.values()]))
+            involved = {node[row]: (row, []) for row in wanted}
+            for probe, own in partners.items():
+                if len(own):
+                    involved[node[probe]] = probe, node[own].tolist()
             yield from involved.values()
 
     found = list(proposals())
