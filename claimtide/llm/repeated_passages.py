@@ -38,7 +38,7 @@ from claimtide.llm.words import Words
 # A suffix with its left context. Without a text, it is a window already known to be a repeat.
 _EXCERPTS = f"{KEY_SCHEMA}, start int, lead int, prefix int, text string"
 _EXCERPT_COLUMNS = [*KEY, "start", "lead", "prefix", "text"]
-_FOREST_BYTES = 4 << 20
+_FOREST_BYTES, _EXCERPTS_AT_ONCE = 4 << 20, 30_000
 # Sizes of groups are estimated from so many draws of a full group, and never from fewer than 8.
 _DRAWS_PER_GROUP, _LEAST_DRAWS = 256, 8
 
@@ -80,7 +80,7 @@ class _Suffixes(NamedTuple):
     firsts: np.ndarray
     windows: np.ndarray
 
-    def where(self, chosen: np.ndarray) -> _Suffixes:
+    def where(self, chosen: np.ndarray | slice) -> _Suffixes:
         return _Suffixes(*(column[chosen] for column in self))
 
 
@@ -120,42 +120,43 @@ class _Plan:
         earliest = []
         for batch in batches:
             words = Words(batch["text"])
-            excerpts = partial(self._excerpts, batch, words, portion)
-            suffixes = self.anchored(words)
-            groups, is_crowded = _prefixes(words, suffixes, self.anchor_words, self.crowded_anchors)
-            yield excerpts(suffixes, groups, ~is_crowded).columns
-
-            suffixes = _one_per_window(suffixes.where(is_crowded))
-            groups, is_crowded = _prefixes(words, suffixes, self.window, self.crowded_windows)
-            yield excerpts(suffixes, groups, ~is_crowded).columns
-            if is_crowded.any():
-                equal = pa.concat_batches([*earliest, excerpts(suffixes, groups, is_crowded)])
-                *earliest, repeats = _settle(in_reading_order(equal), self.window)
-                yield repeats.columns
+            for suffixes, groups, are_equal in self._grouped(words):
+                due = (groups >> 32) % self.passes == portion
+                for excerpts in self._excerpts(batch, words, suffixes.where(due), groups[due]):
+                    if are_equal:
+                        pooled = in_reading_order(pa.concat_batches([*earliest, excerpts]))
+                        *earliest, excerpts = _settle(pooled, self.window)
+                    yield excerpts.columns
         yield from (held.columns for held in earliest)
 
+    def _grouped(self, words: Words) -> Iterator[tuple[_Suffixes, np.ndarray, bool]]:
+        """All suffixes with the hashes of their prefixes, and whether those span the window."""
+        suffixes = self.anchored(words)
+        groups, is_crowded = _prefixes(words, suffixes, self.anchor_words, self.crowded_anchors)
+        yield suffixes.where(~is_crowded), groups[~is_crowded], False
+        suffixes = _one_per_window(suffixes.where(is_crowded))
+        groups, is_crowded = _prefixes(words, suffixes, self.window, self.crowded_windows)
+        yield suffixes.where(~is_crowded), groups[~is_crowded], False
+        yield suffixes.where(is_crowded), groups[is_crowded], True
+
     def _excerpts(
-        self,
-        batch: pa.RecordBatch,
-        words: Words,
-        portion: int,
-        suffixes: _Suffixes,
-        groups: np.ndarray,
-        is_wanted: np.ndarray,
-    ) -> pa.RecordBatch:
-        chosen = is_wanted & ((groups >> 32) % self.passes == portion)
-        starts, firsts, windows = suffixes.where(chosen)
-        rows = words.text_of(firsts)
-        begins, ends = words.starts[firsts], words.ends[firsts + windows + self.window - 2]
-        texts = [words.data[a:b] for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
-        columns = [
-            *batch.select(KEY).take(rows).columns,
-            firsts - words.offsets[rows],
-            starts - firsts,
-            groups[chosen].astype(np.int32),
-            pa.array(texts, pa.binary()).view(pa.string()),
-        ]
-        return pa.record_batch(columns, _EXCERPT_COLUMNS)
+        self, batch: pa.RecordBatch, words: Words, suffixes: _Suffixes, groups: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
+        """Cut out the suffixes a bounded number at a time, since together they overlap a lot."""
+        for skipped in range(0, len(groups), _EXCERPTS_AT_ONCE):
+            chosen = slice(skipped, skipped + _EXCERPTS_AT_ONCE)
+            starts, firsts, windows = suffixes.where(chosen)
+            rows = words.text_of(firsts)
+            begins, ends = words.starts[firsts], words.ends[firsts + windows + self.window - 2]
+            texts = [words.data[a:b] for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
+            columns = [
+                *batch.select(KEY).take(rows).columns,
+                firsts - words.offsets[rows],
+                starts - firsts,
+                groups[chosen].astype(np.int32),
+                pa.array(texts, pa.binary()).view(pa.string()),
+            ]
+            yield pa.record_batch(columns, _EXCERPT_COLUMNS)
 
 
 def _one_per_window(suffixes: _Suffixes) -> _Suffixes:

@@ -78,6 +78,12 @@ def test_a_passage_in_every_document_makes_no_large_group(documents, inputs_of,
     assert max(row["count"] for row in sizes.collect()) <= 20
 
 
+def test_a_very_long_text_of_one_word_keeps_only_its_start(documents):
+    table = documents([(1, "so " * 100_000)])
+    assert remove_repeated_passages(table, passes=1).first().text == "so "
+    assert remove_repeated_bytes(table).first().kept == b"so "
+
+
 def test_the_text_keeps_its_own_white_space(documents):
     rows = [(1, "a b c"), (2, " x\ta b\nc  y\n\nz ")]
     found = remove_repeated_passages(documents(rows), window=3, passes=1).collect()
