@@ -1,7 +1,7 @@
 """The models: accuracy on held-out requests, no look at the future, and answers for odd rows."""
 
 import math
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -14,10 +14,11 @@ from claimtide.models.demand import drug_demand_forecast
 from claimtide.models.denial_risk import denial_risk_model
 from claimtide.models.diagnosis_category import diagnosis_category_model
 from claimtide.models.examples import CUTOFF, is_new
-from claimtide.models.expected_payment import expected_payment_model
+from claimtide.models.expected_payment import expected_payment_model, predict, train
 from claimtide.models.segments import prescriber_segments
 from claimtide.sources.tables import open_tables
 from tests.comparison import assert_matches_sql, run_sql, tuples
+from tests.exchange import rows_of
 
 OUTCOMES = """
     SELECT request_id, created_on, answered_on,
@@ -195,3 +196,24 @@ def test_every_busy_prescriber_gets_a_segment(spark, odd_tables):
 def test_anomaly_scores_are_finite(spark, odd_tables):
     scores = tuples(provider_anomaly_scores(spark, odd_tables), "anomaly_score")
     assert all(0 <= score < math.inf for (score,) in scores)
+
+
+def test_the_demand_trend_weighs_every_week_however_old(spark, tables_of):
+    sold = {-80: 40, -3: 5, -2: 6, -1: 9}
+    monday = datetime(2021, 5, 31)
+    lines = [("D1", monday + timedelta(weeks=w), n) for w in sold for n in range(sold[w])]
+    tables = tables_of(report_lines=rows_of("drug_code line_date quantity", *lines))
+    weeks = np.arange(-80, 0)
+    _, level = np.polyfit(weeks, [sold.get(w, 0) for w in weeks], 1, w=2 ** (weeks / 20 / 2))
+    forecast = drug_demand_forecast(spark, tables, weeks=1).first().forecast_lines
+    assert forecast == pytest.approx(level)
+
+
+def test_a_cell_of_few_examples_moves_the_expected_payment_a_little(frame):
+    rows = [("usual", "eRx", 100, 100)] * 20 + [("mean", "eRx", 100, 0)] * 5
+    schema = "payer_licence string, channel string, requested_total int, actual_payment int"
+    examples = frame(rows, schema)
+    predicted = predict(examples.distinct(), train(examples), prior_examples=20)
+    # Five examples against twenty take off a fifth, once for the payer and once for its channel.
+    found = tuples(predicted, "payer_licence", "expected_payment")
+    assert found == [("mean", pytest.approx(64)), ("usual", pytest.approx(100))]

@@ -64,7 +64,7 @@ def test_the_bulk_files_hold_exactly_the_documents(spark, awkward, tmp_path):
     for name, job in [("prior_requests", prior_request_docs), ("erx_requests", erx_request_docs)]:
         bodies = [body for target, body in zip(targets, lines[1::2]) if target["_index"] == name]
         (tmp_path / name).write_text("\n".join(bodies))
-        indexed = spark.read.json(str(tmp_path / name), job(spark, awkward, layout, runs=0).schema)
+        indexed = spark.read.json(str(tmp_path / name), job(spark, awkward, layout).schema)
         assert assert_matches_sql(indexed, awkward, sql_statement(job)) > 0
 
 
