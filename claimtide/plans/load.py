@@ -102,6 +102,8 @@ class Load:
 
     def pending(self, tables: Tables, name: str, location: Location) -> DataFrame:
         """At least those rows of a source table that the next run takes."""
+        if not tables.live:
+            return tables[name]
         return tables.above(name, self.tracking_column, self.next_start(tables.spark, location))
 
     def table(self, spark: SparkSession, location: Location) -> StoredTable:

@@ -24,12 +24,16 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._seen = 0
 
     def last_number(self) -> int:
         """The number of the newest record, 0 if there is none."""
+        if self._seen and not files.exists(self._spark, self._path(self._seen + 1)):
+            return self._seen
         for shelf in sorted(self._numbers_in(self._folder), reverse=True):
             if numbers := self._numbers_in(self._shelf(shelf)):
-                return max(numbers)
+                self._seen = max(numbers)
+                return self._seen
         return 0
 
     def latest(self) -> dict:
@@ -42,8 +46,9 @@ class Journal:
         return json.loads(files.read_text(self._spark, self._path(number)))
 
     def write(self, number: int, record: dict) -> None:
-        """Add a record; fails if the number is taken."""
+        """Add the record after the last; fails if its number is taken."""
         files.write_new_text(self._spark, self._path(number), json.dumps(record))
+        self._seen = number
 
     def _numbers_in(self, folder: str) -> list[int]:
         names = files.list_names(self._spark, folder)

@@ -91,7 +91,7 @@ def test_the_newest_record_is_found_without_listing_older_shelves(spark, tmp_pat
     # A writer was killed just after it made the next shelf.
     (tmp_path / "000003").mkdir()
     monkeypatch.setattr(files, "list_names", lambda *a: listed.append(a[1]) or list_names(*a))
-    assert journal.latest() == {"number": 2 * RECORDS_PER_SHELF + 5}
+    assert Journal(spark, str(tmp_path)).latest() == {"number": 2 * RECORDS_PER_SHELF + 5}
     assert listed == [str(tmp_path), f"{tmp_path}/000003", f"{tmp_path}/000002"]
 
 
