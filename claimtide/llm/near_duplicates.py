@@ -14,7 +14,6 @@ of bounded size that go to different tasks.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -39,10 +38,11 @@ from claimtide.llm.tasks import Columns, map_batches, map_groups
 from claimtide.operators.components import connected_components
 from claimtide.operators.joins import attach
 
+_LINKS, _MERGED_LINK_BYTES = "node bigint, component bigint", 4 << 20
 # A text takes at least so much of a tile's room, which bounds a tile's rows as well as its bytes.
 _LEAST_ROOM = 8 << 10
 # Pairs whose signatures agree less than the threshold by so many standard deviations are not
-# verified. That passes over about three in a million pairs that lie exactly on the threshold.
+# verified. That passes over about two in a million pairs that lie exactly on the threshold.
 _DEVIATIONS = 4.8
 
 
@@ -82,8 +82,8 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity | None =
     that row is repeated.
     """
     classes = _classes(documents, similarity or Similarity())
-    named = classes.withColumnsRenamed({"keep_id": "class_id", "group_size": "class_size"})
-    return named.select("doc_id", "class_id", "class_size", "kept")
+    classes = classes.withColumnsRenamed({"keep_id": "class_id", "group_size": "class_size"})
+    return classes.select("doc_id", "class_id", "class_size", "kept")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity | None = None) -> DataFrame:
@@ -97,28 +97,26 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = signed.groupBy("digest").agg(F.min("row_number").alias("node"), first)
     nodes = checkpoint(nodes.select("digest", "node", "first.*"), "nodes")
     seats = _seats(nodes)
-    candidates = _candidates(documents, nodes.join(seats, "node", "left_semi"), similarity)
+    seated = nodes.join(seats, "node", "left_semi")
+    texts = keyed(documents, whole_text()).join(seated, KEY).dropDuplicates(KEY)
+    texts = checkpoint(texts.select("node", "text"), "candidates")
 
-    links = _links(_pivot_pools(seats), candidates, similarity)
-    components = connected_components(candidates.select("node"), links)
-    further = _links(_outsider_pools(seats, components), candidates, similarity)
-    if not further.isEmpty():
-        components = connected_components(candidates.select("node"), components.union(further))
+    links = _links(_pivot_pools(seats), texts, similarity)
+    links = links.union(_links(_outsider_pools(seats, links), texts, similarity))
+    components = connected_components(texts.select("node"), links)
 
     roots = nodes.join(components, "node", "left").select("digest", F.nvl("component", "node"))
     members = signed.join(roots.toDF("digest", "root"), "digest").drop("digest", "room", "bands")
     return first_of_each_group(checkpoint(members, "members"), "root")
 
 
-def _signatures(batch: pa.RecordBatch, similarity: Similarity) -> np.ndarray:
-    return signatures(weighted_shingles(batch["text"], similarity.shingle_words), similarity.slots)
-
-
 def _signed(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Per row, the ``digest`` of its text and the bucket of each of its ``bands``."""
 
     def sign(batch: pa.RecordBatch) -> Columns:
-        bands = _signatures(batch, similarity).reshape(len(batch), similarity.bands, -1).sum(axis=2)
+        shingles = weighted_shingles(batch["text"], similarity.shingle_words)
+        slots = signatures(shingles, similarity.slots)
+        bands = slots.reshape(len(batch), similarity.bands, -1).sum(axis=2)
         return *batch.drop_columns("text").columns, arrays.lists_of(bands.view(np.int64))
 
     digest = F.unhex(F.sha2(whole_text(), 256)).alias("digest")
@@ -144,28 +142,21 @@ def _seats(nodes: DataFrame) -> DataFrame:
     return checkpoint(seats.join(shared, "bucket"), "seats")
 
 
-def _candidates(documents: DataFrame, seated: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per seated ``node``, its ``text`` and a ``sketch`` with one byte of each slot."""
-
-    def sketch(batch: pa.RecordBatch) -> Columns:
-        slots = _signatures(batch, similarity).astype(np.uint8)
-        offsets = np.arange(len(batch) + 1) * similarity.slots
-        return *batch.columns, arrays.binary_array(slots, offsets)
-
-    texts = keyed(documents, whole_text()).join(seated, KEY).dropDuplicates(KEY)
-    schema = "node bigint, text string, sketch binary"
-    return checkpoint(map_batches(texts.select("node", "text"), sketch, schema), "candidates")
-
-
 def _pivot_pools(seats: DataFrame) -> DataFrame:
     """The first round: every node is its own component, and only the pivot probes."""
     return _pools(seats, "pivot", "node", probes=F.col("node") == F.col("pivot"))
 
 
-def _outsider_pools(seats: DataFrame, components: DataFrame) -> DataFrame:
-    """The second round: where a bucket is still divided, all but its largest component probe."""
-    seats = seats.where(F.col("node") != F.col("pivot")).join(components, "node")
-    seats = checkpoint(seats, "open-seats")
+def _outsider_pools(seats: DataFrame, links: DataFrame) -> DataFrame:
+    """The second round: where a bucket is still divided, all but its largest component probe.
+
+    Components are merged only as far as single tasks see the links. One that is left in pieces
+    costs comparisons, but loses nothing.
+    """
+    merged = map_batches(links, _merge_links, _LINKS, _MERGED_LINK_BYTES)
+    components = merged.groupBy("node").agg(F.min("component").alias("component"))
+    seats = seats.where(F.col("node") != F.col("pivot")).join(components, "node", "left")
+    seats = checkpoint(seats.withColumn("component", F.nvl("component", "node")), "open-seats")
     sizes = seats.groupBy("bucket", "component").count()
     largest = F.min(F.struct(-F.col("count"), "component"))["component"].alias("largest")
     divided = sizes.groupBy("bucket").agg(largest, F.count("*").alias("parts")).where("parts > 1")
@@ -178,17 +169,11 @@ def _pools(seats: DataFrame, pool: str, component: str, probes: Column) -> DataF
     return checkpoint(members.distinct(), "pools")
 
 
-def _links(pools: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of components that a probe and another member of its pool connect.
-
-    Tiles are first searched on the sketches, so that only texts with a likely partner travel.
-    """
-    sketched = _tiles(pools, similarity.tile_bytes).join(candidates.drop("text"), "node")
-    schema = "tile bigint, node bigint, component bigint, partners array<bigint>"
-    likely = map_groups(sketched, "tile", partial(_propose, similarity=similarity), schema)
-    texts = likely.join(candidates.drop("sketch"), "node")
-    verify = partial(_verify, similarity=similarity)
-    return checkpoint(map_groups(texts, "tile", verify, "a bigint, b bigint"), "links")
+def _links(pools: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough links to connect all that the probes are similar to in their pools."""
+    tiles = _tiles(pools, similarity.tile_bytes).join(texts, "node")
+    search = partial(_search_tiles, similarity=similarity)
+    return checkpoint(map_groups(tiles, "tile", search, _LINKS), "links")
 
 
 def _tiles(pools: DataFrame, tile_bytes: int) -> DataFrame:
@@ -217,55 +202,61 @@ def _tiles(pools: DataFrame, tile_bytes: int) -> DataFrame:
     )
 
 
-def _propose(tiles: pa.RecordBatch, similarity: Similarity) -> Columns:
-    """Per tile, the nodes that are in a likely pair, the probes with their likely partners."""
+class _Forest:
+    """Sets of nodes that are known to be connected, each named by its least node."""
+
+    def __init__(self) -> None:
+        self._parents: dict[int, int] = {}
+
+    def root(self, node: int) -> int:
+        while (parent := self._parents.get(node)) is not None:
+            grandparent = self._parents.get(parent, parent)
+            self._parents[node], node = grandparent, grandparent
+        return node
+
+    def join(self, one: int, other: int) -> None:
+        lesser, greater = sorted([self.root(one), self.root(other)])
+        if lesser != greater:
+            self._parents[greater] = lesser
+
+    def links(self) -> Columns:
+        return list(self._parents), [self.root(node) for node in self._parents]
+
+
+def _merge_links(links: pa.RecordBatch) -> Columns:
+    forest = _Forest()
+    for one, other in zip(*links.to_pydict().values(), strict=True):
+        forest.join(one, other)
+    return forest.links()
+
+
+def _search_tiles(tiles: pa.RecordBatch, similarity: Similarity) -> Columns:
+    """Verify each probe against the members whose signatures are close, the closest first."""
     tile, node, component, probes, as_probe = (
         tiles[name].to_numpy(zero_copy_only=False)
         for name in ("tile", "node", "component", "probes", "as_probe")
     )
-    sketches = np.frombuffer(arrays.flat_bytes(tiles["sketch"])[0], np.uint8).reshape(len(tile), -1)
+    shingles = weighted_shingles(tiles["text"], similarity.shingle_words)
+    # One byte of a slot tells it from another almost as well as eight.
+    sketches = signatures(shingles, similarity.slots).astype(np.uint8)
+    forest, component_of = _Forest(), component.tolist()
 
-    def partners_of(probe: int, members: np.ndarray) -> np.ndarray:
-        """The likeliest come first. Two probes meet twice, and count when the lesser probes."""
+    def likely_partners(probe: int, members: np.ndarray) -> list[int]:
+        # Two probes meet twice, and count when the lesser one probes.
         is_open = ~probes[members] | (node[members] > node[probe])
         members = members[is_open & (component[members] != component[probe])]
         agreement = np.count_nonzero(sketches[members] == sketches[probe], axis=1)
         order = np.argsort(-agreement)
-        return members[order[agreement[order] >= similarity.least_agreement]]
-
-    def proposals() -> Iterator[tuple[int, list[int]]]:
-        for start, end in zip(*arrays.run_bounds(tile), strict=True):
-            rows = np.arange(start, end)
-            members = rows[~as_probe[rows]]
-            partners = {probe: partners_of(probe, members) for probe in rows[as_probe[rows]]}
-            wanted = np.unique(np.concatenate([members[:0], *partners.values()]))
-            involved = {node[row]: (row, []) for row in wanted}
-            for probe, own in partners.items():
-                if len(own):
-                    involved[node[probe]] = probe, node[own].tolist()
-            yield from involved.values()
-
-    found = list(proposals())
-    rows = np.array([row for row, _ in found], np.int64)
-    return tile[rows], node[rows], component[rows], [partners for _, partners in found]
-
-
-def _verify(tiles: pa.RecordBatch, similarity: Similarity) -> Columns:
-    """A spanning forest of the proposed pairs that reach the threshold."""
-    shingles = weighted_shingles(tiles["text"], similarity.shingle_words)
-    row_of = {node: row for row, node in enumerate(tiles["node"].to_pylist())}
-    components, merged_into = tiles["component"].to_pylist(), {}
-
-    def root(row: int) -> int:
-        component = components[row]
-        while component in merged_into:
-            component = merged_into[component]
-        return component
-
-    for row, partners in enumerate(tiles["partners"].to_pylist()):
-        for other in map(row_of.get, partners):
-            if root(row) != root(other):
-                # Rounding keeps a pair that lies exactly on the threshold.
-                if round(probability_jaccard(shingles, row, other), 12) >= similarity.threshold:
-                    merged_into[root(other)] = root(row)
-    return list(merged_into), list(merged_into.values())
+        return members[order[agreement[order] >= similarity.least_agreement]].tolist()
+
+    def is_similar(probe: int, member: int) -> bool:
+        # Rounding keeps a pair that lies exactly on the threshold.
+        return round(probability_jaccard(shingles, probe, member), 12) >= similarity.threshold
+
+    for rows in map(np.arange, *arrays.run_bounds(tile)):
+        for probe in rows[as_probe[rows]]:
+            for member in likely_partners(probe, rows[~as_probe[rows]]):
+                one, other = forest.root(component_of[probe]), forest.root(component_of[member])
+                if one != other and is_similar(probe, member):
+                    forest.join(one, other)
+    return forest.links()
