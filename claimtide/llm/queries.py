@@ -115,12 +115,11 @@ def language_classifier(
 ) -> DomainClassifier:
     """Learn ``lang`` from at most ``most_examples`` of the documents that ``labels`` lists.
 
-    Those were looked at by someone, so their language is trusted. ``source`` would be no use as
-    the domain, because it leaves no trace in the text.
+    Where the ``source`` of a document shows in its text, that can be the domain just as well.
     """
     listed = read_table(spark, folder, "labels").select("doc_id")
-    reviewed = labelled_sample(read_table(spark, folder, "documents"), listed, most_examples)
-    labelled = reviewed.select("document.text", F.col("document.lang").alias("domain"))
+    examples = labelled_sample(read_table(spark, folder, "documents"), listed, most_examples)
+    labelled = examples.select("document.text", F.col("document.lang").alias("domain"))
     return DomainClassifier.fit(labelled, tokenizer_file(TRAINING_TOKENIZER))
 
 
