@@ -9,6 +9,9 @@ second round compares the members outside the bucket's largest class with all th
 link is lost. A group of close texts fills a bucket in every band; buckets with the same pivot, or
 the same largest class, are therefore searched together as one *pool*. Pools are cut into *tiles*
 of bounded size that go to different tasks.
+
+Pages made from one template also fill a bucket, without being similar. Before the second round,
+an exact bound therefore sets aside the texts that have too much content of their own.
 """
 
 from __future__ import annotations
@@ -44,6 +47,7 @@ _LEAST_ROOM = 8 << 10
 # Pairs whose signatures agree less than the threshold by so many standard deviations are not
 # verified. That passes over about two in a million pairs that lie exactly on the threshold.
 _DEVIATIONS = 4.8
+_ROUNDING_ERROR = 1e-9
 
 
 @dataclass(frozen=True)
@@ -101,8 +105,9 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
     texts = keyed(documents, whole_text()).join(seated, KEY).dropDuplicates(KEY)
     texts = checkpoint(texts.select("node", "text"), "candidates")
 
-    links = _links(_pivot_pools(seats), texts, similarity)
-    links = links.union(_links(_outsider_pools(seats, links), texts, similarity))
+    links = _links(_pivot_search(seats), texts, similarity)
+    divided = _with_shared_weight(_divided_pools(seats, links), texts, similarity.shingle_words)
+    links = links.union(_links(_outsider_search(divided, similarity.threshold), texts, similarity))
     components = connected_components(texts.select("node"), links)
 
     roots = nodes.join(components, "node", "left").select("digest", F.nvl("component", "node"))
@@ -142,13 +147,29 @@ def _seats(nodes: DataFrame) -> DataFrame:
     return checkpoint(seats.join(shared, "bucket"), "seats")
 
 
-def _pivot_pools(seats: DataFrame) -> DataFrame:
+def _pivot_search(seats: DataFrame) -> DataFrame:
     """The first round: every node is its own component, and only the pivot probes."""
-    return _pools(seats, "pivot", "node", probes=F.col("node") == F.col("pivot"))
+    is_pivot = F.col("node") == F.col("pool")
+    return _search(_pools(seats, "pivot", "node"), "pivot", probes=is_pivot, members=~is_pivot)
+
+
+def _outsider_search(pools: DataFrame, threshold: float) -> DataFrame:
+    """The second round: those outside a pool's largest component probe all that they could match.
+
+    Texts that share the parts ``a`` and ``b`` of their weights are at most ``1 / (1/a + 1/b - 1)``
+    similar. For a link, both parts must therefore reach the threshold, and one text must be
+    *derivative*: its part reaches the harmonic mean of the threshold and 1.
+    """
+    shared = F.col("shared_weight") + _ROUNDING_ERROR
+    hopeful = pools.where(shared >= threshold)
+    outside, derivative = F.col("component") != F.col("pool"), shared >= 2 - 2 / (1 + threshold)
+    with_all = _search(hopeful, "derivative", probes=outside & derivative, members=F.lit(True))
+    rest = _search(hopeful, "original", probes=outside & ~derivative, members=~outside & derivative)
+    return with_all.union(rest)
 
 
-def _outsider_pools(seats: DataFrame, links: DataFrame) -> DataFrame:
-    """The second round: where a bucket is still divided, all but its largest component probe.
+def _divided_pools(seats: DataFrame, links: DataFrame) -> DataFrame:
+    """The buckets that ``links`` leave divided, pooled by their largest component.
 
     Components are merged only as far as single tasks see the links. One that is left in pieces
     costs comparisons, but loses nothing.
@@ -160,23 +181,47 @@ def _outsider_pools(seats: DataFrame, links: DataFrame) -> DataFrame:
     sizes = seats.groupBy("bucket", "component").count()
     largest = F.min(F.struct(-F.col("count"), "component"))["component"].alias("largest")
     divided = sizes.groupBy("bucket").agg(largest, F.count("*").alias("parts")).where("parts > 1")
-    probes = F.col("component") != F.col("largest")
-    return _pools(attach(seats, divided, "bucket", "inner"), "largest", "component", probes)
+    return _pools(attach(seats, divided, "bucket", "inner"), "largest", "component")
 
 
-def _pools(seats: DataFrame, pool: str, component: str, probes: Column) -> DataFrame:
-    members = seats.select("node", "room", *named(pool=pool, component=component, probes=probes))
+def _pools(seats: DataFrame, pool: str, component: str) -> DataFrame:
+    members = seats.select("node", "room", *named(pool=pool, component=component))
     return checkpoint(members.distinct(), "pools")
 
 
-def _links(pools: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _with_shared_weight(pools: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Add the part of a text's weight that lies in shingles which another component has too."""
+
+    def spread(batch: pa.RecordBatch) -> Columns:
+        hashes, weights, offsets = weighted_shingles(batch["text"], shingle_words)
+        rows = arrays.rows_of(offsets)
+        parts = weights / np.bincount(rows, weights)[rows]
+        return *batch.drop_columns("text").take(rows).columns, hashes.view(np.int64), parts
+
+    members = checkpoint(pools.select("node", "component").distinct(), "pooled")
+    pooled = texts.join(members, "node").select("node", "component", "text")
+    held = map_batches(pooled, spread, f"{_LINKS}, shingle bigint, part double")
+    holders = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("many"))
+    shared = checkpoint(holders.where("many").select("shingle"), "shared-shingles")
+    parts = held.join(shared, "shingle", "left_semi").groupBy("node")
+    return checkpoint(pools.join(parts.agg(F.sum("part").alias("shared_weight")), "node"), "pools")
+
+
+def _search(pools: DataFrame, name: str, probes: Column, members: Column) -> DataFrame:
+    """A row for each side that a node takes when the ``probes`` of a pool meet its ``members``."""
+    sides = F.explode(F.array_compact(F.array(F.when(probes, True), F.when(members, False))))
+    roles = named(pool=F.xxhash64("pool", F.lit(name)), probes=probes, as_probe=sides)
+    return pools.select("node", "room", "component", *roles)
+
+
+def _links(sides: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough links to connect all that the probes are similar to in their pools."""
-    tiles = _tiles(pools, similarity.tile_bytes).join(texts, "node")
+    tiles = _tiles(sides, similarity.tile_bytes).join(texts, "node")
     search = partial(_search_tiles, similarity=similarity)
     return checkpoint(map_groups(tiles, "tile", search, _LINKS), "links")
 
 
-def _tiles(pools: DataFrame, tile_bytes: int) -> DataFrame:
+def _tiles(sides: DataFrame, tile_bytes: int) -> DataFrame:
     """Let every block of a pool's probes meet every block of its members in one ``tile``."""
 
     def blocks(room: Column) -> Column:
@@ -185,17 +230,15 @@ def _tiles(pools: DataFrame, tile_bytes: int) -> DataFrame:
     def own(count: str) -> Column:
         return F.pmod(F.xxhash64("node"), count)
 
-    counts = pools.groupBy("pool").agg(
-        blocks(F.when(F.col("probes"), F.col("room"))).alias("probe_blocks"),
-        blocks(F.col("room")).alias("member_blocks"),
+    counts = sides.groupBy("pool").agg(
+        blocks(F.when(F.col("as_probe"), F.col("room"))).alias("probe_blocks"),
+        blocks(F.when(~F.col("as_probe"), F.col("room"))).alias("member_blocks"),
     )
-    sides = F.when(F.col("probes"), F.lit([True, False])).otherwise(F.lit([False]))
     opposite = F.when(F.col("as_probe"), F.col("member_blocks")).otherwise(F.col("probe_blocks"))
     probe_tile = F.xxhash64("pool", own("probe_blocks"), "block")
     member_tile = F.xxhash64("pool", "block", own("member_blocks"))
     return (
-        attach(pools, counts, "pool", "inner")
-        .withColumn("as_probe", F.explode(sides))
+        attach(sides, counts, "pool", "inner")
         .withColumn("block", F.explode(F.sequence(F.lit(0), opposite - 1)))
         .withColumn("tile", F.when(F.col("as_probe"), probe_tile).otherwise(member_tile))
         .select("tile", "component", "probes", "as_probe", "node")

@@ -62,6 +62,35 @@ def test_small_tiles_split_a_bucket_and_lose_no_link(documents, inputs_of, shuff
     assert max(row["count"] for row in tiled[0].groupBy("tile").count().collect()) < 20
 
 
+def template_pages(own_contents):
+    template = prose("template", 200)
+    return [(i, " ".join(template + own)) for i, own in enumerate(own_contents)]
+
+
+def test_pages_that_share_only_a_template_are_not_compared_in_pairs(documents, inputs_of):
+    tiled = inputs_of(near_duplicates, "map_groups")
+    contents = [prose(page, 35 + page % 30) for page in range(300)]
+    pages = template_pages(contents + [own + ["again"] for own in contents])
+    classes = near_duplicate_classes(documents(pages)).collect()
+    assert same_rows(classes, [(i, i % 300, 2, i < 300) for i in range(600)])
+    assert tiled[1].isEmpty()
+
+
+@pytest.mark.parametrize(
+    "bare_pages",
+    [[prose("bare", 19)], [prose("bare", 19), prose("bare", 20)]],
+    ids=["outside the largest class", "as the largest class"],
+)
+def test_a_nearly_bare_template_still_links_pages_on_the_threshold(documents, bare_pages):
+    # The long pages come first and become the pivots, so the first round finds none of the links.
+    long_pages = [prose(f"long {page}", 60) for page in range(50)]
+    short_pages = [prose(f"short {page}", 29 + page % 3) for page in range(9)]
+    pages = template_pages(long_pages + short_pages + bare_pages)
+    expected = brute_force(pages)
+    assert max(size for _, _, size, _ in expected) == 6 + len(bare_pages)
+    assert same_rows(near_duplicate_classes(documents(pages)).collect(), expected)
+
+
 def test_an_empty_table_has_no_classes(documents):
     assert near_duplicate_classes(documents([])).count() == 0
 
@@ -76,6 +105,14 @@ def test_signatures_estimate_the_exact_weighted_similarity(seed):
     assert (first == second).mean() == pytest.approx(expected, abs=0.03)
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_the_shared_parts_of_their_weights_bound_the_similarity_of_two_texts(seed):
+    texts = [" ".join(prose(f"{seed}{side}", 20 + 70 * side, 5 + 3 * seed)) for side in (0, 1)]
+    one, other = (shingle_weights(text, 1) for text in texts)
+    a, b = (sum(own[shingle] for shingle in one & other) / own.total() for own in (one, other))
+    assert defined_similarity(one, other) <= 1 / (1 / a + 1 / b - 1) + 1e-12
+
+
 def test_a_signature_does_not_depend_on_the_other_texts_of_its_batch():
     texts = pa.array(["a b", " ".join(prose(1, 20_000)), " ".join(prose(2, 40))])
     together = signatures(weighted_shingles(texts, 5), 192)
