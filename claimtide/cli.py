@@ -13,10 +13,11 @@ from pyspark.sql import SparkSession
 
 from claimtide import files
 from claimtide.catalog import CATALOG
+from claimtide.documents.current_prescriptions import current_erx_store, update_erx_documents
 from claimtide.documents.current_prior_requests import current_prior_store, update_prior_documents
 from claimtide.documents.prescriptions import erx_store, refresh_from_profile
 from claimtide.documents.prior_requests import prior_store
-from claimtide.documents.publish import publish_documents
+from claimtide.documents.publish import publish_current_documents, publish_documents
 from claimtide.plans.configured import loads_report, read_configuration, run_configured_loads
 from claimtide.plans.cycle import JOBS, run_cycle
 from claimtide.plans.layout import Layout
@@ -83,7 +84,12 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
     changes.groupBy("action").count().show()
 
 
-def _update(spark: SparkSession, options: Namespace) -> None:
+def _update_erx(spark: SparkSession, options: Namespace) -> None:
+    """Bring the store of current prescription documents up to date, late rows included."""
+    update_erx_documents(_source(spark, options), Layout.under(options.state))
+
+
+def _update_prior(spark: SparkSession, options: Namespace) -> None:
     """Bring the store of current prior-request documents up to date, late rows included."""
     update_prior_documents(_source(spark, options), Layout.under(options.state))
 
@@ -115,7 +121,8 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
     """Send the documents stored since the last call to a search index."""
     if (index := _index(spark, options)) is None:
         raise SystemExit("name the search index with --endpoint or --bulk-folder")
-    receipts = publish_documents(spark, Layout.under(options.state), index)
+    publish = publish_current_documents if options.current else publish_documents
+    receipts = publish(spark, Layout.under(options.state), index)
     receipts.groupBy("index_name", "action").count().show(truncate=False)
 
 
@@ -124,7 +131,7 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
     if options.best_source_lines:
         stores = [BestSourceStore(spark, StreamState(options.state).data)]
     else:
-        kinds = prior_store, current_prior_store, erx_store
+        kinds = prior_store, current_prior_store, erx_store, current_erx_store
         stores = [open_store(spark, Layout.under(options.state)) for open_store in kinds]
     for store in stores:
         if store.exists():
@@ -240,8 +247,11 @@ def _parser() -> ArgumentParser:
     command("cycle", _cycle, source, state).add_argument("--job", action="append", choices=JOBS)
     command("reload", _reload, source, state)
     command("refresh-clinicians", _refresh, source, state)
-    command("update-prior-docs", _update, source, state)
-    command("publish", _publish, state, index)
+    command("update-erx-docs", _update_erx, source, state)
+    command("update-prior-docs", _update_prior, source, state)
+
+    publish = command("publish", _publish, state, index)
+    publish.add_argument("--current", action="store_true", help="the stores of the update commands")
 
     account = command("account", _account, source, state)
     account.add_argument("--output", required=True, help="new folder for the changed rows")

@@ -1,46 +1,28 @@
 """Prior-approval documents that are kept current, in whatever order their rows arrive.
 
 The appending job writes a request's documents once and follows a timestamp, so it misses late
-requests and late answers. This job trusts no order. It remembers a checksum for each block of
-ids of each fact table, rebuilds the documents that rows of changed blocks belong to, and writes
-those that came out different. A run scans the id columns and the document keys, but shuffles and
-writes only what changed. The source is taken to gain rows, never to edit or lose them.
+requests and late answers. This job finds them as ``documents.current`` describes.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimtide.documents.current import CurrentDocuments, Rebuilt
 from claimtide.documents.prior_requests import DOCUMENT_KEY, build_prior_documents
-from claimtide.domain.facts import PRIOR, in_channel, quoting
-from claimtide.functions.columns import named
+from claimtide.domain.facts import PRIOR
 from claimtide.functions.times import document_time
 from claimtide.operators.joins import attach
-from claimtide.operators.subsets import Subset
 from claimtide.plans.layout import Layout
-from claimtide.runtime import materialize, scratch_scope
+from claimtide.runtime import materialize
 from claimtide.sources.tables import Tables
-from claimtide.stores.parquet import DELETED, KeyedTable
-
-NAME = "current_prior_requests"
-
-_WATCHED_IDS = {
-    "requests": "request_id",
-    "request_activities": "request_id",
-    "request_diagnoses": "request_id",
-    "authorizations": "auth_key",
-    "authorization_activities": "auth_activity_id",
-}
-_BLOCK_BITS = 8
-_BLOCK = ["id_column", "block"]
+from claimtide.stores.parquet import KeyedTable
 
 
 def current_prior_store(spark: SparkSession, layout: Layout) -> KeyedTable:
     """The table that the job keeps current."""
-    return KeyedTable(spark, layout.document_store(NAME).data, DOCUMENT_KEY)
+    return _DOCUMENTS.store(spark, layout)
 
 
 def update_prior_documents(tables: Tables, layout: Layout, run_no: int | None = None) -> DataFrame:
@@ -48,33 +30,9 @@ def update_prior_documents(tables: Tables, layout: Layout, run_no: int | None =
 
     Late decisions change a document, a further answer may add one, and a document that showed
     a request as unanswered is removed. ``last_run`` is the ``run_no`` that last changed a
-    document. Checksums are saved last, so a run that stops is simply repeated.
+    document.
     """
-    spark = tables.spark
-    store = current_prior_store(spark, layout)
-    checksums = KeyedTable(spark, layout.document_store(NAME).mark, _BLOCK)
-    with scratch_scope(spark):
-        now = _checksums(tables)
-        checksums.create(now.schema)
-        changed = materialize(now.join(checksums.read(), now.columns, "anti"), "changed-blocks")
-        if not (store.exists() and changed.isEmpty()):
-            uploads = materialize(_touched_uploads(tables, changed), "uploads")
-            _rebuild(tables, store, uploads, F.lit(run_no).cast("int"))
-            checksums.upsert(changed)
-    return store.read()
-
-
-def _block(id_column: str) -> list[Column]:
-    return named(id_column=F.lit(id_column), block=F.shiftright(id_column, _BLOCK_BITS))
-
-
-def _checksums(tables: Tables) -> DataFrame:
-    rows = [
-        tables[name].select(*_block(id_column), F.hash(id_column, F.lit(name)).alias("hash"))
-        for name, id_column in _WATCHED_IDS.items()
-    ]
-    totals = named(row_count=F.count("*"), checksum=F.sum("hash"))
-    return reduce(DataFrame.union, rows).groupBy(_BLOCK).agg(*totals)
+    return _DOCUMENTS.update(tables, layout, run_no)
 
 
 def _upload(second: Column) -> Column:
@@ -82,37 +40,15 @@ def _upload(second: Column) -> Column:
     return F.xxhash64("provider_licence", second)
 
 
-def _touched_uploads(tables: Tables, changed: DataFrame) -> DataFrame:
-    def in_changed_blocks(rows: DataFrame, id_column: str) -> DataFrame:
-        return rows.select("*", *_block(id_column)).join(changed, _BLOCK, "semi")
-
-    decisions = in_changed_blocks(tables.authorization_activities, "auth_activity_id")
-    decided = Subset(decisions.select("auth_key").distinct(), "auth_key")
-    answers, requests = in_channel(tables.authorizations, PRIOR), in_channel(tables.requests, PRIOR)
-    touched = in_changed_blocks(answers, "auth_key"), decided.children(answers)
-    references = reduce(DataFrame.union, (rows.select("auth_ref") for rows in touched))
-    answered = quoting(requests, materialize(references, "references"))
-
+def _rebuild(tables: Tables, touched: DataFrame) -> Rebuilt:
     upload = _upload(document_time("created_on")).alias("upload")
-    arrived = in_changed_blocks(requests, "request_id")
-    return arrived.select(upload).union(answered.select(upload)).distinct()
+    uploads = materialize(touched.select(upload).distinct(), "uploads")
 
-
-def _rebuild(tables: Tables, store: KeyedTable, uploads: DataFrame, run_no: Column) -> None:
     def of_uploads(rows: DataFrame, second: Column) -> DataFrame:
         return attach(rows, uploads, _upload(second) == F.col("upload"), "semi")
 
     fresh = build_prior_documents(of_uploads(tables.requests, document_time("created_on")), tables)
-    store.create(fresh.withColumn("last_run", run_no).schema)
-    stored = of_uploads(store.read(), F.col("created_on"))
-
-    key, document = F.struct(*DOCUMENT_KEY), F.struct(*fresh.columns)
-    new = fresh.select(*named(key=key, new=document))
-    old = stored.select(*named(key=key, old=document))
-    differing = new.join(old, "key", "full").where(~F.col("new").eqNullSafe(F.col("old")))
-    changes = differing.withColumn("document", F.coalesce("new", "old")).select(
-        "document.*", run_no.alias("last_run"), F.col("new").isNull().alias(DELETED)
-    )
-    changes = materialize(changes, "changes")
-    if not changes.isEmpty():
-        store.upsert(changes)
+    return Rebuilt(fresh, lambda stored: of_uploads(stored, F.col("created_on")))
+
+
+_DOCUMENTS = CurrentDocuments("current_prior_requests", PRIOR, DOCUMENT_KEY, _rebuild)

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from claimtide.documents.current_prescriptions import current_erx_store
+from claimtide.documents.current_prior_requests import current_prior_store
 from claimtide.documents.prescriptions import erx_store, run_erx_job
 from claimtide.documents.prior_requests import prior_store, run_prior_job
 from claimtide.plans.layout import Layout
@@ -13,7 +16,13 @@ from claimtide.runtime import run_concurrently, scratch_folder, small_frame
 from claimtide.sources.tables import Source, open_tables
 from claimtide.stores.marks import Mark, Tracking
 from claimtide.stores.parquet import StoredTable
-from claimtide.stores.search_index import RECEIPT_SCHEMA, BulkFolder, SearchIndex, bulk_actions
+from claimtide.stores.search_index import (
+    JSON_OPTIONS,
+    RECEIPT_SCHEMA,
+    BulkFolder,
+    SearchIndex,
+    bulk_actions,
+)
 
 PRIOR_INDEX = "prior_requests"
 ERX_INDEX = "erx_requests"
@@ -54,8 +63,27 @@ def publish_documents(
     return prior.unionByName(publish(erx_store(spark, layout), erx_index, "request_id"))
 
 
+def publish_current_documents(spark: SparkSession, layout: Layout, index: SearchIndex) -> DataFrame:
+    """Send the changes of the two stores that are kept current, each to an index of its own.
+
+    A prior request's id is a hash of its document's key, so that late rows replace or delete it.
+    """
+
+    def publish(store: StoredTable, name: str, id_column: Column | str) -> DataFrame:
+        return publish_store(store, f"{layout.marks}/published/{name}", index, name, id_column)
+
+    prior, erx = current_prior_store(spark, layout), current_erx_store(spark, layout)
+    prior_id = F.sha2(F.to_json(F.struct(*prior.key), JSON_OPTIONS), 256)
+    receipts = publish(prior, f"current_{PRIOR_INDEX}", prior_id)
+    return receipts.unionByName(publish(erx, f"current_{ERX_INDEX}", "request_id"))
+
+
 def publish_store(
-    store: StoredTable, mark_path: str, index: SearchIndex, name: str, id_column: str | None = None
+    store: StoredTable,
+    mark_path: str,
+    index: SearchIndex,
+    name: str,
+    id_column: Column | str | None = None,
 ) -> DataFrame:
     """Send what any store gained since the last call to the index ``name``; return the receipts.
 

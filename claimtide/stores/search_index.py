@@ -17,7 +17,7 @@ from urllib.request import Request, urlopen
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide import files
@@ -26,6 +26,7 @@ from claimtide.runtime import materialize
 from claimtide.stores.parquet import DELETED
 
 RECEIPT_SCHEMA = "index_name string, action string, document_id string"
+JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 _BUSY = {
     HTTPStatus.TOO_MANY_REQUESTS,
@@ -35,10 +36,11 @@ _BUSY = {
 }
 # A deletion takes one line, an upsert two.
 _ACTION = r'\{"(?:delete":|index":[^\n]*\n)[^\n]*'
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def bulk_actions(documents: DataFrame, index: str, id_column: str | None = None) -> DataFrame:
+def bulk_actions(
+    documents: DataFrame, index: str, id_column: Column | str | None = None
+) -> DataFrame:
     """One action per document: the columns of a receipt, and the ``payload`` to send.
 
     Documents whose ``is_deleted`` is true are deleted from the index, all others indexed.
@@ -48,8 +50,8 @@ def bulk_actions(documents: DataFrame, index: str, id_column: str | None = None)
     bodies = documents.select(
         *named(
             action=F.when(is_deleted, "delete").otherwise("index"),
-            given_id=F.col(id_column) if id_column else F.lit(None),
-            body=F.to_json(F.struct(*documents.drop(DELETED).columns), _JSON_OPTIONS),
+            given_id=F.lit(None) if id_column is None else id_column,
+            body=F.to_json(F.struct(*documents.drop(DELETED).columns), JSON_OPTIONS),
         )
     )
     document_id = F.coalesce(F.col("given_id").cast("string"), F.sha2("body", 256))

@@ -14,6 +14,7 @@ from claimtide.plans.layout import Layout
 from claimtide.quality.marks import profile_drift
 from claimtide.reports.consumption import consumption_report
 from claimtide.stores.parquet import KeyedTable, StoredTable
+from claimtide.stores.search_index import BulkFolder
 from tests.awkward_tables import write_tables
 from tests.comparison import assert_same_rows, tuples
 from tests.exchange import clinician, exchange
@@ -171,6 +172,27 @@ def test_current_prior_documents_are_updated(spark, source_of, state):
     assert current_prior_store(spark, Layout.under(state)).read().count() == 2
 
 
+@pytest.mark.parametrize(
+    "channel, command, withdrawn",
+    [("eRx", "update-erx-docs", 0), ("Prior", "update-prior-docs", 1)],
+)
+def test_a_late_answer_reaches_the_index(
+    spark, source_of, state, tmp_path, channel, command, withdrawn
+):
+    def publish(rows, folder):
+        assert main([command, "--source", source_of(rows), "--state", state]) == 0
+        assert main(["publish", "--current", "--state", state, "--bulk-folder", folder]) == 0
+        return tuples(BulkFolder(folder).delivered(spark), "action", "document_id")
+
+    rows = exchange(channel, 2)
+    for answer in rows["authorizations"]:
+        answer["auth_sender"] = "Y1"
+    first = publish(rows | {"authorizations": rows["authorizations"][1:]}, f"{tmp_path}/first")
+    *deleted, added = sorted(publish(rows, f"{tmp_path}/second"))
+    assert added[0] == "index" and added not in first and len(deleted) == withdrawn
+    assert all(action == "delete" and ("index", own_id) in first for action, own_id in deleted)
+
+
 def test_an_account_lists_the_rows_that_a_reload_changed(spark, source_of, state, tmp_path):
     def account(name, *drugs):
         places = ["--source", source_of({"drugs": drugs}), "--state", state]

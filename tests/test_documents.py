@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from claimtide.documents.current_prescriptions import current_erx_store, update_erx_documents
 from claimtide.documents.current_prior_requests import current_prior_store, update_prior_documents
 from claimtide.documents.export import flatten_requests, read_exported_requests
 from claimtide.documents.flat import upsert_decided_prescriptions
@@ -107,6 +108,19 @@ def test_current_documents_equal_a_fresh_build_after_any_arrivals(spark, awkward
     assert_same_rows(stored.collect(), build_prior_documents(tables.requests, tables).collect())
 
 
+@pytest.mark.parametrize("late_table", ["authorizations", "requests", "request_diagnoses"])
+def test_a_prescription_appears_when_an_older_row_comes_late(spark, tables_of, layout, late_table):
+    rows = exchange("eRx", 2)
+    early = tables_of(**rows | {late_table: rows[late_table][1:]})
+    assert tuples(update_erx_documents(early, layout, run_no=1), "request_id") == [(2,)]
+
+    stored = update_erx_documents(tables_of(**rows), layout, run_no=2)
+    assert tuples(stored, "request_id", "last_run") == [(1, 2), (2, 1)]
+    version = current_erx_store(spark, layout).version()
+    update_erx_documents(tables_of(**rows), layout, run_no=3)
+    assert current_erx_store(spark, layout).version() == version
+
+
 def test_a_changed_master_updates_deletes_and_admits_documents(tables_of, layout):
     rows = exchange("eRx", 4)
     rows["clinicians"].pop()
