@@ -93,8 +93,10 @@ def write_token_records(
             counts = _write_shard(f"{folder}/{name}", chain([first], pending), shard_bytes)
             yield [name], *([count] for count in counts), [id_bytes]
 
-    ordered = keyed(documents, "doc_id", whole_text()).repartitionByRange(*KEY)
-    shards = map_partitions(ordered.sortWithinPartitions(KEY).drop(*KEY), write, _SHARDS)
+    # Where a row came from breaks ties, so that one repeated a million times is spread over tasks.
+    rows = keyed(documents, F.spark_partition_id().alias("origin"), "doc_id", whole_text())
+    ordered = rows.repartitionByRange(*KEY, "origin").sortWithinPartitions(KEY)
+    shards = map_partitions(ordered.select("doc_id", "text"), write, _SHARDS)
     # A running sum over one row per shard, whose names sort in the order of their documents.
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     checkpoint(shards, "shards").withColumn("start", start).write.parquet(f"{folder}/manifest")

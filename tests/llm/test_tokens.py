@@ -98,6 +98,14 @@ def test_records_come_back_whole_in_id_order_or_shuffled(spark, written):
     assert read_token_records(spark, folder, shuffle_seed=0).collect() == shuffled
 
 
+def test_a_much_repeated_row_is_written_by_several_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    copies = spark.range(0, 900, numPartitions=9).selectExpr("7L AS doc_id", "'the same' AS text")
+    write_token_records(copies, tmp_path, tokenizer_file(BYTE_BPE))
+    starts = [row.start for row in read_token_records(spark, tmp_path).collect()]
+    assert starts == [*range(0, 2_700, 3)] and len([*tmp_path.glob("*.records")]) == 3
+
+
 def test_damage_is_noticed_and_nothing_is_overwritten(spark, documents, written):
     _, folder = written
     with pytest.raises(FileExistsError):
