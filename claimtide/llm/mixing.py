@@ -34,6 +34,8 @@ from claimtide.llm.tasks import Columns, map_batches, sum_arrays
 # The model has a number for each domain and token, and is broadcast.
 MOST_DOMAINS = 256
 _SMOOTHING = 0.1
+# A domain that holds less than this part of its due share may be nothing but misjudged texts.
+_LEAST_PRESENCE = 0.01
 
 
 @dataclass(frozen=True)
@@ -93,10 +95,12 @@ class Mixture:
     """What to aim for.
 
     ``weights`` are the domains' relative shares of the tokens. A domain without a weight gets
-    none, and the weight of one without documents goes to the others. ``total_tokens`` defaults
-    to the size of the corpus, or to less where ``max_rate``, the most times that a document may
-    be repeated, would put the weights out of reach. Fitting ends when every total is within
-    ``tolerance`` of all tokens, when it makes no more headway, or after ``max_steps``.
+    none, and the weight of one without documents, or with mere traces, goes to the others.
+    ``total_tokens`` defaults to the size of the corpus, as far as the weighted domains supply it,
+    or to as little as half of that where ``max_rate``, the most times that a document may be
+    repeated, would put the weights out of reach. A domain that is too scarce even then gives what
+    it has and falls short. Fitting ends when every total is within ``tolerance`` of all tokens,
+    when it makes no more headway, or after ``max_steps``.
     """
 
     weights: Mapping[str, float]
@@ -116,7 +120,7 @@ def mixing_rates(documents: DataFrame, classifier: DomainClassifier, mixture: Mi
 
     ``copies`` is the rate rounded up or down by a hash of the document, so every run draws the
     same; repeated rows each count and draw alike. Null and empty texts have no tokens and belong
-    to all domains equally. If no weighted domain has any token, every rate is 1.
+    to all domains equally. If no text is likeliest to be of a weighted domain, every rate is 1.
     """
     domains = F.array(*map(F.lit, classifier.domains)).cast("array<string>")
     posteriors = F.map_from_arrays(domains, "posteriors").alias("posteriors")
@@ -158,21 +162,51 @@ class _Descent:
         return sum_arrays(memberships.select("n_tokens", "posteriors"), add_up, (domains,))
 
 
+def _supply(memberships: DataFrame, domains: int) -> np.ndarray:
+    """Per domain, its expected tokens, and the tokens of the texts whose likeliest domain it is."""
+
+    def add_up(batch: pa.RecordBatch) -> np.ndarray:
+        posteriors, tokens = arrays.matrix_of(batch["posteriors"]), batch["n_tokens"].to_numpy()
+        is_likeliest = posteriors == posteriors.max(axis=1, keepdims=True, initial=0)
+        return np.array([tokens @ posteriors, tokens @ is_likeliest])
+
+    return sum_arrays(memberships.select("n_tokens", "posteriors"), add_up, (2, domains))
+
+
+def _targets(
+    available: np.ndarray, assigned: np.ndarray, weights: np.ndarray, mixture: Mixture
+) -> np.ndarray:
+    """The tokens to aim for in each domain. Shares decide, so any size of corpus fares alike."""
+    is_absent = assigned < _LEAST_PRESENCE * weights * assigned[weights > 0].sum()
+    shares = weights * ~is_absent / weights[~is_absent].sum()
+    size, most = available[~is_absent].sum(), mixture.max_rate * available
+    if mixture.total_tokens:
+        targets = mixture.total_tokens * shares
+    else:
+        whole = min(size, most[shares > 0].sum())
+        reachable = most[shares > 0] / shares[shares > 0]
+        # Below half of the whole, a domain lowers the total the less, the scarcer it is.
+        total = min(whole, np.maximum(reachable, whole - reachable).min())
+        targets = np.minimum(total * shares, most)
+    # The few texts of an absent domain stay, and its traces in other texts are drawn with these.
+    own = np.minimum(assigned, available) * min(1, mixture.max_rate)
+    traces = np.maximum(np.minimum(own, targets.sum() * weights), available * targets.sum() / size)
+    return np.where(is_absent, traces, targets)
+
+
 def _fit_rates(memberships: DataFrame, domains: tuple[str, ...], mixture: Mixture) -> _Descent:
     """Minimise the sum of ``(expected_k - target_k)**2 / available_k``.
 
     With documents weighted by their tokens, this has a curvature of at most 1, so a step of
     length 1 needs no search. Each step is one pass over the memberships.
     """
-    unchanged = _Descent(1.0, 1.0)
-    available = unchanged.expected_tokens(memberships, len(domains))
-    weights = np.array([mixture.weights.get(name, 0.0) for name in domains]) * (available >= 1)
-    if not weights.any():
-        return unchanged
-    weights = weights / weights.sum()
-    reachable = mixture.max_rate * np.min(available[weights > 0] / weights[weights > 0])
-    total = mixture.total_tokens or min(available.sum(), reachable)
-    targets, slack = total * weights, total * mixture.tolerance
+    available, assigned = _supply(memberships, len(domains))
+    weights = np.array([mixture.weights.get(name, 0.0) for name in domains])
+    if not weights[assigned > 0].any():
+        return _Descent(1.0, 1.0)
+    targets = _targets(available, assigned, weights / weights.sum(), mixture)
+    total = targets.sum()
+    slack = total * mixture.tolerance
 
     descent = _Descent(min(total / available.sum(), mixture.max_rate), mixture.max_rate)
     expected = previous = descent.first_rate * available

@@ -72,6 +72,24 @@ def test_a_target_out_of_reach_is_met_as_nearly_as_the_bounds_allow(documents, c
     assert loss(found) == pytest.approx(loss(best), rel=1e-4)
 
 
+@pytest.mark.parametrize("code_texts", [0, 1, 10])
+def test_a_missing_or_scarce_domain_does_not_shrink_the_others(documents, classifier, code_texts):
+    rows = [(i, text_of(i, "law" if i % 10 < 3 else "news")) for i in range(1_500)]
+    rows += [(-i, text_of(40 + i, "code")) for i in range(1, code_texts + 1)]
+    mixture = Mixture({"code": 1, "law": 1, "news": 1}, max_rate=1)
+    rates = mixing_rates(documents([*rows, (1_500, "the " * 9)]), classifier, mixture).collect()
+    law = sum(row.n_tokens * row.posteriors["law"] for row in rates)
+    kept = totals(rates)
+    assert [kept["law"], kept["news"]] == pytest.approx([law, law], rel=0.01)
+    assert [row.copies for row in rates if row.doc_id < 0] == [1] * code_texts
+
+
+def test_a_corpus_of_one_domain_stays_whole(documents, classifier):
+    rows = [(i, "minister the") for i in range(3_000)]
+    mixture = Mixture({"code": 1, "law": 1, "news": 1}, max_rate=1)
+    assert mix(documents(rows), classifier, mixture).count() == len(rows)
+
+
 def test_mixing_repeats_whole_rows_as_drawn(documents, classifier, shuffled_joins):
     table, mixture = documents(ROWS[:200] + odd_rows()), Mixture({"code": 1, "law": 1, "news": 1})
     drawn = Counter()
