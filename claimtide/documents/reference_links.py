@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,18 +46,29 @@ class ReferenceLinks(StoredTable):
     def narrow(self, tables: Tables, references: DataFrame) -> Tables:
         """The tables without most of the linked rows whose ``auth_ref`` is not in ``references``.
 
-        Callers still have to join. Ids that ``references`` itself holds stay in any case.
+        Callers still have to join. Ids that ``references`` itself holds stay in any case. A
+        reference that neither the links nor the newer rows know is searched for in the source,
+        since its row may have appeared after the mark had passed its id.
         """
         marks = self.note()
         if not marks:
             return tables
         known = [column for column in self._ids.values() if column in references.columns]
-        wanted = Subset(references.select(F.xxhash64("auth_ref").alias(_HASH), *known), _HASH)
-        found = wanted.children(self.read()).unionByName(wanted.rows, allowMissingColumns=True)
-        found = materialize(found, "linked-ids")
+        wanted = Subset(references.select(_reference_hash(), *known), _HASH)
+        linked = materialize(wanted.children(self.read()), "linked-ids")
 
         def narrowed(name: str, id_column: str) -> DataFrame:
             is_unlinked = F.col(id_column) > marks[name]
+            found = linked.where(F.col(id_column).isNotNull())
+            newer = tables.above(name, id_column, marks[name]).where(is_unlinked)
+            resolved = found.unionByName(self._links(newer, id_column))
+            unresolved = wanted.rows.select(_HASH).dropna().join(resolved, _HASH, "left_anti")
+            unresolved = materialize(unresolved, "unresolved-references")
+            if not unresolved.isEmpty():
+                older = self._links(tables[name].where(~is_unlinked), id_column)
+                late = materialize(older.join(unresolved, _HASH, "left_semi"), "late-ids")
+                found = found.unionByName(late)
+            found = found.unionByName(wanted.rows, allowMissingColumns=True)
             return tables[name].where(is_unlinked | covering_filter(found, id_column))
 
         return tables.replacing(**{name: narrowed(name, self._ids[name]) for name in marks})
@@ -70,18 +81,25 @@ class ReferenceLinks(StoredTable):
             rows, own_id = tables[name], F.col(id_column)
             if name in marks:
                 rows = tables.above(name, id_column, marks[name]).where(own_id > marks[name])
-            lowest, highest, count = rows.agg(F.min(own_id), F.max(own_id), F.count("*")).first()
+            ids = rows.select(own_id).dropna()
             # As many rows again must have gathered, so that links are not written on every run.
-            if count >= 2 * unsettled:
-                settled = highest - 1 - (highest - lowest) * unsettled // count
-                rows = in_channel(rows, self._channel).where(filled("auth_ref"))
-                ids = [(own_id if c == id_column else F.lit(None)) for c in self._ids.values()]
-                link = F.xxhash64("auth_ref"), *(column.cast("bigint") for column in ids)
-                links.append(rows.where(own_id <= settled).select(*link))
+            if ids.count() >= 2 * unsettled:
+                newest = ids.orderBy(own_id.desc()).limit(unsettled + 1)
+                settled = newest.agg(F.min(own_id)).first()[0]
+                links.append(self._links(rows.where(own_id <= settled), id_column))
                 marks[name] = settled
         if links:
-            rows = reduce(DataFrame.union, links).toDF(_HASH, *self._ids.values())
+            rows = reduce(DataFrame.union, links)
             self.append(rows.hint("rebalance").sortWithinPartitions(_HASH), marks)
 
+    def _links(self, rows: DataFrame, id_column: str) -> DataFrame:
+        rows = in_channel(rows, self._channel).where(filled("auth_ref"))
+        ids = {c: F.col(c) if c == id_column else F.lit(None) for c in self._ids.values()}
+        return rows.select(_reference_hash(), *(ids[c].cast("bigint").alias(c) for c in ids))
+
     def _merged(self, batches: Sequence[int], schema: StructType, is_whole: bool) -> DataFrame:
         return super()._merged(batches, schema, is_whole).orderBy(_HASH)
+
+
+def _reference_hash() -> Column:
+    return F.when(filled("auth_ref"), F.xxhash64("auth_ref")).alias(_HASH)

@@ -83,6 +83,25 @@ def test_links_find_an_old_reference_and_skip_the_history(spark, tables_of, layo
     assert links.version() == 2
 
 
+def test_a_stray_id_does_not_carry_the_mark_of_the_links_off(spark, tables_of, layout, configure):
+    configure({UNSETTLED_ROWS_SETTING: 10})
+    ids = *range(1, 100), 10**9
+    requests = [{"request_id": n, "channel": "eRx", "auth_ref": f"R{n}"} for n in ids]
+    links = ReferenceLinks(spark, layout.links("test"), "eRx", "requests")
+    links.extend(tables_of(requests=requests))
+    assert links.note() == {"requests": 90}
+
+
+def test_a_request_that_appears_among_linked_ids_gets_its_document(tables_of, layout, configure):
+    configure({UNSETTLED_ROWS_SETTING: 1})
+    rows = exchange("eRx", 4)
+    early = {name: rows[name][1:] for name in ("requests", "authorization_activities")}
+    run_erx_job(tables_of(**rows | early), layout)
+    rows["authorization_activities"][0] = decision(2**33, request=1)
+    stored = run_erx_job(tables_of(**rows), layout).stored()
+    assert tuples(stored, "request_id") == [(1,), (2,), (3,), (4,)]
+
+
 def test_a_late_answer_replaces_the_unanswered_document_and_no_other(spark, tables_of, layout):
     rows = exchange("Prior", 2)
     for answer in rows["authorizations"]:
