@@ -39,7 +39,8 @@ class LeakRule:
     An alignment is worth its score in units of equal words. It is a leak if that reaches the
     share ``similarity`` of the item, or ``sure_words`` whatever the item's length, but never
     below ``least_words``. A seed has ``shortest_seed`` to ``longest_seed`` words, and is long
-    enough once chance would produce it less often than ``seed_chance`` per word of text.
+    enough once chance would produce it less often than ``seed_chance`` per word of text. An item
+    shorter than ``least_words`` leaks as a whole copy, if all its words together are that rare.
     """
 
     similarity: float = 0.5
@@ -63,7 +64,7 @@ def find_leaks(
     ``benchmark`` has ``item_id`` and ``text``, and may be of any size. A leak has the ``item_id``,
     its ``similarity`` (1 for a whole copy) and the ``start`` and ``end`` of its best alignment in
     the document's words. Case and punctuation are ignored. Null and empty texts are clean, items
-    shorter than ``rule.least_words`` are never found, and a repeated item counts once.
+    shorter than ``rule.least_words`` must be rare and whole, and a repeated item counts once.
     """
     leak = F.struct("item_id", "similarity", "start", "end")
     found = _leaks(documents, benchmark, rule or LeakRule()).groupBy(KEY)
@@ -112,10 +113,14 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFr
     texts = keyed(documents, whole_text())
     items = _items(benchmark)
     seeds = _seeds(items, texts, rule)
+    length = F.size("item")
+    short_length = F.when(length.between(1, rule.least_words - 1), length)
+    longest, short_lengths = items.agg(F.max(length), F.collect_set(short_length)).first()
     # Room on either side of a seed for the longest item, with half as many words put in.
-    reach = math.ceil(1.5 * (items.agg(F.max(F.size("item"))).first()[0] or 1))
+    reach = math.ceil(1.5 * (longest or 1))
+    sizes = sorted({*rule.seed_sizes, *short_lengths})
     known = HashFilter(seeds.select("seed"))
-    scan = partial(_seeded_passages, seeds=known, sizes=rule.seed_sizes, reach=reach)
+    scan = partial(_seeded_passages, seeds=known, sizes=sizes, reach=reach)
     schema = f"{KEY_SCHEMA}, offset int, passage array<bigint>, seeds array<bigint>"
     passages = _numbered(map_batches(texts, scan, schema), "passage_number")
 
@@ -129,7 +134,9 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFr
     worth = F.col("score") / MATCH
     needed = F.least(F.col("length") * rule.similarity, F.lit(rule.sure_words))
     alignment = F.struct((worth / F.col("length")).alias("similarity"), "start", "end")
-    leaks = aligned.where(worth >= F.greatest(needed, F.lit(rule.least_words)))
+    # A short item has a seed, and so is aligned, only if it is rare.
+    least = F.least(F.col("length"), F.lit(rule.least_words))
+    leaks = aligned.where(worth >= F.greatest(needed, least))
     best = leaks.groupBy(*KEY, "item_id").agg(F.max(alignment).alias("best"))
     return best.select(*KEY, "item_id", "best.*")
 
@@ -180,23 +187,32 @@ def _word_counts(texts: DataFrame, wanted: HashFilter) -> DataFrame:
 
 
 def _rare_grams(items: pa.RecordBatch, rule: LeakRule) -> Columns:
-    """From each word, the shortest rare n-gram; failing that, the longest one allowed."""
+    """From each word, the shortest rare n-gram; failing that, the longest one allowed.
+
+    An item shorter than ``rule.least_words`` is its own seed if it is rare, and else has none.
+    """
     words, offsets = arrays.flat_list(items["words"])
     hashes = words.field("word").to_numpy().view(np.uint64)
     surprisal = np.r_[0, words.field("surprisal").to_numpy().cumsum()]
-    rows, starts = arrays.rows_of(offsets), np.arange(len(hashes))
+    rows, lengths, rarity = arrays.rows_of(offsets), np.diff(offsets), -math.log(rule.seed_chance)
     seeded, seeds = [], []
+    for size in range(1, rule.least_words):
+        seeded.append(np.flatnonzero((lengths == size) & (np.diff(surprisal[offsets]) >= rarity)))
+        seeds.append(arrays.gram_hashes(hashes, size)[offsets[seeded[-1]]].view(np.int64))
+    starts = np.flatnonzero(lengths[rows] >= rule.least_words)
     for size in rule.seed_sizes:
         starts = starts[starts + size <= offsets[rows[starts] + 1]]
-        is_seed = surprisal[starts + size] - surprisal[starts] >= -math.log(rule.seed_chance)
-        is_seed |= size == np.minimum(np.diff(offsets), rule.longest_seed)[rows[starts]]
+        is_seed = surprisal[starts + size] - surprisal[starts] >= rarity
+        is_seed |= size == np.minimum(lengths, rule.longest_seed)[rows[starts]]
         seeded.append(rows[starts[is_seed]])
         seeds.append(arrays.gram_hashes(hashes, size)[starts[is_seed]].view(np.int64))
         starts = starts[~is_seed]
     return items["item_number"].take(np.concatenate(seeded)), np.concatenate(seeds)
 
 
-def _seeded_passages(batch: pa.RecordBatch, seeds: HashFilter, sizes: range, reach: int) -> Columns:
+def _seeded_passages(
+    batch: pa.RecordBatch, seeds: HashFilter, sizes: list[int], reach: int
+) -> Columns:
     """Each stretch of ``reach`` words in which a seed starts, with as many words on both sides."""
     words = _words(batch["text"])
     starts, hits = [], []

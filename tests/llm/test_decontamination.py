@@ -43,7 +43,8 @@ def test_leaks_equal_aligning_every_item_with_every_document(documents, benchmar
     texts = [prose(i, 60 * i) + words + prose(-i, 90) for i, words in enumerate(planted)]
     found = find_leaks(documents([(i, " ".join(t)) for i, t in enumerate(texts)]), benchmark)
 
-    expected = {}
+    # The three words of the short item occur nowhere else, so their whole copy is a leak too.
+    expected = {(7, 4): 1.0}
     for doc_id, words in enumerate(texts):
         for item_id, item in ITEMS.items():
             worth = plain_alignment(item, words) / 2
@@ -51,10 +52,21 @@ def test_leaks_equal_aligning_every_item_with_every_document(documents, benchmar
                 expected[doc_id, item_id] = worth / len(item)
     leaks = {(row.doc_id, leak.item_id): leak for row in found.collect() for leak in row.leaks}
     assert {pair: leak.similarity for pair, leak in leaks.items()} == expected
-    assert {doc_id for doc_id, _ in leaks} == {0, 1, 2, 3, 4, 9}
+    assert {doc_id for doc_id, _ in leaks} == {0, 1, 2, 3, 4, 7, 9}
     assert leaks[9, 2][2:] == (540, 556)
 
 
+def test_a_short_item_leaks_if_it_is_rare_and_whole(documents, frame):
+    items = ["quib zorn flep vask drun", "glim brax trov", "snerk plov", "yes it is", "yes"]
+    planted = [*items, "quib zorn flep vask", "quib zorn flep and vask drun", "plov snerk"]
+    rows = [(i, " ".join([*prose(i, 30), text, *prose(-i, 30)])) for i, text in enumerate(planted)]
+    rows.append((99, " ".join(prose("filler", 150_000) + ["yes", "it", "is"] * 500)))
+    short = frame(list(enumerate(items)), "item_id bigint, text string")
+    found = find_leaks(documents(rows), short).collect()
+    leaks = sorted((row.doc_id, *leak) for row in found for leak in row.leaks)
+    assert leaks == [(0, 0, 1.0, 30, 35), (1, 1, 1.0, 30, 33), (2, 2, 1.0, 30, 32)]
+
+
 def test_an_item_in_most_documents_is_dropped_whatever_its_spelling(documents, benchmark):
     shouted = "“" + ",\n".join(ITEMS[2]).upper() + "”"
     rows = [(i, " ".join([*prose(i, 5), shouted])) for i in range(300)] + odd_rows()
