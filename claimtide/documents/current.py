@@ -1,10 +1,11 @@
 """Keeping a store of documents current, in whatever order the source's rows arrive.
 
 A job that follows a mark misses the rows that turn up behind it. These jobs trust no order. They
-remember a checksum for each block of ids of each fact table, rebuild the documents that rows of
-changed blocks belong to, and write those that came out different. A run scans the id columns and
-the document keys, but shuffles and writes only what changed. The source is taken to gain fact
-rows, never to edit or lose them; a change of master data shows once a document is next rebuilt.
+remember a checksum and the ids of each block of ids of each fact table, look in the changed blocks
+for the ids that gained a row, rebuild the documents that these belong to, and write those that
+came out different. A run scans the id columns and the stored documents, but rebuilds and writes
+only what changed. The source is taken to gain fact rows, never to edit or lose them; a change of
+master data shows once a document is next rebuilt.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.domain.facts import in_channel, quoting
+from claimtide.functions.aggregates import or_empty
 from claimtide.functions.columns import named
 from claimtide.operators.subsets import Subset
 from claimtide.plans.layout import Layout
@@ -32,15 +34,17 @@ _WATCHED_IDS = {
     "authorizations": "auth_key",
     "authorization_activities": "auth_activity_id",
 }
-_BLOCK_BITS = 8
+_BLOCK_BITS = 12
+_LAST_OFFSET = 2**_BLOCK_BITS - 1
 _BLOCK = ["id_column", "block"]
 
 
 class Rebuilt(NamedTuple):
-    """Fresh ``documents``, and a function that picks from the stored ones those they replace."""
+    """Fresh ``documents``, which replace the stored ones whose ``group`` is among ``groups``."""
 
     documents: DataFrame
-    replaced: Callable[[DataFrame], DataFrame]
+    group: Column
+    groups: DataFrame
 
 
 @dataclass(frozen=True)
@@ -64,57 +68,89 @@ class CurrentDocuments:
         """
         spark = tables.spark
         store = self.store(spark, layout)
-        checksums = KeyedTable(spark, layout.document_store(self.name).mark, _BLOCK)
+        checksums = KeyedTable(spark, f"{layout.document_store(self.name).mark}/blocks", _BLOCK)
         with scratch_scope(spark):
             now = _checksums(tables)
-            checksums.create(now.schema)
-            changed = materialize(now.join(checksums.read(), now.columns, "anti"), "changed-blocks")
+            checksums.create(now.withColumn("tallies", F.lit(None).cast("array<bigint>")).schema)
+            before = checksums.read()
+            changed = materialize(now.join(before, now.columns, "anti"), "changed-blocks")
             if not (store.exists() and changed.isEmpty()):
-                rebuilt = self.rebuild(tables, _touched_requests(tables, self.channel, changed))
+                changed = materialize(_with_tallies(changed, tables), "tallies")
+                touched = in_channel(tables.requests, self.channel)
+                if store.exists():
+                    gained = materialize(_gained_ids(changed, before), "gained-ids")
+                    touched = _touched_requests(tables, self.channel, gained)
+                rebuilt = self.rebuild(tables, touched)
                 self._write_differences(store, rebuilt, F.lit(run_no).cast("int"))
                 checksums.upsert(changed)
         return store.read()
 
     def _write_differences(self, store: KeyedTable, rebuilt: Rebuilt, run_no: Column) -> None:
         fresh = rebuilt.documents
-        store.create(fresh.withColumn("last_run", run_no).schema)
-        key, document = F.struct(*self.key), F.struct(*fresh.columns)
-        new = fresh.select(*named(key=key, new=document))
-        old = rebuilt.replaced(store.read()).select(*named(key=key, old=document))
+        if not store.exists():
+            store.upsert(fresh.withColumn("last_run", run_no))
+            return
+        values = [column for column in fresh.columns if column not in self.key]
+        key, content = F.struct(*self.key), F.struct(*values)
+        new = fresh.select(*named(key=key, new=content))
+        old = store.read_groups(rebuilt.group, rebuilt.groups).select(*named(key=key, old=content))
         differing = new.join(old, "key", "full").where(~F.col("new").eqNullSafe(F.col("old")))
-        changes = differing.withColumn("document", F.coalesce("new", "old")).select(
-            "document.*", run_no.alias("last_run"), F.col("new").isNull().alias(DELETED)
+        changes = differing.withColumn("content", F.coalesce("new", "old")).select(
+            "key.*", "content.*", run_no.alias("last_run"), F.col("new").isNull().alias(DELETED)
         )
-        changes = materialize(changes, "changes")
+        changes = materialize(changes.select(*fresh.columns, "last_run", DELETED), "changes")
         if not changes.isEmpty():
             store.upsert(changes)
 
 
-def _block(id_column: str) -> list[Column]:
-    return named(id_column=F.lit(id_column), block=F.shiftright(id_column, _BLOCK_BITS))
+def _watched_rows(tables: Tables) -> DataFrame:
+    def located(name: str, id_column: str) -> DataFrame:
+        place = named(
+            id_column=F.lit(id_column),
+            block=F.shiftright(id_column, _BLOCK_BITS),
+            offset=F.col(id_column).bitwiseAND(_LAST_OFFSET),
+            hash=F.hash(id_column, F.lit(name)),
+        )
+        return tables[name].select(*place)
+
+    return reduce(DataFrame.union, (located(*watched) for watched in _WATCHED_IDS.items()))
 
 
 def _checksums(tables: Tables) -> DataFrame:
-    rows = [
-        tables[name].select(*_block(id_column), F.hash(id_column, F.lit(name)).alias("hash"))
-        for name, id_column in _WATCHED_IDS.items()
-    ]
     totals = named(row_count=F.count("*"), checksum=F.sum("hash"))
-    return reduce(DataFrame.union, rows).groupBy(_BLOCK).agg(*totals)
+    return _watched_rows(tables).groupBy(_BLOCK).agg(*totals)
+
+
+def _with_tallies(blocks: DataFrame, tables: Tables) -> DataFrame:
+    """Add ``tallies``: per id of the block, one number of its row count above its offset."""
+    tally = F.shiftleft("count", _BLOCK_BITS) + F.col("offset")
+    counts = _watched_rows(tables).join(blocks, _BLOCK, "semi").groupBy(*_BLOCK, "offset").count()
+    return blocks.join(counts.groupBy(_BLOCK).agg(F.collect_list(tally).alias("tallies")), _BLOCK)
+
+
+def _gained_ids(changed: DataFrame, before: DataFrame) -> DataFrame:
+    """``id_column`` and ``id`` of the ids that are new, or have more rows than before."""
+    known = before.select(*_BLOCK, F.col("tallies").alias("known"))
+    gained = changed.join(known, _BLOCK, "left").select(
+        *_BLOCK, F.explode(F.array_except("tallies", or_empty("known"))).alias("tally")
+    )
+    own_id = F.shiftleft("block", _BLOCK_BITS) + F.col("tally").bitwiseAND(_LAST_OFFSET)
+    return gained.select("id_column", own_id.alias("id"))
 
 
-def _touched_requests(tables: Tables, channel: str, changed: DataFrame) -> DataFrame:
-    """The requests that have a row, an answer or a decision in a changed block; some twice."""
+def _touched_requests(tables: Tables, channel: str, gained: DataFrame) -> DataFrame:
+    """The requests that gained a row, an answer or a decision; some twice."""
 
-    def in_changed_blocks(rows: DataFrame, id_column: str) -> DataFrame:
-        return rows.select("*", *_block(id_column)).join(changed, _BLOCK, "semi").drop(*_BLOCK)
+    def with_gained_id(rows: DataFrame, id_column: str) -> DataFrame:
+        ids = gained.where(F.col("id_column") == id_column).select(F.col("id").alias(id_column))
+        return rows.join(ids, id_column, "semi")
 
-    decisions = in_changed_blocks(tables.authorization_activities, "auth_activity_id")
+    decisions = with_gained_id(tables.authorization_activities, "auth_activity_id")
     decided = Subset(decisions.select("auth_key").distinct(), "auth_key")
     answers = in_channel(tables.authorizations, channel)
-    touched = in_changed_blocks(answers, "auth_key"), decided.children(answers)
+    touched = with_gained_id(answers, "auth_key"), decided.children(answers)
     references = reduce(DataFrame.union, (rows.select("auth_ref") for rows in touched))
 
     requests = in_channel(tables.requests, channel)
     answered = quoting(requests, materialize(references, "references"))
-    return in_changed_blocks(requests, "request_id").unionByName(answered)
+    return with_gained_id(requests, "request_id").unionByName(answered)

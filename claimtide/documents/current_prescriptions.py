@@ -7,6 +7,7 @@ decisions have moved the mark. This job finds such rows as ``documents.current``
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimtide.documents.current import CurrentDocuments, Rebuilt
 from claimtide.documents.prescription_builder import build_erx_documents
@@ -35,7 +36,7 @@ def _rebuild(tables: Tables, touched: DataFrame) -> Rebuilt:
     due = Subset(touched.select("request_id", "auth_ref").distinct(), "request_id")
     requests, answers = due.children(tables.requests), quoting(tables.authorizations, due.rows)
     fresh = build_erx_documents(tables.replacing(requests=requests, authorizations=answers))
-    return Rebuilt(fresh, due.children)
+    return Rebuilt(fresh, F.col("request_id"), due.rows.select("request_id"))
 
 
 _DOCUMENTS = CurrentDocuments("current_erx_requests", ERX, ("request_id",), _rebuild)

@@ -41,14 +41,10 @@ def _upload(second: Column) -> Column:
 
 
 def _rebuild(tables: Tables, touched: DataFrame) -> Rebuilt:
-    upload = _upload(document_time("created_on")).alias("upload")
-    uploads = materialize(touched.select(upload).distinct(), "uploads")
-
-    def of_uploads(rows: DataFrame, second: Column) -> DataFrame:
-        return attach(rows, uploads, _upload(second) == F.col("upload"), "semi")
-
-    fresh = build_prior_documents(of_uploads(tables.requests, document_time("created_on")), tables)
-    return Rebuilt(fresh, lambda stored: of_uploads(stored, F.col("created_on")))
+    upload = _upload(document_time("created_on"))
+    uploads = materialize(touched.select(upload.alias("upload")).distinct(), "uploads")
+    requests = attach(tables.requests, uploads, upload == F.col("upload"), "semi")
+    return Rebuilt(build_prior_documents(requests, tables), _upload(F.col("created_on")), uploads)
 
 
 _DOCUMENTS = CurrentDocuments("current_prior_requests", PRIOR, DOCUMENT_KEY, _rebuild)

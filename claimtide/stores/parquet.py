@@ -11,14 +11,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from claimtide import files
 from claimtide.operators.joins import join_nulls_equal
 from claimtide.operators.ranking import last_per_key
-from claimtide.runtime import scratch_folder
+from claimtide.runtime import materialize, scratch_folder
 from claimtide.stores.journal import Journal
 
 BATCH = "batch_no"
@@ -197,6 +197,18 @@ class KeyedTable(StoredTable):
         """Each key's row as of ``version``, by default the last."""
         return self._overlaid(*self._content(version))
 
+    def read_groups(self, group: Column, wanted: DataFrame) -> DataFrame:
+        """The rows whose ``group``, an expression on the key, is in the only column of ``wanted``.
+
+        The keys alone tell which of these groups are stored at all. Those are written to scratch,
+        and if they are few, no other row is shuffled, however many new groups are asked for.
+        """
+        written = self._written(*self._content())
+        held = wanted.toDF("_group").join(written.select(group.alias("_group")), "_group", "semi")
+        versions = written.join(materialize(held, "held-groups"), group == F.col("_group"), "semi")
+        newest = last_per_key(versions, self.key, [BATCH])
+        return newest.where(~F.col(DELETED)).drop(BATCH, DELETED)
+
     def changes(self, after: int, through: int) -> DataFrame:
         """The last change of each key in these commits; ``is_deleted`` marks removals."""
         return self._last_changes(*self._changed(after, through))
@@ -224,10 +236,14 @@ class KeyedTable(StoredTable):
         return join_nulls_equal(base, changed_keys, self.key, "left_anti").unionByName(changed)
 
     def _last_changes(self, batches: Sequence[int], schema: StructType) -> DataFrame:
-        changes = self._scan(batches, StructType([*schema, StructField(DELETED, BooleanType())]))
+        changes = self._written(batches, schema)
         if len(batches) > 1:
             changes = last_per_key(changes, self.key, [BATCH])
-        return changes.drop(BATCH).fillna({DELETED: False})
+        return changes.drop(BATCH)
+
+    def _written(self, batches: Sequence[int], schema: StructType) -> DataFrame:
+        flagged = StructType([*schema, StructField(DELETED, BooleanType())])
+        return self._scan(batches, flagged).fillna({DELETED: False})
 
 
 def store_whole(rows: DataFrame, path: str | None, label: str) -> DataFrame:

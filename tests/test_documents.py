@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from claimtide.documents import current_prior_requests
 from claimtide.documents.current_prescriptions import current_erx_store, update_erx_documents
 from claimtide.documents.current_prior_requests import current_prior_store, update_prior_documents
 from claimtide.documents.export import flatten_requests, read_exported_requests
@@ -118,6 +119,23 @@ def test_a_late_answer_replaces_the_unanswered_document_and_no_other(spark, tabl
     assert current_prior_store(spark, layout).version() == version
 
 
+def test_a_late_decision_does_not_rebuild_requests_with_nearby_ids(tables_of, layout, monkeypatch):
+    rows, rebuilt = exchange("Prior", 3), []
+    update_prior_documents(tables_of(**rows), layout, run_no=1)
+
+    def recording(requests, tables):
+        rebuilt.extend(tuples(requests, "request_id"))
+        return build_prior_documents(requests, tables)
+
+    monkeypatch.setattr(current_prior_requests, "build_prior_documents", recording)
+    rows["authorization_activities"] += [
+        decision(number, request=2) | {"line_denial_code": "N1"} for number in (-7, 4)
+    ]
+    stored = update_prior_documents(tables_of(**rows), layout, run_no=2)
+    assert rebuilt == [(2,)]
+    assert tuples(stored.where("last_run = 2"), "decisions.line_denial_code") == [([None, "N1"],)]
+
+
 def test_current_documents_equal_a_fresh_build_after_any_arrivals(spark, awkward, layout):
     tables = open_tables(spark, awkward)
     facts = "requests", "request_diagnoses", "authorizations", "authorization_activities"

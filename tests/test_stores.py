@@ -143,3 +143,11 @@ def test_a_backfill_replaces_its_months_and_no_others(spark, tables_of, tmp_path
     ]
     with pytest.raises(FileExistsError):
         archive.first_load(lines("again"))
+
+
+def test_groups_are_read_with_their_last_changes(spark, frame, tmp_path):
+    store = KeyedTable(spark, str(tmp_path), ["id"])
+    store.upsert(frame([(10, "old"), (11, "kept"), (12, "gone"), (20, "other")], ROWS))
+    store.upsert(frame([(10, "new", False), (12, None, True), (13, "added", False)], CHANGES))
+    found = store.read_groups(F.expr("id DIV 10"), frame([(1,), (7,)], "tens bigint"))
+    assert tuples(found) == [(10, "new"), (11, "kept"), (13, "added")]
