@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.operators.joins import attach
+from claimtide.operators.portions import in_portions
 from claimtide.runtime import materialize
 
 
@@ -24,10 +25,9 @@ class SourcePriority:
 
     def union(self, rows: DataFrame, rivals: DataFrame | None = None) -> DataFrame:
         """The distinct rows whose key no better source has, in ``rivals`` if those are given."""
-        safe, contested = self._split(rows)
-        unbeaten = self._against(contested, rows if rivals is None else rivals)
-        # The parts share no row, and the second loses its repeats where the join has put it.
-        return safe.distinct().unionByName(unbeaten.distinct())
+        safe, contested = map(_distinct, self._split(rows))
+        # With the repeats gone first, the join carries only the columns that the caller reads.
+        return safe.unionByName(self._against(contested, rows if rivals is None else rivals))
 
     def unbeaten(self, rows: DataFrame, rivals: DataFrame) -> DataFrame:
         """The ``rows`` whose key no better source has among ``rivals``.
@@ -58,3 +58,7 @@ class SourcePriority:
     def _rank(self) -> Column:
         source = F.col(self.source_column)
         return F.coalesce(*[F.when(source == name, rank) for rank, name in enumerate(self.sources)])
+
+
+def _distinct(rows: DataFrame) -> DataFrame:
+    return in_portions(rows, rows.columns, rows.count()).distinct()

@@ -12,6 +12,7 @@ from claimtide.domain.dimensions import current_clinicians
 from claimtide.operators import priority, subsets
 from claimtide.operators.joins import attach
 from claimtide.operators.ordered import SLICE_ROWS_SETTING, OrderedGroups, running_sum
+from claimtide.operators.portions import PORTION_ROWS_SETTING
 from claimtide.operators.subsets import Subset
 from claimtide.plans.load import Load, Location, run_load
 from claimtide.reports.consumption import consumption_report
@@ -129,3 +130,10 @@ def test_a_sliced_plan_does_not_grow_with_each_added_column(hot_rows, plan_of):
         groups = groups.add(**{name: running_sum(F.col("id"))})
         windows.append(plan_of(groups.rows).count("- Window"))
     assert windows == [2, 2, 2]
+
+
+def test_repeats_are_removed_in_portions_of_a_set_size(hot_rows, configure):
+    configure({PORTION_ROWS_SETTING: 1_000})
+    lines = hot_rows.withColumn("source", F.lit("best"))
+    united = priority.SourcePriority("source", ("best", "worst"), "key").union(lines)
+    assert largest_task_share(united) < 1_200 / 60_000
