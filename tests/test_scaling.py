@@ -16,6 +16,8 @@ from claimtide.operators.portions import PORTION_ROWS_SETTING
 from claimtide.operators.subsets import Subset
 from claimtide.plans.load import Load, Location, run_load
 from claimtide.reports.consumption import consumption_report
+from claimtide.reports.drug_usage import top_prescribers
+from claimtide.runtime import materialize
 from claimtide.sources.tables import open_tables
 from claimtide.stores.marks import Tracking
 
@@ -134,6 +136,12 @@ def test_a_sliced_plan_does_not_grow_with_each_added_column(hot_rows, plan_of):
 
 def test_repeats_are_removed_in_portions_of_a_set_size(hot_rows, configure):
     configure({PORTION_ROWS_SETTING: 1_000})
-    lines = hot_rows.withColumn("source", F.lit("best"))
+    lines = materialize(hot_rows.withColumn("source", F.lit("best")), "lines")
     united = priority.SourcePriority("source", ("best", "worst"), "key").union(lines)
     assert largest_task_share(united) < 1_200 / 60_000
+
+
+def test_prescribers_are_counted_from_a_join_of_narrow_lines(spark, tables, plan_of):
+    plan = plan_of(top_prescribers(spark, tables))
+    shuffles = re.findall(r"\) Exchange\nInput .*quantity.*\nArguments: (.*)", plan)
+    assert shuffles and all("REPARTITION_BY_NUM" in shuffle for shuffle in shuffles)
