@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.documents.reference_links import ReferenceLinks
 from claimtide.domain.dimensions import lookup_names, with_names
 from claimtide.domain.facts import PRINCIPAL, PRIOR, SECONDARY, in_channel, quoting
-from claimtide.functions.aggregates import sorted_set
-from claimtide.functions.columns import as_double, named
+from claimtide.functions.aggregates import or_empty, sorted_contains, without_repeats
+from claimtide.functions.columns import as_double, filled, named
 from claimtide.functions.decisions import decision_flags
 from claimtide.functions.times import document_time, time_literal
 from claimtide.operators.subsets import Subset
@@ -45,6 +45,14 @@ _HEADER = (
     "created_on",
 )
 
+# The columns by which a decision names the activity that it decides.
+_LINE = "activity_code", "activity_reference"
+_NO_DECISION = """struct(
+    null AS activity_code, null AS list_amt, null AS payment_amt, null AS activity_reference,
+    null AS patient_share, null AS line_denial_code, 'Rejected' AS drug_status,
+    'No' AS fully_approved
+)"""
+
 
 def prior_request_docs(
     spark: SparkSession, source: Source, layout: Layout | None = None
@@ -109,31 +117,49 @@ def complete_requests(requests: DataFrame, tables: Tables) -> DataFrame:
         "activity_code", as_double("requested_amt"), "activity_reference", "activity_type"
     )
     diagnosis = F.struct("diagnosis_type", "diagnosis_code")
-    activities = tables.request_activities.select("request_id", activity.alias("activity"))
-    diagnoses = tables.request_diagnoses.select("request_id", diagnosis.alias("diagnosis"))
-    folded = (
-        headers.children(activities.unionByName(diagnoses, allowMissingColumns=True))
-        .groupBy("request_id")
-        .agg(*named(activities=F.collect_set("activity"), diagnoses=F.collect_set("diagnosis")))
-        .where((F.size("activities") > 0) & (F.size("diagnoses") > 0))
-    )
-    return headers.rows.join(folded, "request_id")
+
+    def folded(children: DataFrame, entry: Column, name: str) -> DataFrame:
+        entries = headers.children(children).groupBy("request_id")
+        return entries.agg(F.collect_set(entry).alias(name))
+
+    activities = folded(tables.request_activities, activity, "activities")
+    diagnoses = folded(tables.request_diagnoses, diagnosis, "diagnoses")
+    return headers.rows.join(activities, "request_id").join(diagnoses, "request_id")
 
 
 def _documents(requests: DataFrame, tables: Tables, key: Sequence[str]) -> DataFrame:
     """Join complete requests with their answers once, and collect the sets of each ``key``.
 
-    Activities and diagnoses are unfolded side by side, never paired with each other.
+    Activities, diagnoses and decisions travel folded into arrays, one row per request and answer.
     """
+    paired = requests.withColumn("created_on", document_time("created_on")).join(
+        _decided_answers(requests, tables), "auth_ref", "left"
+    )
+    sets = "activities", "decisions", "diagnoses"
+
+    def merged(name: str) -> Column:
+        return F.when(F.size("parts") > 1, without_repeats(name)).otherwise(F.col(name))
+
+    def diagnoses(kind: str) -> Column:
+        return F.filter("diagnoses", lambda diagnosis: diagnosis["diagnosis_type"] == kind)
+
+    typed = named(
+        secondary_diagnoses=diagnoses(SECONDARY), principal_diagnoses=diagnoses(PRINCIPAL)
+    )
+    # Spark sorts the rows to collect sets. A hash in front spares it comparing the long key.
+    return (
+        _with_own_decisions(paired)
+        .groupBy(F.xxhash64(*key).alias("key_hash"), *key)
+        .agg(F.collect_set(F.struct(*sets)).alias("parts"))
+        .withColumns({name: F.sort_array(F.flatten(f"parts.{name}")) for name in sets})
+        .withColumns({name: merged(name) for name in sets})
+        .select(*key, "activities", "decisions", *typed)
+    )
+
+
+def _decided_answers(requests: DataFrame, tables: Tables) -> DataFrame:
+    """The answers to ``requests``, each with the set of its ``decisions`` that name a line."""
     answers = Subset(_answers_to(requests, tables), "auth_key")
-    decisions = answers.children(tables.authorization_activities)
-    decisions = decisions.withColumnRenamed("auth_key", "decided_key")
-    activity, diagnosis = F.col("activities"), F.col("diagnoses")
-    decides_activity = [
-        F.col("decided_key") == F.col("auth_key"),
-        F.col("activity_code") == activity["activity_code"],
-        F.col("activity_reference") == activity["activity_reference"],
-    ]
     decision = F.struct(
         "activity_code",
         as_double("list_amt"),
@@ -143,21 +169,32 @@ def _documents(requests: DataFrame, tables: Tables, key: Sequence[str]) -> DataF
         "line_denial_code",
         *decision_flags(),
     )
-    sets = named(
-        activities=sorted_set(activity),
-        decisions=sorted_set(decision, activity.isNotNull()),
-        secondary_diagnoses=sorted_set(diagnosis, diagnosis["diagnosis_type"] == SECONDARY),
-        principal_diagnoses=sorted_set(diagnosis, diagnosis["diagnosis_type"] == PRINCIPAL),
+    folded = (
+        answers.children(tables.authorization_activities.where(filled(*_LINE)))
+        .groupBy("auth_key")
+        .agg(F.collect_set(decision).alias("decisions"))
     )
-    # Spark sorts the rows to collect sets. A hash in front spares it comparing the long key.
+    return answers.rows.join(folded, "auth_key", "left")
+
+
+def _with_own_decisions(paired: DataFrame) -> DataFrame:
+    """Keep the ``decisions`` on one of the ``activities``; add a blank one if any has none."""
+
+    def line(entry: Column) -> Column:
+        return F.struct(*[entry[name].alias(name) for name in _LINE])
+
+    def lines(entries: str) -> Column:
+        return F.sort_array(F.arrays_zip(*[F.col(entries)[name].alias(name) for name in _LINE]))
+
+    own = F.filter("decisions", lambda decision: sorted_contains("asked", line(decision)))
+    is_settled = F.forall("asked", lambda asked: sorted_contains("decided", asked))
+    blanks = F.array_repeat(F.expr(_NO_DECISION), (~is_settled).cast("int"))
+    # An answer that decides just what was asked needs no search.
+    as_asked = F.when(F.col("asked") == F.col("decided"), F.col("decisions"))
     return (
-        requests.withColumn("created_on", document_time("created_on"))
-        .join(answers.rows, "auth_ref", "left")
-        .select(*key, "auth_key", F.inline(F.arrays_zip("activities", "diagnoses")))
-        .join(decisions, decides_activity, "left")
-        .groupBy(F.xxhash64(*key).alias("key_hash"), *key)
-        .agg(*sets)
-        .drop("key_hash")
+        paired.withColumn("decisions", or_empty("decisions"))
+        .withColumns({"asked": lines("activities"), "decided": lines("decisions")})
+        .withColumn("decisions", as_asked.otherwise(F.concat(own, blanks)))
     )
 
 

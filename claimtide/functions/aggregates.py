@@ -22,6 +22,18 @@ def without_repeats(ascending: str) -> Column:
     return F.filter(ascending, lambda element, at: ~element.eqNullSafe(F.get(ascending, at - 1)))
 
 
+def sorted_contains(ascending: str, value: Column) -> Column:
+    """Whether a sorted array holds a non-null value. ``array_contains`` tests every element."""
+
+    def halving(at: Column, bit: Column) -> Column:
+        ahead = at + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ascending, ahead) <= value, ahead).otherwise(at)
+
+    highest_bit = F.log2(F.greatest(F.size(ascending) - 1, F.lit(1))).cast("int")
+    place = F.aggregate(F.sequence(highest_bit, F.lit(0)), F.lit(0), halving)
+    return F.get(ascending, place).eqNullSafe(value)
+
+
 def or_zero(number: Column | str, number_type: str = "bigint") -> Column:
     """The number as ``number_type``, 0 in place of null."""
     number = F.col(number) if isinstance(number, str) else number

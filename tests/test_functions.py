@@ -4,7 +4,9 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from claimtide.functions.aggregates import sorted_contains
 from claimtide.functions.decisions import decision_flags
 from claimtide.functions.pricing import line_value, units
 from claimtide.functions.text import collation_key
@@ -61,3 +63,10 @@ def test_a_time_that_the_session_zone_skips_is_formatted_as_written(frame):
 def test_the_collation_key_folds_only_ascii_case_and_trailing_spaces(frame):
     texts = frame([(" ab  ",), ("é\t",)], "text string")
     assert tuples(texts.select(collation_key("text"))) == [(" AB",), ("é\t",)]
+
+
+def test_a_search_by_halving_finds_just_the_elements_of_arrays_of_any_length(frame):
+    cases = [([*range(0, 2 * size, 2)], n) for size in range(19) for n in range(-1, 2 * size + 1)]
+    rows = frame(cases, "evens array<int>, n int")
+    found = rows.withColumn("found", sorted_contains("evens", F.col("n"))).collect()
+    assert [row.found for row in found] == [row.n in row.evens for row in found]

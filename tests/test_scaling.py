@@ -141,6 +141,10 @@ def test_repeats_are_removed_in_portions_of_a_set_size(hot_rows, configure):
     assert largest_task_share(united) < 1_200 / 60_000
 
 
+def test_the_lines_of_prior_requests_stay_folded_through_their_shuffles(tables, plan_of):
+    assert "Generate" not in plan_of(prior_requests.build_prior_documents(tables.requests, tables))
+
+
 def test_prescribers_are_counted_from_a_join_of_narrow_lines(spark, tables, plan_of):
     plan = plan_of(top_prescribers(spark, tables))
     shuffles = re.findall(r"\) Exchange\nInput .*quantity.*\nArguments: (.*)", plan)
