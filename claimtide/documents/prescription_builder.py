@@ -152,13 +152,14 @@ def _prescriptions(tables: Tables) -> DataFrame:
 
 def _activity_sets(tables: Tables, requests: Subset, answers: Subset) -> DataFrame:
     drugs = tables.drugs.select(F.col("drug_code").alias("activity_code"), "trade_name")
+    # The parents' ids alone can still be broadcast when their rows no longer can.
     requested = (
-        requests.nearby(tables.request_activities)
-        .join(drugs, "activity_code")
+        requests.children(tables.request_activities)
         .join(requests.rows.select("request_id", "auth_ref"), "request_id")
+        .join(drugs, "activity_code")
     )
     decided = (
-        answers.nearby(tables.authorization_activities)
+        answers.children(tables.authorization_activities)
         .where(F.col("auth_activity_id") > FIRST_KEY_MARK)
         .drop("activity_code")
         .join(answers.rows, "auth_key")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimtide.documents import prior_requests
+from claimtide.documents.prescription_builder import build_erx_documents
 from claimtide.domain.dimensions import current_clinicians
 from claimtide.operators import priority, subsets
 from claimtide.operators.joins import attach
@@ -149,3 +150,9 @@ def test_prescribers_are_counted_from_a_join_of_narrow_lines(spark, tables, plan
     plan = plan_of(top_prescribers(spark, tables))
     shuffles = re.findall(r"\) Exchange\nInput .*quantity.*\nArguments: (.*)", plan)
     assert shuffles and all("REPARTITION_BY_NUM" in shuffle for shuffle in shuffles)
+
+
+def test_lines_of_other_prescriptions_are_dropped_by_their_parents_ids(tables, plan_of):
+    plan = plan_of(build_erx_documents(tables))
+    narrowed = re.findall(r"Right keys \[1\]: \[(\w+)#.*\nJoin type: LeftSemi", plan)
+    assert (narrowed.count("request_id"), narrowed.count("auth_key")) == (2, 1)
