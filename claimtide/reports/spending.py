@@ -12,6 +12,7 @@ from claimtide.functions.columns import filled, first_label
 from claimtide.functions.pricing import VALUE, line_value, units
 from claimtide.functions.times import month_label
 from claimtide.operators.joins import attach
+from claimtide.operators.portions import in_portions
 from claimtide.sources.tables import Source, Tables, open_tables
 
 
@@ -67,8 +68,9 @@ def consumption_by_region(spark: SparkSession, source: Source) -> DataFrame:
     region = ["authority_name", "city_name", "provider_licence"]
     summed_over = {"total": "authority_name", "authority": "city_name", "city": "provider_licence"}
     level = first_label({name: F.grouping(c) == 1 for name, c in summed_over.items()}, "provider")
+    priced = _priced(best_source_lines(tables), tables)
     return (
-        _priced(best_source_lines(tables), tables)
+        in_portions(priced, ["provider_licence", "drug_code"], tables.report_lines.count())
         .groupBy(*region, "drug_code")
         .agg(F.count("*").alias("lines"), F.sum("line_value").alias("value"))
         .rollup(*region)

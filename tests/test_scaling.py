@@ -18,6 +18,7 @@ from claimtide.operators.subsets import Subset
 from claimtide.plans.load import Load, Location, run_load
 from claimtide.reports.consumption import consumption_report
 from claimtide.reports.drug_usage import top_prescribers
+from claimtide.reports.spending import consumption_by_region
 from claimtide.runtime import materialize
 from claimtide.sources.tables import open_tables
 from claimtide.stores.marks import Tracking
@@ -142,6 +143,13 @@ def test_repeats_are_removed_in_portions_of_a_set_size(hot_rows, configure):
     assert largest_task_share(united) < 1_200 / 60_000
 
 
+def test_priced_lines_are_summed_in_portions(spark, tables, plan_of, configure):
+    configure({PORTION_ROWS_SETTING: 10})
+    plan = plan_of(consumption_by_region(spark, tables))
+    tasks = re.findall(r"hashpartitioning\(provider_licence#\d+, drug_code#\d+, (\d+)\)", plan)
+    assert tasks == [str(tables.report_lines.count() // 10 + 1)]
+
+
 def test_the_lines_of_prior_requests_stay_folded_through_their_shuffles(tables, plan_of):
     assert "Generate" not in plan_of(prior_requests.build_prior_documents(tables.requests, tables))
 
