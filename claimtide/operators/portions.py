@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PORTION_ROWS_SETTING = "spark.claimtide.portionRows"
 DEFAULT_PORTION_ROWS = 200_000
@@ -18,6 +19,18 @@ def in_portions(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFra
     rows. A grouping by ``keys`` that follows this needs no further shuffle.
     """
     spark = rows.sparkSession
-    portion = int(spark.conf.get(PORTION_ROWS_SETTING, str(DEFAULT_PORTION_ROWS)))
-    tasks = max(spark.sparkContext.defaultParallelism, row_count // portion + 1)
+    tasks = max(spark.sparkContext.defaultParallelism, row_count // _portion_rows(rows) + 1)
     return rows.repartition(tasks, *keys)
+
+
+def oversized_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys with more rows than a portion holds, and the number of ``portions`` each fills.
+
+    There are fewer such keys than portions, so they can always be broadcast.
+    """
+    portions = F.ceil(F.count("*") / _portion_rows(rows))
+    return rows.groupBy(key).agg(portions.alias("portions")).where(F.col("portions") > 1)
+
+
+def _portion_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(PORTION_ROWS_SETTING, str(DEFAULT_PORTION_ROWS)))

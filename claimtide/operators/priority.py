@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.operators.joins import attach
-from claimtide.operators.portions import in_portions
+from claimtide.operators.portions import in_portions, oversized_keys
 from claimtide.runtime import materialize
 
 
@@ -25,9 +25,9 @@ class SourcePriority:
 
     def union(self, rows: DataFrame, rivals: DataFrame | None = None) -> DataFrame:
         """The distinct rows whose key no better source has, in ``rivals`` if those are given."""
-        safe, contested = map(_distinct, self._split(rows))
-        # With the repeats gone first, the join carries only the columns that the caller reads.
-        return safe.unionByName(self._against(contested, rows if rivals is None else rivals))
+        safe, contested = self._split(rows)
+        winners = self._distinct_against(contested, rows if rivals is None else rivals)
+        return _distinct(safe).unionByName(winners)
 
     def unbeaten(self, rows: DataFrame, rivals: DataFrame) -> DataFrame:
         """The ``rows`` whose key no better source has among ``rivals``.
@@ -47,13 +47,38 @@ class SourcePriority:
         return listed.where(is_safe), listed.where(~is_safe)
 
     def _against(self, rows: DataFrame, rivals: DataFrame) -> DataFrame:
-        best = (
-            rivals.where(F.col(self.source_column).isin(*self.sources[:-1]))
-            .groupBy(F.col(self.key).alias("_key"))
-            .agg(F.min(self._rank()).alias("_best"))
+        return attach(rows, self._best(rivals), self._outranked(), "anti")
+
+    def _distinct_against(self, rows: DataFrame, rivals: DataFrame) -> DataFrame:
+        """``_against`` without repeats. A row meets its copies and its rival in one portion.
+
+        A key that outgrows a portion is cut into slices by the rows' content, and each slice
+        gets the key's best rank.
+        """
+        oversized = F.broadcast(oversized_keys(rows, self.key).toDF("_oversized", "_slices"))
+        slices = F.coalesce("_slices", F.lit(1))
+        sliced = rows.join(oversized, F.col(self.key) == F.col("_oversized"), "left").select(
+            *rows.columns, F.pmod(F.xxhash64(*rows.columns), slices).alias("_slice")
         )
-        outranked = (F.col(self.key) == F.col("_key")) & (F.col("_best") < self._rank())
-        return attach(rows, best, outranked, "anti")
+        best = self._best(rivals).join(oversized, F.col("_key") == F.col("_oversized"), "left")
+        every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+        best = best.select("_key", "_best", every_slice.alias("_best_slice"))
+
+        row_count = max(rows.count(), self._able_to_win(rivals).count())
+        distinct = in_portions(sliced, [self.key, "_slice"], row_count).distinct()
+        best = in_portions(best, ["_key", "_best_slice"], row_count)
+        outranked = self._outranked() & (F.col("_slice") == F.col("_best_slice"))
+        return distinct.join(best, outranked, "anti").drop("_slice")
+
+    def _able_to_win(self, rivals: DataFrame) -> DataFrame:
+        return rivals.where(F.col(self.source_column).isin(*self.sources[:-1]))
+
+    def _best(self, rivals: DataFrame) -> DataFrame:
+        by_key = self._able_to_win(rivals).groupBy(F.col(self.key).alias("_key"))
+        return by_key.agg(F.min(self._rank()).alias("_best"))
+
+    def _outranked(self) -> Column:
+        return (F.col(self.key) == F.col("_key")) & (F.col("_best") < self._rank())
 
     def _rank(self) -> Column:
         source = F.col(self.source_column)

@@ -11,6 +11,7 @@ from claimtide.domain.facts import best_source_lines, principal_ranges, requeste
 from claimtide.functions.columns import filled, named
 from claimtide.functions.times import quarter_label
 from claimtide.operators.joins import attach
+from claimtide.operators.portions import in_portions
 from claimtide.operators.ranking import top_per_key
 from claimtide.runtime import materialize
 from claimtide.sources.tables import Source, Tables, open_tables
@@ -68,10 +69,12 @@ def brand_share_in_class(spark: SparkSession, source: Source) -> DataFrame:
 def top_prescribers(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
     """The clinicians with the most lines of each drug, and their share of all its lines."""
     tables = open_tables(spark, source)
+    pair = ["drug_code", "clinician_licence"]
+    lines = best_source_lines(tables).where(filled(*pair))
+    # There can be nearly as many pairs as lines, so they are counted and first ranked in portions.
     counts = (
-        best_source_lines(tables)
-        .where(filled("drug_code", "clinician_licence"))
-        .groupBy("drug_code", "clinician_licence")
+        in_portions(lines, pair, tables.report_lines.count())
+        .groupBy(pair)
         .agg(F.count("*").alias("line_count"))
     )
     totals = counts.groupBy("drug_code").agg(F.sum("line_count").alias("drug_lines"))

@@ -143,6 +143,28 @@ def test_repeats_are_removed_in_portions_of_a_set_size(hot_rows, configure):
     assert largest_task_share(united) < 1_200 / 60_000
 
 
+@pytest.mark.parametrize(("beaten_key", "kept"), [(0, 30_001), (1, 60_000)])
+def test_sources_compete_in_portions_even_for_a_hot_key(
+    hot_rows, frame, configure, beaten_key, kept
+):
+    configure({PORTION_ROWS_SETTING: 500})
+    worst = hot_rows.withColumn("source", F.lit("worst"))
+    best = frame([(-1, beaten_key, "best")], "id bigint, key bigint, source string")
+    lines = materialize(worst.union(worst).union(best), "lines")
+    united = priority.SourcePriority("source", ("best", "worst"), "key").union(lines)
+    assert united.count() == kept
+    assert largest_task_share(united) < 0.03
+
+
+def test_prescribers_are_counted_in_portions(spark, tables_of, plan_of, configure):
+    configure({PORTION_ROWS_SETTING: 2})
+    line = {"line_source": "eRx", "drug_code": "D1"}
+    tables = tables_of(report_lines=[line | {"clinician_licence": f"C{n}"} for n in range(40)])
+    plan = plan_of(top_prescribers(spark, tables))
+    tasks = re.findall(r"hashpartitioning\(drug_code#\d+, clinician_licence#\d+, (\d+)\)", plan)
+    assert set(tasks) == {"21"}
+
+
 def test_priced_lines_are_summed_in_portions(spark, tables, plan_of, configure):
     configure({PORTION_ROWS_SETTING: 10})
     plan = plan_of(consumption_by_region(spark, tables))
