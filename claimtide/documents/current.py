@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from claimtide.domain.facts import in_channel, quoting
 from claimtide.functions.aggregates import or_empty
 from claimtide.functions.columns import named
+from claimtide.operators.portions import in_portions
 from claimtide.operators.subsets import Subset
 from claimtide.plans.layout import Layout
 from claimtide.runtime import materialize, scratch_scope
@@ -49,11 +50,15 @@ class Rebuilt(NamedTuple):
 
 @dataclass(frozen=True)
 class CurrentDocuments:
-    """A kind of document. ``rebuild`` gets the tables and the channel's touched requests."""
+    """A kind of document.
+
+    ``build`` makes them all. ``rebuild`` gets the tables and the channel's touched requests.
+    """
 
     name: str
     channel: str
     key: Sequence[str]
+    build: Callable[[Tables], DataFrame]
     rebuild: Callable[[Tables, DataFrame], Rebuilt]
 
     def store(self, spark: SparkSession, layout: Layout) -> KeyedTable:
@@ -69,38 +74,43 @@ class CurrentDocuments:
         spark = tables.spark
         store = self.store(spark, layout)
         checksums = KeyedTable(spark, f"{layout.document_store(self.name).mark}/blocks", _BLOCK)
+        last_run = F.lit(run_no).cast("int")
         with scratch_scope(spark):
             now = _checksums(tables)
             checksums.create(now.withColumn("tallies", F.lit(None).cast("array<bigint>")).schema)
             before = checksums.read()
             changed = materialize(now.join(before, now.columns, "anti"), "changed-blocks")
             if not (store.exists() and changed.isEmpty()):
-                changed = materialize(_with_tallies(changed, tables), "tallies")
-                touched = in_channel(tables.requests, self.channel)
+                tallied = _with_tallies(changed, tables)
                 if store.exists():
-                    gained = materialize(_gained_ids(changed, before), "gained-ids")
-                    touched = _touched_requests(tables, self.channel, gained)
-                rebuilt = self.rebuild(tables, touched)
-                self._write_differences(store, rebuilt, F.lit(run_no).cast("int"))
-                checksums.upsert(changed)
+                    tallied = materialize(tallied, "tallies")
+                    gained = _gained_ids(tallied, before.join(changed, _BLOCK, "semi"))
+                    rebuilt = self.rebuild(tables, _touched_requests(tables, self.channel, gained))
+                    self._write_differences(store, rebuilt, last_run)
+                else:
+                    store.upsert(self.build(tables).withColumn("last_run", last_run))
+                checksums.upsert(tallied)
         return store.read()
 
     def _write_differences(self, store: KeyedTable, rebuilt: Rebuilt, run_no: Column) -> None:
-        fresh = rebuilt.documents
-        if not store.exists():
-            store.upsert(fresh.withColumn("last_run", run_no))
-            return
+        """Store what changed. The keys alone tell the new documents, which need no comparing."""
+        fresh = materialize(rebuilt.documents, "rebuilt")
+        stored = materialize(store.read_groups(rebuilt.group, rebuilt.groups), "replaced")
         values = [column for column in fresh.columns if column not in self.key]
         key, content = F.struct(*self.key), F.struct(*values)
         new = fresh.select(*named(key=key, new=content))
-        old = store.read_groups(rebuilt.group, rebuilt.groups).select(*named(key=key, old=content))
-        differing = new.join(old, "key", "full").where(~F.col("new").eqNullSafe(F.col("old")))
-        changes = differing.withColumn("content", F.coalesce("new", "old")).select(
+        old = stored.select(*named(key=key, old=content))
+        held = materialize(old.select("key"), "held-keys")
+        compared = new.join(held, "key", "semi").join(old, "key", "right")
+        differing = compared.where(~F.col("new").eqNullSafe(F.col("old")))
+        added = new.join(held, "key", "anti")
+        if added.isEmpty() and differing.isEmpty():
+            return
+        changes = differing.unionByName(added, allowMissingColumns=True)
+        changes = changes.withColumn("content", F.coalesce("new", "old")).select(
             "key.*", "content.*", run_no.alias("last_run"), F.col("new").isNull().alias(DELETED)
         )
-        changes = materialize(changes.select(*fresh.columns, "last_run", DELETED), "changes")
-        if not changes.isEmpty():
-            store.upsert(changes)
+        store.upsert(changes.select(*fresh.columns, "last_run", DELETED))
 
 
 def _watched_rows(tables: Tables) -> DataFrame:
@@ -124,7 +134,10 @@ def _checksums(tables: Tables) -> DataFrame:
 def _with_tallies(blocks: DataFrame, tables: Tables) -> DataFrame:
     """Add ``tallies``: per id of the block, one number of its row count above its offset."""
     tally = F.shiftleft("count", _BLOCK_BITS) + F.col("offset")
-    counts = _watched_rows(tables).join(blocks, _BLOCK, "semi").groupBy(*_BLOCK, "offset").count()
+    rows = _watched_rows(tables).join(blocks, _BLOCK, "semi")
+    row_count = blocks.agg(F.sum("row_count")).first()[0] or 0
+    # One shuffle by block serves both groupings, and neighbouring ids compress well in it.
+    counts = in_portions(rows, _BLOCK, row_count).groupBy(*_BLOCK, "offset").count()
     return blocks.join(counts.groupBy(_BLOCK).agg(F.collect_list(tally).alias("tallies")), _BLOCK)
 
 
@@ -143,7 +156,7 @@ def _touched_requests(tables: Tables, channel: str, gained: DataFrame) -> DataFr
 
     def with_gained_id(rows: DataFrame, id_column: str) -> DataFrame:
         ids = gained.where(F.col("id_column") == id_column).select(F.col("id").alias(id_column))
-        return rows.join(ids, id_column, "semi")
+        return Subset(ids, id_column).children(rows)
 
     decisions = with_gained_id(tables.authorization_activities, "auth_activity_id")
     decided = Subset(decisions.select("auth_key").distinct(), "auth_key")

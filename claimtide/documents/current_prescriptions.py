@@ -39,4 +39,6 @@ def _rebuild(tables: Tables, touched: DataFrame) -> Rebuilt:
     return Rebuilt(fresh, F.col("request_id"), due.rows.select("request_id"))
 
 
-_DOCUMENTS = CurrentDocuments("current_erx_requests", ERX, ("request_id",), _rebuild)
+_DOCUMENTS = CurrentDocuments(
+    "current_erx_requests", ERX, ("request_id",), build_erx_documents, _rebuild
+)

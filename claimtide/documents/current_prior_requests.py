@@ -40,6 +40,10 @@ def _upload(second: Column) -> Column:
     return F.xxhash64("provider_licence", second)
 
 
+def _build(tables: Tables) -> DataFrame:
+    return build_prior_documents(tables.requests, tables)
+
+
 def _rebuild(tables: Tables, touched: DataFrame) -> Rebuilt:
     upload = _upload(document_time("created_on"))
     uploads = materialize(touched.select(upload.alias("upload")).distinct(), "uploads")
@@ -47,4 +51,4 @@ def _rebuild(tables: Tables, touched: DataFrame) -> Rebuilt:
     return Rebuilt(build_prior_documents(requests, tables), _upload(F.col("created_on")), uploads)
 
 
-_DOCUMENTS = CurrentDocuments("current_prior_requests", PRIOR, DOCUMENT_KEY, _rebuild)
+_DOCUMENTS = CurrentDocuments("current_prior_requests", PRIOR, DOCUMENT_KEY, _build, _rebuild)

@@ -1,8 +1,10 @@
 """The document jobs over several runs, and the JSON export."""
 
+import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from claimtide.documents import current_prior_requests
@@ -14,6 +16,7 @@ from claimtide.documents.prescription_builder import build_erx_documents
 from claimtide.documents.prescriptions import refresh_clinicians, run_erx_job
 from claimtide.documents.prior_requests import build_prior_documents, run_prior_job
 from claimtide.documents.reference_links import UNSETTLED_ROWS_SETTING, ReferenceLinks
+from claimtide.operators import subsets
 from claimtide.plans.layout import Layout
 from claimtide.sources.tables import open_tables
 from claimtide.stores.marks import Mark
@@ -158,6 +161,37 @@ def test_a_prescription_appears_when_an_older_row_comes_late(spark, tables_of, l
     assert current_erx_store(spark, layout).version() == version
 
 
+def test_a_first_run_builds_prescriptions_without_selecting_due_ones(tables_of, layout, inputs_of):
+    selected = inputs_of(subsets, "materialize")
+    stored = update_erx_documents(tables_of(**exchange("eRx", 2)), layout, run_no=1)
+    assert tuples(stored, "request_id", "last_run") == [(1, 1), (2, 1)]
+    assert ["request_id", "auth_ref"] not in [rows.columns for rows in selected]
+
+
+def test_a_later_run_reads_decisions_near_new_ids_and_compares_only_stored_documents(
+    tables_of, layout, monkeypatch, capsys
+):
+    update_erx_documents(tables_of(**exchange("eRx", 3)), layout, run_no=1)
+    rows, write = exchange("eRx", 4), DataFrameWriter.parquet
+    rows["authorization_activities"].append(decision(9, request=1))
+    rows["request_diagnoses"] *= 2
+    del rows["clinicians"][2]
+
+    def explaining(writer, path):
+        writer._df.explain("formatted")
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explaining)
+    stored = update_erx_documents(tables_of(**rows), layout, run_no=2)
+    found = tuples(stored, "request_id", "activities.auth_activity_id", "last_run")
+    assert found == [(1, [1, 9], 2), (2, [2], 1), (4, [4], 2)]
+    plans = capsys.readouterr().out
+    assert "GreaterThanOrEqual(auth_activity_id,4)" in plans
+    by_keys = r"BroadcastHashJoin\nLeft keys \[1\]: \[key#.*\n.*\nJoin type: LeftAnti"
+    assert re.search(by_keys, plans)
+    assert not re.search(r"hashpartitioning\(.*offset#", plans)
+
+
 def test_a_changed_master_updates_deletes_and_admits_documents(tables_of, layout):
     rows = exchange("eRx", 4)
     rows["clinicians"].pop()
